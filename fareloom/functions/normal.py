@@ -44,7 +44,9 @@ FAR_TAIL = (
 
 def _polynomial(coefficients: Sequence[float], variable: str) -> str:
     constant, *higher = coefficients
-    return f"({double_sql(constant)} + {variable} * {_polynomial(higher, variable)})" if higher else double_sql(constant)
+    if not higher:
+        return double_sql(constant)
+    return f"({double_sql(constant)} + {variable} * {_polynomial(higher, variable)})"
 
 
 def _rational(coefficients: Sequence[tuple[float, float]], variable: str) -> str:

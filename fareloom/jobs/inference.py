@@ -38,7 +38,12 @@ def score_and_stamp(rows: DataFrame, model: AliasedModel, run_time: Column) -> D
 
 
 def score_mock_trips(
-    features: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime, n_trips: int = 2, seed: int = SEED
+    features: DataFrame,
+    registry: ModelRegistry,
+    warehouse: Warehouse,
+    run_time: dt.datetime,
+    n_trips: int = 2,
+    seed: int = SEED,
 ) -> DataFrame:
     """Log predictions for trips made by drawing each of the model's inputs from the feature table; returns them."""
     model = registry.load_for_scoring(warehouse.settings.model_name)
@@ -47,19 +52,24 @@ def score_mock_trips(
     return _log_batch(narrow_integers(mock_trips, inputs), model, warehouse.prediction_log, "mock", run_time)
 
 
-def score_requests(requests: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime) -> DataFrame:
+def score_requests(
+    requests: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime
+) -> DataFrame:
     """Log one prediction per distinct request and return them. Requests with an oversized integer are quarantined."""
     model = registry.load_for_scoring(warehouse.settings.model_name)
     accepted, set_aside = conform(requests, model.trees.features, ["request_id"])
+    quarantine = warehouse.quarantine("oversized_requests")
     _, logged = together(
         warehouse.spark,
-        lambda: warehouse.quarantine("oversized_requests").append(set_aside.distinct(), _batch_name("requests", run_time)),
+        lambda: quarantine.append(set_aside.distinct(), _batch_name("requests", run_time)),
         lambda: _log_batch(accepted.distinct(), model, warehouse.prediction_log, "requests", run_time),
     )
     return logged
 
 
-def score_feature_table(features: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime) -> DataFrame:
+def score_feature_table(
+    features: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime
+) -> DataFrame:
     """Log a prediction for every feature row that has none yet, and return the new ones."""
     model, log = registry.load_for_scoring(warehouse.settings.model_name), warehouse.prediction_log
     pending = select_inputs(features, model.trees.features, [KEY])
@@ -72,10 +82,10 @@ def score_with_every_model(features: DataFrame, registry: ModelRegistry, run_tim
     """One stamped prediction per key and usable registered model, from a single scan of the features."""
     models = registry.load_all_for_scoring()
     require_columns(features, [name for model in models for name in model.trees.features])
-    outputs = [
-        F.struct(*map(F.lit, (each.version.model_name, each.version.version, each.uri, each.version.run_id)), prediction(each.trees))
-        for each in models
-    ]
+    outputs = []
+    for model in models:
+        stamp = (model.version.model_name, model.version.version, model.uri, model.version.run_id)
+        outputs.append(F.struct(*map(F.lit, stamp), prediction(model.trees)))
     fields = f"model_name string, version string, model_uri string, model_run_id string, {PREDICTION} double"
     scored = features.select(KEY, F.array(*outputs).cast(f"array<struct<{fields}>>").alias("outputs"))
     stamped = scored.select(KEY, wall_clock(run_time).alias("prediction_timestamp"), F.inline("outputs"))
@@ -117,7 +127,8 @@ def compact_log(log: DataFrame, target: Table) -> DataFrame:
     log = log.withColumns({name: finite(name) for name, kind in log.dtypes if kind == "double"})
     if KEY not in log.columns:
         log = log.withColumn(KEY, F.lit(None).cast("string"))
-    compacted = without_retried_rows(log).withColumn("_date", prediction_date()).hint("rebalance", "_date").drop("_date")
+    dated = without_retried_rows(log).withColumn("_date", prediction_date())
+    compacted = dated.hint("rebalance", "_date").drop("_date")
     target.replace(compacted, folders_by={"prediction_date": prediction_date()})
     return compaction_summary(log, target.read())
 

@@ -8,9 +8,22 @@ from pyspark.sql import functions as F
 from fareloom.operators.features import features_per_key, has_key, merge_features, pickup_date, trip_status
 from fareloom.runtime import together
 from fareloom.schemas import KEY, LABEL
+from fareloom.sources.readers import read_table
+from fareloom.sources.registry import ModelRegistry
 from fareloom.sources.warehouse import Warehouse
 
 
+def import_tables(data_dir: str, warehouse: Warehouse) -> None:
+    """Fill an empty warehouse with the registry, feature table and prediction log of a data folder."""
+    spark = warehouse.spark
+    together(
+        spark,
+        lambda: warehouse.feature_table.append(read_table(spark, data_dir, "stored_features"), "import"),
+        lambda: warehouse.prediction_log.append(read_table(spark, data_dir, "prediction_log"), "import"),
+    )
+    warehouse.registry.copy_from(ModelRegistry.from_tables(spark, data_dir))
+
+
 def load_trips(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the trips that can train a model and quarantine the others with their status.
 

@@ -20,9 +20,9 @@ from fareloom.sources.warehouse import Warehouse
 
 # How each residual table is drawn: its points' numbers, their coordinates and the rows behind each.
 PANELS = {
-    "scatter": ("residual_scatter", f"{BINS}L * (predicted_bin - 1) + residual_bin", "mean_predicted", "mean_residual", "n"),
-    "histogram": ("residual_histogram", "bigint(bin_no)", "bin_low", "bin_high", "n"),
-    "qq": ("residual_qq", "residual_rank", "theoretical", "residual", "1L"),
+    "scatter": (f"{BINS}L * (predicted_bin - 1) + residual_bin", "mean_predicted", "mean_residual", "n"),
+    "histogram": ("bigint(bin_no)", "bin_low", "bin_high", "n"),
+    "qq": ("residual_rank", "theoretical", "residual", "1L"),
 }
 
 
@@ -50,8 +50,8 @@ def report_residuals(rows: DataFrame, registry: ModelRegistry, warehouse: Wareho
     tables = {name: warehouse.table(f"residuals-{quote(run_id, safe='')}/{name}") for name in contents}
     together(warehouse.spark, *[partial(tables[name].replace, content) for name, content in contents.items()])
     scatter, histogram, qq = (
-        tables[name].read().selectExpr(f"'{panel}'", *columns).toDF("panel", "point_no", "x", "y", "n")
-        for panel, (name, *columns) in PANELS.items()
+        tables[f"residual_{panel}"].read().selectExpr(f"'{panel}'", *columns).toDF("panel", "point_no", "x", "y", "n")
+        for panel, columns in PANELS.items()
     )
     return scatter.union(histogram).union(qq)
 

@@ -41,7 +41,9 @@ OUTCOME_SCHEMA = """version string, run_id string, n_train long, n_test long,
                     r2 double, mae double, mse double, rmse double, baseline_mae double"""
 
 
-def train_fare_model(trips: DataFrame, warehouse: Warehouse, run_time: dt.datetime, seed: int = SEED) -> TrainingOutcome:
+def train_fare_model(
+    trips: DataFrame, warehouse: Warehouse, run_time: dt.datetime, seed: int = SEED
+) -> TrainingOutcome:
     """Train on a random 80% of the labelled trips, evaluate on the rest, and register the model as the challenger.
 
     Features come from the feature table, which first gains the keys it lacks. The run is published whole before
@@ -54,9 +56,13 @@ def train_fare_model(trips: DataFrame, warehouse: Warehouse, run_time: dt.dateti
     return _train_and_register(spine, warehouse, run_id, run_time)
 
 
-def deploy_first_model(trips: DataFrame, warehouse: Warehouse, run_time: dt.datetime, seed: int = SEED) -> TrainingOutcome:
+def deploy_first_model(
+    trips: DataFrame, warehouse: Warehouse, run_time: dt.datetime, seed: int = SEED
+) -> TrainingOutcome:
     """Build the feature table, train the first challenger and champion, and score every stored trip with the latter."""
-    _, spine = together(warehouse.spark, partial(build_feature_table, trips, warehouse), partial(_split_spine, trips, seed))
+    _, spine = together(
+        warehouse.spark, partial(build_feature_table, trips, warehouse), partial(_split_spine, trips, seed)
+    )
     outcome = _train_and_register(spine, warehouse, new_run_id(), run_time)
     score_feature_table(warehouse.features(), warehouse.registry.open(), warehouse, run_time)
     return outcome
@@ -76,7 +82,8 @@ def _train_and_register(spine: DataFrame, warehouse: Warehouse, run_id: str, run
     held_out = stored_residuals(training_set.where(is_test()), model, run_id)
     baseline = F.avg(F.abs(F.col(LABEL) - fitted.base)).alias("baseline_mae")
     errors = held_out.agg(*error_metrics(LABEL, PREDICTION, "n", *LOGGED_NAMES), baseline).first()
-    tables = {**residual_tables(held_out), "input_example": input_example(train.select(*FEATURES), [F.xxhash64(*FEATURES)])}
+    example = input_example(train.select(*FEATURES), [F.xxhash64(*FEATURES)])
+    tables = {**residual_tables(held_out), "input_example": example}
     with warehouse.runs.record(run_id) as run:
         together(
             warehouse.spark,

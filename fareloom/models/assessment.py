@@ -1,16 +1,19 @@
-"""Judge tree models on labelled rows."""
+"""Assess tree models on labelled rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import residual
 from fareloom.models.ensemble import TreeEnsemble
+from fareloom.models.leaves import LeafFinder, as_doubles, bin_columns
 from fareloom.models.scoring import prediction, score
 from fareloom.models.shapley import explain, per_feature
 from fareloom.operators.features import feature_name, labelled
@@ -18,7 +21,7 @@ from fareloom.operators.metrics import errors_per_candidate
 from fareloom.operators.ordering import top_rows
 from fareloom.operators.resample import with_draws
 from fareloom.operators.splits import SEED
-from fareloom.runtime import local_rows, materialize, spread
+from fareloom.runtime import local_rows, spread
 from fareloom.schemas import PREDICTION
 from fareloom.sources.registry import ModelRegistry, ModelVersion
 
@@ -38,28 +41,55 @@ def backtest_versions(rows: DataFrame, registry: ModelRegistry, label: str) -> D
 
 
 def permutation_importance(rows: DataFrame, model: TreeEnsemble, label: str, seed: int = SEED) -> DataFrame:
-    """How much the mean absolute error grows when one feature at a time is taken from a random other row."""
-    inputs = labelled(rows, label).select(*model.features, label)
-    numbered = materialize(spread(inputs.withColumn("row_id", F.monotonically_increasing_id())))
-    donors = {name: f"{name}_drawn" for name in model.features}
-    drawn = with_draws(numbered, "row_id", numbered, donors, seed)
-    variants = [prediction(model), *[prediction(model, {name: donor}) for name, donor in donors.items()]]
-    errors = errors_per_candidate(drawn, label, variants).withColumns(
-        {"base_mae": F.first("mae").over(Window.partitionBy("n").orderBy("candidate")), "feature_no": F.expr("candidate - 1")}
-    )
-    return errors.where("candidate > 0").select(
-        feature_name(model.features), "n", "base_mae", F.expr("mae AS resampled_mae"), F.expr("mae - base_mae AS mae_increase")
+    """How much the mean absolute error grows when one feature at a time is taken from a random other row.
+
+    The original row and all of its variants are scored in the same pass.
+    """
+    finder, width = LeafFinder(model), len(model.features)
+
+    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = as_doubles(batch.column(0))
+            own, drawn = np.split(bin_columns(batch.columns[1:], finder.cuts * 2), 2)
+            variants = (np.where(swapped[:, None], drawn, own) for swapped in np.eye(width, dtype=bool))
+            base, *resampled = (np.abs(labels - finder.predict(bins)).sum() for bins in (own, *variants))
+            shared = {"n": [len(batch)] * width, "base": [base] * width}
+            yield pa.record_batch({"feature_no": np.arange(width, dtype=np.int32), **shared, "resampled": resampled})
+
+    inputs = labelled(rows, label).select(label, *model.features)
+    numbered = spread(inputs.withColumn("_row", F.monotonically_increasing_id()))
+    with_donors = with_draws(numbered, "_row", inputs, {name: f"{name}_drawn" for name in model.features}, seed)
+    sums = with_donors.drop("_row").mapInArrow(sum_errors, "feature_no int, n long, base double, resampled double")
+    every_feature = rows.sparkSession.range(0, width, 1, 1).selectExpr("int(id) AS feature_no", "0L AS n")
+    errors = (
+        sums.unionByName(every_feature, allowMissingColumns=True)
+        .groupBy(feature_name(model.features))
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("try_divide(sum(base), sum(n)) AS base_mae"),
+            F.expr("try_divide(sum(resampled), sum(n)) AS resampled_mae"),
+        )
     )
+    return errors.selectExpr("*", "resampled_mae - base_mae AS mae_increase")
 
 
-def explain_worst_errors(rows: DataFrame, model: TreeEnsemble, label: str, tie_breakers: Sequence[str], limit: int = 100) -> DataFrame:
+def explain_worst_errors(
+    rows: DataFrame, model: TreeEnsemble, label: str, tie_breakers: Sequence[str], limit: int = 100
+) -> DataFrame:
     """The `limit` distinct rows that the model misses most, by `error_rank`, with each feature's Shapley value.
 
-    Only those rows are explained.
+    A row cannot be among them if its own batch already has `limit` greater errors. Only the others are shuffled to
+    find copies, and only the final ones are explained.
     """
-    scored = score_residuals(rows.distinct(), model, label)
+
+    def is_contender(residuals: pa.Array) -> pa.Array:
+        errors = np.abs(as_doubles(residuals))
+        return pa.array(errors >= np.unique(errors)[-limit:].min(initial=np.inf))
+
+    contends = F.arrow_udf(is_contender, "boolean").asNondeterministic()
+    contenders = score_residuals(rows, model, label).where(contends("residual")).distinct()
     order = [F.abs("residual").desc(), *[F.asc_nulls_last(name) for name in tie_breakers]]
-    worst = top_rows(scored, order, limit, "error_rank")
+    worst = top_rows(contenders, order, limit, "error_rank")
     return per_feature(explain(worst, model), model.features, worst.columns)
 
 

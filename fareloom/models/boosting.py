@@ -86,7 +86,9 @@ class Fitted:
         first, *later = self.trees[:n_trees]
         if self.base:
             first = [
-                node._replace(tree_weight=1.0, leaf_value=node.is_leaf * (self.base + node.tree_weight * node.leaf_value))
+                node._replace(
+                    tree_weight=1.0, leaf_value=self.base + node.tree_weight * node.leaf_value if node.is_leaf else 0.0
+                )
                 for node in first
             ]
         return TreeEnsemble.of(self.features, [node for tree in (first, *later) for node in tree])
@@ -189,7 +191,8 @@ class _Booster:
         counts, sums = totals.counts, totals.sums
         if self.depth == 0:
             if self.trees:
-                self.stages.append(Stage(*_mae_and_rmse(*totals.errors[TRAINING]), *_mae_and_rmse(*totals.errors[WATCHED])))
+                training, watched = (_mae_and_rmse(*totals.errors[role]) for role in (TRAINING, WATCHED))
+                self.stages.append(Stage(*training, *watched))
                 self.done = len(self.trees) == self.settings.n_trees or self._has_stalled()
                 if self.done:
                     return
@@ -237,7 +240,8 @@ class _Booster:
         if patience is None or len(errors) <= patience or errors[0] is None:
             return False
         keep = 1 - self.settings.min_improvement
-        return not any(errors[index] < keep * min(errors[:index]) for index in range(len(errors) - patience, len(errors)))
+        latest = range(len(errors) - patience, len(errors))
+        return not any(errors[index] < keep * min(errors[:index]) for index in latest)
 
 
 def _mae_and_rmse(rows: float, absolute: float, squared: float) -> tuple[float | None, float | None]:

@@ -93,7 +93,8 @@ def explain_custom(rows: DataFrame, model: CustomModel, row_id: str, n_donors: i
     slots = [f"_credits[{index}]" for index in range(len(model.features))]
     base_value, *means = walked.selectExpr(f"avg({PREDICTION})", *[f"avg({slot})" for slot in slots]).first()
     centred = ", ".join(f"{slot} - {double_sql(mean)}" for slot, mean in zip(slots, means))
-    return walked.selectExpr("*", f"{double_sql(base_value)} AS base_value", f"array({centred}) AS shap_values").drop("_credits")
+    explained = walked.selectExpr("*", f"{double_sql(base_value)} AS base_value", f"array({centred}) AS shap_values")
+    return explained.drop("_credits")
 
 
 def _representative_rows(rows: DataFrame, model: CustomModel, row_id: str, count: int, seed: int) -> np.ndarray:

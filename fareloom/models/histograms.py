@@ -55,9 +55,9 @@ def quantile_edges(rows: DataFrame, features: Sequence[str], subsets: Sequence[C
     Thresholds are spaced half by rows and half by distinct values, so that a sparse tail, where squared errors are
     largest, is not lumped into one bin.
     """
-    members = [subset.alias(f"_in_{index}") for index, subset in enumerate(subsets)]
-    per_subset = ", ".join(f"count_if(_in_{index})" for index in range(len(subsets)))
-    values = feature_values(rows.select(*features, *members), features, [f"_in_{index}" for index in range(len(subsets))])
+    members = {f"_in_{index}": subset for index, subset in enumerate(subsets)}
+    per_subset = ", ".join(f"count_if({name})" for name in members)
+    values = feature_values(rows.withColumns(members), features, list(members))
     counts = (
         values.where("feature_value IS NOT NULL")
         .groupBy("feature_no", "feature_value")
@@ -66,9 +66,10 @@ def quantile_edges(rows: DataFrame, features: Sequence[str], subsets: Sequence[C
         .where("n > 0")
     )
     ranked = with_running_totals(counts, ["subset", "feature_no"], ["feature_value"], ["n", "distinct"])
-    level = f"floor({max_bins} * (({{}}) / n_total + ({{}}) / distinct_total) / 2)"
-    starts_level = f"{level.format('n_through', 'distinct_through')} > {level.format('n_through - n', 'distinct_through - 1')}"
-    chosen = ranked.where(f"distinct_total <= {max_bins} OR {starts_level}").select("subset", "feature_no", "feature_value")
+    level_after = f"floor({max_bins} * (n_through / n_total + distinct_through / distinct_total) / 2)"
+    level_before = f"floor({max_bins} * ((n_through - n) / n_total + (distinct_through - 1) / distinct_total) / 2)"
+    is_edge = f"distinct_total <= {max_bins} OR {level_after} > {level_before}"
+    chosen = ranked.where(is_edge).select("subset", "feature_no", "feature_value")
     subset, feature, value = (column.to_numpy() for column in chosen.toArrow().columns)
     return [
         [np.sort(value[(subset == subset_no) & (feature == feature_no)]) for feature_no in range(len(features))]
@@ -79,7 +80,9 @@ def quantile_edges(rows: DataFrame, features: Sequence[str], subsets: Sequence[C
 class BinnedRows:
     """The rows of several fits, binned by each fit's own edges, checkpointed and cached until `close`."""
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], label: str, roles: Sequence[Column], edges: Sequence[Edges]):
+    def __init__(
+        self, rows: DataFrame, features: Sequence[str], label: str, roles: Sequence[Column], edges: Sequence[Edges]
+    ):
         """`roles` gives, per fit, each row's role: `TRAINING`, `WATCHED`, or null if the fit does not use the row."""
         width = len(features)
         bin_type = np.min_scalar_type(max(len(cuts) for fit_edges in edges for cuts in fit_edges) + 1)

@@ -8,23 +8,25 @@ fixed by the bins.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import finite_sql, quoted
+from fareloom.functions.numeric import finite_sql
 from fareloom.models.boosting import Boosting, best_split
-from fareloom.models.leaves import MISSING_BIN
+from fareloom.models.leaves import MISSING_BIN, as_doubles, bin_columns
 from fareloom.operators.features import feature_values, labelled
 from fareloom.operators.ordering import value_ranks
-from fareloom.runtime import local_rows, spread
+from fareloom.runtime import local_rows
 
 CUTOFF = 0.5
+FITTED, HELD_OUT = 0, 1
 ONE_FEATURE_MODEL = Boosting(n_trees=50, max_depth=1, learning_rate=0.6)
 # A model whose spread is this small a share of its level is constant but for rounding.
 CONSTANT_SPREAD = 1e-12
@@ -45,12 +47,16 @@ class Merge(NamedTuple):
 def binned_distances(rows: DataFrame, features: Sequence[str], label: str, bins: int = 32) -> Distances:
     """Distances from bin means, over the rows in which the label and every feature are finite."""
     complete = rows.where(" AND ".join(f"{finite_sql(name)} IS NOT NULL" for name in (*features, label)))
-    return _distances(_pair_cells(complete, sorted(features), label, bins, F.lit(False)), _bin_means, judge_on=0)
+    cells = _pair_cells(complete, sorted(features), label, bins, held_out=F.lit(False))
+    return _distances(cells, _bin_means, test_on=FITTED)
 
 
-def learned_distances(rows: DataFrame, features: Sequence[str], label: str, held_out: Column, bins: int = 64) -> Distances:
-    """Distances from boosted stumps that handle missing values, judged on `held_out` rows that they never saw."""
-    return _distances(_pair_cells(labelled(rows, label), sorted(features), label, bins, held_out), _boosted_steps, judge_on=1)
+def learned_distances(
+    rows: DataFrame, features: Sequence[str], label: str, held_out: Column, bins: int = 64
+) -> Distances:
+    """Distances from boosted stumps that handle missing values, tested on `held_out` rows that they never saw."""
+    cells = _pair_cells(labelled(rows, label), sorted(features), label, bins, held_out)
+    return _distances(cells, _boosted_steps, test_on=HELD_OUT)
 
 
 def single_linkage(distances: Distances, cutoff: float) -> list[Merge]:
@@ -74,7 +80,9 @@ def cluster_table(spark: SparkSession, distances: Distances, cutoff: float = CUT
     )
 
 
-def clustered_importance(importance: DataFrame, distances: Distances, cutoff: float = CUTOFF, max_bars: int = 10) -> DataFrame:
+def clustered_importance(
+    importance: DataFrame, distances: Distances, cutoff: float = CUTOFF, max_bars: int = 10
+) -> DataFrame:
     """The bars of each model's importance chart, with redundant features kept next to each other.
 
     `importance` comes from `global_importance`. Every branch of the dendrogram stands where its most important
@@ -84,12 +92,12 @@ def clustered_importance(importance: DataFrame, distances: Distances, cutoff: fl
     merges = single_linkage(distances, cutoff)
     model = Window.partitionBy("model")
     # A feature's sort path lists, from its whole cluster down to itself, the best rank in each branch it is in.
-    branches = [
-        F.when(inside := F.col("feature").isin(*merge.members), F.min(F.when(inside, F.col("importance_rank"))).over(model))
-        for merge in reversed(merges)
-    ]
-    clusters = [F.when(F.col("feature").isin(*merge.members), min(merge.members)) for merge in reversed(merges)]
-    joins = [F.when(F.col("feature").isin(*merge.members), merge.distance) for merge in merges]
+    branches, clusters, joins = [], [], []
+    for merge in merges:
+        inside = F.col("feature").isin(*merge.members)
+        branches.insert(0, F.when(inside, F.min(F.when(inside, F.col("importance_rank"))).over(model)))
+        clusters.insert(0, F.when(inside, min(merge.members)))
+        joins.append(F.when(inside, merge.distance))
     bar = F.struct(
         F.array_compact(F.array(*branches, "importance_rank")).alias("path"),
         "feature",
@@ -103,52 +111,62 @@ def clustered_importance(importance: DataFrame, distances: Distances, cutoff: fl
         .agg(F.expr("int(count(*)) AS n_features"), F.sum("mean_abs_shap").alias("mean_abs_shap"))
     )
     bar_no = F.row_number().over(model.orderBy(F.asc_nulls_last("bar.path"))).alias("bar_no")
-    return bars.select("model", bar_no, "bar.feature", "n_features", "mean_abs_shap", "bar.cluster", "bar.join_distance")
+    return bars.select(
+        "model", bar_no, "bar.feature", "n_features", "mean_abs_shap", "bar.cluster", "bar.join_distance"
+    )
 
 
-def _pair_cells(rows: DataFrame, features: Sequence[str], label: str, bins: int, held_out: Column) -> dict[tuple, np.ndarray]:
+def _pair_cells(
+    rows: DataFrame, features: Sequence[str], label: str, bins: int, held_out: Column
+) -> dict[tuple[str, str], np.ndarray]:
     """For each two features, an array by (row count or label sum, held out or not, first bin, second bin)."""
+    cuts = _bin_cuts(rows.where(~held_out), features, bins)
     pairs = list(combinations(range(len(features)), 2))
-    size = bins + 1
-    numbers = ", ".join(f"(({pair} * 2 + side) * {size} + bin_{a}) * {size} + bin_{b}" for pair, (a, b) in enumerate(pairs))
-    starts = _bin_starts(rows.where(~held_out), features, bins)
-    binned = _with_bins(spread(rows).withColumn("side", held_out.cast("int")), features, starts)
-    cells = binned.selectExpr(quoted(label), f"explode(array({numbers})) AS cell").groupBy("cell")
-    number, *totals = (column.to_numpy() for column in cells.agg(F.count("*"), F.sum(label)).toArrow().columns)
-    dense = np.zeros((2, len(pairs) * 2 * size * size))
-    dense[:, number] = totals
-    dense = dense.reshape(2, len(pairs), 2, size, size)
+    shape = (2, bins + 1, bins + 1)
+    size = math.prod(shape)
+
+    def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = np.zeros((2, len(pairs), size))
+        for batch in batches:
+            *columns, labels, sides = batch.columns
+            binned, weights = bin_columns(columns, cuts), as_doubles(labels)
+            row_starts = (sides.to_numpy() * shape[1] + binned) * shape[2]
+            for pair, (a, b) in enumerate(pairs):
+                cells = row_starts[a] + binned[b]
+                counts[pair] += np.bincount(cells, None, size)
+                sums[pair] += np.bincount(cells, weights, size)
+        occupied = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": occupied, "n": counts.take(occupied), "total": sums.take(occupied)})
+
+    per_task = rows.select(*features, label, held_out.cast("int").alias("_side"))
+    per_task = per_task.mapInArrow(sum_cells, "cell long, n double, total double")
+    cell, *totals = (column.to_numpy() for column in per_task.groupBy("cell").sum("n", "total").toArrow().columns)
+    dense = np.zeros((2, len(pairs) * size))
+    dense[:, cell] = totals
+    dense = dense.reshape(2, len(pairs), *shape)
     return {(features[a], features[b]): dense[:, pair] for pair, (a, b) in enumerate(pairs)}
 
 
-def _bin_starts(rows: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
-    """The least value in each of a feature's equally filled bins. Equal values share a bin."""
+def _bin_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+    """The greatest value in each of a feature's equally filled bins but the last. Equal values share a bin."""
     ranked = value_ranks(feature_values(rows, features), ["feature_no"], "feature_value")
-    per_bin = ranked.groupBy("feature_no", F.expr(f"{bins} * (n_through - n) div n_total")).agg(F.min("feature_value")).collect()
-    return [sorted(start for feature_no, _, start in per_bin if feature_no == index) for index in range(len(features))]
-
-
-def _with_bins(rows: DataFrame, features: Sequence[str], starts: Sequence[Sequence[float]]) -> DataFrame:
-    """Add `bin_0`, `bin_1`, ...: from 1 for a value, and `MISSING_BIN` for none, which is filed under minus infinity."""
-    inputs, outputs = ([f"{prefix}_{index}" for index in range(len(features))] for prefix in ("value", "bucket"))
-    values = [f"coalesce(double({finite_sql(name)}), double('-inf')) AS {alias}" for name, alias in zip(features, inputs)]
-    splits = [[-np.inf, float(np.finfo(float).min), *feature_starts[1:], np.inf] for feature_starts in starts]
-    bucketed = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs).transform(rows.selectExpr("*", *values))
-    return bucketed.selectExpr("*", *[f"int({name}) AS bin_{index}" for index, name in enumerate(outputs)])
+    bin_no = F.expr(f"{bins} * (n_through - n) div n_total")
+    tops = ranked.groupBy("feature_no", bin_no).agg(F.max("feature_value")).collect()
+    return [np.sort([top for number, _, top in tops if number == index])[:-1] for index in range(len(features))]
 
 
-def _distances(cells: Mapping[tuple, np.ndarray], learn: Learner, judge_on: int) -> Distances:
+def _distances(cells: Mapping[tuple, np.ndarray], learn: Learner, test_on: int) -> Distances:
     return {
-        pair: min(_unexplained(*totals, learn, judge_on), _unexplained(*totals.swapaxes(2, 3), learn, judge_on))
+        pair: min(_unexplained(*totals, learn, test_on), _unexplained(*totals.swapaxes(2, 3), learn, test_on))
         for pair, totals in cells.items()
     }
 
 
-def _unexplained(counts: np.ndarray, sums: np.ndarray, learn: Learner, judge_on: int) -> float:
+def _unexplained(counts: np.ndarray, sums: np.ndarray, learn: Learner, test_on: int) -> float:
     """1 - R² of reproducing the first feature's model from the second feature, at most 1."""
-    own = learn(counts[0].sum(axis=1), sums[0].sum(axis=1))
-    imitation = learn(counts[0].sum(axis=0), own @ counts[0])
-    shares = counts[judge_on] / max(counts[judge_on].sum(), 1)
+    own = learn(counts[FITTED].sum(axis=1), sums[FITTED].sum(axis=1))
+    imitation = learn(counts[FITTED].sum(axis=0), own @ counts[FITTED])
+    shares = counts[test_on] / max(counts[test_on].sum(), 1)
     mean = shares.sum(axis=1) @ own
     variance = shares.sum(axis=1) @ (own - mean) ** 2
     if variance <= (CONSTANT_SPREAD * mean) ** 2:

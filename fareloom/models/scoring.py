@@ -48,7 +48,8 @@ def staged_errors(rows: DataFrame, model: TreeEnsemble, label: str) -> DataFrame
         stages = np.arange(1, finder.n_trees + 1, dtype=np.int32)
         yield pa.record_batch({"n_trees": stages, "n": n, "absolute": absolute, "squared": squared})
 
-    sums = rows.select(label, *model.features).mapInArrow(sum_errors, "n_trees int, n long, absolute double, squared double")
+    inputs = rows.select(label, *model.features)
+    sums = inputs.mapInArrow(sum_errors, "n_trees int, n long, absolute double, squared double")
     every_stage = rows.sparkSession.range(1, model.n_trees + 1, 1, 1).selectExpr("int(id) AS n_trees", "0L AS n")
     return (
         sums.unionByName(every_stage, allowMissingColumns=True)
@@ -94,7 +95,10 @@ def recount_covers(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     return (
         on_paths.join(leaf_counts, "leaf", "left")
         .groupBy("tree_id", "node_id", "cover_share")
-        .agg(F.expr(f"sum(if(lacking = {any_value}, n, 0)) AS n_rows"), F.expr("sum(if(lacking = tests, n, 0)) AS n_missing"))
+        .agg(
+            F.expr(f"sum(if(lacking = {any_value}, n, 0)) AS n_rows"),
+            F.expr("sum(if(lacking = tests, n, 0)) AS n_missing"),
+        )
         .selectExpr(
             "tree_id",
             "node_id",

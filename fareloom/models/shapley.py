@@ -7,8 +7,11 @@ the row passes. Those few cases are tabulated once per model, and tasks just loo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import cache
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,69 +24,113 @@ from fareloom.models.scoring import prediction
 from fareloom.operators.conform import require_columns
 from fareloom.operators.features import feature_name, feature_vector
 
-# The tables travel to every task. 100 full trees of depth 6 need at most 2.5 million entries.
+# The tables travel to every task, so their total size is bounded.
 MAX_TABLE_ENTRIES = 32_000_000
+# Leaves that test the same features share a table, as long as it stays within both limits.
+MAX_SHARED_ROWS = 1_024
+MAX_SHARING_LEAVES = 62
 ADDITIVITY_TOLERANCE = 1e-6
 
 
-class ShapleyTables:
-    """Each leaf's contributions by pass/fail pattern. Leaves that test the same features share one table."""
-
-    def __init__(self, model: TreeEnsemble):
-        boxes = LeafBoxes(model)
-        widths = boxes.tested.sum(axis=1)
-        if (widths * 2.0**widths).sum() > MAX_TABLE_ENTRIES:
-            raise ValueError("the model's paths test too many different features to tabulate its Shapley values")
-        self.cuts = boxes.thresholds()
-        self.base_value = float(boxes.values @ boxes.cover_share.prod(axis=1))
-        players = [tuple(np.flatnonzero(tested).tolist()) for tested in boxes.tested]
-        order = sorted(np.flatnonzero(widths).tolist(), key=players.__getitem__)
-        # A leaf's k-th tested feature sets bit k of its pattern.
-        bit_values = (boxes.tested * 2 ** boxes.tested.cumsum(axis=1) // 2).astype(np.min_scalar_type(2 ** widths.max() - 1))
-        self._bits = [
-            np.ascontiguousarray((boxes.admits(feature, cuts) * bit_values[:, feature])[:, order])
-            for feature, cuts in enumerate(self.cuts)
-        ]
-        self._tables, start = [], 0
-        for features, members in groupby(order, key=players.__getitem__):
-            leaves = list(members)
-            table = _contributions(boxes.values[leaves], boxes.cover_share[np.ix_(leaves, features)])
-            first_rows = np.arange(len(leaves))[:, None] << len(features)
-            self._tables.append((list(features), slice(start, start + len(leaves)), first_rows, table))
-            start += len(leaves)
+class ShapleyTables(NamedTuple):
+    """A model's contributions as lookup tables. Each feature's bin adds an offset to the position to read in each."""
+
+    base_value: float
+    cuts: list[np.ndarray]
+    offsets: list[np.ndarray]
+    tables: list[tuple[list[int], np.ndarray]]
 
     def explain(self, bins: np.ndarray) -> np.ndarray:
         """A rows-by-features matrix of Shapley values."""
+        table_rows = np.empty((len(self.tables), bins.shape[1]), self.offsets[0].dtype)
+        for rows in pieces(bins.shape[1], len(self.tables)):
+            table_rows[:, rows] = sum(offsets.take(own, axis=0) for offsets, own in zip(self.offsets, bins[:, rows])).T
         values = np.zeros(bins.shape)
-        largest_group = max((len(first_rows) for _, _, first_rows, _ in self._tables), default=1)
-        for rows in pieces(bins.shape[1], largest_group // 2):
-            patterns = sum(bits.take(feature_bins, axis=0) for bits, feature_bins in zip(self._bits, bins[:, rows]))
-            patterns = np.ascontiguousarray(patterns.T)
-            for features, leaves, first_rows, table in self._tables:
-                values[features, rows] += table.take(first_rows + patterns[leaves], axis=0).sum(axis=0).T
+        for (features, table), positions in zip(self.tables, table_rows):
+            positions = positions.astype(np.intp)
+            for feature, column in zip(features, table):
+                values[feature] += column.take(positions)
         return values.T
 
 
+def tabulate(model: TreeEnsemble) -> ShapleyTables:
+    boxes = LeafBoxes(model)
+    cuts = boxes.thresholds()
+    admits = [boxes.admits(feature, feature_cuts) for feature, feature_cuts in enumerate(cuts)]
+    players = [np.flatnonzero(tested).tolist() for tested in boxes.tested]
+    by_players = groupby(sorted(range(len(players)), key=players.__getitem__), key=players.__getitem__)
+    groups = [group for features, leaves in by_players if features for group in _groups(admits, features, [*leaves])]
+    if sum(group.n_rows * len(group.features) for group in groups) > MAX_TABLE_ENTRIES:
+        raise ValueError("the model's paths test too many different features to tabulate its Shapley values")
+    offset_type = np.min_scalar_type(max((group.n_rows for group in groups), default=0))
+    offsets = [np.zeros((len(by_bin), len(groups)), offset_type) for by_bin in admits]
+    for index, group in enumerate(groups):
+        stride = group.n_rows
+        for feature, outcomes, outcome_of_bin in zip(group.features, group.outcomes, group.outcome_of_bin):
+            stride //= len(outcomes)
+            offsets[feature][:, index] = outcome_of_bin * stride
+    base_value = float(boxes.values @ boxes.cover_share.prod(axis=1))
+    return ShapleyTables(base_value, cuts, offsets, [(group.features, group.table(boxes)) for group in groups])
+
+
+class _LeafGroup(NamedTuple):
+    """Leaves that test the same features. A feature's outcomes are bit masks of the leaves whose tests it passes."""
+
+    features: list[int]
+    leaves: list[int]
+    outcomes: Sequence[np.ndarray]
+    outcome_of_bin: Sequence[np.ndarray]
+
+    @property
+    def n_rows(self) -> int:
+        return math.prod(map(len, self.outcomes))
+
+    def table(self, boxes: LeafBoxes) -> np.ndarray:
+        """The leaves' summed contributions to each feature, for every combination of outcomes."""
+        leaf = np.arange(len(self.leaves))[:, None]
+        combinations = np.meshgrid(*self.outcomes, indexing="ij", copy=False)
+        patterns = sum((masks.ravel() >> leaf & 1) << place for place, masks in enumerate(combinations))
+        per_leaf = _contributions(boxes.values[self.leaves], boxes.cover_share[self.leaves][:, self.features])
+        return np.ascontiguousarray(per_leaf[leaf, patterns].sum(axis=0).T)
+
+
+def _groups(admits: Sequence[np.ndarray], features: list[int], leaves: list[int]) -> list[_LeafGroup]:
+    """The leaves in one group, or halved until each group's table is small enough."""
+    if len(leaves) <= MAX_SHARING_LEAVES:
+        masks = [admits[feature][:, leaves] @ (1 << np.arange(len(leaves))) for feature in features]
+        group = _LeafGroup(features, leaves, *zip(*(np.unique(by_bin, return_inverse=True) for by_bin in masks)))
+        if len(leaves) == 1 or group.n_rows <= MAX_SHARED_ROWS:
+            return [group]
+    half = len(leaves) // 2
+    return _groups(admits, features, leaves[:half]) + _groups(admits, features, leaves[half:])
+
+
+@cache
+def _quadrature(n_points: int) -> list[tuple[float, float]]:
+    """Gauss-Legendre points and weights on [0, 1]."""
+    return [((point + 1) / 2, weight / 2) for point, weight in zip(*np.polynomial.legendre.leggauss(n_points))]
+
+
 def _contributions(leaf_values: np.ndarray, cover_shares: np.ndarray) -> np.ndarray:
-    """One row per leaf and pattern, holding the leaf's contribution to each of its `d` features.
+    """Contributions by leaf, pattern of passed tests and feature, for leaves that test `d` features each.
 
     The Shapley weight of a subset of size s is the integral of t^s (1-t)^(d-1-s) over [0, 1]. The sum over
-    subsets is therefore the integral of a polynomial, which Gauss-Legendre quadrature gives exactly.
+    subsets is therefore the integral of a polynomial, which quadrature gives exactly.
     """
     width = cover_shares.shape[1]
-    passed = (np.arange(2**width)[:, None] >> np.arange(width)) & 1
     unknown = cover_shares[:, None, :]
-    others = np.zeros((len(leaf_values), 2**width, width))
-    for point, weight in zip(*np.polynomial.legendre.leggauss((width + 1) // 2)):
-        factors = unknown + (passed - unknown) * (point + 1) / 2
-        others += weight / 2 * factors.prod(axis=2, keepdims=True) / factors
-    return (leaf_values[:, None, None] * (passed - unknown) * others).reshape(-1, width)
+    change = (np.arange(2**width)[:, None] >> np.arange(width) & 1) - unknown
+    others = np.zeros_like(change)
+    for point, weight in _quadrature((width + 1) // 2):
+        factors = unknown + change * point
+        others += weight * factors.prod(axis=2, keepdims=True) / factors
+    return leaf_values[:, None, None] * change * others
 
 
 def explain(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Add `base_value` and the array `shap_values`, in the order of the model's inputs. They sum to the prediction."""
     require_columns(rows, model.features)
-    tables = ShapleyTables(model)
+    tables = tabulate(model)
 
     def shapley_values(*columns: pa.Array) -> pa.Array:
         return as_list_array(tables.explain(bin_columns(columns, tables.cuts)))
@@ -97,7 +144,8 @@ def require_additivity(explained: DataFrame, model: TreeEnsemble) -> DataFrame:
     total = " + ".join(["base_value", *[f"shap_values[{index}]" for index in range(len(model.features))]])
     checked = f"""if(abs({total} - _predicted) <= {ADDITIVITY_TOLERANCE} * (1 + abs(_predicted)), shap_values,
                      raise_error('attributions do not add up to the prediction'))"""
-    return explained.withColumn("_predicted", prediction(model)).withColumn("shap_values", F.expr(checked)).drop("_predicted")
+    scored = explained.withColumn("_predicted", prediction(model))
+    return scored.withColumn("shap_values", F.expr(checked)).drop("_predicted")
 
 
 def per_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[str | Column]) -> DataFrame:
@@ -105,7 +153,8 @@ def per_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[st
     long = explained.withColumn("_inputs", feature_vector(features)).selectExpr(
         "*", "posexplode(shap_values) AS (feature_no, shap_value)"
     )
-    return long.select(*keep, feature_name(features), F.expr("_inputs[feature_no] AS feature_value"), "shap_value", "base_value")
+    value = F.expr("_inputs[feature_no] AS feature_value")
+    return long.select(*keep, feature_name(features), value, "shap_value", "base_value")
 
 
 def as_list_array(matrix: np.ndarray) -> pa.Array:

@@ -20,6 +20,8 @@ from fareloom.runtime import local_rows, materialize
 
 # Up to this many distinct values over all features, each gets its own histogram bin.
 MAX_HISTOGRAM_VALUES = 60_000
+# The fall in the sum of squared errors when each side predicts its own mean.
+GAIN = "n_left / (n_left + n_right) * n_right * pow(left_mean - right_mean, 2)"
 
 
 class Stump(NamedTuple):
@@ -62,14 +64,16 @@ def best_splits(rows: DataFrame, features: Sequence[str], label: str) -> DataFra
     candidates = split_candidates(labelled(rows, label), features, label).selectExpr(
         "*", "sum_left / n_left AS left_mean", "try_divide(sum_right, n_right) AS right_mean"
     )
-    scored = candidates.selectExpr("*", "n_left / (n_left + n_right) * n_right * pow(left_mean - right_mean, 2) AS gain")
+    scored = candidates.withColumn("gain", F.expr(GAIN))
     greatest = scored.groupBy("feature_no").agg(F.max("gain").alias("greatest_gain"))
     tied = attach_summary(scored, greatest, ["feature_no"]).where(f"gain >= greatest_gain * (1 - {TIE_TOLERANCE})")
     best = top_per_group(tied, ["feature_no"], ["threshold"], 1, "place")
     return best.select(feature_name(features), "threshold", "n_left", "n_right", "left_mean", "right_mean", "gain")
 
 
-def fit_stumps(rows: DataFrame, features: Sequence[str], label: str, n_stumps: int = 20, learning_rate: float = 0.3) -> DataFrame:
+def fit_stumps(
+    rows: DataFrame, features: Sequence[str], label: str, n_stumps: int = 20, learning_rate: float = 0.3
+) -> DataFrame:
     """Boost one-split trees from the mean label, trying every threshold. One row per stump, in order.
 
     The histogram trainer does the work while every distinct value can have its own bin. Beyond that the candidates
@@ -87,7 +91,9 @@ def fit_stumps(rows: DataFrame, features: Sequence[str], label: str, n_stumps: i
     return local_rows(rows.sparkSession, [(number, *stump) for number, stump in enumerate(stumps, 1)], STUMPS_SCHEMA)
 
 
-def _from_histograms(rows: DataFrame, features: Sequence[str], label: str, settings: Boosting, edges: Edges) -> Iterator[Stump]:
+def _from_histograms(
+    rows: DataFrame, features: Sequence[str], label: str, settings: Boosting, edges: Edges
+) -> Iterator[Stump]:
     (fitted,) = fit_together(rows, features, label, [Fit(settings)], edges=[edges])
     for (root, left, right), stage in zip(fitted.trees, fitted.stages):
         steps = (settings.learning_rate * leaf.leaf_value for leaf in (left, right))
@@ -96,15 +102,17 @@ def _from_histograms(rows: DataFrame, features: Sequence[str], label: str, setti
 
 def _from_candidate_table(rows: DataFrame, features: Sequence[str], label: str, settings: Boosting) -> Iterator[Stump]:
     l2 = double_sql(settings.l2)
+    score = F.expr(f"pow(sum_left, 2) / (n_left + {l2}) + pow(sum_right, 2) / (n_right + {l2})")
     terms = [quoted(label), double_sql(rows.select(F.avg(label)).first()[0])]
     for _ in range(settings.n_trees):
         candidates = split_candidates(rows.selectExpr("*", f"{' - '.join(terms)} AS _residual"), features, "_residual")
-        scored = candidates.selectExpr("*", f"pow(sum_left, 2) / (n_left + {l2}) + pow(sum_right, 2) / (n_right + {l2}) AS score")
+        scored = candidates.withColumn("score", score)
         enough = scored.select(F.max("score")).first()[0] * (1 - TIE_TOLERANCE)
         best = scored.where(F.col("score") >= enough).orderBy("feature_no", "threshold").first()
         feature = features[best.feature_no]
         left = settings.learning_rate * best.sum_left / (best.n_left + settings.l2)
         right = settings.learning_rate * best.sum_right / (best.n_right + settings.l2)
-        terms.append(f"if({finite_sql(feature)} <= {double_sql(best.threshold)}, {double_sql(left)}, {double_sql(right)})")
+        goes_left = f"{finite_sql(feature)} <= {double_sql(best.threshold)}"
+        terms.append(f"if({goes_left}, {double_sql(left)}, {double_sql(right)})")
         rmse = rows.selectExpr(f"sqrt(avg(pow({' - '.join(terms)}, 2)))").first()[0]
         yield Stump(feature, best.threshold, best.n_left, left, right, rmse)

@@ -47,7 +47,8 @@ def attribution_totals(attributions: DataFrame, groups: Sequence[str]) -> DataFr
 
 def global_importance(attributions: DataFrame, groups: Sequence[str] = ("model",)) -> DataFrame:
     """Each feature's `attribution_totals` and its `importance_rank` in the group, by mean absolute attribution."""
-    return attribution_totals(attributions, [*groups, "feature"]).withColumn("importance_rank", _importance_rank(groups))
+    totals = attribution_totals(attributions, [*groups, "feature"])
+    return totals.withColumn("importance_rank", _importance_rank(groups))
 
 
 def importance_by_cohort(attributions: DataFrame, cohort_feature: str) -> DataFrame:
@@ -59,7 +60,8 @@ def importance_by_cohort(attributions: DataFrame, cohort_feature: str) -> DataFr
 
 def dependence(attributions: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """Attribution against feature value: one row per model, feature and distinct value."""
-    return attribution_totals(only_features(attributions, features), [*MODEL_FEATURE, "feature_value"]).drop("mean_abs_shap")
+    chosen = only_features(attributions, features)
+    return attribution_totals(chosen, [*MODEL_FEATURE, "feature_value"]).drop("mean_abs_shap")
 
 
 def waterfall(attributions: DataFrame, instances: Sequence[int | str] | None = None, max_steps: int = 10) -> DataFrame:
@@ -108,11 +110,14 @@ def beeswarm(attributions: DataFrame, bins: int = 100) -> DataFrame:
         )
         .selectExpr(*MODEL_FEATURE, "if(p5 = p95, least, p5) AS bottom", "if(p5 = p95, greatest, p95) AS top")
     )
-    points = attach_summary(attach_summary(attributions, spans, MODEL_FEATURE), scales, MODEL_FEATURE).withColumns(
-        {"bin_no": equal_width_bin("shap_value", "span", bins), "level": F.expr("try_divide(feature_value - bottom, top - bottom)")}
+    points = (
+        attach_summary(attach_summary(attributions, spans, MODEL_FEATURE), scales, MODEL_FEATURE)
+        .withColumn("bin_no", equal_width_bin("shap_value", "span", bins))
+        .withColumn("level", F.expr("try_divide(feature_value - bottom, top - bottom)"))
     )
     cells = points.groupBy(*MODEL_FEATURE, "bin_no", "importance_rank", "span").agg(
-        F.expr("count(*) AS n"), F.expr("avg(CASE WHEN level < 0 THEN 0 WHEN level > 1 THEN 1 ELSE level END) AS mean_level")
+        F.expr("count(*) AS n"),
+        F.expr("avg(CASE WHEN level < 0 THEN 0 WHEN level > 1 THEN 1 ELSE level END) AS mean_level"),
     )
     centre = point_in_bin("bin_no", "span", bins, 0.5).alias("bin_mid")
     return cells.select(*MODEL_FEATURE, "bin_no", "importance_rank", centre, "n", "mean_level")
@@ -149,9 +154,8 @@ def model_disagreement(attributions: DataFrame) -> DataFrame:
 
     The join key has one row per model, however large the table grows, so no key is hot.
     """
-    a, b = (
-        attributions.selectExpr("instance_id", "feature", f"model AS model_{side}", f"shap_value AS {side}") for side in "ab"
-    )
+    a = attributions.selectExpr("instance_id", "feature", "model AS model_a", "shap_value AS a")
+    b = attributions.selectExpr("instance_id", "feature", "model AS model_b", "shap_value AS b")
     return (
         a.join(b, ["instance_id", "feature"])
         .where("model_a < model_b")

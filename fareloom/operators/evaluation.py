@@ -51,10 +51,10 @@ def error_by_segment(residuals: DataFrame, segments: Mapping[str, Sequence[str]]
     """
     columns = list(dict.fromkeys(name for names in segments.values() for name in names))
     groups = ["segment", *columns]
-    memberships = [
-        F.struct(F.lit(segment).alias("segment"), *[F.when(F.lit(name in used), F.col(name)).alias(name) for name in columns])
-        for segment, used in segments.items()
-    ]
+    memberships = []
+    for segment, used in segments.items():
+        values = [F.when(F.lit(name in used), F.col(name)).alias(name) for name in columns]
+        memberships.append(F.struct(F.lit(segment).alias("segment"), *values))
     in_segments = F.inline(F.array(*memberships))
 
     amounts = {"n": "1", "signed": "residual", "absolute": "abs(residual)", "squared": "residual * residual"}

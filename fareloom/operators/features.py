@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import finite_sql, quoted
+from fareloom.functions.numeric import finite, finite_sql, quoted
 from fareloom.functions.trips import calendar_features, elapsed_minutes, surrogate_key
 from fareloom.operators.keys import latest_per_key
 from fareloom.operators.ordering import top_rows
@@ -80,7 +80,7 @@ def feature_vector(features: Sequence[str]) -> Column:
 def feature_matrix(training_set: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Keys, `features` and `label`, where every column that is neither a key nor the label is a feature."""
     features = [name for name in training_set.columns if name not in (*keys, label)]
-    return training_set.select(*keys, feature_vector(features).alias("features"), F.expr(f"{finite_sql(label)} AS label"))
+    return training_set.select(*keys, feature_vector(features).alias("features"), finite(label).alias("label"))
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from fareloom.functions.numeric import quoted
 from fareloom.runtime import is_small, materialize, shuffle_partitions
 
-# Share of the rows inspected for hot keys. It decides only how the join is spread, never what it returns.
+# Hot keys are looked for in this share of the rows. That decides how the join is spread, never what it returns.
 PROBE_FRACTION = 0.01
-# At most this many keys are treated as hot; adaptive execution splits any milder skew that remains.
-MAX_HOT_KEYS = 2_000
+# The most frequent keys with about this many rows or more are hot. Adaptive execution splits any skew that remains.
+MIN_HOT_ROWS = 50_000
+MAX_HOT_KEYS = 1_000
+# With more pieces than partitions, hashing shares a hot key's pieces out evenly.
+SALTS_PER_PARTITION = 4
 
 
 def join_lookup(
@@ -35,8 +38,11 @@ def join_lookup(
     matches = [f"{quoted(key)} {equals} {copy}" for key, copy in copies.items()]
     if is_small(table):
         table = F.broadcast(table)
-    else:
-        rows, table = _salted(rows, table, keys, rows if key_source is None else key_source)
+    elif is_hot := _hot_key_test(rows if key_source is None else key_source, keys):
+        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        # The input partition is the salt: it separates exact copies, and a retried task assigns it the same way.
+        rows = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+        table = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _table_salt")
         matches.append("_salt = _table_salt")
     joined = rows.join(table.withColumnsRenamed(copies), F.expr(" AND ".join(matches)), "left")
     return joined.drop("_salt", "_table_salt", *copies.values())
@@ -51,16 +57,11 @@ def attach_summary(rows: DataFrame, summary: DataFrame, groups: Sequence[str]) -
     return join_lookup(rows, summary if is_small(summary) else materialize(summary), groups, match_nulls=True)
 
 
-def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], key_source: DataFrame) -> tuple[DataFrame, ...]:
-    salts = shuffle_partitions(rows.sparkSession)
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A SQL condition that holds for the hot keys of `rows`, or None if there are none."""
     # Equal values of different types hash differently, so both sides hash the key in the same type.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    probe = key_source.select(*keys).sample(PROBE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    hot_hashes = probe.freqItems(["key_hash"], support=max(0.25 / salts, 1 / MAX_HOT_KEYS)).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})" if hot_hashes else "false"
-    # The input partition is the salt: it separates exact copies, and a retried task assigns it the same way.
-    return (
-        rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt"),
-        table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _table_salt"),
-    )
+    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
+    hot = counts.where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return f"{key_hash} IN ({', '.join(f'{value}L' for value, _ in hot)})" if hot else None

@@ -28,7 +28,12 @@ _FORMULAS = {
 }
 
 # The names under which a run's metrics are logged.
-LOGGED_NAMES = {"r2": "r2", "mae": "mean_absolute_error", "mse": "mean_squared_error", "rmse": "root_mean_squared_error"}
+LOGGED_NAMES = {
+    "r2": "r2",
+    "mae": "mean_absolute_error",
+    "mse": "mean_squared_error",
+    "rmse": "root_mean_squared_error",
+}
 
 
 def error_metrics(actual: str, predicted: str, *names: str) -> list[Column]:

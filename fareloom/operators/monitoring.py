@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import cuts_below, double_sql, finite_sql, quoted
+from fareloom.functions.numeric import cuts_below, double_sql, finite_sql
 from fareloom.functions.trips import elapsed_minutes, surrogate_key
 from fareloom.operators.features import NATURAL_KEY, feature_name, feature_values, has_key, pickup_date, with_features
 from fareloom.operators.joins import join_lookup
@@ -79,16 +79,17 @@ def population_stability(rows: DataFrame, baseline: DataFrame, features: Sequenc
     The bins are cut at the baseline's exact deciles, and missing values are a bin of their own.
     """
     profiles = _decile_profiles(baseline, features)
-    bins = F.array(*[F.coalesce(cuts_below(name, cuts), F.lit(DRIFT_BINS)) for name, (cuts, _) in zip(features, profiles)])
+    bins = [F.coalesce(cuts_below(name, cuts), F.lit(DRIFT_BINS)) for name, (cuts, _) in zip(features, profiles)]
     per_bin = ", ".join(f"count_if(bin = {bin_no})" for bin_no in range(DRIFT_BINS + 1))
     counts = (
-        rows.select(period, F.posexplode(bins).alias("feature_no", "bin"))
+        rows.select(period, F.posexplode(F.array(*bins)).alias("feature_no", "bin"))
         .groupBy(period, "feature_no")
         .agg(F.count("*").alias("n"), F.expr(f"array({per_bin}) AS counts"))
     )
     expected = ", ".join(f"array({', '.join(map(double_sql, shares))})" for _, shares in profiles)
     terms = F.zip_with("counts", F.expr(f"array({expected})[feature_no]"), _stability_term)
-    return counts.select(period, feature_name(features), "n", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"))
+    psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return counts.select(period, feature_name(features), "n", psi.alias("psi"))
 
 
 def _stability_term(count: Column, expected: Column) -> Column:
@@ -107,7 +108,8 @@ def _decile_profiles(baseline: DataFrame, features: Sequence[str]) -> list[tuple
     for feature_no in range(len(features)):
         cuts = sorted((row for row in deciles if row.feature_no == feature_no), key=lambda row: row.feature_value)
         if cuts:
-            ends = [0, *[cut.n_through for cut in cuts], *[cuts[0].n_total] * (DRIFT_BINS - len(cuts)), cuts[0].rows_total]
+            n_present, n_rows = cuts[0].n_total, cuts[0].rows_total
+            ends = [0, *[cut.n_through for cut in cuts], *[n_present] * (DRIFT_BINS - len(cuts)), n_rows]
             shares = [(end - start) / ends[-1] for start, end in pairwise(ends)]
         else:
             shares = [0.0] * DRIFT_BINS + [0.0 if baseline.isEmpty() else 1.0]

@@ -43,9 +43,9 @@ def resample_columns(source: DataFrame, n_rows: int | None = None, seed: int = S
 def with_draws(rows: DataFrame, row_id: str, source: DataFrame, outputs: Mapping[str, str], seed: int) -> DataFrame:
     """Add to each row one draw from every source column in `outputs`, under the name that it maps to."""
     population, frequencies = _frequency_tables(source.select(*outputs))
-    if population == 0:
+    if population == 0 and not rows.isEmpty():
         raise ValueError("cannot draw values from an empty table")
-    positions = {name: F.pmod(random_bits(f"{seed}:{name}", row_id), F.lit(population)) for name in outputs}
+    positions = {name: F.pmod(random_bits(f"{seed}:{name}", row_id), F.lit(max(population, 1))) for name in outputs}
     drawn = rows
     for name, output in outputs.items():
         if name not in frequencies:

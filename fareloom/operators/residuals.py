@@ -22,9 +22,13 @@ def with_residuals(pairs: DataFrame, actual: str = "actual", predicted: str = "p
     return usable.withColumn("residual", F.expr(f"{quoted(actual)} - {quoted(predicted)}"))
 
 
-def residual_grid(residuals: DataFrame, groups: Sequence[str], predicted: str = "predicted", bins: int = BINS) -> DataFrame:
+def residual_grid(
+    residuals: DataFrame, groups: Sequence[str], predicted: str = "predicted", bins: int = BINS
+) -> DataFrame:
     """Residual against prediction as a `bins` by `bins` grid: count, centre and mean point of each occupied cell."""
-    spans = residuals.groupBy(*groups).agg(value_range(predicted).alias("x_span"), value_range("residual").alias("y_span"))
+    spans = residuals.groupBy(*groups).agg(
+        value_range(predicted).alias("x_span"), value_range("residual").alias("y_span")
+    )
     cells = (
         attach_summary(residuals, spans, groups)
         .groupBy(
@@ -34,7 +38,9 @@ def residual_grid(residuals: DataFrame, groups: Sequence[str], predicted: str =
             equal_width_bin(predicted, "x_span", bins).alias("predicted_bin"),
             equal_width_bin("residual", "y_span", bins).alias("residual_bin"),
         )
-        .agg(F.count("*").alias("n"), F.avg(predicted).alias("mean_predicted"), F.avg("residual").alias("mean_residual"))
+        .agg(
+            F.count("*").alias("n"), F.avg(predicted).alias("mean_predicted"), F.avg("residual").alias("mean_residual")
+        )
     )
     return cells.select(
         *groups,

@@ -17,7 +17,12 @@ DISTINCT_SKETCH_BITS = 14
 
 
 def approximate_quantiles(
-    rows: DataFrame, groups: Sequence[str], outputs: Mapping[str, str], steps: Sequence[int], out_of: int, step_name: str
+    rows: DataFrame,
+    groups: Sequence[str],
+    outputs: Mapping[str, str],
+    steps: Sequence[int],
+    out_of: int,
+    step_name: str,
 ) -> DataFrame:
     """One row per group and step, with the group's exact size `n` and each column's `step / out_of` quantile.
 
@@ -51,10 +56,12 @@ def approximate_key_counts(rows: DataFrame, keys: Sequence[str], by: str) -> Dat
     sketches = rows.groupBy(by).agg(
         F.count("*").alias("n_rows"), F.theta_sketch_agg(F.xxhash64(*keys), DISTINCT_SKETCH_BITS).alias("sketch")
     )
-    total = sketches.agg(
-        F.expr("coalesce(sum(n_rows), 0) AS n_rows"), F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS).alias("sketch")
+    # An empty sketch keeps the total's row when the table has none.
+    nothing = rows.sparkSession.range(0, 1, 1, 1).selectExpr("true AS is_total", "0L AS n_rows")
+    twice = sketches.selectExpr("*", "explode(array(false, true)) AS is_total")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS))
+    return (
+        twice.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("is_total", F.when(~F.col("is_total"), F.col(by)).alias(by))
+        .agg(F.sum("n_rows").alias("n_rows"), estimate.alias("approx_keys"))
     )
-    both = sketches.withColumn("is_total", F.lit(False)).unionByName(
-        total.withColumn("is_total", F.lit(True)), allowMissingColumns=True
-    )
-    return both.select("is_total", by, "n_rows", F.theta_sketch_estimate("sketch").alias("approx_keys"))

@@ -20,7 +20,12 @@ from fareloom.sources.readers import read_table
 from fareloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
 
 RUN = ["run_id"]
-SEGMENTS = {"zip_hour": ["pickup_zip", "trip_pickup_hour"], "zip": ["pickup_zip"], "hour": ["trip_pickup_hour"], "all": []}
+SEGMENTS = {
+    "zip_hour": ["pickup_zip", "trip_pickup_hour"],
+    "zip": ["pickup_zip"],
+    "hour": ["trip_pickup_hour"],
+    "all": [],
+}
 
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def staged_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of champion and challenger after each of their trees, to see how many are worth keeping."""
     registry, trips = ModelRegistry.from_tables(spark, data_dir), labelled(featured_trips(spark, data_dir))
     champion, challenger = (
-        staged_errors(trips, registry.load(MODEL_NAME, alias).trees, LABEL).select(F.lit(alias).alias("alias_name"), "*")
+        staged_errors(trips, registry.load(MODEL_NAME, alias).trees, LABEL).selectExpr(f"'{alias}' AS alias_name", "*")
         for alias in (CHAMPION, CHALLENGER)
     )
     return champion.unionByName(challenger)

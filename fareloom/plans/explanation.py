@@ -26,7 +26,8 @@ from fareloom.sources.registry import ModelRegistry
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's prediction for every stored trip, split into the exact contributions of its features."""
     champion = load_champion(spark, data_dir).trees
-    return per_feature(explain(spread(read_table(spark, data_dir, "stored_features")), champion), champion.features, [KEY])
+    explained = explain(spread(read_table(spark, data_dir, "stored_features")), champion)
+    return per_feature(explained, champion.features, [KEY])
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +49,22 @@ def explain_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = labelled(featured_trips(spark, data_dir)).where(has_key()).select(KEY, *FEATURES, LABEL)
     tie_breakers = [KEY, LABEL, "trip_duration", "trip_distance"]
     explained = assessment.explain_worst_errors(candidates, load_champion(spark, data_dir).trees, LABEL, tie_breakers)
-    return explained.select("error_rank", "feature", KEY, LABEL, PREDICTION, "feature_value", "shap_value", "base_value")
+    attribution = ["feature_value", "shap_value", "base_value"]
+    return explained.select("error_rank", "feature", KEY, LABEL, PREDICTION, *attribution)
 
 
 def custom_predictor_shapley_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated Shapley values of the rule-based tariff for every stored trip, using only its predict call."""
     model = replace(tariff_model(), features=FEATURES)
     explained = explain_custom(read_table(spark, data_dir, "stored_features"), model, KEY)
-    return per_feature(explained, FEATURES, [KEY, PREDICTION]).select(KEY, "feature", PREDICTION, "shap_value", "base_value")
+    attributions = per_feature(explained, FEATURES, [KEY, PREDICTION])
+    return attributions.select(KEY, "feature", PREDICTION, "shap_value", "base_value")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the champion's error on the labelled trips grows when each feature in turn is resampled."""
-    return assessment.permutation_importance(featured_trips(spark, data_dir), load_champion(spark, data_dir).trees, LABEL)
+    champion = load_champion(spark, data_dir).trees
+    return assessment.permutation_importance(featured_trips(spark, data_dir), champion, LABEL)
 
 
 def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,8 @@ def shap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's features ranked by mean absolute attribution."""
-    return views.global_importance(_delivered(spark, data_dir)).select("model", "feature", "n", "mean_abs_shap", "importance_rank")
+    importance = views.global_importance(_delivered(spark, data_dir))
+    return importance.select("model", "feature", "n", "mean_abs_shap", "importance_rank")
 
 
 def shap_importance_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +106,14 @@ def shap_spread_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_feature_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the model `forest` prices rides of up to five miles, coloured by pickup hour."""
-    return views.feature_zoom(_delivered(spark, data_dir), "forest", "trip_distance", (0, 5), (-4, 2), "trip_pickup_hour")
+    return views.feature_zoom(
+        _delivered(spark, data_dir),
+        model="forest",
+        feature="trip_distance",
+        value_limits=(0, 5),
+        shap_limits=(-4, 2),
+        colour_feature="trip_pickup_hour",
+    )
 
 
 def shap_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +127,10 @@ def feature_redundancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def feature_redundancy_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distances and clusters of features from fitted one-feature models, judged on a fifth of the trip keys."""
+    """Distances and clusters of features from fitted one-feature models, tested on a fifth of the trip keys."""
     held_out = random_fraction(SEED, *KEY_PARTS) < 0.2
-    return redundancy.cluster_table(spark, redundancy.learned_distances(featured_trips(spark, data_dir), FEATURES, LABEL, held_out))
+    distances = redundancy.learned_distances(featured_trips(spark, data_dir), FEATURES, LABEL, held_out)
+    return redundancy.cluster_table(spark, distances)
 
 
 def clustered_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:

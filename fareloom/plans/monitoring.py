@@ -31,7 +31,8 @@ def trip_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_key_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct trip keys per pickup ZIP code and overall, to size the feature table."""
-    counts = sketches.approximate_key_counts(read_table(spark, data_dir, "trips").where(has_key()), KEY_PARTS, "pickup_zip")
+    keyed = read_table(spark, data_dir, "trips").where(has_key())
+    counts = sketches.approximate_key_counts(keyed, KEY_PARTS, "pickup_zip")
     return counts.select(F.expr("if(is_total, 'all', 'zip') AS segment"), "pickup_zip", "n_rows", "approx_keys")
 
 

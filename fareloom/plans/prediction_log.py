@@ -14,13 +14,15 @@ from fareloom.models.scoring import prediction
 from fareloom.operators import predictions
 from fareloom.operators.conform import narrow_integers
 from fareloom.plans.common import MODEL_NAME, RUN_TIME, load_champion, read_tables, sandbox
-from fareloom.runtime import scratch_folder, together
+from fareloom.runtime import local_rows, scratch_folder, together
 from fareloom.schemas import FEATURES, KEY, LINEAGE, PREDICTION
 from fareloom.sources.catalog import append_to_catalog
 from fareloom.sources.readers import read_table
 from fareloom.sources.registry import ModelRegistry
 from fareloom.sources.warehouse import Warehouse
 
+BACKFILL_SCHEMA = "request_id long, prediction_timestamp timestamp_ntz, predicted_fare double, model_run_id string"
+
 
 def mock_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly job on one mock trip per stored feature row, and return what it added to a copy of the log."""
@@ -55,10 +57,8 @@ def weekly_scoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(InterruptedError):
         inference.backfill_weeks(requests, registry, warehouse, announce=cut_off)
     inference.backfill_weeks(requests, registry, warehouse)
-    columns = {"request_id": "long", "prediction_timestamp": "timestamp_ntz", PREDICTION: "double", "model_run_id": "string"}
-    if not warehouse.prediction_log.exists():
-        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    return warehouse.prediction_log.read().select(*columns)
+    log = local_rows(spark, [], BACKFILL_SCHEMA)
+    return warehouse.prediction_log.read().select(*log.columns) if warehouse.prediction_log.exists() else log
 
 
 def predictions_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def predictions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     log, stored = read_tables(spark, data_dir, "prediction_log", "stored_features")
     table = f"predictions_{uuid.uuid4().hex}"
     append_to_catalog(log, table, location=scratch_folder(spark, "predictions").path)
-    champion = load_champion(spark, data_dir)
-    append_to_catalog(inference.score_and_stamp(narrow_integers(stored, FEATURES), champion, wall_clock(RUN_TIME)), table)
+    inputs, champion = narrow_integers(stored, FEATURES), load_champion(spark, data_dir)
+    append_to_catalog(inference.score_and_stamp(inputs, champion, wall_clock(RUN_TIME)), table)
     return spark.table(table)
 
 

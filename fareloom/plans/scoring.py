@@ -30,7 +30,8 @@ def int_downcast(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_input_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests as input for the challenger of `fare_lite`; those with an oversized input are quarantined."""
     version = ModelRegistry.from_tables(spark, data_dir).resolve("fare_lite", CHALLENGER)
-    accepted, set_aside = conform(read_table(spark, data_dir, "scoring_requests"), version.feature_names, ["request_id"])
+    requests = read_table(spark, data_dir, "scoring_requests")
+    accepted, set_aside = conform(requests, version.feature_names, ["request_id"])
     sandbox(spark).quarantine("oversized_requests").replace(set_aside)
     return accepted
 
@@ -42,7 +43,8 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table scored by the champion and stamped with the run time, model URI and run id."""
-    return score_and_stamp(read_table(spark, data_dir, "stored_features"), load_champion(spark, data_dir), wall_clock(RUN_TIME))
+    stored = read_table(spark, data_dir, "stored_features")
+    return score_and_stamp(stored, load_champion(spark, data_dir), wall_clock(RUN_TIME))
 
 
 def champion_fallback_score(spark: SparkSession, data_dir: str) -> DataFrame:

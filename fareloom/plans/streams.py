@@ -1,78 +1,80 @@
-"""Queries that replay a table through a streaming job and return the table it leaves behind."""
+"""Queries that replay tables through a streaming job and return the table it leaves behind."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.plans.common import load_champion, sandbox
 from fareloom.schemas import BY_TABLE, FEATURES, KEY, PREDICTION
 from fareloom.sources.readers import read_table, table_path
 from fareloom.streaming import features, quality, scoring
-from fareloom.streaming.inputs import replay
-from fareloom.streaming.outputs import run_streams
+from fareloom.streaming.replay import replay
 
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the feature table after all trips have streamed into it, with each key's number of trips."""
     warehouse = sandbox(spark)
-    table = warehouse.feature_table
-    table.replace(read_table(spark, data_dir, "stored_features"))
-    run_streams(spark, features.upsert_features(_stream(spark, data_dir, "trips"), table, warehouse.quarantine("keyless_trips")))
-    return table.read().selectExpr(KEY, *FEATURES, "coalesce(n_trips, 0) AS n_trips")
+    warehouse.feature_table.replace(read_table(spark, data_dir, "stored_features"))
+    _replay(spark, data_dir, ["trips"], partial(features.upsert_features, warehouse=warehouse))
+    return warehouse.feature_table.read().selectExpr(KEY, *FEATURES, "coalesce(n_trips, 0) AS n_trips")
 
 
 def stream_daily_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's range and missing values per pickup day, kept up to date from the trip stream."""
-    table = sandbox(spark).keyed_table("daily_feature_ranges", ["pickup_date", "feature"])
-    run_streams(spark, features.track_daily_ranges(_stream(spark, data_dir, "trips"), table))
-    return table.read().select("pickup_date", "feature", "n_values", "n_missing", "min_value", "max_value")
+    warehouse = sandbox(spark)
+    _replay(spark, data_dir, ["trips"], partial(features.track_daily_ranges, warehouse=warehouse))
+    ranges = warehouse.daily_feature_ranges.read()
+    return ranges.select("pickup_date", "feature", "n_values", "n_missing", "min_value", "max_value")
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new log holding the champion's prediction for each streamed request exactly once."""
-    warehouse, requests = sandbox(spark), _stream(spark, data_dir, "scoring_requests")
-    log, quarantine = warehouse.prediction_log, warehouse.quarantine("oversized_requests")
-    run_streams(spark, scoring.score_request_stream(requests, load_champion(spark, data_dir), log, quarantine))
-    return log.read().select("request_id", "requested_at", PREDICTION, "model_uri", "model_run_id")
+    warehouse = sandbox(spark)
+    job = partial(scoring.score_request_stream, model=load_champion(spark, data_dir), warehouse=warehouse)
+    _replay(spark, data_dir, ["scoring_requests"], job)
+    return warehouse.prediction_log.read().select("request_id", "requested_at", PREDICTION, "model_uri", "model_run_id")
 
 
 def stream_lookup_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed trip scored from its stored features, or from derived ones where the lookup misses."""
-    table, stored = sandbox(spark).table("scored_trips"), read_table(spark, data_dir, "stored_features")
-    champion = load_champion(spark, data_dir).trees
-    run_streams(spark, scoring.score_trip_stream(_stream(spark, data_dir, "trips"), stored, champion, table))
-    return table.read()
+    warehouse, champion = sandbox(spark), load_champion(spark, data_dir).trees
+    stored = read_table(spark, data_dir, "stored_features")
+    _replay(spark, data_dir, ["trips"], lambda trips: scoring.score_trip_stream(trips, stored, champion, warehouse))
+    return warehouse.scored_trips.read()
 
 
 def stream_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each trip's most recent prediction, kept up to date from the log."""
-    table = sandbox(spark).keyed_table("latest_predictions", [KEY])
-    run_streams(spark, scoring.serve_latest_predictions(_stream(spark, data_dir, "prediction_log"), table))
-    return table.read()
+    warehouse = sandbox(spark)
+    _replay(spark, data_dir, ["prediction_log"], partial(scoring.serve_latest_predictions, warehouse=warehouse))
+    return warehouse.latest_predictions.read()
 
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's regression metrics, kept up to date from the stream of evaluation pairs."""
-    table = sandbox(spark).keyed_table("live_run_metrics", ["run_id"])
-    run_streams(spark, quality.track_run_metrics(_stream(spark, data_dir, "eval_pairs"), table))
-    return table.read()
+    warehouse = sandbox(spark)
+    _replay(spark, data_dir, ["eval_pairs"], partial(quality.track_run_metrics, warehouse=warehouse))
+    return warehouse.live_run_metrics.read()
 
 
 def stream_prediction_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live residuals from matching the stream of predictions with the stream of finished trips."""
-    table = sandbox(spark).table("live_residuals")
-    log, trips = (_stream(spark, data_dir, name) for name in ("prediction_log", "trips"))
-    run_streams(spark, quality.match_predictions_to_fares(log, trips, table))
-    return table.read()
+    warehouse = sandbox(spark)
+    job = partial(quality.match_predictions_to_fares, warehouse=warehouse)
+    _replay(spark, data_dir, ["prediction_log", "trips"], job)
+    return warehouse.live_residuals.read()
 
 
 def stream_daily_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's feature importance per day, from explaining each streamed request."""
-    table = sandbox(spark).keyed_table("daily_importance", ["request_date", "feature"])
-    champion = load_champion(spark, data_dir).trees
-    run_streams(spark, quality.track_daily_importance(_stream(spark, data_dir, "scoring_requests"), champion, table))
-    return table.read().drop("min_shap", "max_shap")
+    warehouse = sandbox(spark)
+    job = partial(quality.track_daily_importance, model=load_champion(spark, data_dir).trees, warehouse=warehouse)
+    _replay(spark, data_dir, ["scoring_requests"], job)
+    return warehouse.daily_importance.read().drop("min_shap", "max_shap")
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), BY_TABLE[table])
+def _replay(spark: SparkSession, data_dir: str, tables: list[str], job: Callable) -> None:
+    replay(spark, {table_path(data_dir, name): BY_TABLE[name] for name in tables}, job)

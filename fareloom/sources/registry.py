@@ -75,7 +75,8 @@ class ModelRegistry:
         names: dict[tuple[str, str], list[str]] = {}
         for alias in aliases:
             names.setdefault((alias["model_name"], alias["version"]), []).append(alias["alias_name"])
-        return cls([ModelVersion(**row, aliases=names.get((row["model_name"], row["version"]), [])) for row in versions], nodes)
+        entries = [ModelVersion(**row, aliases=names.get((row["model_name"], row["version"]), [])) for row in versions]
+        return cls(entries, nodes)
 
     def resolve(self, model_name: str, alias: str) -> ModelVersion:
         for entry in self.versions:
@@ -93,7 +94,10 @@ class ModelRegistry:
     def load_versions(self, versions: Sequence[ModelVersion]) -> list[TreeEnsemble | None]:
         """The model of each version, or None where its trees are lost."""
         nodes = collect_nodes(self.nodes.where(F.col("run_id").isin([entry.run_id for entry in versions])))
-        return [TreeEnsemble.of(entry.feature_names, nodes[entry.run_id]) if entry.run_id in nodes else None for entry in versions]
+        return [
+            TreeEnsemble.of(entry.feature_names, nodes[entry.run_id]) if entry.run_id in nodes else None
+            for entry in versions
+        ]
 
     def load_for_scoring(self, model_name: str) -> AliasedModel:
         """The champion, or with a warning the challenger if the champion cannot be loaded."""

@@ -59,6 +59,11 @@ class Table:
         self.folder = folder
         self.spark = folder.spark
 
+    @property
+    def appended_files(self) -> str:
+        """A glob over all appended batches, for a stream that follows the table."""
+        return (self.folder / f"batch-????????-{APPEND}-*").path
+
     def batches(self) -> list[Batch]:
         """Every batch ever published, oldest first."""
         return sorted(Batch.from_folder_name(name) for name in self.folder.names("batch-*"))

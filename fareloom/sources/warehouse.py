@@ -27,6 +27,14 @@ class Warehouse:
         self.runs = RunStore(self.folder / "runs")
         self.registry = RegistryStore(self.folder / "registry")
 
+        # Kept up to date by the streaming jobs.
+        self.daily_feature_ranges = self.keyed_table("daily_feature_ranges", ["pickup_date", "feature"])
+        self.daily_importance = self.keyed_table("daily_importance", ["request_date", "feature"])
+        self.latest_predictions = self.keyed_table("latest_predictions", [KEY])
+        self.live_run_metrics = self.keyed_table("live_run_metrics", ["run_id"])
+        self.live_residuals = self.table("live_residuals")
+        self.scored_trips = self.table("scored_trips")
+
     def table(self, name: str) -> Table:
         return Table(self.folder / "tables" / name)
 

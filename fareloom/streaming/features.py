@@ -9,19 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from fareloom.operators.features import features_per_key, has_key, pickup_date, with_features
 from fareloom.operators.monitoring import feature_ranges
 from fareloom.schemas import FEATURES, PICKUP_TIME
-from fareloom.sources.tables import KeyedTable, Table
+from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming.outputs import write_to
 
 
-def upsert_features(trips: DataFrame, feature_table: KeyedTable, quarantine: Table) -> list[DataStreamWriter]:
-    """Upsert each key's longest trip so far, with the count `n_trips`. Trips without a key are quarantined."""
+def upsert_features(trips: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
+    """Upsert each key's longest trip so far, with the count `n_trips`. A second writer quarantines keyless trips."""
     return [
-        write_to(features_per_key(trips, {"n_trips": F.count("*")}), feature_table, "trip-stream", "update"),
-        write_to(trips.where(~has_key()), quarantine, "trip-stream"),
+        write_to(features_per_key(trips, {"n_trips": F.count("*")}), warehouse.feature_table, "trip-stream", "update"),
+        write_to(trips.where(~has_key()), warehouse.quarantine("keyless_streamed_trips"), "trip-stream"),
     ]
 
 
-def track_daily_ranges(trips: DataFrame, ranges: KeyedTable) -> list[DataStreamWriter]:
+def track_daily_ranges(trips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each feature's extremes and missing count per `pickup_date`. A late trip updates its own day."""
     dated = with_features(trips.where(F.isnotnull(PICKUP_TIME))).select(pickup_date(), *FEATURES)
-    return [write_to(feature_ranges(dated, FEATURES, ["pickup_date"]), ranges, "trip-stream", "update")]
+    ranges = feature_ranges(dated, FEATURES, ["pickup_date"])
+    return write_to(ranges, warehouse.daily_feature_ranges, "trip-stream", "update")

@@ -8,32 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fareloom.runtime import scratch_folder
-from fareloom.sources.readers import conform_to_schema, read_source
+from fareloom.sources.readers import conform_to_schema
 
 # Bounds a micro-batch, and with it the work that a failure can lose.
 MAX_FILES_PER_BATCH = 10_000
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that appear in a folder or below it, read against a declared schema."""
     files = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return conform_to_schema(files.parquet(folder), schema, folder)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
-    """An existing Parquet table as a stream of several batches, to start a streaming job from history.
-
-    A table with too few files for that is first copied into more.
-    """
-    rows = read_source(spark, path, schema)
-    n_files = len(rows.inputFiles())
-    if n_files < batches:
-        path, n_files = (scratch_folder(spark, "replay") / "data").path, batches
-        rows.repartition(batches).write.parquet(path)
-    return read_stream(spark, path, schema, min(n_files // batches, MAX_FILES_PER_BATCH))
-
-
 def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Each distinct row once, however late its copies come. `keys` may name columns that identify a row.
 

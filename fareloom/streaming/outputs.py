@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fareloom.runtime import session_settings
+from fareloom.runtime import cached, session_settings
 from fareloom.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -16,30 +17,43 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a stream-stream join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+Prepare = Callable[[DataFrame], DataFrame]
 
-def write_to(
-    stream: DataFrame, table: Table, job: str, mode: str = "append", prepare: Callable[[DataFrame], DataFrame] | None = None
+
+def write_to(stream: DataFrame, table: Table, job: str, mode: str = "append") -> DataStreamWriter:
+    """A writer that adds each micro-batch to a table; with mode `update` and a `KeyedTable`, that is an upsert."""
+    return write_to_each(stream, {table: lambda rows: rows}, job, mode)
+
+
+def write_to_each(
+    stream: DataFrame, outputs: Mapping[Table, Prepare], job: str, mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that adds each micro-batch to a table, after passing it through `prepare`.
+    """A writer that adds to each table what its function makes of a micro-batch.
 
-    With mode `update` and a `KeyedTable` this upserts the groups that changed. A batch is named after the job and its
-    number, so one that is replayed after a stop is not added twice. The checkpoint lies in the table's folder, which
-    keeps those numbers and the table together.
+    A batch is named after the job and its number, so one that is replayed after a stop is not added twice. The
+    checkpoint lies in the first table's folder, which keeps those numbers and the table together.
     """
 
     def add_batch(rows: DataFrame, batch_id: int) -> None:
-        if not table.append(prepare(rows) if prepare else rows, f"{job}-{batch_id}"):
+        with cached(rows) if len(outputs) > 1 else nullcontext():
+            added = [table.append(prepare(rows), f"{job}-{batch_id}") for table, prepare in outputs.items()]
+        if not any(added):
             # Spark commits a batch's state only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
 
-    checkpoint = table.folder / "_checkpoints" / job
+    checkpoint = next(iter(outputs)).folder / "_checkpoints" / job
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path).foreachBatch(add_batch)
 
 
 def run_streams(
-    spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run writers until they have caught up, or for good at an interval such as `every="1 minute"`.
 

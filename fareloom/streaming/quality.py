@@ -14,19 +14,22 @@ from fareloom.operators.features import has_key, labelled, with_features
 from fareloom.operators.metrics import error_metrics
 from fareloom.operators.predictions import BATCH, usable_predictions
 from fareloom.schemas import KEY, LABEL, PICKUP_TIME, PREDICTION
-from fareloom.sources.tables import KeyedTable, Table
+from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming.inputs import first_arrivals
 from fareloom.streaming.outputs import write_to
 
 
-def track_run_metrics(pairs: DataFrame, metrics: KeyedTable) -> list[DataStreamWriter]:
+def track_run_metrics(pairs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep every run's regression metrics, and its number of unusable pairs, up to date."""
     n, *errors = error_metrics("actual", "predicted", "n", "r2", "mae", "mse", "rmse")
     skipped = F.expr("count_if(actual IS NULL OR predicted IS NULL) AS n_skipped")
-    return [write_to(pairs.groupBy("run_id").agg(n, skipped, *errors), metrics, "pair-stream", "update")]
+    metrics = pairs.groupBy("run_id").agg(n, skipped, *errors)
+    return write_to(metrics, warehouse.live_run_metrics, "pair-stream", "update")
 
 
-def match_predictions_to_fares(log: DataFrame, trips: DataFrame, matches: Table, within_days: int = 14) -> list[DataStreamWriter]:
+def match_predictions_to_fares(
+    log: DataFrame, trips: DataFrame, warehouse: Warehouse, within_days: int = 14
+) -> DataStreamWriter:
     """Append a residual for each distinct prediction made up to `within_days` after pickup and each distinct fare.
 
     Either side may come first. Copies are dropped ahead of the join, and a key fixes the pickup time, so every match
@@ -36,11 +39,13 @@ def match_predictions_to_fares(log: DataFrame, trips: DataFrame, matches: Table,
     fares = first_arrivals(with_features(labelled(trips).where(has_key())).select(KEY, PICKUP_TIME, LABEL))
     in_time = f"prediction_timestamp BETWEEN {PICKUP_TIME} AND {PICKUP_TIME} + INTERVAL {within_days:d} DAYS"
     matched = predictions.join(fares, KEY).where(in_time).drop(PICKUP_TIME)
-    return [write_to(matched.withColumn("residual", residual(LABEL, PREDICTION)), matches, "label-stream")]
+    residuals = matched.withColumn("residual", residual(LABEL, PREDICTION))
+    return write_to(residuals, warehouse.live_residuals, "label-stream")
 
 
-def track_daily_importance(requests: DataFrame, model: TreeEnsemble, importance: KeyedTable) -> list[DataStreamWriter]:
+def track_daily_importance(requests: DataFrame, model: TreeEnsemble, warehouse: Warehouse) -> DataStreamWriter:
     """Explain every distinct request, and keep each feature's attribution totals per `request_date`."""
     inputs = requests.select("request_id", F.expr("date(requested_at) AS request_date"), *model.features)
     attributions = per_feature(explain(first_arrivals(inputs, ["request_id"]), model), model.features, ["request_date"])
-    return [write_to(attribution_totals(attributions, ["request_date", "feature"]), importance, "request-stream", "update")]
+    totals = attribution_totals(attributions, ["request_date", "feature"])
+    return write_to(totals, warehouse.daily_importance, "request-stream", "update")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,26 +12,26 @@ from fareloom.functions.numeric import residual
 from fareloom.jobs.inference import score_and_stamp
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.scoring import score
-from fareloom.operators.conform import conform
+from fareloom.operators.conform import conform, require_columns
 from fareloom.operators.features import with_features
 from fareloom.operators.joins import join_lookup
 from fareloom.operators.predictions import most_recent_predictions
 from fareloom.schemas import FEATURES, KEY, LABEL, PREDICTION
 from fareloom.sources.registry import AliasedModel
-from fareloom.sources.tables import KeyedTable, Table
+from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming.inputs import first_arrivals
-from fareloom.streaming.outputs import write_to
+from fareloom.streaming.outputs import write_to, write_to_each
 
 
-def score_request_stream(requests: DataFrame, model: AliasedModel, log: Table, quarantine: Table) -> list[DataStreamWriter]:
+def score_request_stream(requests: DataFrame, model: AliasedModel, warehouse: Warehouse) -> DataStreamWriter:
     """Put every distinct request once into the log, or once into the quarantine if it has an oversized integer."""
-    accepted, set_aside = conform(requests, model.trees.features, ["request_id", "requested_at"])
-    scored = score_and_stamp(first_arrivals(accepted, ["request_id"]), model, F.localtimestamp())
-    return [
-        write_to(scored, log, "request-stream"),
-        write_to(first_arrivals(set_aside.drop("offending_features"), ["request_id"]), quarantine, "request-stream",
-                 prepare=lambda rows: conform(rows, model.trees.features).set_aside),
-    ]
+    require_columns(requests, model.trees.features)
+    divide = partial(conform, features=model.trees.features, keep=["request_id", "requested_at"])
+    outputs = {
+        warehouse.prediction_log: lambda batch: score_and_stamp(divide(batch).accepted, model, F.localtimestamp()),
+        warehouse.quarantine("oversized_requests"): lambda batch: divide(batch).set_aside,
+    }
+    return write_to_each(first_arrivals(requests, ["request_id"]), outputs, "request-stream")
 
 
 def score_by_lookup(trips: DataFrame, stored: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -43,11 +45,14 @@ def score_by_lookup(trips: DataFrame, stored: DataFrame, model: TreeEnsemble) ->
     return scored.select(KEY, "feature_source", LABEL, PREDICTION, residual(LABEL, PREDICTION).alias("residual"))
 
 
-def score_trip_stream(trips: DataFrame, stored: DataFrame, model: TreeEnsemble, scored: Table) -> list[DataStreamWriter]:
+def score_trip_stream(
+    trips: DataFrame, stored: DataFrame, model: TreeEnsemble, warehouse: Warehouse
+) -> DataStreamWriter:
     """Append `score_by_lookup` of every arriving trip. Joining batch by batch lets the lookup salt hot keys."""
-    return [write_to(trips, scored, "trip-stream", prepare=lambda batch: score_by_lookup(batch, stored, model))]
+    outputs = {warehouse.scored_trips: partial(score_by_lookup, stored=stored, model=model)}
+    return write_to_each(trips, outputs, "trip-stream")
 
 
-def serve_latest_predictions(log: DataFrame, serving: KeyedTable) -> list[DataStreamWriter]:
+def serve_latest_predictions(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert each trip's most recent prediction. An older one that arrives late replaces nothing."""
-    return [write_to(most_recent_predictions(log), serving, "log-stream", "update")]
+    return write_to(most_recent_predictions(log), warehouse.latest_predictions, "log-stream", "update")

@@ -63,5 +63,5 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    settings = replace(load_settings(), warehouse=str(tmp_path / "warehouse"), training=Boosting(n_trees=2, max_depth=2))
-    return Warehouse(spark, settings)
+    tiny = Boosting(n_trees=2, max_depth=2)
+    return Warehouse(spark, replace(load_settings(), warehouse=str(tmp_path / "warehouse"), training=tiny))

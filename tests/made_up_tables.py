@@ -50,7 +50,8 @@ def _trips() -> list[dict]:
         end = None if start is None or seconds is None else start + dt.timedelta(seconds=seconds)
         return dict(zip(BY_TABLE["trips"].names, (start, end, miles, fare, pickup, dropoff)))
 
-    stuck_terminal = [trip()] * 1000 + [trip(seconds=60 * (i % 40), miles=i % 7 * 1.0, fare=5.0 + i % 11) for i in range(500)]
+    stuck_terminal = [trip()] * 1000
+    stuck_terminal += [trip(seconds=60 * (i % 40), miles=i % 7 * 1.0, fare=5.0 + i % 11) for i in range(500)]
     return stuck_terminal + [
         trip(None, None, None, None, None, None),
         trip(seconds=None, miles=50.0),

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.schemas import BY_TABLE
@@ -38,10 +39,15 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def as_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows in any order, with doubles equal to within 1e-9."""
     actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_sort_key) for rows in (actual, expected)
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_sort_key)
+        for rows in (actual, expected)
     )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
