@@ -49,7 +49,8 @@ def score_mock_trips(
     model = registry.load_for_scoring(warehouse.settings.model_name)
     inputs = model.trees.features
     mock_trips = resample_columns(select_inputs(features, inputs), n_trips, seed).drop("row_no")
-    return _log_batch(narrow_integers(mock_trips, inputs), model, warehouse.prediction_log, "mock", run_time)
+    scored = score_and_stamp(narrow_integers(mock_trips, inputs), model, wall_clock(run_time))
+    return _log_batch(scored, warehouse.prediction_log, _batch_name("mock", run_time))
 
 
 def score_requests(
@@ -58,11 +59,11 @@ def score_requests(
     """Log one prediction per distinct request and return them. Requests with an oversized integer are quarantined."""
     model = registry.load_for_scoring(warehouse.settings.model_name)
     accepted, set_aside = conform(requests, model.trees.features, ["request_id"])
-    quarantine = warehouse.quarantine("oversized_requests")
+    scored, batch = score_and_stamp(accepted.distinct(), model, wall_clock(run_time)), _batch_name("requests", run_time)
     _, logged = together(
         warehouse.spark,
-        lambda: quarantine.append(set_aside.distinct(), _batch_name("requests", run_time)),
-        lambda: _log_batch(accepted.distinct(), model, warehouse.prediction_log, "requests", run_time),
+        lambda: warehouse.quarantine("oversized_requests").append(set_aside.distinct(), batch),
+        lambda: _log_batch(scored, warehouse.prediction_log, batch),
     )
     return logged
 
@@ -70,25 +71,31 @@ def score_requests(
 def score_feature_table(
     features: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime
 ) -> DataFrame:
-    """Log a prediction for every feature row that has none yet, and return the new ones."""
+    """Log a prediction for every feature row that has none yet, and return the new ones.
+
+    Every row is scored from its features as stored. An integer too wide for the log's column is logged as null.
+    """
     model, log = registry.load_for_scoring(warehouse.settings.model_name), warehouse.prediction_log
     pending = select_inputs(features, model.trees.features, [KEY])
     if log.exists() and KEY in (logged := log.read()).columns:
         pending = not_yet_scored(pending, logged)
-    return _log_batch(narrow_integers(pending, model.trees.features), model, log, "features", run_time)
+    as_logged = {name: F.col(name).try_cast("int") for name, kind in pending.dtypes if kind == "bigint"}
+    scored = score_and_stamp(pending, model, wall_clock(run_time)).withColumns(as_logged)
+    return _log_batch(scored, log, _batch_name("features", run_time))
 
 
 def score_with_every_model(features: DataFrame, registry: ModelRegistry, run_time: dt.datetime) -> DataFrame:
     """One stamped prediction per key and usable registered model, from a single scan of the features."""
     models = registry.load_all_for_scoring()
     require_columns(features, [name for model in models for name in model.trees.features])
+    fares = {f"fare_{index}": prediction(model.trees) for index, model in enumerate(models)}
     outputs = []
-    for model in models:
+    for model, fare in zip(models, fares):
         stamp = (model.version.model_name, model.version.version, model.uri, model.version.run_id)
-        outputs.append(F.struct(*map(F.lit, stamp), prediction(model.trees)))
+        outputs.append(F.struct(*map(F.lit, stamp), F.col(fare).alias(PREDICTION)))
     fields = f"model_name string, version string, model_uri string, model_run_id string, {PREDICTION} double"
-    scored = features.select(KEY, F.array(*outputs).cast(f"array<struct<{fields}>>").alias("outputs"))
-    stamped = scored.select(KEY, wall_clock(run_time).alias("prediction_timestamp"), F.inline("outputs"))
+    per_model = F.inline(F.array(*outputs).cast(f"array<struct<{fields}>>"))
+    stamped = features.withColumns(fares).select(KEY, wall_clock(run_time).alias("prediction_timestamp"), per_model)
     return stamped.select("model_name", KEY, "version", PREDICTION, *LINEAGE)
 
 
@@ -137,7 +144,6 @@ def _batch_name(job: str, run_time: dt.datetime) -> str:
     return f"{job}-{run_time:%Y%m%dT%H%M%S.%f}"
 
 
-def _log_batch(rows: DataFrame, model: AliasedModel, log: Table, job: str, run_time: dt.datetime) -> DataFrame:
-    name = _batch_name(job, run_time)
-    log.append(score_and_stamp(rows, model, wall_clock(run_time)), name)
-    return log.read_batch(name)
+def _log_batch(scored: DataFrame, log: Table, batch: str) -> DataFrame:
+    log.append(scored, batch)
+    return log.read_batch(batch)

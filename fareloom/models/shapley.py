@@ -150,8 +150,9 @@ def require_additivity(explained: DataFrame, model: TreeEnsemble) -> DataFrame:
 
 def per_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[str | Column]) -> DataFrame:
     """Explained rows in long form: the `keep` columns, `feature`, `feature_value`, `shap_value` and `base_value`."""
+    # A plain `posexplode` makes Spark add a filter on the array, for which it would compute every value twice.
     long = explained.withColumn("_inputs", feature_vector(features)).selectExpr(
-        "*", "posexplode(shap_values) AS (feature_no, shap_value)"
+        "*", "posexplode_outer(shap_values) AS (feature_no, shap_value)"
     )
     value = F.expr("_inputs[feature_no] AS feature_value")
     return long.select(*keep, feature_name(features), value, "shap_value", "base_value")

@@ -69,8 +69,9 @@ def errors_per_candidate(rows: DataFrame, label: str, predictions: Sequence[Colu
 
     There is one row per prediction, numbered from 0 in `candidate`. A candidate skips the rows where it is null.
     """
-    together = F.array(*predictions).cast("array<double>").alias("predictions")
-    pairs = rows.select(label, together).select(label, F.posexplode("predictions").alias("candidate", "predicted"))
+    columns = {f"_candidate_{index}": predicted for index, predicted in enumerate(predictions)}
+    numbered = F.posexplode(F.array(*columns).cast("array<double>")).alias("candidate", "predicted")
+    pairs = rows.withColumns(columns).select(label, numbered)
     # One empty pair per candidate keeps its row when the table has none.
     everyone = rows.sparkSession.range(0, len(predictions), 1, 1).selectExpr("int(id) AS candidate")
     grouped = pairs.unionByName(everyone, allowMissingColumns=True).groupBy("candidate")
@@ -101,7 +102,7 @@ def mae_interval(
     )
     # Resample 0 weights every bucket once, which gives the exact figures from the same aggregation.
     weighted = (
-        sums.repartition(shuffle_partitions(residuals.sparkSession), *groups, "bucket")
+        sums.repartition(shuffle_partitions(residuals.sparkSession), F.xxhash64(*groups, "bucket"))
         .selectExpr("*", f"explode(sequence(0, {resamples:d})) AS resample")
         .withColumn("draw", random_fraction(seed, "bucket", "resample"))
         .withColumn("weight", F.when(F.col("resample") == 0, 1).otherwise(poisson_count("draw")))

@@ -20,17 +20,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_folder(spark: SparkSession) -> Folder:
-    """The application's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """The folder that the session names in `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fareloom-"))
-    return Folder(spark, context.getCheckpointDir())
+    return Folder(spark, configured or context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:

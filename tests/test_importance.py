@@ -42,8 +42,8 @@ def test_distance_matters_most_to_the_champion(spark, sample_dir, empty_dir):
 
 @pytest.mark.parametrize("learned", [False, True])
 def test_a_copy_of_a_feature_joins_its_cluster(spark, learned):
-    rows = spark.range(6_000).selectExpr("id", "id % 20 AS x", "-3 * (id % 20) AS copy", "id div 20 % 15 AS z", "1 AS k")
-    rows, names = rows.selectExpr("*", "double(x + z) AS y"), ["x", "copy", "z", "k"]
+    rows = spark.range(6_000).selectExpr("id", "id % 20 AS x", "id div 20 % 15 AS z", "1 AS k")
+    rows, names = rows.selectExpr("*", "-3 * x AS copy", "double(x + z) AS y"), ["x", "copy", "z", "k"]
     if learned:
         distances = redundancy.learned_distances(rows, names, "y", held_out=F.col("id") >= 4_800)
     else:
@@ -63,8 +63,8 @@ def test_learned_models_find_distance_and_duration_redundant(spark, sample_dir):
 
 def test_clustered_bars_keep_branches_together_and_merge_the_rest(spark):
     ranked = ["a", "b", "c", "d", "e", "f"]
-    importance = [("m", name, 8.0 - rank, rank) for rank, name in enumerate(ranked, 1)] + [("n", "c", 1.0, 1)]
-    importance = local_rows(spark, importance, "model string, feature string, mean_abs_shap double, importance_rank int")
+    rows = [("m", name, 8.0 - rank, rank) for rank, name in enumerate(ranked, 1)] + [("n", "c", 1.0, 1)]
+    importance = local_rows(spark, rows, "model string, feature string, mean_abs_shap double, importance_rank int")
     distances = {("a", "d"): 0.1, ("c", "d"): 0.5, ("a", "c"): 0.9, ("a", "b"): 0.51}
     expected = [
         ("m", 1, "a", 1, 7.0, "a", 0.1),

@@ -80,7 +80,8 @@ def test_running_totals_run_through_each_group(any_spark):
 def test_percentiles_interpolate_like_numpy(any_spark):
     fractions = [0, 0.05, 0.5, 0.95, 1]
     groups = {"one": [3.0], "two": [1.0, 2.0], "many": [float(i * i % 101) for i in range(150)]}
-    rows = local_rows(any_spark, [(g, v) for g, values in groups.items() for v in [*values, None]], "g string, v double")
+    cells = [(g, v) for g, values in groups.items() for v in [*values, None]]
+    rows = local_rows(any_spark, cells, "g string, v double")
     found = value_ranks(rows, ["g"], "v").groupBy("g").agg(*[interpolated_percentile("v", p) for p in fractions])
     assert_same_rows(found, [(g, *np.quantile(values, fractions)) for g, values in groups.items()])
 
