@@ -102,6 +102,11 @@ class Commands:
         """Write the champion's and the challenger's attributions and feature importance."""
         return reports.report_explanations(self.warehouse.features(), self.warehouse.registry.open(), self.warehouse)
 
+    def report_plots(self) -> DataFrame:
+        """Write the same, and the tables behind the beeswarm, dependence, interaction and waterfall plots."""
+        warehouse = self.warehouse
+        return reports.report_explanation_plots(warehouse.features(), warehouse.registry.open(), warehouse)
+
     def follow_trips(self) -> None:
         """Stream the trips folder into the feature table and the daily feature ranges."""
         warehouse, trips = self.warehouse, self._stream(self.warehouse.settings.trips, TRIPS)

@@ -16,9 +16,11 @@ from fareloom.sources.warehouse import Warehouse
 def import_tables(data_dir: str, warehouse: Warehouse) -> None:
     """Fill an empty warehouse with the registry, feature table and prediction log of a data folder."""
     spark = warehouse.spark
+    if warehouse.registry.open().versions:
+        raise FileExistsError(f"{warehouse.folder.path} is already in use")
     together(
         spark,
-        lambda: warehouse.feature_table.append(read_table(spark, data_dir, "stored_features"), "import"),
+        lambda: warehouse.feature_table.replace(read_table(spark, data_dir, "stored_features")),
         lambda: warehouse.prediction_log.append(read_table(spark, data_dir, "prediction_log"), "import"),
     )
     warehouse.registry.copy_from(ModelRegistry.from_tables(spark, data_dir))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fareloom.models.assessment import score_residuals
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.shapley import explain, per_feature, require_additivity
-from fareloom.operators.attributions import global_importance, stack_models
+from fareloom.operators.attributions import beeswarm, dependence, global_importance, stack_models, waterfall
+from fareloom.operators.interactions import with_interaction_partner
 from fareloom.operators.residuals import BINS, residual_grid, residual_histogram, residual_qq
 from fareloom.runtime import materialize, spread, together
 from fareloom.schemas import KEY, LABEL, PREDICTION
@@ -47,10 +48,9 @@ def report_residuals(rows: DataFrame, registry: ModelRegistry, warehouse: Wareho
     champion = registry.load(warehouse.settings.model_name, CHAMPION)
     run_id = champion.version.run_id
     contents = residual_tables(stored_residuals(rows, champion.trees, run_id))
-    tables = {name: warehouse.table(f"residuals-{quote(run_id, safe='')}/{name}") for name in contents}
-    together(warehouse.spark, *[partial(tables[name].replace, content) for name, content in contents.items()])
+    tables = _publish(contents, f"residuals-{quote(run_id, safe='')}", warehouse)
     scatter, histogram, qq = (
-        tables[f"residual_{panel}"].read().selectExpr(f"'{panel}'", *columns).toDF("panel", "point_no", "x", "y", "n")
+        tables[f"residual_{panel}"].selectExpr(f"'{panel}'", *columns).toDF("panel", "point_no", "x", "y", "n")
         for panel, columns in PANELS.items()
     )
     return scatter.union(histogram).union(qq)
@@ -72,3 +72,28 @@ def report_explanations(features: DataFrame, registry: ModelRegistry, warehouse:
     attributions.replace(attribute_models(features, registry, warehouse.settings.model_name))
     importance.replace(global_importance(attributions.read(), ["model", "base_value"]))
     return importance.read()
+
+
+def report_explanation_plots(features: DataFrame, registry: ModelRegistry, warehouse: Warehouse) -> DataFrame:
+    """`report_explanations`, plus the tables behind the other attribution plots. Returns that of the beeswarm."""
+    report_explanations(features, registry, warehouse)
+    attributions = warehouse.table("attributions").read().withColumnRenamed(KEY, "instance_id")
+    views = {
+        "beeswarm": beeswarm,
+        "dependence": dependence,
+        "interaction": with_interaction_partner,
+        "waterfall": waterfall,
+    }
+    contents = together(warehouse.spark, *[partial(view, attributions) for view in views.values()])
+    return _publish(dict(zip(views, contents)), "explanation_plots", warehouse)["beeswarm"]
+
+
+def _publish(contents: dict[str, DataFrame], report: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace a report's tables side by side, and read them back."""
+
+    def replace(name: str) -> DataFrame:
+        table = warehouse.table(f"{report}/{name}")
+        table.replace(contents[name])
+        return table.read()
+
+    return dict(zip(contents, together(warehouse.spark, *[partial(replace, name) for name in contents])))

@@ -17,6 +17,7 @@ from fareloom.models.leaves import LeafFinder, as_doubles, bin_columns
 from fareloom.models.scoring import prediction, score
 from fareloom.models.shapley import explain, per_feature
 from fareloom.operators.features import feature_name, labelled
+from fareloom.operators.keys import including_keys
 from fareloom.operators.metrics import errors_per_candidate
 from fareloom.operators.ordering import top_rows
 from fareloom.operators.resample import with_draws
@@ -60,12 +61,11 @@ def permutation_importance(rows: DataFrame, model: TreeEnsemble, label: str, see
     numbered = spread(inputs.withColumn("_row", F.monotonically_increasing_id()))
     with_donors = with_draws(numbered, "_row", inputs, {name: f"{name}_drawn" for name in model.features}, seed)
     sums = with_donors.drop("_row").mapInArrow(sum_errors, "feature_no int, n long, base double, resampled double")
-    every_feature = rows.sparkSession.range(0, width, 1, 1).selectExpr("int(id) AS feature_no", "0L AS n")
     errors = (
-        sums.unionByName(every_feature, allowMissingColumns=True)
+        including_keys(sums, "feature_no", range(width))
         .groupBy(feature_name(model.features))
         .agg(
-            F.expr("sum(n) AS n"),
+            F.expr("coalesce(sum(n), 0) AS n"),
             F.expr("try_divide(sum(base), sum(n)) AS base_mae"),
             F.expr("try_divide(sum(resampled), sum(n)) AS resampled_mae"),
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.leaves import MISSING_BIN, LeafFinder, as_doubles, bin_columns
 from fareloom.operators.conform import require_columns
+from fareloom.operators.keys import including_keys
 from fareloom.runtime import local_rows
 from fareloom.schemas import PREDICTION
 
@@ -44,18 +45,17 @@ def staged_errors(rows: DataFrame, model: TreeEnsemble, label: str) -> DataFrame
                 errors = np.abs(labels[piece, None] - finder.values.take(leaves).cumsum(axis=1))
                 n += len(errors)
                 absolute += errors.sum(axis=0)
-                squared += np.square(errors).sum(axis=0)
+                squared += np.einsum("ij,ij->j", errors, errors)
         stages = np.arange(1, finder.n_trees + 1, dtype=np.int32)
         yield pa.record_batch({"n_trees": stages, "n": n, "absolute": absolute, "squared": squared})
 
     inputs = rows.select(label, *model.features)
     sums = inputs.mapInArrow(sum_errors, "n_trees int, n long, absolute double, squared double")
-    every_stage = rows.sparkSession.range(1, model.n_trees + 1, 1, 1).selectExpr("int(id) AS n_trees", "0L AS n")
     return (
-        sums.unionByName(every_stage, allowMissingColumns=True)
+        including_keys(sums, "n_trees", range(1, model.n_trees + 1))
         .groupBy("n_trees")
         .agg(
-            F.expr("sum(n) AS n"),
+            F.expr("coalesce(sum(n), 0) AS n"),
             F.expr("try_divide(sum(absolute), sum(n)) AS mae"),
             F.expr("sqrt(try_divide(sum(squared), sum(n))) AS rmse"),
         )

@@ -31,9 +31,18 @@ def stack_models(attributions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def only_features(attributions: DataFrame, features: Sequence[str] | None) -> DataFrame:
+    """The rows of the chosen features, or all rows without a choice."""
     return attributions if features is None else attributions.where(F.col("feature").isin(*features))
 
 
+def within_limits(attributions: DataFrame, value_limits: Limits | None, shap_limits: Limits | None) -> DataFrame:
+    """The rows inside optional inclusive limits on the feature's value and on its attribution."""
+    for name, limits in (("feature_value", value_limits), ("shap_value", shap_limits)):
+        if limits is not None:
+            attributions = attributions.where(F.col(name).between(*limits))
+    return attributions
+
+
 def attribution_totals(attributions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Count, mean, mean absolute value and extremes of the attributions in each group of a table or a stream."""
     return attributions.groupBy(*groups).agg(
@@ -139,10 +148,8 @@ def feature_zoom(
 ) -> DataFrame:
     """One feature's points within optional inclusive limits, with the value of an optional colour feature."""
     own = attributions.where(F.col("model") == model)
-    points = only_features(own, [feature]).select("instance_id", "feature_value", "shap_value")
-    for name, limits in (("feature_value", value_limits), ("shap_value", shap_limits)):
-        if limits is not None:
-            points = points.where(F.col(name).between(*limits))
+    points = within_limits(only_features(own, [feature]), value_limits, shap_limits)
+    points = points.select("instance_id", "feature_value", "shap_value")
     if colour_feature is None:
         return points.withColumn("colour_value", F.lit(None).cast("double"))
     colours = only_features(own, [colour_feature]).selectExpr("instance_id", "feature_value AS colour_value")
@@ -152,12 +159,13 @@ def feature_zoom(
 def model_disagreement(attributions: DataFrame) -> DataFrame:
     """For each two models and each feature, how their attributions differ on the instances that both explain.
 
-    The join key has one row per model, however large the table grows, so no key is hot.
+    The join key has one row per model, however large the table grows, so no key is hot. As a merge join, both
+    sides share one scan and one shuffle.
     """
     a = attributions.selectExpr("instance_id", "feature", "model AS model_a", "shap_value AS a")
     b = attributions.selectExpr("instance_id", "feature", "model AS model_b", "shap_value AS b")
     return (
-        a.join(b, ["instance_id", "feature"])
+        a.join(b.hint("merge"), ["instance_id", "feature"])
         .where("model_a < model_b")
         .groupBy("model_a", "model_b", "feature")
         .agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import quoted
 from fareloom.operators.joins import attach_summary
+from fareloom.operators.keys import including_keys
 from fareloom.operators.metrics import error_metrics
 from fareloom.operators.ordering import value_at_rank, value_ranks
 
@@ -29,11 +30,8 @@ def head_to_head(scored: DataFrame, label: str, first: str, second: str, period:
         F.expr(f"count_if({errors[winner]} < {errors[loser]})").alias(f"{winner}_wins")
         for winner, loser in ((first, second), (second, first))
     ]
-    # One row that counts for nothing keeps the total when there are no others.
-    nothing = scored.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias(period))
     return (
-        scored.select(period, label, first, second)
-        .unionByName(nothing, allowMissingColumns=True)
+        including_keys(scored.select(period, label, first, second), period, [""])
         .rollup(period)
         .agg(F.grouping(period).alias("is_total"), F.count(label).alias("n"), *measures, *wins)
         .where("n > 0 OR is_total = 1")

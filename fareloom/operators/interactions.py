@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.operators.attributions import INSTANCE, MODEL_FEATURE, only_features
+from fareloom.operators.attributions import INSTANCE, MODEL_FEATURE, Limits, only_features, within_limits
 from fareloom.operators.joins import attach_summary
 from fareloom.operators.ordering import top_per_group, with_rank
 from fareloom.runtime import materialize
@@ -45,6 +45,20 @@ def with_interaction_partner(attributions: DataFrame, features: Sequence[str] |
     )
 
 
+def zoom_with_partner(
+    attributions: DataFrame,
+    model: str,
+    feature: str,
+    value_limits: Limits | None = None,
+    shap_limits: Limits | None = None,
+) -> DataFrame:
+    """Like `feature_zoom`, but coloured by the feature's partner, which is chosen from all instances."""
+    partnered = with_interaction_partner(attributions.where(F.col("model") == model), [feature])
+    return within_limits(partnered, value_limits, shap_limits).selectExpr(
+        "instance_id", "feature_value", "shap_value", "partner AS colour_feature", "partner_value AS colour_value"
+    )
+
+
 def _with_sibling_values(attributions: DataFrame, names: DataFrame) -> DataFrame:
     """Each attribution with `siblings`: its instance's value of every feature of the model, in name order."""
     instances = attributions.groupBy(*INSTANCE).agg(

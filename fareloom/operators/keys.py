@@ -1,14 +1,16 @@
-"""One row per key: choosing it, and checking for it."""
+"""One row per key: choosing it, providing it and checking for it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareloom.errors import KeyViolation
 from fareloom.functions.numeric import quoted
+from fareloom.runtime import local_rows
 
 
 def latest_per_key(
@@ -28,6 +30,12 @@ def latest_per_key(
     )
 
 
+def including_keys(rows: DataFrame, key: str, values: Iterable) -> DataFrame:
+    """Add an otherwise null row for each value, so that grouping by `key` returns it even if no real row has it."""
+    placeholders = local_rows(rows.sparkSession, [(value,) for value in values], StructType([rows.schema[key]]))
+    return rows.unionByName(placeholders.coalesce(1), allowMissingColumns=True)
+
+
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise `KeyViolation`, naming a few offenders, if a key repeats or has a null part."""
     broken = " OR ".join(["_rows > 1", *[f"{quoted(key)} IS NULL" for key in keys]])

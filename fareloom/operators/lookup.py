@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareloom.errors import SchemaError
 from fareloom.operators.conform import require_columns
+from fareloom.operators.features import with_features
 from fareloom.operators.joins import join_lookup
+from fareloom.schemas import FEATURES, KEY
 
 
 @dataclass(frozen=True)
@@ -43,3 +46,10 @@ def look_up_features(spine: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         require_columns(lookup.table, [*lookup.keys, *lookup.taken], "the feature table")
         result = join_lookup(result, lookup.table.select(*lookup.keys, *lookup.taken), lookup.keys, key_source=spine)
     return result
+
+
+def derived_and_stored(trips: DataFrame, feature_table: DataFrame) -> DataFrame:
+    """Raw trips with their key and two structs of features: `derived`, and `stored`, null if the key is not stored."""
+    features = F.struct(*FEATURES)
+    derived = with_features(trips).select(*trips.columns, KEY, features.alias("derived"))
+    return join_lookup(derived, feature_table.select(KEY, features.alias("stored")), [KEY])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.hashing import poisson_count, random_bits, random_fraction
 from fareloom.functions.numeric import quoted, residual
+from fareloom.operators.keys import including_keys
 from fareloom.operators.splits import SEED
 from fareloom.runtime import shuffle_partitions
 
@@ -72,9 +73,7 @@ def errors_per_candidate(rows: DataFrame, label: str, predictions: Sequence[Colu
     columns = {f"_candidate_{index}": predicted for index, predicted in enumerate(predictions)}
     numbered = F.posexplode(F.array(*columns).cast("array<double>")).alias("candidate", "predicted")
     pairs = rows.withColumns(columns).select(label, numbered)
-    # One empty pair per candidate keeps its row when the table has none.
-    everyone = rows.sparkSession.range(0, len(predictions), 1, 1).selectExpr("int(id) AS candidate")
-    grouped = pairs.unionByName(everyone, allowMissingColumns=True).groupBy("candidate")
+    grouped = including_keys(pairs, "candidate", range(len(predictions))).groupBy("candidate")
     return grouped.agg(*error_metrics(label, "predicted", "n", "r2", "mae", "mse", "rmse"))
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import cuts_below, double_sql, finite_sql
 from fareloom.functions.trips import elapsed_minutes, surrogate_key
-from fareloom.operators.features import NATURAL_KEY, feature_name, feature_values, has_key, pickup_date, with_features
-from fareloom.operators.joins import join_lookup
+from fareloom.operators.features import NATURAL_KEY, feature_name, feature_values, has_key, pickup_date
+from fareloom.operators.lookup import derived_and_stored
 from fareloom.operators.ordering import with_running_totals
-from fareloom.schemas import DROPOFF_TIME, FEATURES, KEY, KEY_PARTS, LABEL, PICKUP_TIME
+from fareloom.schemas import DROPOFF_TIME, KEY, KEY_PARTS, LABEL, PICKUP_TIME
 
 DRIFT_BINS = 10
 # Shares are raised to this before taking logarithms, so an empty bin gives a large but finite drift.
@@ -61,8 +61,6 @@ def key_collisions(trips: DataFrame) -> DataFrame:
 
 def store_freshness(trips: DataFrame, stored: DataFrame) -> DataFrame:
     """Per pickup date, how many trips have no key, or find no, current or stale features in the feature table."""
-    derived = with_features(trips).select(KEY, pickup_date(), F.struct(*FEATURES).alias("derived"))
-    both = join_lookup(derived, stored.select(KEY, F.struct(*FEATURES).alias("stored")), [KEY])
     classes = {
         "n_no_key": f"{KEY} IS NULL",
         "n_absent": f"{KEY} IS NOT NULL AND stored IS NULL",
@@ -70,7 +68,7 @@ def store_freshness(trips: DataFrame, stored: DataFrame) -> DataFrame:
         "n_stale": "stored != derived",
     }
     counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in classes.items()]
-    return both.groupBy("pickup_date").agg(F.count("*").alias("n_trips"), *counts)
+    return derived_and_stored(trips, stored).groupBy(pickup_date()).agg(F.count("*").alias("n_trips"), *counts)
 
 
 def population_stability(rows: DataFrame, baseline: DataFrame, features: Sequence[str], period: str) -> DataFrame:

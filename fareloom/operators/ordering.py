@@ -1,9 +1,9 @@
 """Exact ranks, running totals and order statistics within groups of any size.
 
-A window puts a whole group into one task. These operators use one only for input that passes the size check.
-Anything larger is range-partitioned into slices, so a big group spans many tasks, and each slice then adds the
-totals of the slices before it. The slices are written down first, because range bounds come from sampling and
-would differ if a lost executor's work were repeated.
+A window puts a whole group into one task, so these operators use one only for a few megabytes of input. Anything
+larger is range-partitioned into slices, so a big group spans many tasks, and each slice then adds the totals of the
+slices before it. The slices are written down first, because range bounds come from sampling and would differ if a
+lost executor's work were repeated.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import attach_summary
-from fareloom.runtime import is_small, materialize
+from fareloom.runtime import fits_one_task, materialize
 
 Order = Sequence[str | Column]
 
@@ -24,7 +24,7 @@ def with_rank(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame
 
     End `order` with a unique column: rows that tie in all of it cannot be spread over tasks.
     """
-    if is_small(rows):
+    if fits_one_task(rows):
         window = Window.partitionBy(*groups).orderBy(*order)
         return rows.withColumns(
             {"rank": F.row_number().over(window).cast("long"), "group_size": F.count("*").over(_whole(window))}
@@ -45,7 +45,7 @@ def with_rank(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame
 
 def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """For each amount add `<amount>_through`, its sum up to and including the row, and `<amount>_total`."""
-    if is_small(rows):
+    if fits_one_task(rows):
         window = Window.partitionBy(*groups).orderBy(*order)
         through = [F.sum(name).over(_so_far(window)).alias(f"{name}_through") for name in amounts]
         return rows.select("*", *through, *_totals(amounts, window))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import double_sql, quoted
 from fareloom.operators.features import feature_name, feature_values
+from fareloom.operators.keys import including_keys
 
 # A quantile's rank is off by at most 1/QUANTILE_ACCURACY of the group's rows.
 QUANTILE_ACCURACY = 4_000
@@ -56,12 +57,10 @@ def approximate_key_counts(rows: DataFrame, keys: Sequence[str], by: str) -> Dat
     sketches = rows.groupBy(by).agg(
         F.count("*").alias("n_rows"), F.theta_sketch_agg(F.xxhash64(*keys), DISTINCT_SKETCH_BITS).alias("sketch")
     )
-    # An empty sketch keeps the total's row when the table has none.
-    nothing = rows.sparkSession.range(0, 1, 1, 1).selectExpr("true AS is_total", "0L AS n_rows")
     twice = sketches.selectExpr("*", "explode(array(false, true)) AS is_total")
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS))
     return (
-        twice.unionByName(nothing, allowMissingColumns=True)
+        including_keys(twice, "is_total", [True])
         .groupBy("is_total", F.when(~F.col("is_total"), F.col(by)).alias(by))
-        .agg(F.sum("n_rows").alias("n_rows"), estimate.alias("approx_keys"))
+        .agg(F.expr("coalesce(sum(n_rows), 0) AS n_rows"), estimate.alias("approx_keys"))
     )

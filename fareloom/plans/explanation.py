@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.hashing import random_fraction
-from fareloom.jobs.reports import attribute_models, report_explanations
+from fareloom.jobs.reports import attribute_models, report_explanation_plots, report_explanations
 from fareloom.models import assessment, redundancy
 from fareloom.models.custom import explain_custom
 from fareloom.models.shapley import explain, per_feature
 from fareloom.operators import attributions as views
 from fareloom.operators.features import has_key, labelled
-from fareloom.operators.interactions import with_interaction_partner
+from fareloom.operators.interactions import with_interaction_partner, zoom_with_partner
 from fareloom.operators.splits import SEED
 from fareloom.plans.common import MODEL_NAME, featured_trips, load_champion, sandbox, tariff_model
 from fareloom.runtime import spread
@@ -44,6 +44,12 @@ def explanation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.select(F.col("model").alias("alias_name"), "feature", *measures)
 
 
+def explanation_plots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain champion and challenger, write the table behind every attribution plot, and return the beeswarm's."""
+    stored = read_table(spark, data_dir, "stored_features")
+    return report_explanation_plots(stored, ModelRegistry.from_tables(spark, data_dir), sandbox(spark))
+
+
 def explain_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's hundred worst misses among the keyed trips, each explained feature by feature."""
     candidates = labelled(featured_trips(spark, data_dir)).where(has_key()).select(KEY, *FEATURES, LABEL)
@@ -116,6 +122,11 @@ def shap_feature_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shap_partner_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model `forest` prices rides of up to five miles, coloured by whichever feature interacts most."""
+    return zoom_with_partner(_delivered(spark, data_dir), "forest", "trip_distance", value_limits=(0, 5))
+
+
 def shap_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each two models disagree about each feature on the same instances."""
     return views.model_disagreement(_delivered(spark, data_dir))

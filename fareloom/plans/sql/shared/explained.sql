@@ -48,8 +48,9 @@ leaves AS (
 ),
 explained AS (
     SELECT row_id, run_id, feature, feature_value, coalesce(shap_value, 0) AS shap_value, base_value
-    FROM (SELECT * FROM cells SEMI JOIN to_explain USING (row_id))
-    CROSS JOIN (SELECT run_id, sum(worth * reach) AS base_value FROM leaves GROUP BY ALL)
+    FROM (SELECT row_id, run_id FROM scored SEMI JOIN to_explain USING (row_id))
+    JOIN cells USING (row_id)
+    JOIN (SELECT run_id, sum(worth * reach) AS base_value FROM leaves GROUP BY ALL) USING (run_id)
     LEFT JOIN (
         SELECT row_id, run_id, feature, sum(worth * gain) AS shap_value
         FROM passes JOIN gains USING (tree, leaf, passed) JOIN leaves USING (tree, leaf)

@@ -71,6 +71,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether `rows` comes from input that `is_small` and that Spark would not even split for reading."""
+    settings = rows.sparkSession._jconf
+    return input_bytes(rows) <= min(settings.autoBroadcastJoinThreshold(), settings.filesOpenCostInBytes())
+
+
 def spread(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Share an input whose files are too small to split among the cores, ahead of costly per-row work.
 

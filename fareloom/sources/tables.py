@@ -2,13 +2,13 @@
 
 A table is a folder of numbered batches. Spark writes each batch to a staging folder, and one rename publishes
 it, so the file system must rename folders atomically, as Spark's own streaming checkpoints require. Published
-batches are never changed or removed. Each table has one writer at a time.
+batches are never changed or removed. Each table has one writer at a time; one that is overtaken by another fails.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -19,9 +19,11 @@ from pyspark.sql.types import StructType
 from fareloom.errors import SchemaError
 from fareloom.folders import Folder
 from fareloom.operators.keys import latest_per_key, require_unique_keys
+from fareloom.runtime import input_bytes
 from fareloom.sources.schema_files import read_schema, write_schema
 
 REPLACE, APPEND = "replace", "append"
+REWRITE_SHARE = 0.25
 
 
 class Batch(NamedTuple):
@@ -71,16 +73,15 @@ class Table:
     def exists(self) -> bool:
         return bool(self.batches())
 
-    def has_batch(self, name: str) -> bool:
-        return any(batch.name == name for batch in self.batches())
-
     def read(self) -> DataFrame:
         """All current rows. Columns that a row's batch lacked are null."""
-        return self._scan(self._current_batches())
+        history = self.batches()
+        return self._scan(_since_replacement(history), self._schema(history))
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows that one named append added."""
-        return self._scan([batch for batch in self.batches() if batch.name == name])
+        history = self.batches()
+        return self._scan([batch for batch in history if batch.name == name], self._schema(history))
 
     def replace(self, rows: DataFrame, folders_by: Mapping[str, Column] | None = None) -> None:
         """Publish `rows` as the whole table; they may be computed from its current rows.
@@ -88,19 +89,21 @@ class Table:
         `folders_by` lays the files out in `name=value` subfolders without adding columns to the table.
         """
         folders_by = dict(folders_by or {})
+        batch = Batch(_next_number(self.batches()), REPLACE, "all")
         with self.folder.staging() as staged:
             rows.withColumns(folders_by).write.partitionBy(*folders_by).parquet(staged.path)
             self._check_replacement(staged, rows.schema)
-            self._publish(staged, REPLACE, "all", rows.schema.toNullable())
+            self._publish(staged, batch, rows.schema.toNullable())
 
     def append(self, rows: DataFrame, name: str) -> bool:
         """Add a named batch, creating the table on first use. Returns False if that batch is already there."""
-        if self.has_batch(name):
+        history = self.batches()
+        if any(batch.name == name for batch in history):
             return False
-        schema = merge_schemas(self._schema(), rows.schema)
+        schema = merge_schemas(self._schema(history), rows.schema)
         with self.folder.staging() as staged:
             rows.write.parquet(staged.path)
-            self._publish(staged, APPEND, name, schema)
+            self._publish(staged, Batch(_next_number(history), APPEND, name), schema)
         return True
 
     def append_each(self, rows: DataFrame, name: Column) -> Iterator[str]:
@@ -108,72 +111,84 @@ class Table:
 
         All batches are computed in a single pass over `rows`. Those already in the table are left as they are.
         """
-        schema = merge_schemas(self._schema(), rows.schema)
-        present = {batch.name for batch in self.batches()}
+        history = self.batches()
+        schema = merge_schemas(self._schema(history), rows.schema)
+        present, numbers = {batch.name for batch in history}, count(_next_number(history))
         with self.folder.staging() as staged:
             rows.withColumn("batch_name", name).write.partitionBy("batch_name").parquet(staged.path)
             for subfolder in staged.names("batch_name=*"):
                 batch_name = unquote(subfolder.partition("=")[2])
                 if batch_name not in present:
-                    self._publish(staged / subfolder, APPEND, batch_name, schema)
+                    self._publish(staged / subfolder, Batch(next(numbers), APPEND, batch_name), schema)
                 yield batch_name
 
     def _check_replacement(self, staged: Folder, schema: StructType) -> None:
         """Last chance to refuse written files before they replace the table."""
 
-    def _current_batches(self) -> list[Batch]:
-        batches = self.batches()
-        replacements = [index for index, batch in enumerate(batches) if batch.kind == REPLACE]
-        return batches[max(replacements, default=0) :]
-
-    def _schema(self) -> StructType:
-        batches = self.batches()
-        return read_schema(self.folder / batches[-1].folder_name) if batches else StructType()
+    def _schema(self, history: Sequence[Batch]) -> StructType:
+        return read_schema(self.folder / history[-1].folder_name) if history else StructType()
 
-    def _scan(self, batches: Sequence[Batch], schema: StructType | None = None) -> DataFrame:
+    def _scan(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"no such rows have been published under {self.folder.path}")
         paths = [(self.folder / batch.folder_name).path for batch in batches]
-        return self.spark.read.schema(schema or self._schema()).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _publish(self, staged: Folder, kind: str, name: str, schema: StructType) -> None:
+    def _publish(self, staged: Folder, batch: Batch, schema: StructType) -> None:
         # Each batch records the table's schema as of then, so no reader has to merge file footers.
         write_schema(staged, schema)
-        number = 1 + max((batch.number for batch in self.batches()), default=0)
-        staged.publish_as(self.folder / Batch(number, kind, name).folder_name)
+        if self.folder.names(f"batch-{batch.number:08d}-*"):
+            raise FileExistsError(f"another job wrote to {self.folder.path} in the meantime")
+        staged.publish_as(self.folder / batch.folder_name)
 
 
 class KeyedTable(Table):
     """A table with one row per non-null key, in which an appended row supersedes the one with its key.
 
-    An upsert therefore costs as much as the rows it changes. After `max_upserts` of them the table is rewritten,
-    which keeps reads cheap.
+    An upsert therefore costs as much as the rows it changes. Once at least `min_upserts` of them add up to a
+    quarter of the table, it is rewritten. That keeps reads cheap, and rewriting in proportion to the changes.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], max_upserts: int = 16):
+    def __init__(self, folder: Folder, keys: Sequence[str], min_upserts: int = 16):
         super().__init__(folder)
         self.keys = list(keys)
-        self.max_upserts = max_upserts
+        self.min_upserts = min_upserts
 
     def read(self) -> DataFrame:
-        batches, schema = self._current_batches(), self._schema()
+        batches = _since_replacement(self.batches())
+        schema = self._schema(batches)
         base = self._scan(batches[:1], schema)
         if len(batches) == 1:
             return base
-        changes = reduce(
-            DataFrame.unionByName,
-            [self._scan([batch], schema).withColumn("_batch", F.lit(batch.number)) for batch in batches[1:]],
-        )
-        newest = changes if len(batches) == 2 else latest_per_key(changes, self.keys, ["_batch"])
+        changes = self._scan(batches[1:], schema)
         untouched = base.join(changes, self.keys, "left_anti")
-        return untouched.unionByName(newest.drop("_batch")).select(*schema.names)
+        if len(batches) > 2:
+            number = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)-[^/]*/[^/]*$", 1).cast("int")
+            changes = latest_per_key(changes.withColumn("_batch", number), self.keys, ["_batch"]).drop("_batch")
+        return untouched.unionByName(changes).select(*schema.names)
 
     def append(self, rows: DataFrame, name: str) -> bool:
         """Upsert a named batch that has at most one row per key."""
         added = super().append(rows, name)
-        if len(self._current_batches()) > self.max_upserts:
+        if self._is_worth_rewriting():
             self.replace(self.read())
         return added
 
+    def _is_worth_rewriting(self) -> bool:
+        base, *upserts = _since_replacement(self.batches())
+        if len(upserts) < self.min_upserts:
+            return False
+        schema = self._schema(upserts)
+        return input_bytes(self._scan(upserts, schema)) >= REWRITE_SHARE * input_bytes(self._scan([base], schema))
+
     def _check_replacement(self, staged: Folder, schema: StructType) -> None:
         require_unique_keys(self.spark.read.schema(schema).parquet(staged.path), self.keys)
+
+
+def _next_number(history: Sequence[Batch]) -> int:
+    return history[-1].number + 1 if history else 1
+
+
+def _since_replacement(history: Sequence[Batch]) -> Sequence[Batch]:
+    """The batches that still count: the latest replacement and the appends after it."""
+    return history[max((index for index, batch in enumerate(history) if batch.kind == REPLACE), default=0) :]

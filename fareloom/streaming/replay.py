@@ -34,10 +34,11 @@ def replay(
 
 
 def _as_stream(spark: SparkSession, path: str, schema: StructType, batches: int) -> tuple[DataFrame, int]:
-    """The stream and the table's size. Batches are made of whole files, so a table with too few is copied first."""
+    """The stream and the table's size. Batches are made of whole files, so a table with too few is cut into more."""
     rows = read_source(spark, path, schema)
-    n_files = len(rows.inputFiles())
-    if n_files < batches:
-        path, n_files = (scratch_folder(spark, "replay") / "data").path, batches
-        rows.repartition(batches).write.parquet(path)
-    return read_stream(spark, path, schema, min(n_files // batches, MAX_FILES_PER_BATCH)), input_bytes(rows)
+    if len(rows.inputFiles()) < batches:
+        path = (scratch_folder(spark, "replay") / "data").path
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+    files_per_batch = max(1, min(len(rows.inputFiles()) // batches, MAX_FILES_PER_BATCH))
+    return read_stream(spark, path, schema, files_per_batch), input_bytes(rows)

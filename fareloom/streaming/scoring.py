@@ -13,10 +13,9 @@ from fareloom.jobs.inference import score_and_stamp
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.scoring import score
 from fareloom.operators.conform import conform, require_columns
-from fareloom.operators.features import with_features
-from fareloom.operators.joins import join_lookup
+from fareloom.operators.lookup import derived_and_stored
 from fareloom.operators.predictions import most_recent_predictions
-from fareloom.schemas import FEATURES, KEY, LABEL, PREDICTION
+from fareloom.schemas import KEY, LABEL, PREDICTION
 from fareloom.sources.registry import AliasedModel
 from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming.inputs import first_arrivals
@@ -36,9 +35,7 @@ def score_request_stream(requests: DataFrame, model: AliasedModel, warehouse: Wa
 
 def score_by_lookup(trips: DataFrame, stored: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Score trips from their stored features, or from derived ones if the key is not stored, and say which."""
-    derived = with_features(trips).select(KEY, LABEL, F.struct(*FEATURES).alias("derived"))
-    both = join_lookup(derived, stored.select(KEY, F.struct(*FEATURES).alias("stored")), [KEY])
-    chosen = both.selectExpr(
+    chosen = derived_and_stored(trips, stored).selectExpr(
         KEY, "if(stored IS NULL, 'derived', 'stored') AS feature_source", LABEL, "coalesce(stored, derived) AS chosen"
     )
     scored = score(chosen.select("*", "chosen.*"), model)

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fareloom.jobs import inference, ingest, reports
+from fareloom.models.scoring import score
 from fareloom.plans import prediction_log
 from fareloom.plans.common import RUN_TIME
 from fareloom.schemas import FEATURES
@@ -133,3 +134,12 @@ def test_the_explanation_report_stores_both_models_attributions(table, registry,
     stored = warehouse.table("attributions").read()
     assert stored.columns == ["model", "trip_sk", "feature", "feature_value", "shap_value", "base_value"]
     assert stored.count() == 2 * len(FEATURES) * table("stored_features").count()
+
+
+def test_the_stored_waterfalls_end_at_the_predictions(table, registry, warehouse):
+    features = table("stored_features")
+    beeswarm = reports.report_explanation_plots(features, registry, warehouse)
+    assert beeswarm.agg(F.sum("n")).first()[0] == 2 * len(FEATURES) * features.count()
+    last_steps = warehouse.table("explanation_plots/waterfall").read().where("model = 'champion' AND step_no = 8")
+    scored = score(features, registry.load("fare_main", CHAMPION).trees)
+    assert_same_rows(last_steps.select("instance_id", "end_value"), scored.select("trip_sk", "predicted_fare"))

@@ -109,3 +109,9 @@ def test_views_can_be_narrowed_to_features_and_instances(attributions):
 
 def test_zoom_limits_and_colour_are_optional(attributions):
     assert_same_rows(views.feature_zoom(attributions, "m", "b"), [(i, i % 2, i % 2, None) for i in range(200)])
+
+
+def test_zooming_does_not_change_the_partner(spark, sample_dir):
+    points = explanation.shap_interaction(spark, sample_dir).where("model = 'forest' AND feature = 'trip_distance'")
+    expected = points.where("feature_value BETWEEN 0 AND 5").drop("model", "feature", "partner_score")
+    assert_same_rows(explanation.shap_partner_zoom(spark, sample_dir), expected)

@@ -91,6 +91,16 @@ def test_a_replacement_keeps_earlier_readers_working(spark, folder):
     assert sorted(path.name for path in Path(folder.path).glob("*/parity=*")) == ["parity=0", "parity=1"]
 
 
+def test_a_writer_that_is_overtaken_fails_and_loses_no_rows(spark, folder):
+    table = Table(folder)
+    weeks = table.append_each(local_rows(spark, [(1,), (2,)], "a int"), F.expr("'week-' || a"))
+    assert next(weeks) == "week-1"
+    table.append(local_rows(spark, [(3,)], "a int"), "other job")
+    with pytest.raises(FileExistsError):
+        next(weeks)
+    assert_same_rows(table.read(), [(1,), (3,)])
+
+
 def test_reading_an_unwritten_table_fails(folder):
     with pytest.raises(FileNotFoundError):
         Table(folder / "absent").read()
@@ -106,7 +116,7 @@ def test_keyed_tables_refuse_repeated_and_null_keys(spark, folder, keys):
 
 
 def test_upserts_supersede_rows_and_are_compacted(spark, folder):
-    table, expected = KeyedTable(folder, ["k"], max_upserts=3), {"a": 9, "b": 9}
+    table, expected = KeyedTable(folder, ["k"], min_upserts=3), {"a": 9, "b": 9}
     table.replace(local_rows(spark, expected.items(), "k string, v int"))
     for number, change in enumerate([{"a": 5, "c": 5}, {"a": None}, {"d": 1}, {"c": 0}]):
         table.append(local_rows(spark, change.items(), "k string, v int"), f"change-{number}")
