@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fareloom.jobs import experiments, inference, ingest, reports, training
+from fareloom.jobs.backtest import backtest_monthly_retraining
 from fareloom.operators.features import with_features
 from fareloom.plans.index import all_queries
 from fareloom.schemas import EVAL_PAIRS, PREDICTION_LOG, SCORING_REQUESTS, TRIPS
@@ -66,7 +67,7 @@ class Commands:
 
     def backtest(self) -> DataFrame:
         """Replay the monthly retraining over the trips' history, skipping months already done."""
-        return experiments.backtest_monthly_retraining(with_features(self._trips()), self.warehouse)
+        return backtest_monthly_retraining(with_features(self._trips()), self.warehouse)
 
     def promote(self) -> str:
         """Make the challenger the champion."""

@@ -1,8 +1,12 @@
-"""Missing-value handling and binning of numeric columns."""
+"""Missing-value handling and binning of numeric columns.
+
+Wide expressions are written as SQL text here and in the operators, because each call on a `Column` is a trip to the
+JVM. The `_sql` helpers give the pieces.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +22,11 @@ def double_sql(value: float | None) -> str:
     return "double(null)" if value is None else f"{float(value)!r}D"
 
 
+def double_array(values: Iterable[float | None]) -> Column:
+    """A constant array of doubles, built in one JVM call however long it is."""
+    return F.expr(f"array({', '.join(map(double_sql, values))})")
+
+
 def finite_sql(name: str) -> str:
     """SQL for a column with NaN and infinities turned into null. Spark sorts NaN above infinity."""
     return f"if(abs(double({quoted(name)})) < double('inf'), {quoted(name)}, null)"

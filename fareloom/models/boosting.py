@@ -1,8 +1,9 @@
 """Fit squared-error boosted trees on a whole DataFrame, one Spark pass per tree level.
 
 MLlib's `GBTRegressor` cannot take missing values, penalize leaves, continue from a saved model or share its passes
-among folds, all of which the jobs here need. The method is histogram boosting (Friedman, 2001; Chen and Guestrin,
-2016): Spark sums residuals by leaf, feature and bin, and this module picks splits from those sums.
+among folds, all of which the jobs here need; `models.mllib` offers it for comparison. The method is histogram
+boosting (Friedman, 2001; Chen and Guestrin, 2016): Spark sums residuals by leaf, feature and bin, and this module
+picks splits from those sums.
 """
 
 from __future__ import annotations

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import quoted
 from fareloom.operators.joins import attach_summary
 from fareloom.operators.keys import including_keys
-from fareloom.operators.metrics import error_metrics
+from fareloom.operators.metrics import error_metric
 from fareloom.operators.ordering import value_at_rank, value_ranks
 
 # Absolute errors fall into bands, 16 per doubling, so all doubles together make fewer than 34,000 bands.
@@ -24,7 +24,7 @@ def head_to_head(scored: DataFrame, label: str, first: str, second: str, period:
     """
     errors = {name: f"abs({quoted(label)} - {quoted(name)})" for name in (first, second)}
     measures = [
-        error_metrics(label, name, metric)[0].alias(f"{name}_{metric}") for metric in ("mae", "rmse") for name in errors
+        error_metric(metric, label, name).alias(f"{name}_{metric}") for metric in ("mae", "rmse") for name in errors
     ]
     wins = [
         F.expr(f"count_if({errors[winner]} < {errors[loser]})").alias(f"{winner}_wins")
@@ -48,41 +48,49 @@ def error_by_segment(residuals: DataFrame, segments: Mapping[str, Sequence[str]]
     the band in which each median lies. The second ranks only the few percent of rows in those bands.
     """
     columns = list(dict.fromkeys(name for names in segments.values() for name in names))
-    groups = ["segment", *columns]
+    groups, in_segments = ["segment", *columns], _in_segments(segments, columns)
+    errors = residuals.select(in_segments, F.expr(ERROR_BAND), F.abs("residual").alias("error"))
+    summaries = _group_summaries(residuals, columns, in_segments)
+    near_median = attach_summary(errors, summaries, groups).where("band = summary.band")
+    return (
+        value_ranks(near_median, [*groups, "summary"], "error")
+        .groupBy(*groups, "summary")
+        .agg(value_at_rank("error", F.col("summary.rank_in_band")).alias("median_abs_error"))
+        .select(*groups, "summary.n", "summary.mean_residual", "summary.mae", "summary.rmse", "median_abs_error")
+    )
+
+
+def _in_segments(segments: Mapping[str, Sequence[str]], columns: Sequence[str]) -> Column:
+    """Repeats a row for each segment, with `segment` and those of `columns` that the segment uses."""
     memberships = []
     for segment, used in segments.items():
         values = [F.when(F.lit(name in used), F.col(name)).alias(name) for name in columns]
         memberships.append(F.struct(F.lit(segment).alias("segment"), *values))
-    in_segments = F.inline(F.array(*memberships))
+    return F.inline(F.array(*memberships))
 
-    amounts = {"n": "1", "signed": "residual", "absolute": "abs(residual)", "squared": "residual * residual"}
-    finest = residuals.groupBy(*columns, F.expr(ERROR_BAND)).agg(
-        *[F.expr(f"sum({term}) AS {name}") for name, term in amounts.items()]
+
+def _group_summaries(residuals: DataFrame, columns: Sequence[str], in_segments: Column) -> DataFrame:
+    """Per group a struct `summary`: its count and mean errors, its median's band, and the median's rank in that."""
+    groups = ["segment", *columns]
+    terms = {"n": "1", "signed": "residual", "absolute": "abs(residual)", "squared": "residual * residual"}
+    bands = (
+        residuals.groupBy(*columns, F.expr(ERROR_BAND))
+        .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()])
+        .select(in_segments, "band", *terms)
+        .groupBy(*groups, "band")
+        .agg(*[F.sum(name).alias(name) for name in terms])
     )
-    bands = finest.select(in_segments, "band", *amounts).groupBy(*groups, "band")
-    bands = bands.agg(*[F.sum(name).alias(name) for name in amounts])
     group = Window.partitionBy(*groups)
-    totals = bands.select(
+    with_totals = bands.select(
         *groups,
         "band",
         F.col("n").alias("in_band"),
         F.sum("n").over(group.orderBy("band")).alias("through"),
-        *[F.sum(name).over(group).alias(name) for name in amounts],
+        *[F.sum(name).over(group).alias(name) for name in terms],
     )
-    median_bands = (
-        totals.selectExpr("*", "(n + 1) div 2 - (through - in_band) AS rank_in_band")
+    means = "signed / n AS mean_residual, absolute / n AS mae, sqrt(squared / n) AS rmse"
+    return (
+        with_totals.withColumn("rank_in_band", F.expr("(n + 1) div 2 - (through - in_band)"))
         .where("rank_in_band BETWEEN 1 AND in_band")
-        .select(*groups, F.expr("struct(band, rank_in_band, n, signed, absolute, squared) AS summary"))
-    )
-
-    errors = residuals.select(in_segments, F.expr(ERROR_BAND), F.abs("residual").alias("error"))
-    candidates = attach_summary(errors, median_bands, groups).where("band = summary.band")
-    medians = value_ranks(candidates, [*groups, "summary"], "error").groupBy(*groups, "summary")
-    return medians.agg(value_at_rank("error", F.col("summary.rank_in_band")).alias("median_abs_error")).selectExpr(
-        *map(quoted, groups),
-        "summary.n",
-        "summary.signed / summary.n AS mean_residual",
-        "summary.absolute / summary.n AS mae",
-        "sqrt(summary.squared / summary.n) AS rmse",
-        "median_abs_error",
+        .select(*groups, F.expr(f"struct(band, rank_in_band, n, {means}) AS summary"))
     )

@@ -37,14 +37,19 @@ LOGGED_NAMES = {
 }
 
 
-def error_metrics(actual: str, predicted: str, *names: str) -> list[Column]:
-    """Aggregates named after the chosen metrics: `n`, `mean_residual`, `mae`, `mse`, `rmse` or `r2`.
+def error_metric(name: str, actual: str, predicted: str) -> Column:
+    """The aggregate `n`, `mean_residual`, `mae`, `mse`, `rmse` or `r2` of two columns.
 
     Pairs with a null on either side are skipped, and `n` counts the others.
     """
     error = f"double({quoted(actual)} - {quoted(predicted)})"
     label = f"if({quoted(predicted)} IS NULL, null, {quoted(actual)})"
-    return [F.expr(f"{_FORMULAS[name].format(error=error, label=label)} AS {name}") for name in names]
+    return F.expr(_FORMULAS[name].format(error=error, label=label))
+
+
+def error_metrics(actual: str, predicted: str, *names: str) -> list[Column]:
+    """Several `error_metric`s, each under its own name."""
+    return [error_metric(name, actual, predicted).alias(name) for name in names]
 
 
 def metric_report(

@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import cuts_below, double_sql, finite_sql
+from fareloom.functions.numeric import double_array, finite_sql
 from fareloom.functions.trips import elapsed_minutes, surrogate_key
 from fareloom.operators.features import NATURAL_KEY, feature_name, feature_values, has_key, pickup_date
 from fareloom.operators.lookup import derived_and_stored
-from fareloom.operators.ordering import with_running_totals
 from fareloom.schemas import DROPOFF_TIME, KEY, KEY_PARTS, LABEL, PICKUP_TIME
 
-DRIFT_BINS = 10
-# Shares are raised to this before taking logarithms, so an empty bin gives a large but finite drift.
-MIN_SHARE = 0.0001
-
 
 def feature_ranges(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Extremes of each feature's finite values and counts of present and missing ones, for a table or a stream."""
@@ -35,11 +29,11 @@ def feature_ranges(rows: DataFrame, features: Sequence[str], groups: Sequence[st
 def outside_training_range(rows: DataFrame, training: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
     """One row per `row_id` and feature whose value lies outside what training saw, where trees cannot extrapolate."""
     ranges = {row.feature: row for row in feature_ranges(training, features).collect()}
-    limits = [
-        f"array({', '.join(double_sql(ranges[name][f'{end}_value']) for name in features)})[feature_no] AS train_{end}"
-        for end in ("min", "max")
-    ]
-    values = feature_values(rows, features, [row_id]).selectExpr("*", *limits)
+    limits = {
+        "train_min": double_array(ranges[name].min_value for name in features)[F.col("feature_no")],
+        "train_max": double_array(ranges[name].max_value for name in features)[F.col("feature_no")],
+    }
+    values = feature_values(rows, features, [row_id]).withColumns(limits)
     flagged = values.where("feature_value < train_min OR feature_value > train_max")
     return flagged.select(row_id, feature_name(features), "feature_value", "train_min", "train_max").distinct()
 
@@ -69,47 +63,3 @@ def store_freshness(trips: DataFrame, stored: DataFrame) -> DataFrame:
     }
     counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in classes.items()]
     return derived_and_stored(trips, stored).groupBy(pickup_date()).agg(F.count("*").alias("n_trips"), *counts)
-
-
-def population_stability(rows: DataFrame, baseline: DataFrame, features: Sequence[str], period: str) -> DataFrame:
-    """Per `period` and feature, the row count `n` and the population stability index `psi` against `baseline`.
-
-    The bins are cut at the baseline's exact deciles, and missing values are a bin of their own.
-    """
-    profiles = _decile_profiles(baseline, features)
-    bins = [F.coalesce(cuts_below(name, cuts), F.lit(DRIFT_BINS)) for name, (cuts, _) in zip(features, profiles)]
-    per_bin = ", ".join(f"count_if(bin = {bin_no})" for bin_no in range(DRIFT_BINS + 1))
-    counts = (
-        rows.select(period, F.posexplode(F.array(*bins)).alias("feature_no", "bin"))
-        .groupBy(period, "feature_no")
-        .agg(F.count("*").alias("n"), F.expr(f"array({per_bin}) AS counts"))
-    )
-    expected = ", ".join(f"array({', '.join(map(double_sql, shares))})" for _, shares in profiles)
-    terms = F.zip_with("counts", F.expr(f"array({expected})[feature_no]"), _stability_term)
-    psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return counts.select(period, feature_name(features), "n", psi.alias("psi"))
-
-
-def _stability_term(count: Column, expected: Column) -> Column:
-    found, expected = F.greatest(count / F.col("n"), F.lit(MIN_SHARE)), F.greatest(expected, F.lit(MIN_SHARE))
-    return (found - expected) * F.log(found / expected)
-
-
-def _decile_profiles(baseline: DataFrame, features: Sequence[str]) -> list[tuple[list[float], list[float]]]:
-    """Each feature's distinct decile cuts, and its share of rows in each bin, the missing ones last."""
-    counts = feature_values(baseline, features).groupBy("feature_no", "feature_value")
-    counts = counts.agg(F.count("*").alias("rows"), F.count("feature_value").alias("n"))
-    ranked = with_running_totals(counts, ["feature_no"], ["feature_value"], ["rows", "n"])
-    reached = f"least({DRIFT_BINS - 1}, {DRIFT_BINS} * ({{}}) div greatest(n_total, 1))"
-    deciles = ranked.where(f"{reached.format('n_through')} > {reached.format('n_through - n')}").collect()
-    profiles = []
-    for feature_no in range(len(features)):
-        cuts = sorted((row for row in deciles if row.feature_no == feature_no), key=lambda row: row.feature_value)
-        if cuts:
-            n_present, n_rows = cuts[0].n_total, cuts[0].rows_total
-            ends = [0, *[cut.n_through for cut in cuts], *[n_present] * (DRIFT_BINS - len(cuts)), n_rows]
-            shares = [(end - start) / ends[-1] for start, end in pairwise(ends)]
-        else:
-            shares = [0.0] * DRIFT_BINS + [0.0 if baseline.isEmpty() else 1.0]
-        profiles.append(([cut.feature_value for cut in cuts], shares))
-    return profiles

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import double_sql, quoted
+from fareloom.functions.numeric import double_array, quoted
 from fareloom.operators.features import feature_name, feature_values
 from fareloom.operators.keys import including_keys
 
@@ -29,13 +29,10 @@ def approximate_quantiles(
 
     `outputs` maps the columns to the names of their quantiles, which are always values that occur.
     """
-    fractions = f"array({', '.join(double_sql(step / out_of) for step in steps)})"
+    fractions = double_array(step / out_of for step in steps)
     sketched = rows.groupBy(*groups).agg(
         F.count("*").alias("n"),
-        *[
-            F.expr(f"percentile_approx({quoted(name)}, {fractions}, {QUANTILE_ACCURACY}) AS {quoted(output)}")
-            for name, output in outputs.items()
-        ],
+        *[F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias(output) for name, output in outputs.items()],
     )
     numbered = f"posexplode(array({', '.join(map(str, steps))})) AS (_index, {quoted(step_name)})"
     quantiles = [F.expr(f"{quoted(output)}[_index] AS {quoted(output)}") for output in outputs.values()]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.schedule import week_start
 from fareloom.models.scoring import recount_covers
 from fareloom.operators import monitoring, sketches
+from fareloom.operators.drift import population_stability
 from fareloom.operators.features import has_key, labelled, with_features
 from fareloom.plans.common import featured_trips, load_champion, read_tables
 from fareloom.schemas import FEATURES, KEY_PARTS
@@ -51,7 +52,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far each feature's distribution in the distinct requests has moved from the trips."""
     requests, trips = read_tables(spark, data_dir, "scoring_requests", "trips")
     weekly = requests.distinct().withColumn("week_start", week_start("requested_at"))
-    drift = monitoring.population_stability(weekly, with_features(trips), FEATURES, "week_start")
+    drift = population_stability(weekly, with_features(trips), FEATURES, "week_start")
     return drift.withColumnRenamed("n", "n_requests")
 
 

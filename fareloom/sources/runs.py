@@ -20,6 +20,8 @@ from fareloom.sources.schema_files import read_schema, write_schema
 METRICS_SCHEMA = "run_id string, metric string, metric_value double"
 INPUT_SCHEMA_FILE = "input_schema.json"
 
+Metrics = Mapping[str, float | None]
+
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
@@ -38,7 +40,7 @@ class Run:
     def read_table(self, name: str) -> DataFrame:
         return self.folder.spark.read.parquet((self.folder / name).path)
 
-    def log_metrics(self, metrics: Mapping[str, float | None]) -> None:
+    def log_metrics(self, metrics: Metrics) -> None:
         rows = [(self.run_id, name, value) for name, value in metrics.items()]
         self.write_table("metrics", local_rows(self.folder.spark, rows, METRICS_SCHEMA).coalesce(1))
 
@@ -74,7 +76,18 @@ class RunStore:
             yield Run(run_id, staged)
             staged.publish_as(self.open(run_id).folder)
 
-    def metrics(self, run_ids: Sequence[str]) -> DataFrame:
-        """The logged metrics of some runs, one row per run and metric."""
+    def save(self, run_id: str, metrics: Metrics, model: TreeEnsemble | None, training_schema: StructType) -> Run:
+        """Publish a run that consists of metrics and, if it is worth keeping, the model."""
+        with self.record(run_id) as run:
+            run.log_metrics(metrics)
+            if model:
+                run.save_model(model, training_schema)
+        return self.open(run_id)
+
+    def metrics(self, run_ids: Sequence[str]) -> dict[str, Metrics]:
+        """The logged metrics of some runs, by run id."""
         paths = [(self.open(run_id).folder / "metrics").path for run_id in run_ids]
-        return self.folder.spark.read.schema(METRICS_SCHEMA).parquet(*paths)
+        logged = {run_id: {} for run_id in run_ids}
+        for run_id, metric, value in self.folder.spark.read.schema(METRICS_SCHEMA).parquet(*paths).collect():
+            logged[run_id][metric] = value
+        return logged

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.sources.readers import conform_to_schema
@@ -33,4 +34,6 @@ def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFram
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(drop_copies, stream.schema.toNullable()).dropDuplicates(keys)
+    # The state store compares bytes, and would tell -0.0 from 0.0. Adding zero turns the one into the other.
+    unsigned_zeros = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"}
+    return stream.withColumns(unsigned_zeros).mapInArrow(drop_copies, stream.schema.toNullable()).dropDuplicates(keys)

@@ -55,6 +55,8 @@ def _trips() -> list[dict]:
     return stuck_terminal + [
         trip(None, None, None, None, None, None),
         trip(seconds=None, miles=50.0),
+        trip(fare=0.0),
+        trip(fare=-0.0),
         trip(seconds=3600, miles=nan, fare=inf),
         trip(seconds=-90, miles=-inf, fare=-10.0, dropoff=1),
         trip(seconds=20, miles=-0.0, fare=0.0, dropoff=2),

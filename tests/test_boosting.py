@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from fareloom.models import boosting, histograms, stumps
 from fareloom.models.boosting import Boosting, Fit, fit_together, fit_trees
 from fareloom.models.histograms import quantile_edges
-from fareloom.models.scoring import recount_covers
+from fareloom.models.mllib import from_mllib
+from fareloom.models.scoring import recount_covers, score
 from fareloom.models.stumps import fit_stumps
 from fareloom.runtime import local_rows
 from tests import brute_force
@@ -92,3 +95,13 @@ def test_tied_stumps_take_the_first_feature_and_lowest_threshold(spark):
 
 def test_no_candidates_give_no_stumps(spark):
     assert fit_stumps(local_rows(spark, [(1, None, 2, 5), (1, 3, None, 6)], SCHEMA), NAMES, "y").isEmpty()
+
+
+def test_an_imported_mllib_model_predicts_as_it_did_on_filled_rows(spark, table):
+    rows, fills = local_rows(spark, table, SCHEMA), {"a": 30.0, "b": 0.0, "c": 5.5}
+    vectors = VectorAssembler(inputCols=NAMES, outputCol="features").transform(rows.fillna(fills))
+    original = GBTRegressor(labelCol="y", maxIter=3, maxDepth=3).fit(vectors)
+    imported = from_mllib(spark, original, fills)
+    expected = original.transform(vectors).select("y", "prediction")
+    assert_same_rows(score(rows, imported).select("y", "predicted_fare"), expected)
+    assert {node.cover for node in imported.nodes if node.node_id == 0} == {len(table)}

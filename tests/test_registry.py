@@ -11,7 +11,6 @@ from fareloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry, Model
 from fareloom.sources.runs import RunStore
 from fareloom.sources.tables import Table
 from tests.brute_force import random_model
-from tests.support import assert_same_rows
 
 NOW = dt.datetime(2024, 6, 3)
 MODEL = random_model(["y", "x"], [2, 1])
@@ -101,7 +100,7 @@ def test_a_run_keeps_its_model_input_schema_and_metrics(folder):
         assert runs.run_ids() == []
     assert runs.open("first").load_model() == MODEL
     assert runs.open("first").input_schema() == StructType.fromDDL("y int, x double")
-    assert_same_rows(runs.metrics(runs.run_ids()), [("first", "r2", None), ("first", "n", 3.0)])
+    assert runs.metrics(runs.run_ids()) == {"first": {"r2": None, "n": 3.0}}
 
 
 def test_a_stopped_run_is_not_published(folder):

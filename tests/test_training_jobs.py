@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.jobs import experiments, ingest, training
+from fareloom.jobs import backtest, experiments, ingest, training
 from fareloom.models.boosting import Boosting
 from fareloom.models.scoring import score
 from fareloom.plans import training as queries
@@ -130,7 +130,7 @@ def test_early_stopping_ends_at_the_third_stalled_tree(trips, warehouse, split):
 
 
 def test_the_backtest_uses_only_the_past_and_skips_finished_months(trips, warehouse, sample_dir, monkeypatch):
-    months = experiments.backtest_monthly_retraining(trips, warehouse)
+    months = backtest.backtest_monthly_retraining(trips, warehouse)
     found, due = as_pandas(months), [dt.datetime(2024, *day, 8, 37, 44) for day in ((2, 5), (3, 4), (4, 1), (5, 6))]
     connection = duck(sample_dir)
     count_before = f"SELECT count(*) FROM trips WHERE isfinite({LABEL}) AND {PICKUP_TIME} < ?"
@@ -140,9 +140,9 @@ def test_the_backtest_uses_only_the_past_and_skips_finished_months(trips, wareho
     models = [warehouse.runs.open(run_id).load_model() for run_id in warehouse.runs.run_ids()]
     assert [model.nodes[0].cover for model in models] == list(found.n_train)
 
-    monkeypatch.setattr(experiments, "fit_together", stop)
-    assert_same_rows(experiments.backtest_monthly_retraining(trips, warehouse), months)
-    assert experiments.backtest_monthly_retraining(trips, warehouse, min_train=10**6).isEmpty()
+    monkeypatch.setattr(backtest, "fit_together", stop)
+    assert_same_rows(backtest.backtest_monthly_retraining(trips, warehouse), months)
+    assert backtest.backtest_monthly_retraining(trips, warehouse, min_train=10**6).isEmpty()
 
 
 def test_continued_training_keeps_the_champions_trees(trips, warehouse, sample_dir):
@@ -154,3 +154,9 @@ def test_continued_training_keeps_the_champions_trees(trips, warehouse, sample_d
     assert sides.new_rmse["train"] < sides.champion_rmse["train"]
     test = as_pandas(score(experiments.labelled_split(trips).where("split_name = 'test'"), challenger.trees))
     assert (test.fare_amount - test.predicted_fare).abs().mean() == pytest.approx(sides.new_mae["test"])
+
+
+def test_both_trainers_beat_the_baseline_on_the_same_rows(trips, split):
+    errors = as_pandas(experiments.compare_with_mllib(trips, Boosting(n_trees=6, max_depth=3)))
+    assert sorted(errors.trainer) == ["fareloom", "mllib"] and set(errors.n) == {(split.split_name == "test").sum()}
+    assert (errors.mae <= 0.4 * baseline_mae(split)).all()
