@@ -104,7 +104,7 @@ class Commands:
         return reports.report_explanations(self.warehouse.features(), self.warehouse.registry.open(), self.warehouse)
 
     def report_plots(self) -> DataFrame:
-        """Write the same, and the tables behind the beeswarm, dependence, interaction and waterfall plots."""
+        """Write the attributions and the tables behind the beeswarm, dependence, interaction and waterfall plots."""
         warehouse = self.warehouse
         return reports.report_explanation_plots(warehouse.features(), warehouse.registry.open(), warehouse)
 

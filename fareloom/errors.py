@@ -10,4 +10,4 @@ class KeyViolation(ValueError):
 
 
 class ModelUnavailable(LookupError):
-    """An alias does not exist, or the version it names has no trees."""
+    """An alias does not exist, or the version it names has no usable trees."""

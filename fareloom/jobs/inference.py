@@ -106,7 +106,7 @@ def backfill_weeks(
 
     `announce` is called with each batch's name once it can be read, and only then is the week recorded as finished.
     After a stop between the two, the week is announced again but not logged again. All open weeks are scored in one
-    pass over the requests.
+    pass over the requests. A finished week is not reopened for requests that arrive later.
     """
     progress = warehouse.prediction_log.folder / "_finished_weeks"
     finished = progress.names("week-*")

@@ -29,6 +29,8 @@ ROWS_PER_DONOR = 128
 
 
 class Predictor(Protocol):
+    """What a custom model has to offer."""
+
     def predict(self, rows: pd.DataFrame) -> Sequence[float]:
         """One number per row. Missing numbers arrive as NaN."""
 
@@ -41,6 +43,7 @@ class CustomModel:
     features: Sequence[str]
 
     def save(self, folder: Folder) -> None:
+        """Save the predictor and its input names in a folder."""
         folder.write_file(PREDICTOR_FILE, cloudpickle.dumps((self.predictor, list(self.features))))
 
     @classmethod
@@ -49,6 +52,7 @@ class CustomModel:
         return cls(*cloudpickle.loads(folder.read_file(PREDICTOR_FILE)))
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        """The predictor's output for one batch, which must be one number per row."""
         values = np.asarray(self.predictor.predict(rows), dtype=np.float64)
         if values.shape not in ((len(rows),), (len(rows), 1)):
             raise ValueError(f"the predictor returned {values.size} values for {len(rows)} rows")

@@ -43,12 +43,24 @@ class TreeEnsemble:
 
     @classmethod
     def of(cls, features: Sequence[str], nodes: Iterable[Node]) -> TreeEnsemble:
+        """A model from nodes in any order."""
         return cls(tuple(features), tuple(sorted(nodes)))
 
     @property
     def n_trees(self) -> int:
         return self.nodes[-1].tree_id + 1
 
+    def is_whole(self) -> bool:
+        """Whether there are trees, numbered without gaps, in which every split has its children and a known input."""
+        present = {(node.tree_id, node.node_id) for node in self.nodes}
+        splits = [node for node in self.nodes if not node.is_leaf]
+        children = {(split.tree_id, child) for split in splits for child in (split.left_id, split.right_id)}
+        return (
+            bool(present)
+            and present == children | {(tree_id, 0) for tree_id in range(self.n_trees)}
+            and all(split.feature in self.features for split in splits)
+        )
+
     def followed_by(self, other: TreeEnsemble) -> TreeEnsemble:
         """One model that predicts the sum of both; `other` must use no further inputs."""
         appended = [node._replace(tree_id=node.tree_id + self.n_trees) for node in other.nodes]
@@ -67,6 +79,7 @@ class TreeEnsemble:
                 pending += [(*path, by_id[last.tree_id, child]) for child in (last.right_id, last.left_id)]
 
     def node_table(self, spark: SparkSession, run_id: str) -> DataFrame:
+        """The model in the layout of `MODEL_NODES`, ready to be written as one small file."""
         return local_rows(spark, [(run_id, *node) for node in self.nodes], MODEL_NODES).coalesce(1)
 
 

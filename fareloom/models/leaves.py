@@ -36,6 +36,7 @@ def bin_columns(columns: Sequence[pa.Array], cuts: Sequence[np.ndarray]) -> np.n
 
 
 def pieces(n_rows: int, cells_per_row: int) -> Iterator[slice]:
+    """Consecutive slices of rows with about `CELLS_PER_PIECE` cells each."""
     step = max(256, CELLS_PER_PIECE // max(1, cells_per_row))
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
@@ -110,9 +111,11 @@ class LeafFinder:
         return np.maximum.reduceat(np.where(words == 0, -1, leaves), self._first_words, axis=1)
 
     def leaves_in_pieces(self, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The `leaves` of one slice of the rows after another."""
         return ((rows, self.leaves(bins[:, rows])) for rows in pieces(bins.shape[1], len(self._first_leaves)))
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's sum of weighted leaf values."""
         predictions = np.empty(bins.shape[1])
         for rows, leaves in self.leaves_in_pieces(bins):
             predictions[rows] = self.values.take(leaves).sum(axis=1)

@@ -54,6 +54,7 @@ class ShapleyTables(NamedTuple):
 
 
 def tabulate(model: TreeEnsemble) -> ShapleyTables:
+    """Work out a model's lookup tables. The cost depends on the model alone."""
     boxes = LeafBoxes(model)
     cuts = boxes.thresholds()
     admits = [boxes.admits(feature, feature_cuts) for feature, feature_cuts in enumerate(cuts)]

@@ -25,6 +25,8 @@ GAIN = "n_left / (n_left + n_right) * n_right * pow(left_mean - right_mean, 2)"
 
 
 class Stump(NamedTuple):
+    """A one-split tree, what it adds to the prediction on each side, and the training error after it."""
+
     feature: str
     threshold: float
     n_left: int

@@ -22,6 +22,7 @@ class Conformed(NamedTuple):
 
 
 def require_columns(rows: DataFrame, names: Sequence[str], what: str = "the batch") -> None:
+    """Raise `SchemaError` unless all of the named columns are there."""
     present = set(rows.columns)
     if absent := [name for name in names if name not in present]:
         raise SchemaError(f"{what} lacks {', '.join(absent)}")

@@ -29,6 +29,7 @@ def trip_status() -> Column:
 
 
 def pickup_date() -> Column:
+    """The day of the pickup, as the column `pickup_date`."""
     return F.expr(f"date({PICKUP_TIME}) AS pickup_date")
 
 

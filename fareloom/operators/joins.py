@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import quoted
-from fareloom.runtime import is_small, materialize, shuffle_partitions
+from fareloom.runtime import fits_one_task, is_small, materialize, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. That decides how the join is spread, never what it returns.
 PROBE_FRACTION = 0.01
@@ -29,22 +29,27 @@ def join_lookup(
 ) -> DataFrame:
     """Give every row the other columns of the `table` row with its key, or nulls. `table` is unique by key.
 
-    A table that passes the size check is broadcast. Otherwise the hot keys of `rows`, the null key included,
-    are salted across all shuffle partitions and their table rows are copied to each. `key_source` may name a
-    cheaper DataFrame with the same keys in which to look for them.
+    A table that passes the size check is broadcast. If instead the rows are few, as in a micro-batch, only their
+    matches are, and the table is scanned but not shuffled. Otherwise both sides are shuffled: the hot keys of `rows`,
+    the null key included, are salted across all partitions, and their table rows are copied to each. `key_source`
+    may name a cheaper DataFrame with the same keys as `rows`.
     """
+    key_source = (rows if key_source is None else key_source).select(*keys)
     equals = "<=>" if match_nulls else "="
     copies = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    matches = [f"{quoted(key)} {equals} {copy}" for key, copy in copies.items()]
+    matches = F.expr(" AND ".join(f"{quoted(key)} {equals} {copy}" for key, copy in copies.items()))
     if is_small(table):
         table = F.broadcast(table)
-    elif is_hot := _hot_key_test(rows if key_source is None else key_source, keys):
+    elif fits_one_task(key_source):
+        wanted = F.broadcast(key_source.distinct().withColumnsRenamed(copies))
+        table = F.broadcast(table.join(wanted, matches, "left_semi"))
+    elif is_hot := _hot_key_test(key_source):
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         # The input partition is the salt: it separates exact copies, and a retried task assigns it the same way.
         rows = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
         table = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _table_salt")
-        matches.append("_salt = _table_salt")
-    joined = rows.join(table.withColumnsRenamed(copies), F.expr(" AND ".join(matches)), "left")
+        matches &= F.expr("_salt = _table_salt")
+    joined = rows.join(table.withColumnsRenamed(copies), matches, "left")
     return joined.drop("_salt", "_table_salt", *copies.values())
 
 
@@ -57,11 +62,11 @@ def attach_summary(rows: DataFrame, summary: DataFrame, groups: Sequence[str]) -
     return join_lookup(rows, summary if is_small(summary) else materialize(summary), groups, match_nulls=True)
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A SQL condition that holds for the hot keys of `rows`, or None if there are none."""
+def _hot_key_test(keys: DataFrame) -> str | None:
+    """A SQL condition that holds for the hot rows of `keys`, or None if there are none."""
     # Equal values of different types hash differently, so both sides hash the key in the same type.
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
+    parts = ", ".join(f"try_cast({quoted(name)} AS {kind})" for name, kind in keys.dtypes)
+    key_hash = f"xxhash64({parts})"
+    counts = keys.sample(PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
     hot = counts.where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return f"{key_hash} IN ({', '.join(f'{value}L' for value, _ in hot)})" if hot else None

@@ -90,7 +90,9 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: i
 
 def top_rows(rows: DataFrame, order: Order, limit: int, output: str) -> DataFrame:
     """The first `limit` rows overall, numbered in `output`. Each task keeps only its own best `limit`."""
-    return rows.orderBy(*order).limit(limit).withColumn(output, F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(*order).limit(limit).sortWithinPartitions(*order)
+    # A limit leaves a single partition, in which these ids count up from 0.
+    return best.withColumn(output, F.expr("int(monotonically_increasing_id() + 1)"))
 
 
 def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:

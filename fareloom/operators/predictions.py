@@ -24,6 +24,7 @@ def with_lineage(scored: DataFrame, run_time: Column, model_uri: str, run_id: st
 
 
 def prediction_date() -> Column:
+    """The day on which a logged row was scored."""
     return F.expr("date(prediction_timestamp)")
 
 

@@ -1,3 +1,4 @@
+-- Every trip's key and fare with the champion's prediction.
 WITH $derived,
 $champion,
 inputs AS (FROM derived),

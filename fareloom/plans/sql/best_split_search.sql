@@ -1,3 +1,4 @@
+-- Each feature's single best split of the fare: a quick screen of which features matter.
 WITH $derived,
 per_value AS (
     SELECT feature, threshold, count(*) AS n, sum(fare_amount) AS fares
@@ -7,7 +8,8 @@ per_value AS (
 ),
 candidates AS (
     SELECT feature, threshold, (sum(n) OVER up_to)::BIGINT AS n_left, (sum(n) OVER whole - n_left)::BIGINT AS n_right,
-           sum(fares) OVER up_to / n_left AS left_mean, (sum(fares) OVER whole - sum(fares) OVER up_to) / n_right AS right_mean,
+           sum(fares) OVER up_to / n_left AS left_mean,
+           (sum(fares) OVER whole - sum(fares) OVER up_to) / n_right AS right_mean,
            n_left * n_right / (n_left + n_right) * (left_mean - right_mean) ** 2 AS gain
     FROM per_value
     WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY threshold NULLS LAST)

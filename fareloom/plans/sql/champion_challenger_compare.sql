@@ -1,3 +1,4 @@
+-- Champion against challenger on the same labelled trips, month by month and overall.
 WITH $derived,
 $champion_and_challenger,
 inputs AS (FROM derived WHERE fare_amount IS NOT NULL),

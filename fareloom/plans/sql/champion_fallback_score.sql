@@ -1,3 +1,4 @@
+-- The feature table scored by each registered model's champion, or by its challenger if that is unusable.
 WITH $stored,
 models AS (
     SELECT model_name, version, alias_name, run_id

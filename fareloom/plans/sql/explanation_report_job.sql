@@ -1,3 +1,4 @@
+-- Store the champion's and the challenger's attributions, and rank their features side by side.
 WITH $stored,
 $champion_and_challenger,
 inputs AS (FROM stored),

@@ -1,3 +1,4 @@
+-- A training set: every trip's key and fare with the features stored under that key, or nulls.
 WITH $derived,
 $stored
 SELECT trip_sk, $features, fare_amount

@@ -1,3 +1,4 @@
+-- Per day, how many trips would find no features, or stale ones, in the feature table.
 WITH $derived,
 $stored
 SELECT pickup_date,

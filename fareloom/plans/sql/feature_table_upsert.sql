@@ -1,3 +1,4 @@
+-- Merge all trips into a copy of the feature table and read it back, with each key's merge action.
 WITH $derived,
 $longest_per_key,
 $stored,

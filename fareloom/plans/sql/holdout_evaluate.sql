@@ -1,3 +1,4 @@
+-- The champion's metrics on the trips that the split by key holds out.
 WITH $derived,
 $champion,
 inputs AS (FROM derived WHERE fare_amount IS NOT NULL AND $split_bucket < 20),

@@ -1,3 +1,4 @@
+-- Each logged batch's errors against the fares that were really charged.
 WITH $derived,
 $logged,
 matched AS (

@@ -1,3 +1,4 @@
+-- The champion's and the challenger's attributions for every stored trip, stacked in one table.
 WITH $stored,
 $champion_and_challenger,
 inputs AS (FROM stored),

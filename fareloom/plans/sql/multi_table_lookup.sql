@@ -1,3 +1,4 @@
+-- A training set from two tables: stored duration and distance by trip, traffic and stands by zone and hour.
 WITH $derived,
 $stored
 SELECT trip_sk, pickup_zip, trip_pickup_hour, trip_duration, trip_distance,

@@ -1,3 +1,4 @@
+-- The feature table scored by the champion and stamped with the run time, model URI and run id.
 WITH $stored,
 $champion,
 inputs AS (FROM stored),

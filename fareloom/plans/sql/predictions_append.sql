@@ -1,3 +1,4 @@
+-- A catalog table created from the log and then extended by the champion's scores for the feature table.
 WITH $stored,
 $logged,
 $champion,

@@ -1,3 +1,4 @@
+-- The request features that lie outside the range of the labelled trips.
 WITH $derived,
 $requests,
 ranges AS (

@@ -1,3 +1,4 @@
+-- Score the distinct requests that fit the model's input, and return what was added to a copy of the log.
 WITH $requests,
 $champion,
 inputs AS (SELECT DISTINCT * FROM narrow_requests),

@@ -1,2 +1,3 @@
+-- Every finite evaluation pair with its residual, actual minus predicted.
 WITH $pairs
 SELECT * FROM pairs

@@ -1,3 +1,4 @@
+-- Score the stored trips that have no prediction yet, and return what was added to a copy of the log.
 WITH $stored,
 $logged,
 $champion,

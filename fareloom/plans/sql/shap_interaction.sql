@@ -1,3 +1,4 @@
+-- Every attribution with its feature's strongest interaction partner and that partner's value.
 WITH $delivered,
 blocks AS (
     SELECT *, (row_number() OVER (PARTITION BY model, feature ORDER BY feature_value NULLS LAST, instance_id) - 1)

@@ -1,3 +1,4 @@
+-- The beeswarm plot as a table: each feature's attributions in 100 bins, with the feature's level in each.
 WITH $delivered,
 profiles AS (
     SELECT model, feature,

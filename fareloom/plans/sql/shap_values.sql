@@ -1,3 +1,4 @@
+-- The champion's prediction for every stored trip, split into the exact contributions of its features.
 WITH $stored,
 $champion,
 inputs AS (FROM stored),

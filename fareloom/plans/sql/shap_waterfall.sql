@@ -1,3 +1,4 @@
+-- For every explained instance, up to ten steps from the base value to the prediction.
 WITH $delivered,
 placed AS (
     SELECT *, row_number() OVER (PARTITION BY model, instance_id ORDER BY abs(shap_value) DESC, feature) AS place,
@@ -6,7 +7,8 @@ placed AS (
 ),
 steps AS (
     SELECT model, instance_id, least(place, 10)::INT AS step_no, if(merged, NULL, feature) AS feature,
-           if(merged, NULL, feature_value) AS feature_value, count(*)::INT AS n_features, sum(shap_value) AS contribution, base_value
+           if(merged, NULL, feature_value) AS feature_value, count(*)::INT AS n_features,
+           sum(shap_value) AS contribution, base_value
     FROM placed
     GROUP BY ALL
 )

@@ -13,8 +13,11 @@ binned_pairs AS (
     FROM pairs JOIN spans USING (run_id)
 ),
 histogram AS (
-    SELECT run_id, bin_no, y_lo + (bin_no - 1) * (y_hi - y_lo) / 50 AS bin_low, y_lo + bin_no * (y_hi - y_lo) / 50 AS bin_high,
+    SELECT run_id, bin_no, y_lo + (bin_no - 1) * (y_hi - y_lo) / 50 AS bin_low,
+           y_lo + bin_no * (y_hi - y_lo) / 50 AS bin_high,
            coalesce(n, 0) AS n
     FROM (SELECT *, unnest(range(1, 51))::INT AS bin_no FROM spans)
-    LEFT JOIN (SELECT run_id, residual_bin AS bin_no, count(*) AS n FROM binned_pairs GROUP BY ALL) USING (run_id, bin_no)
+    LEFT JOIN (
+        SELECT run_id, residual_bin AS bin_no, count(*) AS n FROM binned_pairs GROUP BY ALL
+    ) USING (run_id, bin_no)
 )

@@ -3,7 +3,8 @@ path_steps AS (
     WITH RECURSIVE climb AS (
         SELECT tree, node_id AS leaf, node_id AS child FROM nodes WHERE left_id < 0
         UNION ALL
-        SELECT climb.tree, leaf, node_id FROM climb JOIN nodes ON climb.tree = nodes.tree AND child IN (left_id, right_id)
+        SELECT climb.tree, leaf, node_id
+        FROM climb JOIN nodes ON climb.tree = nodes.tree AND child IN (left_id, right_id)
     )
     SELECT climb.tree, leaf, parent.feature, parent.threshold, parent.missing_left,
            child = parent.left_id AS went_left, below.cover / parent.cover AS ratio
@@ -35,7 +36,8 @@ passes AS (
 ),
 gains AS (
     SELECT tree, leaf, passed, feature,
-           sum(factorial(bit_count(a.subset)) * factorial((a.width - bit_count(a.subset) - 1)::INT) / factorial(a.width::INT)
+           sum(factorial(bit_count(a.subset)) * factorial((a.width - bit_count(a.subset) - 1)::INT)
+               / factorial(a.width::INT)
                * (if(b.subset & passed = b.subset, b.reach, 0) - if(a.subset & passed = a.subset, a.reach, 0))) AS gain
     FROM (SELECT DISTINCT tree, leaf, passed FROM passes)
     JOIN players USING (tree, leaf) JOIN subsets AS a USING (tree, leaf) JOIN subsets AS b USING (tree, leaf)
@@ -43,7 +45,8 @@ gains AS (
     GROUP BY ALL
 ),
 leaves AS (
-    SELECT run_id, tree, node_id AS leaf, tree_weight * leaf_value AS worth, cover / sum(cover) OVER (PARTITION BY tree) AS reach
+    SELECT run_id, tree, node_id AS leaf, tree_weight * leaf_value AS worth,
+           cover / sum(cover) OVER (PARTITION BY tree) AS reach
     FROM nodes WHERE left_id < 0
 ),
 explained AS (

@@ -8,6 +8,9 @@ run_metrics AS (
            avg(abs(r)) AS mae,
            avg(r * r) AS mse,
            sqrt(avg(r * r)) AS rmse
-    FROM (SELECT run_id, if(isfinite(actual) AND isfinite(predicted), actual, NULL) AS y, y - predicted AS r FROM eval_pairs)
+    FROM (
+        SELECT run_id, if(isfinite(actual) AND isfinite(predicted), actual, NULL) AS y, y - predicted AS r
+        FROM eval_pairs
+    )
     GROUP BY run_id
 )

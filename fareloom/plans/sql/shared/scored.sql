@@ -8,7 +8,9 @@ cells AS (
                    trip_duration, trip_distance]) AS feature_value
     FROM numbered
 ),
-nodes AS (SELECT *, dense_rank() OVER (ORDER BY run_id, tree_id) AS tree FROM model_nodes SEMI JOIN models USING (run_id)),
+nodes AS (
+    SELECT *, dense_rank() OVER (ORDER BY run_id, tree_id) AS tree FROM model_nodes SEMI JOIN models USING (run_id)
+),
 visits AS (
     WITH RECURSIVE walk AS (
         SELECT row_id, tree, node_id FROM numbered, nodes WHERE node_id = 0
@@ -20,7 +22,10 @@ visits AS (
 ),
 scored AS (
     SELECT *
-    FROM (SELECT row_id, run_id, sum(tree_weight * leaf_value) AS predicted_fare FROM visits WHERE left_id < 0 GROUP BY ALL)
+    FROM (
+        SELECT row_id, run_id, sum(tree_weight * leaf_value) AS predicted_fare FROM visits WHERE left_id < 0
+        GROUP BY ALL
+    )
     JOIN numbered USING (row_id)
     JOIN models USING (run_id)
 )

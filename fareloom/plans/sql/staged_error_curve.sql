@@ -1,9 +1,11 @@
+-- The errors of champion and challenger after each of their trees, to see how many are worth keeping.
 WITH $derived,
 $champion_and_challenger,
 inputs AS (FROM derived WHERE fare_amount IS NOT NULL),
 $scored,
 staged AS (
-    SELECT run_id, tree_id, fare_amount - sum(tree_weight * leaf_value) OVER (PARTITION BY run_id, row_id ORDER BY tree_id) AS miss
+    SELECT run_id, tree_id,
+           fare_amount - sum(tree_weight * leaf_value) OVER (PARTITION BY run_id, row_id ORDER BY tree_id) AS miss
     FROM visits JOIN numbered USING (row_id)
     WHERE left_id < 0
 )

@@ -1,3 +1,4 @@
+-- Each feature's range and missing values per pickup day, kept up to date from the trip stream.
 WITH $derived
 SELECT tpep_pickup_datetime::DATE AS pickup_date, feature, count(v) AS n_values, count(*) - count(v) AS n_missing,
        min(v) AS min_value, max(v) AS max_value

@@ -1,3 +1,4 @@
+-- A copy of the feature table after all trips have streamed into it, with each key's number of trips.
 WITH $derived,
 $longest_per_key,
 $stored

@@ -1,3 +1,4 @@
+-- Every streamed trip scored from its stored features, or from derived ones where the lookup misses.
 WITH $derived,
 $stored,
 $champion,

@@ -1,3 +1,4 @@
+-- Live residuals from matching the stream of predictions with the stream of finished trips.
 WITH $derived,
 $logged
 SELECT DISTINCT trip_sk, prediction_timestamp, model_run_id, predicted_fare, fare_amount,

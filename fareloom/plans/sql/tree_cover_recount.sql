@@ -1,3 +1,4 @@
+-- Today's trips counted through every node of the champion, beside the covers it was trained with.
 WITH $derived,
 $champion,
 inputs AS (FROM derived),
@@ -8,5 +9,6 @@ counts AS (
     GROUP BY ALL
 )
 SELECT tree_id, node_id, coalesce(reached, 0) AS n_trips, coalesce(lacking, 0) AS n_missing,
-       n_trips / nullif((SELECT count(*) FROM trips), 0) AS trips_share, cover / max(cover) OVER (PARTITION BY tree_id) AS cover_share
+       n_trips / nullif((SELECT count(*) FROM trips), 0) AS trips_share,
+       cover / max(cover) OVER (PARTITION BY tree_id) AS cover_share
 FROM nodes LEFT JOIN counts USING (tree_id, node_id)

@@ -1,3 +1,4 @@
+-- Log every request under the Monday run it was due for, as a recovery drill.
 WITH $requests,
 $champion,
 inputs AS (SELECT DISTINCT *, date_trunc('week', requested_at) + INTERVAL '08:37:44' AS monday FROM requests),

@@ -1,3 +1,4 @@
+-- The ten keyed trips that the champion misses most in each pickup ZIP code.
 WITH $derived,
 $champion,
 inputs AS (FROM derived WHERE fare_amount IS NOT NULL AND trip_sk IS NOT NULL),

@@ -15,6 +15,8 @@ DEVELOPMENT, PRODUCTION = "development.toml", "production.toml"
 
 @dataclass(frozen=True)
 class Settings:
+    """The keys of a settings file; `conf/development.toml` explains them."""
+
     trips: str
     scoring_requests: str
     warehouse: str

@@ -30,6 +30,8 @@ ENTRIES = StructType([*MODEL_VERSIONS.fields, StructField("aliases", ArrayType(S
 
 
 class ModelVersion(NamedTuple):
+    """One registered version. Several versions may share a run, and with it their trees."""
+
     model_name: str
     version: str
     run_id: str
@@ -79,25 +81,25 @@ class ModelRegistry:
         return cls(entries, nodes)
 
     def resolve(self, model_name: str, alias: str) -> ModelVersion:
+        """The version that an alias names; `ModelUnavailable` if there is none."""
         for entry in self.versions:
             if entry.model_name == model_name and alias in entry.aliases:
                 return entry
         raise ModelUnavailable(f"{model_name} has no {alias}")
 
     def load(self, model_name: str, alias: str) -> AliasedModel:
+        """The model that an alias names; `ModelUnavailable` if there is none or its trees cannot be used."""
         version = self.resolve(model_name, alias)
         (trees,) = self.load_versions([version])
         if trees is None:
-            raise ModelUnavailable(f"the {alias} of {model_name}, version {version.version}, has no trees")
+            raise ModelUnavailable(f"the {alias} of {model_name}, version {version.version}, has no usable trees")
         return AliasedModel(version, alias, trees)
 
     def load_versions(self, versions: Sequence[ModelVersion]) -> list[TreeEnsemble | None]:
-        """The model of each version, or None where its trees are lost."""
+        """The model of each version, or None where its trees are lost or damaged."""
         nodes = collect_nodes(self.nodes.where(F.col("run_id").isin([entry.run_id for entry in versions])))
-        return [
-            TreeEnsemble.of(entry.feature_names, nodes[entry.run_id]) if entry.run_id in nodes else None
-            for entry in versions
-        ]
+        models = [TreeEnsemble.of(entry.feature_names, nodes.get(entry.run_id, ())) for entry in versions]
+        return [model if model.is_whole() else None for model in models]
 
     def load_for_scoring(self, model_name: str) -> AliasedModel:
         """The champion, or with a warning the challenger if the champion cannot be loaded."""
@@ -132,6 +134,7 @@ class RegistryStore:
         self._nodes = Table(folder / "nodes")
 
     def open(self) -> ModelRegistry:
+        """The registry as it is now; empty before the first registration."""
         if not self._entries.exists():
             return ModelRegistry([], local_rows(self.spark, [], MODEL_NODES))
         return ModelRegistry(self._versions(), self._nodes.read())

@@ -41,6 +41,7 @@ class Run:
         return self.folder.spark.read.parquet((self.folder / name).path)
 
     def log_metrics(self, metrics: Metrics) -> None:
+        """Write the table `metrics`, one row per name."""
         rows = [(self.run_id, name, value) for name, value in metrics.items()]
         self.write_table("metrics", local_rows(self.folder.spark, rows, METRICS_SCHEMA).coalesce(1))
 

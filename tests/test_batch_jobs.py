@@ -60,7 +60,7 @@ def test_mock_trips_are_drawn_from_the_table_and_scored_as_drawn(spark, awkward_
 def test_the_weekly_job_records_the_challenger_when_it_falls_back(table, registry, warehouse):
     lost = registry.resolve("fare_main", CHAMPION).run_id
     damaged = ModelRegistry(registry.versions, registry.nodes.where(F.col("run_id") != lost))
-    with pytest.warns(UserWarning, match="has no trees"):
+    with pytest.warns(UserWarning, match="has no usable trees"):
         inference.score_mock_trips(table("stored_features"), damaged, warehouse, RUN_TIME)
     assert_same_rows(warehouse.prediction_log.read().select("model_uri"), [("models:/fare_main@challenger",)] * 2)
 

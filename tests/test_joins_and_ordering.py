@@ -57,6 +57,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot_key):
     assert "Broadcast" not in physical_plan(joined)
 
 
+def test_a_few_rows_do_not_shuffle_a_large_table(spark):
+    rows = local_rows(spark, [(5,), (5,), (-1,), (None,)], "k long")
+    joined = join_lookup(rows, spark.range(5_000_000).selectExpr("id AS k", "-id AS v"), ["k"])
+    assert_same_rows(joined, [(5, -5), (5, -5), (-1, None), (None, None)])
+    assert "SortMergeJoin" not in physical_plan(joined)
+
+
 def test_summaries_reach_the_null_group(any_spark):
     rows = local_rows(any_spark, ROWS, SCHEMA)
     expected = [(*row, len(group)) for group in GROUPS for row in group]

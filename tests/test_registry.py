@@ -86,6 +86,13 @@ def test_scoring_falls_back_with_a_warning_and_skips_unusable_models(spark, capl
         registry.load_for_scoring("neither")
 
 
+@pytest.mark.parametrize("remaining", ["node_id != 2", "node_id != 0", "tree_id != 0"])
+def test_a_model_with_missing_nodes_is_unavailable(spark, remaining):
+    registry = registry_with(spark, ("m", "1", "kept", [CHAMPION]))
+    with pytest.raises(ModelUnavailable, match="no usable trees"):
+        ModelRegistry(registry.versions, registry.nodes.where(remaining)).load("m", CHAMPION)
+
+
 def test_an_oversized_model_is_refused(spark, monkeypatch):
     monkeypatch.setattr(ensemble, "MAX_NODES", len(MODEL.nodes) - 1)
     with pytest.raises(ValueError, match="refusing to load"):
