@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import cuts_below, quoted
+from fareloom.functions.numeric import quoted
 
-# P(X <= k) for a Poisson variable with mean 1; the mass beyond k = 11 is below 1e-9.
-POISSON_CUMULATIVE = list(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
+SEED = 42
 
 
 def key_bucket(key: str, buckets: int, seed: int) -> Column:
@@ -34,8 +30,3 @@ def random_bits(seed: int | str, *names: str) -> Column:
 def random_fraction(seed: int | str, *names: str) -> Column:
     """A draw from [0, 1) determined by the seed and the named values."""
     return F.shiftrightunsigned(random_bits(seed, *names), 11) / float(2**53)
-
-
-def poisson_count(fraction: str) -> Column:
-    """Turn a uniform draw into a Poisson count with mean 1: how often a bootstrap resample picks an item."""
-    return cuts_below(fraction, POISSON_CUMULATIVE)

@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import finite
 from fareloom.functions.schedule import next_weekly_run, wall_clock
 from fareloom.models.scoring import prediction, score
 from fareloom.operators.conform import conform, narrow_integers, require_columns, select_inputs
@@ -24,7 +23,6 @@ from fareloom.operators.predictions import (
     without_retried_rows,
 )
 from fareloom.operators.resample import resample_columns
-from fareloom.operators.splits import SEED
 from fareloom.runtime import together
 from fareloom.schemas import KEY, LINEAGE, PREDICTION
 from fareloom.sources.registry import AliasedModel, ModelRegistry
@@ -38,28 +36,26 @@ def score_and_stamp(rows: DataFrame, model: AliasedModel, run_time: Column) -> D
 
 
 def score_mock_trips(
-    features: DataFrame,
-    registry: ModelRegistry,
-    warehouse: Warehouse,
-    run_time: dt.datetime,
-    n_trips: int = 2,
-    seed: int = SEED,
+    features: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime, n_trips: int = 2
 ) -> DataFrame:
-    """Log predictions for trips made by drawing each of the model's inputs from the feature table; returns them."""
-    model = registry.load_for_scoring(warehouse.settings.model_name)
+    """Log predictions for trips made by drawing each of the model's inputs from the feature table, and return them.
+
+    The run time seeds the draws, so each week gets new trips and a repeated run the same ones.
+    """
+    model, batch = registry.load_for_scoring(warehouse.settings.model_name), _batch_name("mock", run_time)
     inputs = model.trees.features
-    mock_trips = resample_columns(select_inputs(features, inputs), n_trips, seed).drop("row_no")
+    mock_trips = resample_columns(select_inputs(features, inputs), n_trips, seed=batch).drop("row_no")
     scored = score_and_stamp(narrow_integers(mock_trips, inputs), model, wall_clock(run_time))
-    return _log_batch(scored, warehouse.prediction_log, _batch_name("mock", run_time))
+    return _log_batch(scored, warehouse.prediction_log, batch)
 
 
 def score_requests(
     requests: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime
 ) -> DataFrame:
     """Log one prediction per distinct request and return them. Requests with an oversized integer are quarantined."""
-    model = registry.load_for_scoring(warehouse.settings.model_name)
+    model, batch = registry.load_for_scoring(warehouse.settings.model_name), _batch_name("requests", run_time)
     accepted, set_aside = conform(requests, model.trees.features, ["request_id"])
-    scored, batch = score_and_stamp(accepted.distinct(), model, wall_clock(run_time)), _batch_name("requests", run_time)
+    scored = score_and_stamp(accepted.distinct(), model, wall_clock(run_time))
     _, logged = together(
         warehouse.spark,
         lambda: warehouse.quarantine("oversized_requests").append(set_aside.distinct(), batch),
@@ -131,7 +127,6 @@ def compact_log(log: DataFrame, target: Table) -> DataFrame:
     `target` may be the table that `log` was read from. Rebalancing splits a large date over several files and
     merges small ones.
     """
-    log = log.withColumns({name: finite(name) for name, kind in log.dtypes if kind == "double"})
     if KEY not in log.columns:
         log = log.withColumn(KEY, F.lit(None).cast("string"))
     dated = without_retried_rows(log).withColumn("_date", prediction_date())

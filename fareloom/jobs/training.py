@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.hashing import SEED
 from fareloom.jobs.inference import score_feature_table
 from fareloom.jobs.ingest import add_missing_features, build_feature_table
 from fareloom.jobs.reports import residual_tables, stored_residuals
@@ -16,7 +17,7 @@ from fareloom.models.boosting import fit_trees
 from fareloom.operators.features import input_example, labelled, with_features
 from fareloom.operators.lookup import Lookup, look_up_features
 from fareloom.operators.metrics import LOGGED_NAMES, error_metrics
-from fareloom.operators.splits import SEED, SPLIT, is_test, split_exactly
+from fareloom.operators.splits import SPLIT, is_test, split_exactly
 from fareloom.runtime import materialize, together
 from fareloom.schemas import FEATURES, KEY, LABEL, PREDICTION
 from fareloom.sources.runs import new_run_id

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.hashing import SEED
 from fareloom.functions.numeric import residual
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.leaves import LeafFinder, as_doubles, bin_columns
@@ -21,7 +22,6 @@ from fareloom.operators.keys import including_keys
 from fareloom.operators.metrics import errors_per_candidate
 from fareloom.operators.ordering import top_rows
 from fareloom.operators.resample import with_draws
-from fareloom.operators.splits import SEED
 from fareloom.runtime import local_rows, spread
 from fareloom.schemas import PREDICTION
 from fareloom.sources.registry import ModelRegistry, ModelVersion

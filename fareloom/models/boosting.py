@@ -164,45 +164,59 @@ def best_split(counts: np.ndarray, sums: np.ndarray, n_edges: Sequence[int], set
 
 
 class _Booster:
-    """The state of one fit between passes."""
+    """The state of one fit between passes: its finished trees, and the one that is growing."""
 
     def __init__(self, settings: Boosting, features: tuple[str, ...], edges: Edges, start_at_mean: bool):
         self.settings, self.features, self.edges, self.start_at_mean = settings, features, edges, start_at_mean
-        self.n_rows, self.base, self.done = 0, 0.0, False
+        self.n_rows, self.base = 0, 0.0
         self.trees: list[list[Node]] = []
         self.recent_trees: list[list[Node]] = []
         self.stages: list[Stage] = []
         self._start_tree()
 
+    @property
+    def done(self) -> bool:
+        return len(self.stages) == self.settings.n_trees or self._has_stalled()
+
     def result(self) -> Fitted:
         return Fitted(self.features, self.n_rows, self.base, self.trees, self.stages)
 
     def probe(self) -> Probe:
-        # The growing tree has weight 0 here: it routes rows to its leaves without changing their residuals.
+        """What the next pass needs. The growing tree has weight 0 in it: it routes rows but predicts nothing."""
         routing = [node._replace(tree_weight=0.0) for node in self.growing]
         nodes = [node for tree in (*self.recent_trees, routing) for node in tree]
-        return Probe(LeafFinder(TreeEnsemble.of(self.features, nodes), self.edges), (len(routing) + 1) // 2, self.base)
+        finder = LeafFinder(TreeEnsemble.of(self.features, nodes), self.edges)
+        return Probe(finder, sum(node.is_leaf for node in routing), self.base)
 
     def hand_over_recent_trees(self) -> LeafFinder:
+        """The trees that the stored residuals do not reflect yet. The caller must now subtract them."""
         finder, self.recent_trees = self.probe().finder, []
         return finder
 
     def advance(self, totals: Totals) -> None:
-        """Deepen the growing tree by a level. A tree's first pass also brings the errors of the trees before it."""
-        counts, sums = totals.counts, totals.sums
+        """Take in a pass. The very first gives the mean label, and each tree's first the errors of those before it."""
+        if self.n_rows == 0:
+            self._set_base(totals)
+            totals = totals._replace(sums=totals.sums - self.base * totals.counts)
+        elif self.depth == 0:
+            training, watched = (_mae_and_rmse(*totals.errors[role]) for role in (TRAINING, WATCHED))
+            self.stages.append(Stage(*training, *watched))
+        if not self.done:
+            self._add_level(totals.counts, totals.sums)
+
+    def _set_base(self, totals: Totals) -> None:
+        self.n_rows = int(totals.counts[0, 0].sum())
+        if self.n_rows == 0:
+            raise ValueError("there are no labelled rows to train on")
+        if self.start_at_mean:
+            self.base = float(totals.sums[0, 0].sum() / self.n_rows)
+
+    def _start_tree(self) -> None:
+        self.depth, self.growing = 0, [self._leaf(0, 1, 0.0)]
+
+    def _add_level(self, counts: np.ndarray, sums: np.ndarray) -> None:
+        """Split the deepest leaves, and finish the tree if it is deep enough or none was worth splitting."""
         if self.depth == 0:
-            if self.trees:
-                training, watched = (_mae_and_rmse(*totals.errors[role]) for role in (TRAINING, WATCHED))
-                self.stages.append(Stage(*training, *watched))
-                self.done = len(self.trees) == self.settings.n_trees or self._has_stalled()
-                if self.done:
-                    return
-            else:
-                self.n_rows = int(counts[0, 0].sum())
-                if self.n_rows == 0:
-                    raise ValueError("there are no labelled rows to train on")
-                self.base = float(sums[0, 0].sum() / self.n_rows) if self.start_at_mean else 0.0
-                sums = sums - self.base * counts
             self.growing = [self._leaf(0, self.n_rows, sums[0, 0].sum())]
         size_before = len(self.growing)
         for index, path in enumerate(TreeEnsemble.of(self.features, self.growing).paths()):
@@ -214,9 +228,6 @@ class _Booster:
             self.recent_trees.append(self.growing)
             self._start_tree()
 
-    def _start_tree(self) -> None:
-        self.depth, self.growing = 0, [self._leaf(0, 1, 0.0)]
-
     def _leaf(self, node_id: int, rows: float, residual_sum: float) -> Node:
         step = float(residual_sum / (rows + self.settings.l2))
         return Node(len(self.trees), node_id, self.settings.learning_rate, leaf_value=step, cover=int(rows))

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.folders import Folder
-from fareloom.functions.hashing import random_bits
+from fareloom.functions.hashing import SEED, random_bits
 from fareloom.functions.numeric import double_sql
 from fareloom.models.leaves import as_doubles
 from fareloom.models.shapley import as_list_array
 from fareloom.operators.conform import require_columns
-from fareloom.operators.splits import SEED
 from fareloom.runtime import materialize, spread
 from fareloom.schemas import PREDICTION
 

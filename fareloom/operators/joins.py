@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ PROBE_FRACTION = 0.01
 # The most frequent keys with about this many rows or more are hot. Adaptive execution splits any skew that remains.
 MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
-# With more pieces than partitions, hashing shares a hot key's pieces out evenly.
+# A hot key gets one salt, and one copy of its table row, per this many rows, but only a few per shuffle partition.
+ROWS_PER_SALT = 2_000
 SALTS_PER_PARTITION = 4
 
 
@@ -31,7 +33,7 @@ def join_lookup(
 
     A table that passes the size check is broadcast. If instead the rows are few, as in a micro-batch, only their
     matches are, and the table is scanned but not shuffled. Otherwise both sides are shuffled: the hot keys of `rows`,
-    the null key included, are salted across all partitions, and their table rows are copied to each. `key_source`
+    the null key included, are salted over many partitions, and their table rows are copied to each. `key_source`
     may name a cheaper DataFrame with the same keys as `rows`.
     """
     key_source = (rows if key_source is None else key_source).select(*keys)
@@ -43,11 +45,10 @@ def join_lookup(
     elif fits_one_task(key_source):
         wanted = F.broadcast(key_source.distinct().withColumnsRenamed(copies))
         table = F.broadcast(table.join(wanted, matches, "left_semi"))
-    elif is_hot := _hot_key_test(key_source):
-        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        # The input partition is the salt: it separates exact copies, and a retried task assigns it the same way.
-        rows = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-        table = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _table_salt")
+    elif salts := _salts_per_key(key_source):
+        # The input partition picks the salt: that separates exact copies, and a retried task picks the same again.
+        rows = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+        table = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _table_salt")
         matches &= F.expr("_salt = _table_salt")
     joined = rows.join(table.withColumnsRenamed(copies), matches, "left")
     return joined.drop("_salt", "_table_salt", *copies.values())
@@ -62,11 +63,16 @@ def attach_summary(rows: DataFrame, summary: DataFrame, groups: Sequence[str]) -
     return join_lookup(rows, summary if is_small(summary) else materialize(summary), groups, match_nulls=True)
 
 
-def _hot_key_test(keys: DataFrame) -> str | None:
-    """A SQL condition that holds for the hot rows of `keys`, or None if there are none."""
+def _salts_per_key(keys: DataFrame) -> str | None:
+    """SQL for the number of salts that a row's key gets, which is 1 unless it is hot; None if no key is."""
     # Equal values of different types hash differently, so both sides hash the key in the same type.
     parts = ", ".join(f"try_cast({quoted(name)} AS {kind})" for name, kind in keys.dtypes)
     key_hash = f"xxhash64({parts})"
     counts = keys.sample(PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
     hot = counts.where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return f"{key_hash} IN ({', '.join(f'{value}L' for value, _ in hot)})" if hot else None
+    if not hot:
+        return None
+    most = SALTS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    hashes = ", ".join(f"{value}L" for value, _ in hot)
+    salts = ", ".join(str(min(most, math.ceil(count / PROBE_FRACTION / ROWS_PER_SALT))) for _, count in hot)
+    return f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({salts}))[{key_hash}], 1)"

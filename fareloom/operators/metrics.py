@@ -7,11 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.hashing import poisson_count, random_bits, random_fraction
 from fareloom.functions.numeric import quoted, residual
 from fareloom.operators.keys import including_keys
-from fareloom.operators.splits import SEED
-from fareloom.runtime import shuffle_partitions
 
 # A caller's metric: an aggregate over the actual and predicted columns, which are both null in unusable pairs.
 Metric = Callable[[Column, Column], Column]
@@ -80,51 +77,3 @@ def errors_per_candidate(rows: DataFrame, label: str, predictions: Sequence[Colu
     pairs = rows.withColumns(columns).select(label, numbered)
     grouped = including_keys(pairs, "candidate", range(len(predictions))).groupBy("candidate")
     return grouped.agg(*error_metrics(label, "predicted", "n", "r2", "mae", "mse", "rmse"))
-
-
-def mae_interval(
-    residuals: DataFrame,
-    groups: Sequence[str],
-    row_id: str,
-    *,
-    confidence: float = 0.95,
-    resamples: int = 400,
-    buckets: int = 512,
-    min_rows: int = 30,
-    seed: int = SEED,
-) -> DataFrame:
-    """Per group `n`, `mae`, and a bootstrap interval from `mae_low` to `mae_high`, null below `min_rows` rows.
-
-    Rows are first summed into random buckets, and each resample weights whole buckets with Poisson counts
-    (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). A group of any size thus costs one
-    pass plus `buckets * resamples` terms.
-    """
-    bucket = F.pmod(random_bits(seed, row_id), F.lit(buckets)).alias("bucket")
-    error = F.abs("residual")
-    sums = residuals.groupBy(*groups, bucket).agg(
-        F.count("*").alias("n"), F.sum(error).alias("total"), F.min(error).alias("low"), F.max(error).alias("high")
-    )
-    # Resample 0 weights every bucket once, which gives the exact figures from the same aggregation.
-    weighted = (
-        sums.repartition(shuffle_partitions(residuals.sparkSession), F.xxhash64(*groups, "bucket"))
-        .selectExpr("*", f"explode(sequence(0, {resamples:d})) AS resample")
-        .withColumn("draw", random_fraction(seed, "bucket", "resample"))
-        .withColumn("weight", F.when(F.col("resample") == 0, 1).otherwise(poisson_count("draw")))
-    )
-    means = weighted.groupBy(*groups, "resample").agg(
-        F.expr("sum(weight * n) AS n"),
-        # Clipping only undoes rounding: a mean cannot leave the range of its terms.
-        F.expr("greatest(min(low), least(max(high), try_divide(sum(weight * total), sum(weight * n)))) AS mean"),
-    )
-    tail = (1 - confidence) / 2
-    summary = (
-        means.where("n > 0")
-        .groupBy(*groups)
-        .agg(
-            F.expr("max(n) FILTER (WHERE resample = 0) AS n"),
-            F.expr("max(mean) FILTER (WHERE resample = 0) AS mae"),
-            F.percentile(F.expr("if(resample > 0, mean, null)"), [tail, 1 - tail]).alias("ends"),
-        )
-    )
-    ends = [F.expr(f"if(n >= {min_rows:d}, array_{end}(ends), null)") for end in ("min", "max")]
-    return summary.select(*groups, "n", "mae", ends[0].alias("mae_low"), ends[1].alias("mae_high"))

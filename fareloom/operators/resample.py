@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.hashing import random_bits
+from fareloom.functions.hashing import SEED, random_bits
 from fareloom.operators.ordering import with_rank
-from fareloom.operators.splits import SEED
 from fareloom.runtime import cached, materialize
 
 # Columns with at most this many distinct values are drawn from their frequency table, without a shuffle.
@@ -26,7 +25,7 @@ MAX_SHIPPED_VALUES = 200_000
 ROWS_PER_TASK = 2_000_000
 
 
-def resample_columns(source: DataFrame, n_rows: int | None = None, seed: int = SEED) -> DataFrame:
+def resample_columns(source: DataFrame, n_rows: int | None = None, seed: int | str = SEED) -> DataFrame:
     """`n_rows` mock rows (by default as many as the source has), numbered from 1 in `row_no`.
 
     Every column keeps its type and distribution, while the links between columns vanish.
@@ -40,7 +39,9 @@ def resample_columns(source: DataFrame, n_rows: int | None = None, seed: int = S
     return with_draws(numbers, "row_no", source, {name: name for name in source.columns}, seed)
 
 
-def with_draws(rows: DataFrame, row_id: str, source: DataFrame, outputs: Mapping[str, str], seed: int) -> DataFrame:
+def with_draws(
+    rows: DataFrame, row_id: str, source: DataFrame, outputs: Mapping[str, str], seed: int | str
+) -> DataFrame:
     """Add to each row one draw from every source column in `outputs`, under the name that it maps to."""
     population, frequencies = _frequency_tables(source.select(*outputs))
     if population == 0 and not rows.isEmpty():

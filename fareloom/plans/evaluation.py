@@ -10,11 +10,12 @@ from fareloom.models import assessment
 from fareloom.models.scoring import prediction, staged_errors
 from fareloom.operators import evaluation, metrics
 from fareloom.operators import residuals as residual_views
-from fareloom.operators.features import has_key, labelled
+from fareloom.operators.bootstrap import mae_interval
+from fareloom.operators.features import has_key, labelled, with_features
 from fareloom.operators.ordering import top_per_group
 from fareloom.operators.splits import is_test, split_by_key
 from fareloom.plans.common import MODEL_NAME, featured_trips, load_champion, sandbox
-from fareloom.runtime import materialize
+from fareloom.runtime import materialize, spread
 from fareloom.schemas import FEATURES, KEY, LABEL, PICKUP_TIME, PREDICTION
 from fareloom.sources.readers import read_table
 from fareloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
@@ -57,7 +58,7 @@ def metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mean absolute error with a 95% bootstrap interval, to tell real gains from noise."""
-    return metrics.mae_interval(residuals(spark, data_dir), RUN, "pair_id")
+    return mae_interval(residuals(spark, data_dir), RUN, "pair_id")
 
 
 def residual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,7 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_errors_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten keyed trips that the champion misses most in each pickup ZIP code."""
-    keyed = featured_trips(spark, data_dir).where(has_key())
+    keyed = with_features(spread(read_table(spark, data_dir, "trips").where(has_key())))
     scored = assessment.score_residuals(keyed, load_champion(spark, data_dir).trees, LABEL)
     worst = top_per_group(scored, ["pickup_zip"], [F.abs("residual").desc(), KEY, LABEL, PREDICTION], 10, "error_rank")
     return worst.select("pickup_zip", "error_rank", KEY, LABEL, PREDICTION, "residual")

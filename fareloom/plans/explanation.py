@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.hashing import random_fraction
+from fareloom.functions.hashing import SEED, random_fraction
 from fareloom.jobs.reports import attribute_models, report_explanation_plots, report_explanations
 from fareloom.models import assessment, redundancy
 from fareloom.models.custom import explain_custom
@@ -15,7 +15,6 @@ from fareloom.models.shapley import explain, per_feature
 from fareloom.operators import attributions as views
 from fareloom.operators.features import has_key, labelled
 from fareloom.operators.interactions import with_interaction_partner, zoom_with_partner
-from fareloom.operators.splits import SEED
 from fareloom.plans.common import MODEL_NAME, featured_trips, load_champion, sandbox, tariff_model
 from fareloom.runtime import spread
 from fareloom.schemas import FEATURES, KEY, KEY_PARTS, LABEL, PREDICTION

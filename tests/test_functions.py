@@ -8,7 +8,7 @@ from statistics import NormalDist
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.functions.hashing import key_bucket, poisson_count, random_bits, random_fraction
+from fareloom.functions.hashing import key_bucket, random_bits, random_fraction
 from fareloom.functions.normal import with_normal_quantile
 from fareloom.functions.numeric import cuts_below, finite
 from fareloom.functions.schedule import last_monthly_run, next_weekly_run, wall_clock, week_start
@@ -70,9 +70,10 @@ def test_draws_tell_apart_where_the_nulls_are(evaluate):
     assert len(set(evaluate(random_bits(1, "a", "b"), "a int, b int", (None, 5), (5, None), (None, None)))) == 3
 
 
-def test_poisson_counts_have_mean_and_variance_one(spark):
-    counts = spark.range(50_000).select(random_fraction(7, "id").alias("u")).select(poisson_count("u").alias("k"))
-    assert tuple(counts.agg(F.avg("k"), F.var_pop("k")).first()) == pytest.approx((1, 1), abs=0.03)
+def test_fractions_are_uniform(spark):
+    draws = spark.range(50_000).select(random_fraction(7, "id").alias("u"))
+    quantiles = draws.agg(F.percentile("u", [0.0, 0.2, 0.5, 1.0])).first()[0]
+    assert quantiles == pytest.approx([0, 0.2, 0.5, 1], abs=0.01)
 
 
 def test_normal_quantiles_are_right_in_the_centre_and_both_tails(spark):

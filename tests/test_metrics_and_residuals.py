@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.operators.metrics import mae_interval, metric_report
+from fareloom.operators.bootstrap import mae_interval
+from fareloom.operators.metrics import metric_report
 from fareloom.operators.residuals import residual_histogram
 from fareloom.plans import evaluation, scoring
 from fareloom.runtime import local_rows

@@ -50,9 +50,10 @@ def test_scoring_is_one_scan_and_one_arrow_step(plan_of, name):
         "worst_errors_per_zip",
         "prediction_log_replay",
         "shap_values",
+        "metric_bootstrap_interval",
     ],
 )
-def test_models_are_applied_once_however_often_their_output_is_used(plan_of, name):
+def test_python_steps_run_once_however_often_their_output_is_used(plan_of, name):
     assert plan_of(name).count("ArrowEvalPython") == 1
 
 
