@@ -1,4 +1,5 @@
 -- Shapley values by their definition, leaf by leaf. Sets of a leaf's features are bit masks. Follows `scored`.
+cells AS (SELECT row_id, feature, x[slot] AS feature_value FROM to_explain, slots),
 path_steps AS (
     WITH RECURSIVE climb AS (
         SELECT tree, node_id AS leaf, node_id AS child FROM nodes WHERE left_id < 0
@@ -31,7 +32,6 @@ passes AS (
     SELECT row_id, tree, leaf,
            bit_or(if(coalesce(feature_value > above AND feature_value <= up_to, takes_missing), flag, 0)) AS passed
     FROM players JOIN cells USING (feature)
-    SEMI JOIN to_explain USING (row_id)
     GROUP BY ALL
 ),
 gains AS (
@@ -51,7 +51,7 @@ leaves AS (
 ),
 explained AS (
     SELECT row_id, run_id, feature, feature_value, coalesce(shap_value, 0) AS shap_value, base_value
-    FROM (SELECT row_id, run_id FROM scored SEMI JOIN to_explain USING (row_id))
+    FROM (SELECT row_id, run_id FROM scored)
     JOIN cells USING (row_id)
     JOIN (SELECT run_id, sum(worth * reach) AS base_value FROM leaves GROUP BY ALL) USING (run_id)
     LEFT JOIN (

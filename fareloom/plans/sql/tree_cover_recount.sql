@@ -4,8 +4,8 @@ $champion,
 inputs AS (FROM derived),
 $scored,
 counts AS (
-    SELECT tree_id, node_id, count(*) AS reached, count(*) FILTER (left_id >= 0 AND feature_value IS NULL) AS lacking
-    FROM visits LEFT JOIN cells USING (row_id, feature)
+    SELECT tree_id, node_id, count(*) AS reached, count(*) FILTER (left_id >= 0 AND x[slot] IS NULL) AS lacking
+    FROM (SELECT x, tree_id, unnest(list_distinct(path)) AS node_id FROM walks) JOIN nodes USING (tree_id, node_id)
     GROUP BY ALL
 )
 SELECT tree_id, node_id, coalesce(reached, 0) AS n_trips, coalesce(lacking, 0) AS n_missing,
