@@ -28,8 +28,9 @@ from fareloom.operators.features import labelled
 MAX_BINS = 254
 # Scores this close to the best, relatively, tie with it, so the order of summation cannot change a split.
 TIE_TOLERANCE = 1e-9
-# Each pass re-applies the latest trees; after this many, the stored residuals are brought up to date.
-TREES_PER_REFRESH = 16
+# Each pass applies again the trees that the stored residuals do not reflect yet. Rewriting the residuals costs about
+# as much as this many such applications, so it is done whenever they have added up to that.
+APPLICATIONS_PER_REWRITE = 100
 
 
 @dataclass(frozen=True)
@@ -127,10 +128,13 @@ def fit_together(
     roles = [F.when(trains, TRAINING).when(watches, WATCHED) for trains, watches in zip(training, watched)]
     edges = edges or quantile_edges(rows, features, training, MAX_BINS)
     boosters = [_Booster(fit.settings, tuple(features), cuts, start_at_mean) for fit, cuts in zip(fits, edges)]
+    applications = 0
     with closing(BinnedRows(rows, features, label, roles, edges)) as binned:
         while active := {index: booster for index, booster in enumerate(boosters) if not booster.done}:
-            if any(len(booster.recent_trees) >= TREES_PER_REFRESH for booster in active.values()):
+            applications += max(len(booster.recent_trees) for booster in active.values())
+            if applications >= APPLICATIONS_PER_REWRITE:
                 binned.subtract({index: booster.hand_over_recent_trees() for index, booster in active.items()})
+                applications = 0
             for index, totals in binned.totals({index: booster.probe() for index, booster in active.items()}).items():
                 boosters[index].advance(totals)
     return [booster.result() for booster in boosters]

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from fareloom.models.leaves import LeafFinder, as_doubles, bin_columns
 from fareloom.operators.features import feature_values
 from fareloom.operators.ordering import with_running_totals
-from fareloom.runtime import checkpoint, spread
+from fareloom.runtime import checkpoint, session_settings, spread
 
 TRAINING, WATCHED = 0, 1
 BLOCK_SCHEMA = "fit long, role long, bins binary, residuals binary"
 # No task, and not the application either, adds up more than this many partial sums.
 FAN_IN = 32
+# By default a task gets tens of megabytes of blocks at once. Small batches stream through reused memory instead.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 # One model's candidate thresholds: an ascending array per feature.
 Edges = list[np.ndarray]
@@ -121,8 +123,9 @@ class BinnedRows:
             n_tasks = math.ceil(n_tasks / FAN_IN)
             partial_sums = partial_sums.repartition(n_tasks).mapInArrow(_add_vectors, "vector binary")
         vector, totals = _empty_totals(probes)
-        for row in partial_sums.collect():
-            vector += np.frombuffer(row.vector)
+        with session_settings(partial_sums.sparkSession, SMALL_BATCHES):
+            for row in partial_sums.collect():
+                vector += np.frombuffer(row.vector)
         return totals
 
     def subtract(self, finders: Mapping[int, LeafFinder]) -> None:
@@ -134,7 +137,8 @@ class BinnedRows:
                 if fit in finders:
                     yield _block(fit, role, bins, residuals - finders[fit].predict(bins))
 
-        updated = checkpoint(self._blocks.mapInArrow(update, BLOCK_SCHEMA))
+        with session_settings(self._blocks.sparkSession, SMALL_BATCHES):
+            updated = checkpoint(self._blocks.mapInArrow(update, BLOCK_SCHEMA))
         self.close()
         self._blocks = updated.persist()
 
@@ -144,6 +148,7 @@ def _block(fit: int, role: int, bins: np.ndarray, residuals: np.ndarray) -> pa.R
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], width: int, bin_type: np.dtype) -> Iterator[tuple]:
+    """Each block as its fit, its role, a features-by-rows matrix of bins, and the rows' residuals."""
     for batch in batches:
         for fit, role, bins, residuals in zip(*batch.columns):
             matrix = np.frombuffer(bins.as_buffer(), bin_type).reshape(width, -1)
@@ -163,9 +168,10 @@ def _empty_totals(probes: Mapping[int, Probe]) -> tuple[np.ndarray, dict[int, To
 
 
 def _add_block(totals: Totals, probe: Probe, role: int, bins: np.ndarray, stored: np.ndarray) -> None:
+    """Add a block's current residuals to its role's errors and, if it trains, to the histograms."""
     finder = probe.finder
     leaves = finder.leaves(bins)
-    residuals = stored - probe.base - finder.values.take(leaves).sum(axis=1)
+    residuals = stored - probe.base - np.einsum("ij->i", finder.values.take(leaves))
     totals.errors[role] += len(residuals), np.abs(residuals).sum(), np.square(residuals).sum()
     if role == TRAINING:
         growing_leaf = leaves[:, -1] - (len(finder.values) - probe.n_leaves)

@@ -110,10 +110,10 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block, and then undo those that were a change."""
+    before = {key: current for key, value in settings.items() if (current := spark.conf.get(key, None)) != value}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -35,7 +35,7 @@ def predictions(model, table: np.ndarray) -> list[float]:
 
 
 def test_trees_equal_those_of_exact_greedy_boosting(large_spark, table, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(boosting, "APPLICATIONS_PER_REWRITE", 2)
     monkeypatch.setattr(histograms, "FAN_IN", 3)
     rows = local_rows(large_spark, table, SCHEMA)
     unlabelled = local_rows(large_spark, [(1, 1, 1, None), (1, 1, 1, np.inf)], SCHEMA)

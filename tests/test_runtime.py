@@ -6,7 +6,7 @@ import pytest
 
 from fareloom.models.boosting import Boosting, fit_trees
 from fareloom.models.histograms import BinnedRows
-from fareloom.runtime import CHECKPOINT_SETTING, checkpoint_folder, is_small, materialize, together
+from fareloom.runtime import CHECKPOINT_SETTING, checkpoint_folder, is_small, materialize, session_settings, together
 from tests.support import assert_same_rows, rows_of
 
 
@@ -27,6 +27,14 @@ def test_the_size_check_looks_at_what_is_read(spark):
     assert not is_small(spark.range(10**9).groupBy("id").count())
 
 
+def test_session_settings_last_for_their_block_even_if_it_fails(spark):
+    partitions, unset = "spark.sql.shuffle.partitions", "fareloom.test"
+    with pytest.raises(InterruptedError), session_settings(spark, {partitions: "3", unset: "x"}):
+        assert (spark.conf.get(partitions), spark.conf.get(unset)) == ("3", "x")
+        raise InterruptedError
+    assert (spark.conf.get(partitions), spark.conf.get(unset, None)) == ("8", None)
+
+
 def test_actions_run_together_report_their_failure(spark):
     assert together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
