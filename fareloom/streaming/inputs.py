@@ -18,8 +18,8 @@ MAX_FILES_PER_BATCH = 10_000
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder or below it, read against a declared schema."""
-    files = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    """The rows of the Parquet files that appear in a folder or match a glob, read against a declared schema."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return conform_to_schema(files.parquet(folder), schema, folder)
 
 

@@ -121,3 +121,21 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, folder, n_files):
     assert len(copy.batches()) == 3
     assert_same_rows(copy.read(), rows)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_stream_keeps_the_columns_that_its_folder_is_partitioned_by(spark, folder):
+    rows, copy = spark.range(0, 30, 1, 1).selectExpr("int(id % 3) AS zone", "id"), Table(folder / "copy")
+    rows.write.partitionBy("zone").parquet((folder / "source").path)
+    replay(spark, {(folder / "source").path: rows.schema}, lambda stream: write_to(stream, copy, "copy"))
+    assert_same_rows(copy.read(), rows)
+
+
+def test_one_failing_stream_stops_those_running_beside_it(spark, folder):
+    rows, source = spark.range(3), str(Path(folder.path, "source"))
+    rows.write.parquet(source)
+    stream = read_stream(spark, source, rows.schema)
+    broken = stream.selectExpr("if(id < 0, id, raise_error('broken')) AS id")
+    writers = [write_to(stream, Table(folder / "sound"), "copy"), write_to(broken, Table(folder / "broken"), "copy")]
+    with pytest.raises(StreamingQueryException, match="broken"):
+        run_streams(spark, writers, every="1 second")
+    assert spark.streams.active == []
