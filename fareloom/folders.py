@@ -25,6 +25,15 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._file_system.makeQualified(self._location).getParent().toString())
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -57,6 +66,26 @@ class Folder:
         self._file_system.deleteOnExit(made._location)
         return made
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[Folder]:
+        """Make a fresh subfolder that is removed when the block ends."""
+        made = self.new_temporary(purpose)
+        try:
+            yield made
+        finally:
+            self._file_system.delete(made._location, True)
+            self._file_system.cancelDeleteOnExit(made._location)
+
+    @contextmanager
+    def creating(self) -> Iterator[Folder]:
+        """An empty staged folder that becomes this one, which must not exist yet, if the block succeeds."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        with self.parent.staging() as staged:
+            self._file_system.mkdirs(staged._location)
+            yield staged
+            staged.publish_as(self)
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A fresh subfolder that readers ignore. Whatever is still in it afterwards is discarded."""

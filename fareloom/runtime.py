@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,10 @@ from pyspark.sql.types import StructType
 from fareloom.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once rows are written down, nothing reads the shuffle files that led to them.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scope_path: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> Folder:
@@ -33,15 +38,38 @@ def checkpoint_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A fresh shared folder that lasts as long as the application."""
-    return checkpoint_folder(spark).new_temporary(purpose)
+    """A fresh shared folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
+    scope = _scope_path.get()
+    return (Folder(spark, scope) if scope else checkpoint_folder(spark)).new_temporary(purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends. DataFrames over them must not outlive it."""
+    with checkpoint_folder(spark).temporary("scope") as scope:
+        token = _scope_path.set(scope.path)
+        try:
+            yield
+        finally:
+            _scope_path.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared Parquet table, so that they stay fixed even if executors are lost."""
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "rows") / "data").path
-    rows.write.parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _written(compute(), folder)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    spark, path = rows.sparkSession, (folder / "data").path
+    with session_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -104,7 +132,7 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Struc
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
