@@ -84,7 +84,9 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
             yield _sorted_runs(bundle, own.values.tobytes(), suffixes[start : start + MAX_RUN_SUFFIXES], n_slices)
         if len(twins):
             nothing = dict.fromkeys(["entries", "rests", "leads"], [b""])
-            settled = _as_spans(*merge_spans(twins.start, twins.end)).tobytes()
+            # Spans of neighbouring texts may touch, but the starts of their windows never do.
+            first, past_last = merge_spans(twins.start, twins.end - window + 1)
+            settled = _as_spans(first, past_last - 1 + window).tobytes()
             somewhere = slice_of(np.array([bundle], np.uint64), n_slices)
             yield pa.record_batch({"slice": somewhere, "bundle": [bundle], **nothing, "settled": [settled]})
 

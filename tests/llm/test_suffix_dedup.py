@@ -76,6 +76,11 @@ def test_chance_repeats_over_two_letters_match_brute_force(large_spark, hot_coun
     assert removed(large_spark, docs, Repeats(24, hot_count, bundle_bytes=3000)) == counted(brute_force(docs, 24))
 
 
+def test_copies_that_lie_side_by_side_each_lose_their_own_bytes(spark):
+    docs = list(enumerate([prose(random.Random(4), 100)] * 30))
+    assert removed(spark, docs, Repeats()) == counted(brute_force(docs, 200))
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "too short")]], ids=["no rows", "no windows"])
 def test_tables_without_windows(spark, docs):
     assert removed(spark, docs, Repeats()) == counted(brute_force(docs, 200))
