@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +47,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def n_bytes(self) -> int:
+        """The size of all files in and below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries that match a glob; none if the folder is absent."""
         entries = self._file_system.globStatus((self / pattern)._location) or []
@@ -101,3 +107,12 @@ class Folder:
             raise FileExistsError(f"{target.path} was published by another writer")
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not publish {self.path} as {target.path}")
+        if (target / self.name).exists():
+            # A folder that is renamed to one that appeared a moment earlier lands inside it.
+            self._file_system.rename((target / self.name)._location, self._location)
+            raise FileExistsError(f"{target.path} was published by another writer")
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a `Folder.uri`, for tasks, which cannot reach Spark's."""
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))

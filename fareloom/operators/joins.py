@@ -31,10 +31,10 @@ def join_lookup(
 ) -> DataFrame:
     """Give every row the other columns of the `table` row with its key, or nulls. `table` is unique by key.
 
-    A table that passes the size check is broadcast. If instead the rows are few, as in a micro-batch, only their
-    matches are, and the table is scanned but not shuffled. Otherwise both sides are shuffled: the hot keys of `rows`,
-    the null key included, are salted over many partitions, and their table rows are copied to each. `key_source`
-    may name a cheaper DataFrame with the same keys as `rows`.
+    A table that passes the size check is broadcast. If instead the rows are few, as in a micro-batch, the table is
+    scanned for their matches but not shuffled, and the check applies to those. Otherwise both sides are shuffled: the
+    hot keys of `rows`, the null key included, are salted over many partitions, and their table rows are copied to
+    each. `key_source` may name a cheaper DataFrame with the same keys as `rows`.
     """
     key_source = (rows if key_source is None else key_source).select(*keys)
     equals = "<=>" if match_nulls else "="
@@ -44,7 +44,8 @@ def join_lookup(
         table = F.broadcast(table)
     elif fits_one_task(key_source):
         wanted = F.broadcast(key_source.distinct().withColumnsRenamed(copies))
-        table = F.broadcast(table.join(wanted, matches, "left_semi"))
+        table = materialize(table.join(wanted, matches, "left_semi"))
+        table = F.broadcast(table) if is_small(table) else table
     elif salts := _salts_per_key(key_source):
         # The input partition picks the salt: that separates exact copies, and a retried task picks the same again.
         rows = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,14 +17,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fareloom.folders import Folder
+from fareloom.functions.numeric import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once rows are written down, nothing reads the shuffle files that led to them.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's size limits are meant for files. Rows pass them only if they decode to at most this many times as much.
+USUAL_COMPRESSION = 4
 
 _scope_path: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine that starts them."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_folder(spark: SparkSession) -> Folder:
     """The folder that the session names in `spark.checkpoint.dir`, which every executor can reach.
 
@@ -31,7 +40,7 @@ def checkpoint_folder(spark: SparkSession) -> Folder:
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fareloom-"))
     return Folder(spark, configured or context.getCheckpointDir())
@@ -88,21 +97,70 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `materialize`, but in buckets by `keys`, so that no later join on them shuffles these rows."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    n_buckets, path = shuffle_partitions(spark), (scratch_folder(spark, "rows") / "data").path
+    rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, path=path)
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can describe buckets, but a DataFrame that has been resolved needs it no more.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """`DataFrame.inputFiles` in one call to the JVM instead of one per file."""
+    lines = getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    return lines.split("\n") if lines else []
+
+
 def input_bytes(rows: DataFrame) -> int:
-    """Total size of the tables that `rows` is computed from; huge when Spark does not know it."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+    """Total size of the tables that `rows` is computed from, as stored; huge when Spark does not know it."""
+    return sum(map(_stored_bytes, _sources(rows)))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that `rows` reads is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _is_within(rows, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether `rows` comes from input that `is_small` and that Spark would not even split for reading."""
     settings = rows.sparkSession._jconf
-    return input_bytes(rows) <= min(settings.autoBroadcastJoinThreshold(), settings.filesOpenCostInBytes())
+    return _is_within(rows, min(settings.autoBroadcastJoinThreshold(), settings.filesOpenCostInBytes()))
+
+
+def _is_within(rows: DataFrame, limit: int) -> bool:
+    """A small file may hold millions of rows, so the rows of files that are small enough are measured as well."""
+    sources = _sources(rows)
+    if sum(map(_stored_bytes, sources)) > limit:
+        return False
+    return sum(_decoded_bytes(rows.sparkSession, source) for source in sources) <= USUAL_COMPRESSION * limit
+
+
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _stored_bytes(source) -> int:
+    return int(str(source.stats().sizeInBytes()))
+
+
+def _decoded_bytes(spark: SparkSession, source) -> int:
+    """Rows times their width. Spark's own figure is that already for anything but files."""
+    if source.nodeName() != "LogicalRelation":
+        return _stored_bytes(source)
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    table = DataFrame(dataset.ofRows(spark._jsparkSession, source), spark)
+    widths = ["0L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            widths.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        else:
+            widths.append(f"coalesce(octet_length(string({quoted(name)})), 0)" if "<" in kind else "8")
+    return table.coalesce(1).selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0][0]
 
 
 def spread(rows: DataFrame, at_most: int | None = None) -> DataFrame:
