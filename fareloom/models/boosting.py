@@ -3,7 +3,7 @@
 MLlib's `GBTRegressor` cannot take missing values, penalize leaves, continue from a saved model or share its passes
 among folds, all of which the jobs here need; `models.mllib` offers it for comparison. The method is histogram
 boosting (Friedman, 2001; Chen and Guestrin, 2016): Spark sums residuals by leaf, feature and bin, and this module
-picks splits from those sums.
+picks splits from those sums. Of two new leaves only the smaller is summed, and the other is their parent minus it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from fareloom.operators.features import labelled
 MAX_BINS = 254
 # Scores this close to the best, relatively, tie with it, so the order of summation cannot change a split.
 TIE_TOLERANCE = 1e-9
-# Each pass applies again the trees that the stored residuals do not reflect yet. Rewriting the residuals costs about
+# Each pass applies again the trees that the cached residuals do not reflect yet. Renewing the residuals costs about
 # as much as this many such applications, so it is done whenever they have added up to that.
 APPLICATIONS_PER_REWRITE = 100
 
@@ -95,6 +96,11 @@ class Fitted:
             ]
         return TreeEnsemble.of(self.features, [node for tree in (first, *later) for node in tree])
 
+    def model_with_base_tree(self) -> TreeEnsemble:
+        """All trees as they were fitted, after a tree whose single leaf is the starting prediction."""
+        start = TreeEnsemble(self.features, (Node(0, 0, 1.0, leaf_value=self.base, cover=self.n_rows),))
+        return start.followed_by(TreeEnsemble.of(self.features, chain.from_iterable(self.trees)))
+
 
 class Split(NamedTuple):
     """A chosen split, with the row count and residual sum of its left and right side."""
@@ -131,9 +137,9 @@ def fit_together(
     applications = 0
     with closing(BinnedRows(rows, features, label, roles, edges)) as binned:
         while active := {index: booster for index, booster in enumerate(boosters) if not booster.done}:
-            applications += max(len(booster.recent_trees) for booster in active.values())
+            applications += max(len(booster.trees) - booster.n_subtracted for booster in active.values())
             if applications >= APPLICATIONS_PER_REWRITE:
-                binned.subtract({index: booster.hand_over_recent_trees() for index, booster in active.items()})
+                binned.subtract({index: each.hand_over_trees() for index, each in active.items() if each.trees})
                 applications = 0
             for index, totals in binned.totals({index: booster.probe() for index, booster in active.items()}).items():
                 boosters[index].advance(totals)
@@ -167,6 +173,15 @@ def best_split(counts: np.ndarray, sums: np.ndarray, n_edges: Sequence[int], set
     return Split(feature, edge, bool(missing_left), chosen_counts, chosen_sums)
 
 
+class _Fork(NamedTuple):
+    """The two leaves that a split has just made, and the histogram of both together."""
+
+    smaller: int
+    larger: int
+    counts: np.ndarray
+    sums: np.ndarray
+
+
 class _Booster:
     """The state of one fit between passes: its finished trees, and the one that is growing."""
 
@@ -174,7 +189,7 @@ class _Booster:
         self.settings, self.features, self.edges, self.start_at_mean = settings, features, edges, start_at_mean
         self.n_rows, self.base = 0, 0.0
         self.trees: list[list[Node]] = []
-        self.recent_trees: list[list[Node]] = []
+        self.n_subtracted = 0
         self.stages: list[Stage] = []
         self._start_tree()
 
@@ -186,16 +201,18 @@ class _Booster:
         return Fitted(self.features, self.n_rows, self.base, self.trees, self.stages)
 
     def probe(self) -> Probe:
-        """What the next pass needs. The growing tree has weight 0 in it: it routes rows but predicts nothing."""
-        routing = [node._replace(tree_weight=0.0) for node in self.growing]
-        nodes = [node for tree in (*self.recent_trees, routing) for node in tree]
-        finder = LeafFinder(TreeEnsemble.of(self.features, nodes), self.edges)
-        return Probe(finder, sum(node.is_leaf for node in routing), self.base)
+        """What the next pass needs: the whole of a new tree's root, or the smaller child of each latest split."""
+        if self.depth == 0:
+            return Probe(self.recent, None, np.zeros(1, np.intp), self.base)
+        tree = TreeEnsemble(self.features, tuple(self.growing))
+        slots = {fork.smaller: slot for slot, fork in enumerate(self.forks)}
+        by_leaf = np.array([slots.get(path[-1].node_id, -1) for path in tree.paths()])
+        return Probe(self.recent, LeafFinder(tree, self.edges), by_leaf, self.base)
 
-    def hand_over_recent_trees(self) -> LeafFinder:
-        """The trees that the stored residuals do not reflect yet. The caller must now subtract them."""
-        finder, self.recent_trees = self.probe().finder, []
-        return finder
+    def hand_over_trees(self) -> LeafFinder:
+        """All finished trees. The caller must now subtract them from the labels."""
+        self.n_subtracted, self.recent = len(self.trees), None
+        return self._finder(self.trees)
 
     def advance(self, totals: Totals) -> None:
         """Take in a pass. The very first gives the mean label, and each tree's first the errors of those before it."""
@@ -215,21 +232,28 @@ class _Booster:
         if self.start_at_mean:
             self.base = float(totals.sums[0, 0].sum() / self.n_rows)
 
+    def _finder(self, trees: list[list[Node]]) -> LeafFinder | None:
+        return LeafFinder(TreeEnsemble.of(self.features, chain.from_iterable(trees)), self.edges) if trees else None
+
     def _start_tree(self) -> None:
-        self.depth, self.growing = 0, [self._leaf(0, 1, 0.0)]
+        self.depth, self.recent = 0, self._finder(self.trees[self.n_subtracted :])
+        self.growing: list[Node] = []
+        self.forks: list[_Fork] = []
 
     def _add_level(self, counts: np.ndarray, sums: np.ndarray) -> None:
         """Split the deepest leaves, and finish the tree if it is deep enough or none was worth splitting."""
+        histograms = {}
         if self.depth == 0:
-            self.growing = [self._leaf(0, self.n_rows, sums[0, 0].sum())]
-        size_before = len(self.growing)
-        for index, path in enumerate(TreeEnsemble.of(self.features, self.growing).paths()):
-            if len(path) > self.depth:
-                self._split(path[-1], counts[index], sums[index])
-        self.depth += 1
-        if self.depth == self.settings.max_depth or len(self.growing) == size_before:
+            self.growing, histograms[0] = [self._leaf(0, self.n_rows, sums[0, 0].sum())], (counts[0], sums[0])
+        for fork, own_counts, own_sums in zip(self.forks, counts, sums):
+            other_counts = fork.counts - own_counts
+            histograms[fork.smaller] = own_counts, own_sums
+            histograms[fork.larger] = other_counts, np.where(other_counts > 0, fork.sums - own_sums, 0)
+        self.depth, self.forks = self.depth + 1, []
+        for node_id in sorted(histograms):
+            self._split(self.growing[node_id], *histograms[node_id])
+        if self.depth == self.settings.max_depth or not self.forks:
             self.trees.append(self.growing)
-            self.recent_trees.append(self.growing)
             self._start_tree()
 
     def _leaf(self, node_id: int, rows: float, residual_sum: float) -> Node:
@@ -240,7 +264,8 @@ class _Booster:
         split = best_split(counts, sums, [len(cuts) for cuts in self.edges], self.settings)
         if split is None:
             return
-        left_id = len(self.growing)
+        left_id, smaller_side = len(self.growing), int(split.counts.argmin())
+        self.forks.append(_Fork(left_id + smaller_side, left_id + 1 - smaller_side, counts, sums))
         self.growing += [self._leaf(left_id + side, split.counts[side], split.sums[side]) for side in (0, 1)]
         self.growing[leaf.node_id] = leaf._replace(
             feature=self.features[split.feature],

@@ -1,7 +1,7 @@
 """The Spark side of tree fitting: bin the rows once, then sum residuals by leaf, feature and bin.
 
-Rows are kept as compact blocks of bin numbers and residuals. A pass reads them where they lie, and only fixed-size
-sums travel. Several models share each pass.
+Rows are kept as compact blocks of bin numbers and labels. A pass reads them where they lie, and only fixed-size sums
+travel. Several models share each pass and one copy of the bins.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from fareloom.models.leaves import LeafFinder, as_doubles, bin_columns
+from fareloom.models.leaves import MISSING_BIN, LeafFinder, as_doubles, bin_columns
 from fareloom.operators.features import feature_values
 from fareloom.operators.ordering import with_running_totals
 from fareloom.runtime import checkpoint, session_settings, spread
 
-TRAINING, WATCHED = 0, 1
-BLOCK_SCHEMA = "fit long, role long, bins binary, residuals binary"
+TRAINING, WATCHED, UNUSED = 0, 1, 2
+BLOCK_SCHEMA = "bins binary, roles binary, residuals binary"
+VECTOR_SCHEMA = StructType([StructField("vector", BinaryType())])
 # No task, and not the application either, adds up more than this many partial sums.
 FAN_IN = 32
 # By default a task gets tens of megabytes of blocks at once. Small batches stream through reused memory instead.
@@ -34,17 +36,21 @@ Edges = list[np.ndarray]
 class Probe(NamedTuple):
     """What a pass needs to know about one model.
 
-    `finder` holds the trees not yet subtracted from the stored residuals, and last the tree being grown, which has
-    `n_leaves` leaves so far.
+    `recent` holds the trees not yet subtracted from the cached residuals, if any. `growing` is the tree being grown,
+    or None before its first split. `slots` gives each of its leaves the number of its histogram, or -1 for none.
     """
 
-    finder: LeafFinder
-    n_leaves: int
+    recent: LeafFinder | None
+    growing: LeafFinder | None
+    slots: np.ndarray
     base: float
 
 
 class Totals(NamedTuple):
-    """One model's sums: rows, absolute and squared residuals by role; rows and residuals by leaf, feature and bin."""
+    """One model's rows and residuals by slot, feature and bin.
+
+    A pass before a tree's first split also gives `errors`: rows, absolute and squared residuals by role.
+    """
 
     errors: np.ndarray
     counts: np.ndarray
@@ -79,87 +85,104 @@ def quantile_edges(rows: DataFrame, features: Sequence[str], subsets: Sequence[C
     ]
 
 
+class BlockLayout:
+    """Blocks are binned by the edges of all fits together, and each fit reads its own bins off those."""
+
+    def __init__(self, edges: Sequence[Edges]):
+        self.cuts = [np.unique(np.concatenate(by_fit)) for by_fit in zip(*edges)]
+        self.bin_type = np.min_scalar_type(max(map(len, self.cuts)) + 1)
+        self.n_bins = [max(map(len, own)) + 2 for own in edges]
+        self._coarser = [list(map(self._translation, own, self.cuts)) for own in edges]
+
+    def pack(self, bins: np.ndarray, roles: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
+        parts = {"bins": bins.astype(self.bin_type), "roles": roles.astype(np.uint8), "residuals": residuals}
+        return pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+
+    def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block as its bins by feature, and its roles and residuals by fit. At first those are the labels."""
+        for batch in batches:
+            for block in zip(*batch.columns):
+                bins, roles, residuals = (part.as_buffer() for part in block)
+                roles = np.frombuffer(roles, np.uint8).reshape(len(self.n_bins), -1)
+                residuals = np.broadcast_to(np.frombuffer(residuals).reshape(-1, roles.shape[1]), roles.shape)
+                yield np.frombuffer(bins, self.bin_type).reshape(len(self.cuts), -1), roles, residuals
+
+    def own_bins(self, fit: int, bins: np.ndarray) -> np.ndarray:
+        return np.array([row if table is None else table.take(row) for table, row in zip(self._coarser[fit], bins)])
+
+    def _translation(self, own: np.ndarray, shared: np.ndarray) -> np.ndarray | None:
+        if len(own) == len(shared):
+            return None
+        return np.append(MISSING_BIN, own.searchsorted(np.append(shared, np.inf)) + 1).astype(self.bin_type)
+
+
 class BinnedRows:
-    """The rows of several fits, binned by each fit's own edges, checkpointed and cached until `close`."""
+    """The rows of several fits, checkpointed once and cached until `close`."""
 
     def __init__(
         self, rows: DataFrame, features: Sequence[str], label: str, roles: Sequence[Column], edges: Sequence[Edges]
     ):
         """`roles` gives, per fit, each row's role: `TRAINING`, `WATCHED`, or null if the fit does not use the row."""
-        width = len(features)
-        bin_type = np.min_scalar_type(max(len(cuts) for fit_edges in edges for cuts in fit_edges) + 1)
+        width, layout = len(features), BlockLayout(edges)
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                labels = as_doubles(batch.column(width))
-                for fit, fit_roles in enumerate(batch.columns[width + 1 :]):
-                    bins = bin_columns(batch.columns[:width], edges[fit]).astype(bin_type)
-                    for role in (TRAINING, WATCHED):
-                        if len(chosen := np.flatnonzero(as_doubles(fit_roles) == role)):
-                            yield _block(fit, role, bins.take(chosen, axis=1), labels[chosen])
-
-        self._layout = (width, bin_type)
+            for batch in filter(len, batches):
+                by_fit = np.array([column.fill_null(UNUSED).to_numpy() for column in batch.columns[width + 1 :]])
+                yield layout.pack(bin_columns(batch.columns[:width], layout.cuts), by_fit, as_doubles(batch[width]))
+
         named_roles = [role.alias(f"_role_{fit}") for fit, role in enumerate(roles)]
         blocks = rows.select(*features, label, *named_roles).mapInArrow(to_blocks, BLOCK_SCHEMA)
-        self._blocks = checkpoint(spread(blocks, at_most=2 * len(roles))).persist()
+        self._layout, self._labelled = layout, checkpoint(spread(blocks, at_most=2 * len(roles)))
+        self._blocks = self._labelled.persist()
         self._n_tasks = self._blocks.rdd.getNumPartitions()
 
     def close(self) -> None:
         self._blocks.unpersist()
 
     def totals(self, probes: Mapping[int, Probe]) -> dict[int, Totals]:
-        """One pass over the rows of the probed fits."""
+        """One pass over the rows for the probed fits."""
         layout = self._layout
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vector, totals = _empty_totals(probes)
-            for fit, role, bins, residuals in _unpack(batches, *layout):
-                if fit in probes:
-                    _add_block(totals[fit], probes[fit], role, bins, residuals)
+            vector, totals = _empty_totals(probes, layout)
+            for bins, roles, residuals in layout.unpack(batches):
+                for fit, probe in probes.items():
+                    _add_block(totals[fit], probe, layout.own_bins(fit, bins), roles[fit], residuals[fit])
             yield pa.record_batch({"vector": [vector.tobytes()]})
 
-        partial_sums, n_tasks = self._blocks.mapInArrow(sum_blocks, "vector binary"), self._n_tasks
+        partial_sums, n_tasks = self._blocks.mapInArrow(sum_blocks, VECTOR_SCHEMA), self._n_tasks
         while n_tasks > FAN_IN:
             n_tasks = math.ceil(n_tasks / FAN_IN)
-            partial_sums = partial_sums.repartition(n_tasks).mapInArrow(_add_vectors, "vector binary")
-        vector, totals = _empty_totals(probes)
+            partial_sums = partial_sums.repartition(n_tasks).mapInArrow(_add_vectors, VECTOR_SCHEMA)
+        vector, totals = _empty_totals(probes, layout)
         with session_settings(partial_sums.sparkSession, SMALL_BATCHES):
             for row in partial_sums.collect():
                 vector += np.frombuffer(row.vector)
         return totals
 
     def subtract(self, finders: Mapping[int, LeafFinder]) -> None:
-        """Take finished trees off the stored residuals, so later passes skip them. Other fits' rows are released."""
+        """Cache the residuals that all trees so far leave, so that later passes skip those trees.
+
+        They always derive from the one checkpoint, so nothing is written again and a lost executor costs one step.
+        """
         layout = self._layout
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, role, bins, residuals in _unpack(batches, *layout):
-                if fit in finders:
-                    yield _block(fit, role, bins, residuals - finders[fit].predict(bins))
+            for bins, roles, labels in layout.unpack(batches):
+                residuals = labels.copy()
+                for fit, finder in finders.items():
+                    residuals[fit] -= finder.predict(layout.own_bins(fit, bins))
+                yield layout.pack(bins, roles, residuals)
 
-        with session_settings(self._blocks.sparkSession, SMALL_BATCHES):
-            updated = checkpoint(self._blocks.mapInArrow(update, BLOCK_SCHEMA))
         self.close()
-        self._blocks = updated.persist()
-
-
-def _block(fit: int, role: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"fit": [fit], "role": [role], "bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], width: int, bin_type: np.dtype) -> Iterator[tuple]:
-    """Each block as its fit, its role, a features-by-rows matrix of bins, and the rows' residuals."""
-    for batch in batches:
-        for fit, role, bins, residuals in zip(*batch.columns):
-            matrix = np.frombuffer(bins.as_buffer(), bin_type).reshape(width, -1)
-            yield fit.as_py(), role.as_py(), matrix, np.frombuffer(residuals.as_buffer())
+        self._blocks = self._labelled.mapInArrow(update, BLOCK_SCHEMA).persist()
 
 
-def _empty_totals(probes: Mapping[int, Probe]) -> tuple[np.ndarray, dict[int, Totals]]:
+def _empty_totals(probes: Mapping[int, Probe], layout: BlockLayout) -> tuple[np.ndarray, dict[int, Totals]]:
     """A flat vector of zeros, and every fit's totals as views into it."""
     shapes = []
-    for probe in probes.values():
-        histogram = (probe.n_leaves, len(probe.finder.cuts), max(map(len, probe.finder.cuts)) + 2)
+    for fit, probe in probes.items():
+        histogram = (probe.slots.max() + 1, len(layout.cuts), layout.n_bins[fit])
         shapes += [(2, 3), histogram, histogram]
     ends = np.cumsum([math.prod(shape) for shape in shapes])
     vector = np.zeros(ends[-1])
@@ -167,19 +190,20 @@ def _empty_totals(probes: Mapping[int, Probe]) -> tuple[np.ndarray, dict[int, To
     return vector, {fit: Totals(*views[3 * index : 3 * index + 3]) for index, fit in enumerate(probes)}
 
 
-def _add_block(totals: Totals, probe: Probe, role: int, bins: np.ndarray, stored: np.ndarray) -> None:
-    """Add a block's current residuals to its role's errors and, if it trains, to the histograms."""
-    finder = probe.finder
-    leaves = finder.leaves(bins)
-    residuals = stored - probe.base - np.einsum("ij->i", finder.values.take(leaves))
-    totals.errors[role] += len(residuals), np.abs(residuals).sum(), np.square(residuals).sum()
-    if role == TRAINING:
-        growing_leaf = leaves[:, -1] - (len(finder.values) - probe.n_leaves)
-        for feature, cuts in enumerate(finder.cuts):
-            shape = probe.n_leaves, len(cuts) + 2
-            cells = growing_leaf * shape[1] + bins[feature]
-            totals.counts[:, feature, : shape[1]] += np.bincount(cells, None, math.prod(shape)).reshape(shape)
-            totals.sums[:, feature, : shape[1]] += np.bincount(cells, residuals, math.prod(shape)).reshape(shape)
+def _add_block(totals: Totals, probe: Probe, bins: np.ndarray, roles: np.ndarray, cached: np.ndarray) -> None:
+    """Add a block's current residuals to the histograms. Rows in leaves without one are routed and no more."""
+    slots = probe.slots[probe.growing.leaves(bins)[:, 0]] if probe.growing else np.zeros(len(roles), np.intp)
+    for role in (TRAINING,) if probe.growing else (TRAINING, WATCHED):
+        rows = np.flatnonzero((roles == role) & (slots >= 0))
+        own_bins = bins.take(rows, axis=1)
+        residuals = cached[rows] - probe.base - (probe.recent.predict(own_bins) if probe.recent else 0)
+        if not probe.growing:
+            totals.errors[role] += len(rows), np.abs(residuals).sum(), np.square(residuals).sum()
+        if role == TRAINING:
+            n_slots, _, n_bins = totals.counts.shape
+            for feature, cells in enumerate(slots[rows] * n_bins + own_bins):
+                totals.counts[:, feature] += np.bincount(cells, None, n_slots * n_bins).reshape(n_slots, n_bins)
+                totals.sums[:, feature] += np.bincount(cells, residuals, n_slots * n_bins).reshape(n_slots, n_bins)
 
 
 def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import double_sql, finite_sql, quoted
 from fareloom.models.boosting import TIE_TOLERANCE, Boosting, Fit, fit_together
-from fareloom.models.histograms import Edges
+from fareloom.models.histograms import Edges, quantile_edges
+from fareloom.models.leaves import as_doubles
 from fareloom.operators.features import feature_name, feature_values, labelled
 from fareloom.operators.joins import attach_summary
 from fareloom.operators.ordering import top_per_group, with_running_totals
-from fareloom.runtime import local_rows, materialize
+from fareloom.runtime import local_rows, materialize, scratch_scope
 
 # Up to this many distinct values over all features, each gets its own histogram bin.
 MAX_HISTOGRAM_VALUES = 60_000
+# Otherwise each feature is cut into this many ranges, most of which a round can rule out whole.
+N_RANGES = 1_024
 # The fall in the sum of squared errors when each side predicts its own mean.
 GAIN = "n_left / (n_left + n_right) * n_right * pow(left_mean - right_mean, 2)"
 
@@ -48,8 +53,12 @@ def split_candidates(rows: DataFrame, features: Sequence[str], target: str) -> D
         feature_values(rows, features, [target])
         .groupBy("feature_no", F.col("feature_value").alias("threshold"))
         .agg(F.count("*").alias("n"), F.sum(target).alias("sum"))
-        .withColumn("present", F.expr("bigint(threshold IS NOT NULL)"))
     )
+    return _with_sides(per_value)
+
+
+def _with_sides(per_value: DataFrame) -> DataFrame:
+    per_value = per_value.withColumn("present", F.expr("bigint(threshold IS NOT NULL)"))
     running = with_running_totals(per_value, ["feature_no"], [F.asc_nulls_last("threshold")], ["n", "sum", "present"])
     return running.where("present_through < present_total").selectExpr(
         "feature_no",
@@ -78,15 +87,16 @@ def fit_stumps(
 ) -> DataFrame:
     """Boost one-split trees from the mean label, trying every threshold. One row per stump, in order.
 
-    The histogram trainer does the work while every distinct value can have its own bin. Beyond that the candidates
-    stay in a DataFrame, which is slower and gives the same stumps.
+    The histogram trainer does the work while every distinct value can have its own bin. Beyond that, each round
+    first rules out whole ranges of thresholds, and tries the rest in a DataFrame. Both ways give the same stumps.
     """
     rows = labelled(rows, label).select(*features, label)
     settings = Boosting(n_stumps, 1, learning_rate, min_gain=-math.inf, learn_missing=False)
     distinct = feature_values(rows, features).dropna().distinct().limit(MAX_HISTOGRAM_VALUES + 1).toArrow()
     feature_nos, values = (column.to_numpy() for column in distinct.columns)
     if len(values) > MAX_HISTOGRAM_VALUES:
-        stumps = _from_candidate_table(materialize(rows), features, label, settings)
+        with scratch_scope(rows.sparkSession):
+            stumps = list(_from_candidate_table(materialize(rows), features, label, settings))
     else:
         edges = [np.sort(values[feature_nos == index])[:-1] for index in range(len(features))]
         stumps = _from_histograms(rows, features, label, settings, edges) if any(map(len, edges)) else ()
@@ -105,16 +115,60 @@ def _from_histograms(
 def _from_candidate_table(rows: DataFrame, features: Sequence[str], label: str, settings: Boosting) -> Iterator[Stump]:
     l2 = double_sql(settings.l2)
     score = F.expr(f"pow(sum_left, 2) / (n_left + {l2}) + pow(sum_right, 2) / (n_right + {l2})")
-    terms = [quoted(label), double_sql(rows.select(F.avg(label)).first()[0])]
+    (edges,) = quantile_edges(rows, features, [F.lit(True)], N_RANGES)
+    n_rows, mean, variance = rows.select(F.count("*"), F.avg(label), F.var_pop(label)).first()
+    terms, squared_error = [quoted(label), double_sql(mean)], n_rows * variance
     for _ in range(settings.n_trees):
-        candidates = split_candidates(rows.selectExpr("*", f"{' - '.join(terms)} AS _residual"), features, "_residual")
-        scored = candidates.withColumn("score", score)
+        current = rows.selectExpr(*map(quoted, features), f"{' - '.join(terms)} AS _residual")
+        per_value = materialize(_sum_by_threshold(current, edges, _contending_ranges(current, edges, settings.l2)))
+        scored = _with_sides(per_value).withColumn("score", score)
         enough = scored.select(F.max("score")).first()[0] * (1 - TIE_TOLERANCE)
         best = scored.where(F.col("score") >= enough).orderBy("feature_no", "threshold").first()
-        feature = features[best.feature_no]
-        left = settings.learning_rate * best.sum_left / (best.n_left + settings.l2)
-        right = settings.learning_rate * best.sum_right / (best.n_right + settings.l2)
+        feature, sides = features[best.feature_no], ((best.n_left, best.sum_left), (best.n_right, best.sum_right))
+        left, right = steps = [settings.learning_rate * total / (n + settings.l2) for n, total in sides]
         goes_left = f"{finite_sql(feature)} <= {double_sql(best.threshold)}"
         terms.append(f"if({goes_left}, {double_sql(left)}, {double_sql(right)})")
-        rmse = rows.selectExpr(f"sqrt(avg(pow({' - '.join(terms)}, 2)))").first()[0]
-        yield Stump(feature, best.threshold, best.n_left, left, right, rmse)
+        squared_error += sum(step * (n * step - 2 * total) for step, (n, total) in zip(steps, sides))
+        yield Stump(feature, best.threshold, best.n_left, left, right, math.sqrt(max(squared_error, 0) / n_rows))
+
+
+def _contending_ranges(rows: DataFrame, edges: Edges, l2: float) -> list[np.ndarray]:
+    """Marks each feature's ranges, named by the edge they end at, inside which a threshold may beat every edge.
+
+    Inside a range, the left side's count lies between those at its ends, and its sum between what all of the range's
+    negative and all of its positive residuals would make it. The score is convex in both, so a corner bounds it.
+    """
+    totals = _sum_by_threshold(rows, edges, [np.zeros(len(cuts), bool) for cuts in edges]).toArrow()
+    best, bounds = 0.0, []
+    for feature_no, cuts in enumerate(edges):
+        own = totals.filter(totals["feature_no"].to_numpy() == feature_no).sort_by("threshold")
+        n_all, sum_all = (own[name].to_numpy().sum() for name in ("n", "sum"))
+        n, sums, positive = (own[name].to_numpy()[: len(cuts)] for name in ("n", "sum", "positive"))
+
+        def score(n_left: np.ndarray, sum_left: np.ndarray) -> np.ndarray:
+            return sum_left**2 / (n_left + l2) + (sum_all - sum_left) ** 2 / (n_all - n_left + l2)
+
+        n_through, sum_through = n.cumsum(), sums.cumsum()
+        best = score(n_through, sum_through)[:-1].max(initial=best)
+        corners = product((n_through - n, n_through), (sum_through - positive, sum_through - sums + positive))
+        bounds.append(np.max([score(*corner) for corner in corners], axis=0))
+    return [bound >= best * (1 - 10 * TIE_TOLERANCE) for bound in bounds]
+
+
+def _sum_by_threshold(rows: DataFrame, edges: Edges, exact: Sequence[np.ndarray]) -> DataFrame:
+    """`n`, `sum` and `positive` part of the last column per feature and value, rounded up to an edge unless `exact`."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            residuals = as_doubles(batch.columns[-1])
+            for feature_no, (cuts, kept) in enumerate(zip(edges, exact)):
+                values = as_doubles(batch[feature_no])
+                ranges = np.where(np.isfinite(values), cuts.searchsorted(values), len(cuts))
+                rounded = np.where(np.append(kept, False)[ranges], values, np.append(cuts, np.nan)[ranges])
+                thresholds, places = np.unique(rounded, return_inverse=True)
+                sums = [np.bincount(places, weights) for weights in (None, residuals, np.maximum(residuals, 0))]
+                named = [np.full(len(thresholds), feature_no), pa.array(thresholds, from_pandas=True)]
+                yield pa.record_batch([*named, *sums], ["feature_no", "threshold", "n", "sum", "positive"])
+
+    parts = rows.mapInArrow(add_up, "feature_no long, threshold double, n long, sum double, positive double")
+    return parts.groupBy("feature_no", "threshold").agg(*[F.sum(name).alias(name) for name in parts.columns[2:]])

@@ -59,6 +59,14 @@ def test_models_fitted_together_see_only_their_own_rows(spark, table):
     assert (first.stages[-1].watched_mae, second.stages[-1].watched_mae) == (pytest.approx(watched_errors.mean()), None)
 
 
+def test_sharing_bins_with_another_fit_changes_no_tree(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "APPLICATIONS_PER_REWRITE", 3)
+    rows = spark.range(2_000).selectExpr("id", "sin(id) AS x", "cos(3 * id) AS z", "sin(id) * cos(3 * id) AS y")
+    early, settings = F.col("id") < 700, Boosting(3, 3)
+    shared, _ = fit_together(rows, ["x", "z"], "y", [Fit(settings, early), Fit(settings)])
+    assert_same_rows(shared.model().nodes, fit_trees(rows.where(early), ["x", "z"], "y", settings).model().nodes)
+
+
 def test_edges_come_from_a_subsets_own_values_and_reach_into_its_tail(any_spark):
     rows = any_spark.range(20_000).selectExpr("if(id < 19000, id % 10, id) AS x", "double(null) AS never", "id")
     (everything, empty), (start, _) = quantile_edges(rows, ["x", "never"], [F.lit(True), F.col("id") < 5], 32)
@@ -79,12 +87,14 @@ def test_fitting_needs_labelled_rows_and_sound_settings(spark):
         Boosting(n_trees=0)
 
 
-def test_stumps_are_the_same_from_histograms_and_from_the_candidate_table(spark, table, monkeypatch):
+@pytest.mark.parametrize("n_ranges", [6, 1_024])
+def test_stumps_are_the_same_from_histograms_and_from_the_candidate_table(spark, table, monkeypatch, n_ranges):
     rows = local_rows(spark, table, SCHEMA)
     found = rows_of(fit_stumps(rows, NAMES, "y", n_stumps=3))
     stages = brute_force.boost(table[:, :3], table[:, 3], n_trees=3, max_depth=1, directions=[False])
     assert [stump[-1] for stump in found] == pytest.approx([np.sqrt(np.mean((table[:, 3] - p) ** 2)) for p in stages])
     monkeypatch.setattr(stumps, "MAX_HISTOGRAM_VALUES", 10)
+    monkeypatch.setattr(stumps, "N_RANGES", n_ranges)
     assert_same_rows(fit_stumps(rows, NAMES, "y", n_stumps=3), found)
 
 
