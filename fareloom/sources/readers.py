@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType, TimestampNTZType, TimestampType
 
 from fareloom import schemas
 from fareloom.errors import SchemaError
+from fareloom.folders import locate
 from fareloom.functions.numeric import finite_sql, quoted
+from fareloom.runtime import input_files, local_rows
 
 
 def open_source(spark: SparkSession, source: str) -> DataFrame:
@@ -16,8 +24,30 @@ def open_source(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """The declared columns of a source, checked and cleaned by `conform_to_schema`."""
-    return conform_to_schema(open_source(spark, source), schema, source)
+    """The declared columns of a source, checked and cleaned by `conform_to_schema`.
+
+    Spark takes a folder's schema from one of its files, so the footers of all of them are checked on the executors.
+    """
+    stored = open_source(spark, source)
+    rows = conform_to_schema(stored, schema, source)
+    if "/" in source and len(files := input_files(stored)) > 1:
+
+        def first_problem(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            problems = (file_problem(uri, schema) for batch in batches for uri in batch["uri"].to_pylist())
+            yield pa.record_batch({"problem": pa.array([next(filter(None, problems), None)], pa.string())})
+
+        checked = local_rows(spark, zip(files), "uri string").mapInArrow(first_problem, "problem string")
+        if problem := checked.selectExpr("min(problem)").first()[0]:
+            raise SchemaError(problem)
+    return rows
+
+
+def file_problem(uri: str, schema: StructType) -> str | None:
+    """What keeps one Parquet file from matching a schema, if anything. Its partition folders may supply columns."""
+    system, path = locate(unquote(uri))
+    stored = [column for column in pq.read_schema(path, filesystem=system) if column.name in schema.names]
+    found = {column.name: from_arrow_type(column.type, prefer_timestamp_ntz=True) for column in stored}
+    return _problem(found, [field for field in schema if f"/{field.name}=" not in path], path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,13 +66,16 @@ def conform_to_schema(rows: DataFrame, schema: StructType, source: str = "the in
     Raises `SchemaError` for an absent or wrongly typed column, which Parquet would otherwise read as nulls
     or fail on halfway through a job. Other columns are never read.
     """
-    found = {field.name: field.dataType for field in rows.schema}
-    problems = [problem for field in schema if (problem := _mismatch(field, found.get(field.name)))]
-    if problems:
-        raise SchemaError(f"{source} does not match its schema: {'; '.join(problems)}")
+    if problem := _problem({field.name: field.dataType for field in rows.schema}, schema.fields, source):
+        raise SchemaError(problem)
     return rows.selectExpr(*[f"{_cleaned(field)} AS {quoted(field.name)}" for field in schema])
 
 
+def _problem(found: dict[str, DataType], declared: list[StructField], source: str) -> str | None:
+    mismatches = [mismatch for field in declared if (mismatch := _mismatch(field, found.get(field.name)))]
+    return f"{source} does not match its schema: {'; '.join(mismatches)}" if mismatches else None
+
+
 def _mismatch(field: StructField, found: DataType | None) -> str | None:
     if found is None:
         return f"{field.name} is absent"

@@ -2,25 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.sources.readers import conform_to_schema
+from fareloom.errors import SchemaError
+from fareloom.sources.readers import conform_to_schema, file_problem
 
 # Bounds a micro-batch, and with it the work that a failure can lose.
 MAX_FILES_PER_BATCH = 10_000
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder or match a glob, read against a declared schema."""
-    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return conform_to_schema(files.parquet(folder), schema, folder)
+    """The rows of the Parquet files that appear in a folder or match a glob, read against a declared schema.
+
+    A file with a wrongly typed column, or without one that is not `optional`, stops the stream before its batch is
+    written. The task that reads a file's first row checks its footer.
+    """
+    required = StructType([field for field in schema if field.name not in optional])
+
+    def conforms(uris: pa.Array) -> pa.Array:
+        for uri in uris.drop_null().to_pylist():
+            if problem := file_problem(uri, required):
+                raise SchemaError(problem)
+        return pa.repeat(True, len(uris))
+
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    if required.fields:
+        opened_file = F.expr("if(_metadata.row_index = 0, _metadata.file_path, null)")
+        rows = rows.where(F.arrow_udf(conforms, "boolean").asNondeterministic()(opened_file))
+    return conform_to_schema(rows, schema, folder)
 
 
 def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fareloom.runtime import input_bytes, scratch_folder, shuffle_partitions, together
+from fareloom.runtime import input_bytes, input_files, scratch_folder, shuffle_partitions, together
 from fareloom.sources.readers import read_source
 from fareloom.streaming.inputs import MAX_FILES_PER_BATCH, read_stream
 from fareloom.streaming.outputs import run_streams
@@ -36,9 +36,10 @@ def replay(
 def _as_stream(spark: SparkSession, path: str, schema: StructType, batches: int) -> tuple[DataFrame, int]:
     """The stream and the table's size. Batches are made of whole files, so a table with too few is cut into more."""
     rows = read_source(spark, path, schema)
-    if len(rows.inputFiles()) < batches:
+    if len(input_files(rows)) < batches:
         path = (scratch_folder(spark, "replay") / "data").path
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
-    files_per_batch = max(1, min(len(rows.inputFiles()) // batches, MAX_FILES_PER_BATCH))
-    return read_stream(spark, path, schema, files_per_batch), input_bytes(rows)
+    files_per_batch = max(1, min(len(input_files(rows)) // batches, MAX_FILES_PER_BATCH))
+    # `read_source` has checked every file already.
+    return read_stream(spark, path, schema, files_per_batch, optional=schema.names), input_bytes(rows)
