@@ -38,6 +38,8 @@ FEATURE_TYPES = {
     "trip_distance": _DOUBLE,
 }
 FEATURES = tuple(FEATURE_TYPES)
+# Stored with 64 bits, but logged with 32 by the jobs that narrow their input.
+WIDE_FEATURES = tuple(name for name, kind in FEATURE_TYPES.items() if kind == _LONG)
 
 # What every logged prediction is stamped with.
 LINEAGE = ("prediction_timestamp", "model_uri", "model_run_id")

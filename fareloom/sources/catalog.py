@@ -1,29 +1,148 @@
-"""Append to a table in the session's catalog while its schema grows."""
+"""Tables in the session's catalog, which any SQL user reads by name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from fareloom.folders import Folder
+from fareloom.runtime import checkpoint_folder
+from fareloom.sources.tables import APPEND, Batch, KeyedTable, Table, merge_schemas
+
+PARTITION = "log_batch"
+# The table property that says up to which batch the catalog knows a log.
+LISTED_VERSION = "fareloom.version"
+
+
+class CatalogLog(Table):
+    """A `Table` whose batches are also the partitions of the catalog table `name`, without being copied.
+
+    A batch appears there whole, by one change to the catalog. After a stop between publishing it and that change,
+    the next write or a repeat of the same one catches up. While a replacement is swapped in, SQL may find no rows.
+    """
+
+    def __init__(self, folder: Folder, name: str, widening: Collection[str] = ()):
+        super().__init__(folder, widening)
+        self.name = name
+
+    def _announce(self, latest: Batch) -> None:
+        # The catalog cannot change a column's type later, so those that may widen are wide from the start.
+        columns = [StructField(f.name, LongType()) if f.name in self.widening else f for f in latest.schema]
+        layout = f"PARTITIONED BY ({PARTITION} string) LOCATION {_literal((self.folder / 'catalog').uri)}"
+        _create_or_extend(self.spark, self.name, StructType(columns), layout)
+        listed = int(dict(_run(self.spark, self.name, "SHOW TBLPROPERTIES $table").collect()).get(LISTED_VERSION, 0))
+        changes = []
+        if listed < latest.base:
+            partitions = _run(self.spark, self.name, "SHOW PARTITIONS $table").collect()
+            present = [text.partition("=")[2] for (text,) in partitions]
+            changes += ["DROP " + ", ".join(map(_partition, present))] * bool(present)
+        added = [
+            f"{_partition(f'{number}.{index}')} LOCATION {_literal(part.uri)}"
+            for number in range(max(listed + 1, latest.base), latest.number + 1)
+            for index, part in enumerate(self._file_folders(number))
+        ]
+        changes += ["ADD IF NOT EXISTS " + " ".join(added)] * bool(added)
+        for change in (*changes, f"SET TBLPROPERTIES ('{LISTED_VERSION}' = '{latest.number}')"):
+            _run(self.spark, self.name, f"ALTER TABLE $table {change}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _file_folders(self, number: int) -> list[Folder]:
+        batch = self._folder_of(number)
+        return [batch / name for name in batch.names(f"{{{APPEND},*=*}}")] or [batch]
+
+
+class CatalogKeyedTable(KeyedTable):
+    """A keyed table that is read by its catalog `name`, which may exist already.
+
+    Every change writes the whole table anew and then points the name at the new files. So SQL never sees a superseded
+    row or half a change, but an upsert costs as much as the table: this suits scheduled jobs rather than streams.
+    """
+
+    def __init__(self, folder: Folder, name: str, keys: Sequence[str]):
+        super().__init__(folder, keys)
+        self.name = name
+
+    def exists(self) -> bool:
+        return super().exists() or self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        if super().exists() and not self._is_current():
+            self._announce(self._latest())
+        return self.spark.table(self.name)
 
-from fareloom.sources.tables import merge_schemas
+    def append(self, rows: DataFrame, name: str) -> bool:
+        """Upsert a batch. Doing so twice leaves the same rows."""
+        if self.exists():
+            rows = self.read().join(rows, self.keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+        self.replace(rows)
+        return True
 
+    def _is_current(self) -> bool:
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        self.spark.catalog.refreshTable(self.name)
+        properties = dict(_run(self.spark, self.name, "SHOW TBLPROPERTIES $table").collect())
+        return properties.get(LISTED_VERSION) == str(self.version())
 
-def append_to_catalog(rows: DataFrame, table: str, location: str | None = None) -> None:
-    """Append by column name, creating the table (at `location`, if given) on first use.
+    def _check(self, staged: Folder, schema: StructType) -> None:
+        super()._check(staged, schema)
+        if self.spark.catalog.tableExists(self.name):
+            merge_schemas(self.spark.table(self.name).schema, schema)
+
+    def _announce(self, latest: Batch) -> None:
+        location = f"LOCATION {_literal(self._folder_of(latest.number).uri)}"
+        _create_or_extend(self.spark, self.name, latest.schema, location)
+        for change in (location, f"TBLPROPERTIES ('{LISTED_VERSION}' = '{latest.number}')"):
+            _run(self.spark, self.name, f"ALTER TABLE $table SET {change}")
+
+
+def append_to_catalog(rows: DataFrame, table: str) -> None:
+    """Append by column name to a table of any format, creating it on first use.
 
     New columns are added to the table, columns that the batch lacks are null, and a changed type raises
-    `SchemaError`. Whether a stopped or repeated append is harmless depends on the catalog's table format;
-    `tables.Table` guarantees it for plain Parquet.
+    `SchemaError`. Whether a stopped or repeated append is harmless depends on the format; `CatalogLog` guarantees it
+    for plain Parquet.
     """
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        rows.write.options(**({"path": location} if location else {})).saveAsTable(table)
-        return
-    current = spark.table(table).schema
-    merged = merge_schemas(current, rows.schema)
-    if added := merged.fields[len(current) :]:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({StructType(added).toDDL()})", args={"table": table})
+    merged = _create_or_extend(rows.sparkSession, table, rows.schema.toNullable())
     brought = {name.lower() for name in rows.columns}
     lacking = {field.name: F.lit(None).cast(field.dataType) for field in merged if field.name.lower() not in brought}
-    rows.withColumns(lacking).select(*merged.names).write.insertInto(table)
+    rows.withColumns(lacking).select(*rows.sparkSession.table(table).columns).write.insertInto(table)
+
+
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database in shared scratch space, which is dropped with its tables when the block ends."""
+    name = f"scratch_{uuid.uuid4().hex}"
+    with checkpoint_folder(spark).temporary("database") as folder:
+        spark.sql(f"CREATE DATABASE {name} LOCATION {_literal(folder.uri)}")
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def _create_or_extend(spark: SparkSession, table: str, schema: StructType, layout: str = "") -> StructType:
+    """See to it that the table has these columns, and return all that it has."""
+    _run(spark, table, f"CREATE TABLE IF NOT EXISTS $table ({schema.toDDL()}) USING parquet {layout}")
+    current = spark.table(table).schema
+    merged = merge_schemas(current, schema)
+    if added := merged.fields[len(current) :]:
+        _run(spark, table, f"ALTER TABLE $table ADD COLUMNS ({StructType(added).toDDL()})")
+    return merged
+
+
+def _run(spark: SparkSession, table: str, statement: str) -> DataFrame:
+    return spark.sql(statement.replace("$table", f"IDENTIFIER({_literal(table)})", 1))
+
+
+def _partition(value: str) -> str:
+    return f"PARTITION ({PARTITION} = {_literal(value)})"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

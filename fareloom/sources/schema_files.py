@@ -8,13 +8,10 @@ from pyspark.sql.types import StructType
 
 from fareloom.folders import Folder
 
-# The leading underscore hides the file from Spark's Parquet reader.
-SCHEMA_FILE = "_schema.json"
 
-
-def write_schema(folder: Folder, schema: StructType, name: str = SCHEMA_FILE) -> None:
+def write_schema(folder: Folder, schema: StructType, name: str) -> None:
     folder.write_file(name, schema.json().encode())
 
 
-def read_schema(folder: Folder, name: str = SCHEMA_FILE) -> StructType:
+def read_schema(folder: Folder, name: str) -> StructType:
     return StructType.fromJson(json.loads(folder.read_file(name)))

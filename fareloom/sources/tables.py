@@ -1,109 +1,150 @@
 """Parquet tables that a stopped job cannot leave half written.
 
-A table is a folder of numbered batches. Spark writes each batch to a staging folder, and one rename publishes
-it, so the file system must rename folders atomically, as Spark's own streaming checkpoints require. Published
-batches are never changed or removed. Each table has one writer at a time; one that is overtaken by another fails.
+A table is a folder of batches numbered without gaps. Spark writes each batch to a staging folder, and one rename
+publishes it, so the file system must rename folders atomically, as Spark's own streaming checkpoints require.
+Published batches are never changed or removed. Each one records the state of the table as of then, so a write looks
+only at the latest and costs the same however long the history is. A writer that is overtaken by another fails.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+import json
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fareloom.errors import SchemaError
 from fareloom.folders import Folder
 from fareloom.operators.keys import latest_per_key, require_unique_keys
-from fareloom.runtime import input_bytes
-from fareloom.sources.schema_files import read_schema, write_schema
+from fareloom.runtime import input_files
 
 REPLACE, APPEND = "replace", "append"
 REWRITE_SHARE = 0.25
+# Leading underscores hide these from Spark's Parquet reader.
+BATCH_FILE, NAMES_FOLDER = "_batch.json", "_names"
 
 
 class Batch(NamedTuple):
-    """One published write: its position, whether it replaced or extended the table, and its name."""
+    """One published write, and the table after it.
 
-    number: int
-    kind: str
-    name: str
+    The table then consists of the batches from number `base` on. The first has `base_bytes`, the others `added_bytes`.
+    """
+
+    number: int = 0
+    kind: str = APPEND
+    name: str = ""
+    base: int = 1
+    base_bytes: int = 0
+    added_bytes: int = 0
+    schema: StructType = StructType()
 
     @classmethod
-    def from_folder_name(cls, text: str) -> Batch:
-        _, number, kind, name = text.split("-", 3)
-        return cls(int(number), kind, unquote(name))
+    def read(cls, folder: Folder) -> Batch:
+        fields = json.loads(folder.read_file(BATCH_FILE))
+        return cls(**fields | {"schema": StructType.fromJson(fields["schema"])})
 
-    @property
-    def folder_name(self) -> str:
-        return f"batch-{self.number:08d}-{self.kind}-{quote(self.name, safe='')}"
+    def write(self, folder: Folder) -> None:
+        folder.write_file(BATCH_FILE, json.dumps(self._asdict() | {"schema": self.schema.jsonValue()}).encode())
 
+    def followed_by(self, kind: str, name: str, n_bytes: int, schema: StructType) -> Batch:
+        number = self.number + 1
+        if kind == REPLACE or number == 1:
+            return Batch(number, kind, name, number, n_bytes, 0, schema)
+        return Batch(number, kind, name, self.base, self.base_bytes, self.added_bytes + n_bytes, schema)
 
-def merge_schemas(current: StructType, incoming: StructType) -> StructType:
-    """The table's columns followed by the batch's new ones. A changed type raises `SchemaError`."""
-    known = {field.name.lower(): field.dataType.simpleString() for field in current}
+
+def merge_schemas(current: StructType, incoming: StructType, widening: Collection[str] = ()) -> StructType:
+    """The table's columns followed by the batch's new ones.
+
+    A changed type raises `SchemaError`, except that a column in `widening` may mix 32-bit and 64-bit integers.
+    """
+    fields = {field.name.lower(): field for field in current}
     for field in incoming:
-        kind = field.dataType.simpleString()
-        if known.get(field.name.lower(), kind) != kind:
-            raise SchemaError(f"{field.name} is {known[field.name.lower()]} in the table but {kind} in the batch")
-    added = [field for field in incoming if field.name.lower() not in known]
-    return StructType(current.fields + added).toNullable()
+        known = fields.setdefault(field.name.lower(), field)
+        before, now = known.dataType.simpleString(), field.dataType.simpleString()
+        if known.name in widening and {before, now} == {"int", "bigint"}:
+            fields[field.name.lower()] = StructField(known.name, LongType())
+        elif before != now:
+            raise SchemaError(f"{field.name} is {before} in the table but {now} in the batch")
+    return StructType(list(fields.values())).toNullable()
 
 
 class Table:
     """A table that can be replaced whole, or appended to by column name while its schema grows."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, widening: Collection[str] = ()):
         self.folder = folder
         self.spark = folder.spark
+        self.widening = widening
+        self._known_version = 0
 
     @property
     def appended_files(self) -> str:
         """A glob over all appended batches, for a stream that follows the table."""
-        return (self.folder / f"batch-????????-{APPEND}-*").path
+        return (self.folder / "batch-*" / APPEND).path
+
+    def version(self) -> int:
+        """The number of the latest batch, or 0. It is found by probing in doubling steps, without a listing."""
+        number, step = self._known_version, 1
+        while self._folder_of(number + step).exists():
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._folder_of(number + step).exists()
+        self._known_version = number
+        return number
+
+    def exists(self) -> bool:
+        return self.version() > 0
 
     def batches(self) -> list[Batch]:
         """Every batch ever published, oldest first."""
-        return sorted(Batch.from_folder_name(name) for name in self.folder.names("batch-*"))
+        return [self._batch(number) for number in range(1, self.version() + 1)]
 
-    def exists(self) -> bool:
-        return bool(self.batches())
+    def appended_names(self, pattern: str) -> list[str]:
+        """The names of the appended batches that match a glob, in ascending order."""
+        return [name for name in map(unquote, (self.folder / NAMES_FOLDER).names(pattern)) if self._number_of(name)]
 
     def read(self) -> DataFrame:
         """All current rows. Columns that a row's batch lacked are null."""
-        history = self.batches()
-        return self._scan(_since_replacement(history), self._schema(history))
+        latest = self._latest()
+        return self._scan(range(latest.base, latest.number + 1), latest.schema)
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows that one named append added."""
-        history = self.batches()
-        return self._scan([batch for batch in history if batch.name == name], self._schema(history))
+        number = self._number_of(name)
+        return self._scan([number] if number else [], self._latest().schema)
 
-    def replace(self, rows: DataFrame, folders_by: Mapping[str, Column] | None = None) -> None:
-        """Publish `rows` as the whole table; they may be computed from its current rows.
+    def replace(
+        self, rows: DataFrame, folders_by: Mapping[str, Column] | None = None, based_on: int | None = None
+    ) -> None:
+        """Publish `rows` as the whole table.
 
+        They may be computed from the table itself. If it has moved on since the version that they read, or since
+        `based_on` where they do not read its files directly, this raises `FileExistsError` and changes nothing.
         `folders_by` lays the files out in `name=value` subfolders without adding columns to the table.
         """
         folders_by = dict(folders_by or {})
-        batch = Batch(_next_number(self.batches()), REPLACE, "all")
+        previous = self._batch(self._version_read_by(rows) if based_on is None else based_on)
+        self._require_latest(previous)
         with self.folder.staging() as staged:
             rows.withColumns(folders_by).write.partitionBy(*folders_by).parquet(staged.path)
-            self._check_replacement(staged, rows.schema)
-            self._publish(staged, batch, rows.schema.toNullable())
+            self._publish(staged, previous, REPLACE, "all", rows.schema.toNullable())
 
     def append(self, rows: DataFrame, name: str) -> bool:
         """Add a named batch, creating the table on first use. Returns False if that batch is already there."""
-        history = self.batches()
-        if any(batch.name == name for batch in history):
+        previous = self._latest()
+        if self._number_of(name):
+            self._announce(previous)
             return False
-        schema = merge_schemas(self._schema(history), rows.schema)
+        schema = merge_schemas(previous.schema, rows.schema, self.widening)
         with self.folder.staging() as staged:
-            rows.write.parquet(staged.path)
-            self._publish(staged, Batch(_next_number(history), APPEND, name), schema)
+            rows.write.parquet((staged / APPEND).path)
+            self._publish(staged, previous, APPEND, name, schema)
         return True
 
     def append_each(self, rows: DataFrame, name: Column) -> Iterator[str]:
@@ -111,35 +152,67 @@ class Table:
 
         All batches are computed in a single pass over `rows`. Those already in the table are left as they are.
         """
-        history = self.batches()
-        schema = merge_schemas(self._schema(history), rows.schema)
-        present, numbers = {batch.name for batch in history}, count(_next_number(history))
-        with self.folder.staging() as staged:
-            rows.withColumn("batch_name", name).write.partitionBy("batch_name").parquet(staged.path)
-            for subfolder in staged.names("batch_name=*"):
+        previous = self._latest()
+        schema = merge_schemas(previous.schema, rows.schema, self.widening)
+        with self.folder.staging() as written:
+            rows.withColumn("batch_name", name).write.partitionBy("batch_name").parquet(written.path)
+            for subfolder in written.names("batch_name=*"):
                 batch_name = unquote(subfolder.partition("=")[2])
-                if batch_name not in present:
-                    self._publish(staged / subfolder, Batch(next(numbers), APPEND, batch_name), schema)
+                if not self._number_of(batch_name):
+                    with written.temporary("batch") as staged:
+                        (written / subfolder).publish_as(staged / APPEND)
+                        previous = self._publish(staged, previous, APPEND, batch_name, schema)
                 yield batch_name
 
-    def _check_replacement(self, staged: Folder, schema: StructType) -> None:
-        """Last chance to refuse written files before they replace the table."""
+    def _check(self, staged: Folder, schema: StructType) -> None:
+        """Last chance to refuse written files before they become part of the table."""
+
+    def _announce(self, latest: Batch) -> None:
+        """Called after every write, also after one that turns out to have been done before."""
+
+    def _folder_of(self, number: int) -> Folder:
+        return self.folder / f"batch-{number:08d}"
 
-    def _schema(self, history: Sequence[Batch]) -> StructType:
-        return read_schema(self.folder / history[-1].folder_name) if history else StructType()
+    def _batch(self, number: int) -> Batch:
+        return Batch.read(self._folder_of(number)) if number else Batch()
 
-    def _scan(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
-        if not batches:
+    def _latest(self) -> Batch:
+        return self._batch(self.version())
+
+    def _attempts(self, name: str) -> Folder:
+        """Holds an empty file for each number under which a batch of this name was about to be published."""
+        return self.folder / NAMES_FOLDER / quote(name, safe="")
+
+    def _number_of(self, name: str) -> int | None:
+        tried = map(int, self._attempts(name).names())
+        return next((number for number in tried if number <= self.version() and self._batch(number).name == name), None)
+
+    def _version_read_by(self, rows: DataFrame) -> int:
+        """The latest batch among the files of `rows`, or the present version if none of them is this table's."""
+        own = re.compile(re.escape(self.folder.uri.partition(":")[2].lstrip("/")) + r"/batch-(\d+)/")
+        read = [int(match[1]) for file in input_files(rows) if (match := own.search(unquote(file)))]
+        return max(read) if read else self.version()
+
+    def _scan(self, numbers: Sequence[int], schema: StructType) -> DataFrame:
+        if not numbers:
             raise FileNotFoundError(f"no such rows have been published under {self.folder.path}")
-        paths = [(self.folder / batch.folder_name).path for batch in batches]
+        paths = [self._folder_of(number).path for number in numbers]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _publish(self, staged: Folder, batch: Batch, schema: StructType) -> None:
-        # Each batch records the table's schema as of then, so no reader has to merge file footers.
-        write_schema(staged, schema)
-        if self.folder.names(f"batch-{batch.number:08d}-*"):
+    def _require_latest(self, batch: Batch) -> None:
+        if self.version() != batch.number:
             raise FileExistsError(f"another job wrote to {self.folder.path} in the meantime")
-        staged.publish_as(self.folder / batch.folder_name)
+
+    def _publish(self, staged: Folder, previous: Batch, kind: str, name: str, schema: StructType) -> Batch:
+        self._check(staged, schema)
+        self._require_latest(previous)
+        batch = previous.followed_by(kind, name, staged.n_bytes(), schema)
+        batch.write(staged)
+        if kind == APPEND and not (self._attempts(name) / str(batch.number)).exists():
+            self._attempts(name).write_file(str(batch.number), b"")
+        staged.publish_as(self._folder_of(batch.number))
+        self._announce(batch)
+        return batch
 
 
 class KeyedTable(Table):
@@ -147,6 +220,7 @@ class KeyedTable(Table):
 
     An upsert therefore costs as much as the rows it changes. Once at least `min_upserts` of them add up to a
     quarter of the table, it is rewritten. That keeps reads cheap, and rewriting in proportion to the changes.
+    Any write with a null or repeated key raises `KeyViolation` and changes nothing.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], min_upserts: int = 16):
@@ -155,40 +229,24 @@ class KeyedTable(Table):
         self.min_upserts = min_upserts
 
     def read(self) -> DataFrame:
-        batches = _since_replacement(self.batches())
-        schema = self._schema(batches)
-        base = self._scan(batches[:1], schema)
-        if len(batches) == 1:
+        latest = self._latest()
+        numbers = range(latest.base, latest.number + 1)
+        base = self._scan(numbers[:1], latest.schema)
+        if len(numbers) == 1:
             return base
-        changes = self._scan(batches[1:], schema)
+        changes = self._scan(numbers[1:], latest.schema)
         untouched = base.join(changes, self.keys, "left_anti")
-        if len(batches) > 2:
-            number = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)-[^/]*/[^/]*$", 1).cast("int")
+        if len(numbers) > 2:
+            number = F.regexp_extract("_metadata.file_path", rf"/batch-(\d+)/{APPEND}/[^/]*$", 1).cast("int")
             changes = latest_per_key(changes.withColumn("_batch", number), self.keys, ["_batch"]).drop("_batch")
-        return untouched.unionByName(changes).select(*schema.names)
+        return untouched.unionByName(changes).select(*latest.schema.names)
 
     def append(self, rows: DataFrame, name: str) -> bool:
-        """Upsert a named batch that has at most one row per key."""
-        added = super().append(rows, name)
-        if self._is_worth_rewriting():
+        """Upsert a named batch."""
+        added, latest = super().append(rows, name), self._latest()
+        if latest.number - latest.base >= self.min_upserts and latest.added_bytes >= REWRITE_SHARE * latest.base_bytes:
             self.replace(self.read())
         return added
 
-    def _is_worth_rewriting(self) -> bool:
-        base, *upserts = _since_replacement(self.batches())
-        if len(upserts) < self.min_upserts:
-            return False
-        schema = self._schema(upserts)
-        return input_bytes(self._scan(upserts, schema)) >= REWRITE_SHARE * input_bytes(self._scan([base], schema))
-
-    def _check_replacement(self, staged: Folder, schema: StructType) -> None:
-        require_unique_keys(self.spark.read.schema(schema).parquet(staged.path), self.keys)
-
-
-def _next_number(history: Sequence[Batch]) -> int:
-    return history[-1].number + 1 if history else 1
-
-
-def _since_replacement(history: Sequence[Batch]) -> Sequence[Batch]:
-    """The batches that still count: the latest replacement and the appends after it."""
-    return history[max((index for index, batch in enumerate(history) if batch.kind == REPLACE), default=0) :]
+    def _check(self, staged: Folder, schema: StructType) -> None:
+        require_unique_keys(self.spark.read.schema(schema).parquet(staged.path, recursiveFileLookup=True), self.keys)

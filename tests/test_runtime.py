@@ -1,13 +1,25 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
 from fareloom.models.boosting import Boosting, fit_trees
 from fareloom.models.histograms import BinnedRows
-from fareloom.runtime import CHECKPOINT_SETTING, checkpoint_folder, is_small, materialize, session_settings, together
-from tests.support import assert_same_rows, rows_of
+from fareloom.operators.ordering import with_rank
+from fareloom.runtime import (
+    CHECKPOINT_SETTING,
+    checkpoint_folder,
+    input_bytes,
+    is_small,
+    materialize,
+    materialize_result,
+    session_settings,
+    together,
+)
+from fareloom.sources import warehouse as warehouses
+from tests.support import assert_same_rows, physical_plan, rows_of, session_with
 
 
 def test_materialized_rows_stay_fixed_under_the_configured_folder(spark):
@@ -27,6 +39,31 @@ def test_the_size_check_looks_at_what_is_read(spark):
     assert not is_small(spark.range(10**9).groupBy("id").count())
 
 
+@pytest.mark.parametrize(("n_rows", "value"), [(400_000, "1"), (400, "repeat('x', 10000)")], ids=["many", "wide"])
+def test_rows_that_only_compress_well_are_not_small(spark, n_rows, value):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    rows = materialize(session.range(0, n_rows, 1, 1).selectExpr(f"{value} AS v"))
+    assert input_bytes(rows) < 100_000 and not is_small(rows)
+    assert "_slice" in physical_plan(with_rank(rows, [], ["v"]))
+
+
+def test_only_the_result_outlives_the_steps_that_led_to_it(spark):
+    def two_steps():
+        first, second = together(spark, *[lambda: materialize(spark.range(2))] * 2)
+        return first.union(second)
+
+    before = set(checkpoint_folder(spark).names())
+    assert_same_rows(materialize_result(spark, two_steps), [(0,), (1,)] * 2)
+    assert len(set(checkpoint_folder(spark).names()) - before) == 1
+
+
+def test_a_cluster_refuses_a_warehouse_on_local_disks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "is_local", lambda _: False)
+    with pytest.raises(ValueError, match="its own disk"):
+        warehouses.Warehouse(spark, replace(warehouse.settings, warehouse="warehouse/production"))
+    assert warehouses.Warehouse(spark, replace(warehouse.settings, warehouse=warehouse.folder.uri))
+
+
 def test_session_settings_last_for_their_block_even_if_it_fails(spark):
     partitions, unset = "spark.sql.shuffle.partitions", "fareloom.test"
     with pytest.raises(InterruptedError), session_settings(spark, {partitions: "3", unset: "x"}):

@@ -3,16 +3,19 @@ from __future__ import annotations
 from math import nan
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fareloom.errors import KeyViolation, SchemaError
+from fareloom.folders import Folder
 from fareloom.runtime import local_rows
-from fareloom.sources.catalog import append_to_catalog
+from fareloom.sources.catalog import CatalogKeyedTable, CatalogLog, append_to_catalog, scratch_database
 from fareloom.sources.readers import read_source
-from fareloom.sources.tables import KeyedTable, Table
+from fareloom.sources.tables import Batch, KeyedTable, Table
 from tests.support import assert_same_rows
 
 
@@ -35,6 +38,18 @@ def test_absent_and_wrongly_typed_columns_are_named(spark):
         read_source(spark, "ids", StructType.fromDDL("id int, fare double"))
 
 
+@pytest.mark.parametrize(("later", "problem"), [("a int", "x is absent"), ("a int, x string", "x is string")])
+def test_every_file_of_a_folder_must_match(spark, tmp_path, later, problem):
+    source, schema = tmp_path / "source folder", StructType.fromDDL("a int, x double")
+    source.mkdir()
+    pq.write_table(to_arrow_schema(schema).empty_table(), source / "1.parquet")
+    pq.write_table(to_arrow_schema(schema).empty_table(), source / "2.parquet")
+    assert read_source(spark, str(source), schema).isEmpty()
+    pq.write_table(to_arrow_schema(StructType.fromDDL(later)).empty_table(), source / "3.parquet")
+    with pytest.raises(SchemaError, match=f"3.parquet does not match its schema: {problem}"):
+        read_source(spark, str(source), schema)
+
+
 def test_zoned_timestamps_are_read_as_wall_clock_times(spark):
     spark.sql("SELECT TIMESTAMP '2024-01-01 10:00:00' AS t").createOrReplaceTempView("zoned")
     rows = read_source(spark, "zoned", StructType.fromDDL("t timestamp_ntz"))
@@ -101,6 +116,47 @@ def test_a_writer_that_is_overtaken_fails_and_loses_no_rows(spark, folder):
     assert_same_rows(table.read(), [(1,), (3,)])
 
 
+def test_a_replacement_computed_from_an_older_version_is_refused(spark, folder):
+    table, row = Table(folder / "a table"), local_rows(spark, [(1,)], "a int")
+    table.append(row, "first")
+    stale = table.read().distinct()
+    Table(table.folder).append(row, "other job")
+    with pytest.raises(FileExistsError):
+        table.replace(stale)
+    with pytest.raises(FileExistsError):
+        table.replace(row, based_on=1)
+    assert_same_rows(table.read(), [(1,), (1,)])
+
+
+def test_an_append_after_ten_thousand_batches_lists_no_history(spark, folder, monkeypatch):
+    def counted(method):
+        def call(own, *arguments):
+            visited.append((method.__name__, own.path))
+            return method(own, *arguments)
+
+        return call
+
+    rows, visited = local_rows(spark, [("a",)], "k string"), []
+    KeyedTable(folder, ["k"]).replace(rows)
+    for number in range(2, 10_001):
+        Path(folder.path, f"batch-{number:08d}").mkdir()
+    Batch(10_000, "append", "last", 1, base_bytes=10**12, schema=rows.schema).write(folder / "batch-00010000")
+    for name in ("names", "exists", "read_file"):
+        monkeypatch.setattr(Folder, name, counted(getattr(Folder, name)))
+    table = KeyedTable(folder, ["k"])
+    assert [table.append(rows, "next"), table.append(rows, "next"), table.version()] == [True, False, 10_001]
+    assert ("names", folder.path) not in visited and len(visited) < 60
+
+
+def test_a_stop_just_before_publishing_leaves_the_name_free(spark, folder, monkeypatch):
+    table, rows = Table(folder), local_rows(spark, [(1,)], "a int")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "publish_as", lambda *_: 1 / 0)
+        table.append(rows, "stopped")
+    assert table.append(rows, "other") and table.appended_names("*") == ["other"]
+    assert table.append(rows, "stopped") and table.read().count() == 2
+
+
 def test_reading_an_unwritten_table_fails(folder):
     with pytest.raises(FileNotFoundError):
         Table(folder / "absent").read()
@@ -112,6 +168,8 @@ def test_keyed_tables_refuse_repeated_and_null_keys(spark, folder, keys):
     table.replace(local_rows(spark, [("kept",)], "k string"))
     with pytest.raises(KeyViolation):
         table.replace(local_rows(spark, [(key,) for key in keys], "k string"))
+    with pytest.raises(KeyViolation):
+        table.append(local_rows(spark, [(key,) for key in keys], "k string"), "upsert")
     assert_same_rows(table.read(), [("kept",)])
 
 
@@ -131,3 +189,33 @@ def test_catalog_appends_grow_the_schema(spark):
     with pytest.raises(SchemaError):
         append_to_catalog(local_rows(spark, [(3,)], "a long"), "growing")
     assert_same_rows(spark.table("growing"), [(1, "x", None), (2, None, 0.5)])
+
+
+def test_sql_reads_a_catalog_log_whole_after_repeats_stops_and_compaction(spark, folder, monkeypatch):
+    with scratch_database(spark) as database:
+        log = CatalogLog(folder / "it's a log", f"{database}.log", widening=["a"])
+        log.append(local_rows(spark, [(1, "x")], "a int, b string"), "first")
+        second = local_rows(spark, [(0.5, 2**40)], "c double, a long")
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(CatalogLog, "_announce", lambda *_: 1 / 0)
+            log.append(second, "second")
+        assert_same_rows(spark.sql(f"SELECT a FROM {log.name}"), [(1,)])
+        expected = [(1, "x", None), (2**40, None, 0.5)]
+        for _ in range(2):
+            log.append(second, "second")
+            assert_same_rows(spark.sql(f"SELECT a, b, c FROM {log.name}"), expected)
+        log.replace(log.read(), folders_by={"parity": F.col("a") % 2})
+        assert_same_rows(spark.sql(f"SELECT a, b, c FROM {log.name}"), expected)
+    assert not spark.catalog.databaseExists(database)
+    assert_same_rows(log.read(), expected)
+
+
+def test_sql_sees_each_key_of_a_catalog_table_once(spark, folder):
+    with scratch_database(spark) as database:
+        table = CatalogKeyedTable(folder, f"{database}.features", ["k"])
+        local_rows(spark, [("a", 1), ("b", 1)], "k string, v int").write.saveAsTable(table.name)
+        table.append(local_rows(spark, [("a", 2), ("c", 2)], "k string, v int"), "first")
+        table.append(local_rows(spark, [(True, "c")], "new boolean, k string"), "second")
+        with pytest.raises(KeyViolation):
+            table.append(local_rows(spark, [(None, 3)], "k string, v int"), "third")
+        assert_same_rows(spark.table(table.name), [("a", 2, None), ("b", 1, None), ("c", None, True)])
