@@ -4,47 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fareloom.functions.hashing import SEED
+from fareloom.functions.hashing import SEED, random_bits
 from fareloom.functions.numeric import residual
+from fareloom.models.custom import CustomModel
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.leaves import LeafFinder, as_doubles, bin_columns
-from fareloom.models.scoring import prediction, score
+from fareloom.models.scoring import any_prediction, score
 from fareloom.models.shapley import explain, per_feature
+from fareloom.operators.conform import require_columns
 from fareloom.operators.features import feature_name, labelled
 from fareloom.operators.keys import including_keys
 from fareloom.operators.metrics import errors_per_candidate
 from fareloom.operators.ordering import top_rows
 from fareloom.operators.resample import with_draws
+from fareloom.operators.splits import numbered_copies
 from fareloom.runtime import local_rows, spread
 from fareloom.schemas import PREDICTION
 from fareloom.sources.registry import ModelRegistry, ModelVersion
 
-# This many versions are loaded together and share one scan.
+# At most this many versions are loaded together and share one scan.
 VERSIONS_PER_SCAN = 32
 
 
-def score_residuals(rows: DataFrame, model: TreeEnsemble, label: str) -> DataFrame:
+def score_residuals(rows: DataFrame, model: TreeEnsemble | CustomModel, label: str) -> DataFrame:
     """The labelled rows with the model's prediction and its `residual`."""
     return score(labelled(rows, label), model).withColumn("residual", residual(label, PREDICTION))
 
 
-def backtest_versions(rows: DataFrame, registry: ModelRegistry, label: str) -> DataFrame:
-    """Size and errors of every registered version that still has its trees."""
-    groups = list(batched(registry.versions, VERSIONS_PER_SCAN)) or [()]
+def backtest_versions(
+    rows: DataFrame, registry: ModelRegistry, label: str, versions: Sequence[ModelVersion] | None = None
+) -> DataFrame:
+    """Size and errors of those `versions` (by default of all) that can still be loaded."""
+    groups = registry.loadable_groups(registry.versions if versions is None else versions, VERSIONS_PER_SCAN)
     return reduce(DataFrame.unionByName, [_backtest(labelled(rows, label), registry, group, label) for group in groups])
 
 
 def permutation_importance(rows: DataFrame, model: TreeEnsemble, label: str, seed: int = SEED) -> DataFrame:
     """How much the mean absolute error grows when one feature at a time is taken from a random other row.
 
-    The original row and all of its variants are scored in the same pass.
+    The original row and all of its variants are scored in the same pass. A draw depends on the row's values and on
+    which of their copies it is, so the result is the same however the rows are laid out.
     """
     finder, width = LeafFinder(model), len(model.features)
 
@@ -58,7 +64,8 @@ def permutation_importance(rows: DataFrame, model: TreeEnsemble, label: str, see
             yield pa.record_batch({"feature_no": np.arange(width, dtype=np.int32), **shared, "resampled": resampled})
 
     inputs = labelled(rows, label).select(label, *model.features)
-    numbered = spread(inputs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = numbered_copies(inputs)
+    numbered = spread(copies.select(*inputs.columns, random_bits(seed, *copies.columns).alias("_row")))
     with_donors = with_draws(numbered, "_row", inputs, {name: f"{name}_drawn" for name in model.features}, seed)
     sums = with_donors.drop("_row").mapInArrow(sum_errors, "feature_no int, n long, base double, resampled double")
     errors = (
@@ -78,16 +85,22 @@ def explain_worst_errors(
 ) -> DataFrame:
     """The `limit` distinct rows that the model misses most, by `error_rank`, with each feature's Shapley value.
 
-    A row cannot be among them if its own batch already has `limit` greater errors. Only the others are shuffled to
-    find copies, and only the final ones are explained.
+    A row cannot be among them if its own task has already seen `limit` greater errors. Only the others are shuffled
+    to find copies, and only the final ones are explained.
     """
+    finder, features = LeafFinder(model), model.features
 
-    def is_contender(residuals: pa.Array) -> pa.Array:
-        errors = np.abs(as_doubles(residuals))
-        return pa.array(errors >= np.unique(errors)[-limit:].min(initial=np.inf))
-
-    contends = F.arrow_udf(is_contender, "boolean").asNondeterministic()
-    contenders = score_residuals(rows, model, label).where(contends("residual")).distinct()
+    def keep_contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        greatest = np.empty(0)
+        for batch in batches:
+            predicted = finder.predict(bin_columns([batch[name] for name in features], finder.cuts))
+            errors = np.abs(as_doubles(batch[label]) - predicted)
+            greatest = np.union1d(greatest, errors)[-limit:]
+            yield batch.append_column(PREDICTION, pa.array(predicted)).filter(errors >= greatest.min(initial=np.inf))
+
+    require_columns(rows, features)
+    scored = labelled(rows, label).mapInArrow(keep_contenders, StructType([*rows.schema]).add(PREDICTION, "double"))
+    contenders = scored.withColumn("residual", residual(label, PREDICTION)).distinct()
     order = [F.abs("residual").desc(), *[F.asc_nulls_last(name) for name in tie_breakers]]
     worst = top_rows(contenders, order, limit, "error_rank")
     return per_feature(explain(worst, model), model.features, worst.columns)
@@ -96,10 +109,11 @@ def explain_worst_errors(
 def _backtest(rows: DataFrame, registry: ModelRegistry, versions: Sequence[ModelVersion], label: str) -> DataFrame:
     loaded = [(entry, model) for entry, model in zip(versions, registry.load_versions(versions)) if model]
     by_run = {entry.run_id: model for entry, model in loaded}
+    sizes = {run_id: model.n_trees for run_id, model in by_run.items() if isinstance(model, TreeEnsemble)}
     described = local_rows(
         rows.sparkSession,
-        [(list(by_run).index(entry.run_id), entry.model_name, entry.version, model.n_trees) for entry, model in loaded],
+        [(list(by_run).index(run_id), name, version, sizes.get(run_id)) for (name, version, run_id, *_), _ in loaded],
         "candidate int, model_name string, version string, n_trees int",
     )
-    errors = errors_per_candidate(spread(rows), label, [prediction(model) for model in by_run.values()])
+    errors = errors_per_candidate(spread(rows), label, [any_prediction(model) for model in by_run.values()])
     return described.join(errors, "candidate").drop("candidate")

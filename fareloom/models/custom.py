@@ -1,4 +1,4 @@
-"""Score and explain with any Python object that has a `predict` method."""
+"""Score with any Python object that has a `predict` method."""
 
 from __future__ import annotations
 
@@ -14,17 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.folders import Folder
-from fareloom.functions.hashing import SEED, random_bits
-from fareloom.functions.numeric import double_sql
-from fareloom.models.leaves import as_doubles
-from fareloom.models.shapley import as_list_array
 from fareloom.operators.conform import require_columns
-from fareloom.runtime import materialize, spread
 from fareloom.schemas import PREDICTION
 
 PREDICTOR_FILE = "predictor.pickle"
-# Each donor stands for this many randomly chosen rows with similar predictions.
-ROWS_PER_DONOR = 128
 
 
 class Predictor(Protocol):
@@ -71,53 +64,3 @@ def score_custom(rows: DataFrame, model: CustomModel, output: str = PREDICTION)
     """Add the predictor's output to a table or stream, one Arrow batch at a time."""
     require_columns(rows, model.features)
     return rows.withColumn(output, model.prediction())
-
-
-def explain_custom(rows: DataFrame, model: CustomModel, row_id: str, n_donors: int = 32, seed: int = SEED) -> DataFrame:
-    """Add the prediction, `base_value` and estimated `shap_values`, with the whole table as the background.
-
-    Each row is reached from a few donor rows by switching one feature at a time, in a random order and in its
-    reverse; a feature is credited with the change it causes. True Shapley values average to zero over their own
-    background, so subtracting each feature's mean over the table removes the donors' bias. That makes the result
-    exact for an additive predictor, and leaves only its interactions to the estimate.
-    """
-    require_columns(rows, model.features)
-    donors = _representative_rows(rows, model, row_id, n_donors, seed)
-    generator = np.random.default_rng(seed)
-    orders = [generator.permutation(len(model.features)) for _ in donors]
-    walks = [(donor, order[::direction]) for donor, order in zip(donors, orders) for direction in (1, -1)]
-
-    def credits(*columns: pa.Array) -> pa.Array:
-        targets = np.array([as_doubles(column) for column in columns])
-        return as_list_array(sum(_walk(model, donor, targets, order) for donor, order in walks).T / len(walks))
-
-    walked = spread(rows).withColumn("_credits", F.arrow_udf(credits, "array<double>")(*model.features))
-    walked = materialize(score_custom(walked, model))
-    slots = [f"_credits[{index}]" for index in range(len(model.features))]
-    base_value, *means = walked.selectExpr(f"avg({PREDICTION})", *[f"avg({slot})" for slot in slots]).first()
-    centred = ", ".join(f"{slot} - {double_sql(mean)}" for slot, mean in zip(slots, means))
-    explained = walked.selectExpr("*", f"{double_sql(base_value)} AS base_value", f"array({centred}) AS shap_values")
-    return explained.drop("_credits")
-
-
-def _representative_rows(rows: DataFrame, model: CustomModel, row_id: str, count: int, seed: int) -> np.ndarray:
-    """Up to `count` rows at evenly spaced quantiles of the prediction, so that no outlier becomes a donor."""
-    drawn = rows.orderBy(random_bits(seed, row_id)).limit(count * ROWS_PER_DONOR).select(*model.features).toArrow()
-    pool = np.array([as_doubles(column.combine_chunks()) for column in drawn.columns]).T
-    if len(pool) <= count:
-        return pool
-    ranked = np.argsort(model.predict(pd.DataFrame(pool, columns=list(model.features), copy=True)), kind="stable")
-    return pool[ranked[(2 * np.arange(count) + 1) * len(pool) // (2 * count)]]
-
-
-def _walk(model: CustomModel, donor: np.ndarray, targets: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """A features-by-rows matrix of how the prediction moves as each feature turns from the donor's to the row's."""
-    current = np.repeat(donor[:, None], targets.shape[1], axis=1)
-    names = pd.Index(model.features)
-    changes = np.empty_like(targets)
-    before = model.predict(pd.DataFrame([donor], columns=names))
-    for feature in order:
-        current[feature] = targets[feature]
-        after = model.predict(pd.DataFrame(current.copy().T, columns=names))
-        changes[feature], before = after - before, after
-    return changes

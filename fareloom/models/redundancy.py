@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import finite_sql
-from fareloom.models.boosting import Boosting, best_split
+from fareloom.models.boosting import MAX_BINS, Boosting, best_split
+from fareloom.models.histograms import Edges, quantile_edges
 from fareloom.models.leaves import MISSING_BIN, as_doubles, bin_columns
 from fareloom.operators.features import feature_values, labelled
 from fareloom.operators.ordering import value_ranks
@@ -27,7 +28,7 @@ from fareloom.runtime import local_rows
 
 CUTOFF = 0.5
 FITTED, HELD_OUT = 0, 1
-ONE_FEATURE_MODEL = Boosting(n_trees=50, max_depth=1, learning_rate=0.6)
+ONE_FEATURE_MODEL = Boosting(n_trees=20, max_depth=3, learning_rate=0.6)
 # A model whose spread is this small a share of its level is constant but for rounding.
 CONSTANT_SPREAD = 1e-12
 
@@ -47,16 +48,18 @@ class Merge(NamedTuple):
 def binned_distances(rows: DataFrame, features: Sequence[str], label: str, bins: int = 32) -> Distances:
     """Distances from bin means, over the rows in which the label and every feature are finite."""
     complete = rows.where(" AND ".join(f"{finite_sql(name)} IS NOT NULL" for name in (*features, label)))
-    cells = _pair_cells(complete, sorted(features), label, bins, held_out=F.lit(False))
+    features = sorted(features)
+    cells = _pair_cells(complete, features, label, _bin_cuts(complete, features, bins), held_out=F.lit(False))
     return _distances(cells, _bin_means, test_on=FITTED)
 
 
 def learned_distances(
-    rows: DataFrame, features: Sequence[str], label: str, held_out: Column, bins: int = 64
+    rows: DataFrame, features: Sequence[str], label: str, held_out: Column, bins: int = MAX_BINS
 ) -> Distances:
-    """Distances from boosted stumps that handle missing values, tested on `held_out` rows that they never saw."""
-    cells = _pair_cells(labelled(rows, label), sorted(features), label, bins, held_out)
-    return _distances(cells, _boosted_steps, test_on=HELD_OUT)
+    """Distances from boosted trees on the trainer's own thresholds, tested on `held_out` rows that they never saw."""
+    rows, features = labelled(rows, label), sorted(features)
+    (cuts,) = quantile_edges(rows, features, [~held_out], bins)
+    return _distances(_pair_cells(rows, features, label, cuts, held_out), _boosted_steps, test_on=HELD_OUT)
 
 
 def single_linkage(distances: Distances, cutoff: float) -> list[Merge]:
@@ -117,12 +120,12 @@ def clustered_importance(
 
 
 def _pair_cells(
-    rows: DataFrame, features: Sequence[str], label: str, bins: int, held_out: Column
+    rows: DataFrame, features: Sequence[str], label: str, cuts: Edges, held_out: Column
 ) -> dict[tuple[str, str], np.ndarray]:
     """For each two features, an array by (row count or label sum, held out or not, first bin, second bin)."""
-    cuts = _bin_cuts(rows.where(~held_out), features, bins)
     pairs = list(combinations(range(len(features)), 2))
-    shape = (2, bins + 1, bins + 1)
+    n_bins = max(map(len, cuts)) + 2
+    shape = (2, n_bins, n_bins)
     size = math.prod(shape)
 
     def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +136,8 @@ def _pair_cells(
             row_starts = (sides.to_numpy() * shape[1] + binned) * shape[2]
             for pair, (a, b) in enumerate(pairs):
                 cells = row_starts[a] + binned[b]
-                counts[pair] += np.bincount(cells, None, size)
-                sums[pair] += np.bincount(cells, weights, size)
+                np.add.at(counts[pair], cells, 1.0)
+                np.add.at(sums[pair], cells, weights)
         occupied = np.flatnonzero(counts)
         yield pa.record_batch({"cell": occupied, "n": counts.take(occupied), "total": sums.take(occupied)})
 
@@ -179,13 +182,19 @@ def _bin_means(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 
 def _boosted_steps(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    settings = ONE_FEATURE_MODEL
     fitted = np.full(len(counts), sums.sum() / max(counts.sum(), 1))
-    for _ in range(settings.n_trees):
-        split = best_split(counts[None], (sums - counts * fitted)[None], [len(counts) - 1], settings)
-        if split is None:
-            break
-        goes_left = np.arange(len(counts)) <= split.edge + 1
-        goes_left[MISSING_BIN] = split.missing_left
-        fitted += np.where(goes_left, *(settings.learning_rate * split.sums / (split.counts + settings.l2)))
+    for _ in range(ONE_FEATURE_MODEL.n_trees):
+        fitted += _tree_steps(counts, sums - counts * fitted, ONE_FEATURE_MODEL.max_depth)
     return fitted
+
+
+def _tree_steps(counts: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray | float:
+    """What one tree adds to each bin. Within a branch, the bins of other branches count as empty."""
+    settings = ONE_FEATURE_MODEL
+    split = best_split(counts[None], residuals[None], [len(counts) - 1], settings) if depth else None
+    if split is None:
+        return settings.learning_rate * residuals.sum() / (counts.sum() + settings.l2)
+    goes_left = np.arange(len(counts)) <= split.edge + 1
+    goes_left[MISSING_BIN] = split.missing_left
+    left, right = (_tree_steps(counts * side, residuals * side, depth - 1) for side in (goes_left, ~goes_left))
+    return np.where(goes_left, left, right)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.models.custom import CustomModel
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.leaves import MISSING_BIN, LeafFinder, as_doubles, bin_columns
 from fareloom.operators.conform import require_columns
@@ -27,10 +28,15 @@ def prediction(model: TreeEnsemble, substitutes: Mapping[str, str] | None = None
     return F.arrow_udf(predict, "double")(*[(substitutes or {}).get(name, name) for name in model.features])
 
 
-def score(rows: DataFrame, model: TreeEnsemble, output: str = PREDICTION) -> DataFrame:
+def any_prediction(model: TreeEnsemble | CustomModel) -> Column:
+    """The prediction of either kind of model, from the columns named after its inputs."""
+    return prediction(model) if isinstance(model, TreeEnsemble) else model.prediction()
+
+
+def score(rows: DataFrame, model: TreeEnsemble | CustomModel, output: str = PREDICTION) -> DataFrame:
     """Add the model's prediction to a table or stream. An absent input raises `SchemaError`."""
     require_columns(rows, model.features)
-    return rows.withColumn(output, prediction(model))
+    return rows.withColumn(output, any_prediction(model))
 
 
 def staged_errors(rows: DataFrame, model: TreeEnsemble, label: str) -> DataFrame:

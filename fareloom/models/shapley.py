@@ -8,7 +8,7 @@ the row passes. Those few cases are tabulated once per model, and tasks just loo
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from itertools import groupby
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from fareloom.models.scoring import prediction
 from fareloom.operators.conform import require_columns
 from fareloom.operators.features import feature_name, feature_vector
 
-# The tables travel to every task, so their total size is bounded.
+# A task holds the tables of one step in memory, so their total size is bounded.
 MAX_TABLE_ENTRIES = 32_000_000
 # Leaves that test the same features share a table, as long as it stays within both limits.
 MAX_SHARED_ROWS = 1_024
@@ -32,6 +32,10 @@ MAX_SHARING_LEAVES = 62
 ADDITIVITY_TOLERANCE = 1e-6
 
 
+class TablesTooLarge(ValueError):
+    """Some trees need more than `MAX_TABLE_ENTRIES` together."""
+
+
 class ShapleyTables(NamedTuple):
     """A model's contributions as lookup tables. Each feature's bin adds an offset to the position to read in each."""
 
@@ -62,7 +66,7 @@ def tabulate(model: TreeEnsemble) -> ShapleyTables:
     by_players = groupby(sorted(range(len(players)), key=players.__getitem__), key=players.__getitem__)
     groups = [group for features, leaves in by_players if features for group in _groups(admits, features, [*leaves])]
     if sum(group.n_rows * len(group.features) for group in groups) > MAX_TABLE_ENTRIES:
-        raise ValueError("the model's paths test too many different features to tabulate its Shapley values")
+        raise TablesTooLarge("the paths test too many different features to tabulate their Shapley values")
     offset_type = np.min_scalar_type(max((group.n_rows for group in groups), default=0))
     offsets = [np.zeros((len(by_bin), len(groups)), offset_type) for by_bin in admits]
     for index, group in enumerate(groups):
@@ -129,15 +133,41 @@ def _contributions(leaf_values: np.ndarray, cover_shares: np.ndarray) -> np.ndar
 
 
 def explain(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Add `base_value` and the array `shap_values`, in the order of the model's inputs. They sum to the prediction."""
+    """Add `base_value` and the array `shap_values`, in the order of the model's inputs. They sum to the prediction.
+
+    Shapley values add up over trees, so a model with too large tables is explained in several steps.
+    """
     require_columns(rows, model.features)
-    tables = tabulate(model)
+    base_value, earlier = 0.0, []
+    for tables in _tabulate_in_groups(model):
+        rows = rows.withColumn("_shap_values", _adding(tables)(*model.features, *earlier))
+        base_value, earlier = base_value + tables.base_value, ["_shap_values"]
+    explained = rows.withColumns({"base_value": F.lit(base_value), "shap_values": F.col("_shap_values")})
+    return explained.drop("_shap_values")
+
+
+def _tabulate_in_groups(model: TreeEnsemble) -> Iterator[ShapleyTables]:
+    try:
+        yield tabulate(model)
+    except TablesTooLarge:
+        first, last = model.nodes[0].tree_id, model.nodes[-1].tree_id
+        if first == last:
+            raise
+        for _, half in groupby(model.nodes, lambda node: 2 * node.tree_id > first + last):
+            yield from _tabulate_in_groups(TreeEnsemble(model.features, tuple(half)))
+
+
+def _adding(tables: ShapleyTables) -> Callable[..., Column]:
+    """A function of the inputs, and maybe of earlier trees' values, that gives the values with those of `tables`."""
+    width = len(tables.cuts)
 
     def shapley_values(*columns: pa.Array) -> pa.Array:
-        return as_list_array(tables.explain(bin_columns(columns, tables.cuts)))
+        values = tables.explain(bin_columns(columns[:width], tables.cuts))
+        for earlier in columns[width:]:
+            values += earlier.flatten().to_numpy().reshape(-1, width)
+        return as_list_array(values)
 
-    values = F.arrow_udf(shapley_values, "array<double>")(*model.features)
-    return rows.withColumns({"base_value": F.lit(tables.base_value), "shap_values": values})
+    return F.arrow_udf(shapley_values, "array<double>")
 
 
 def require_additivity(explained: DataFrame, model: TreeEnsemble) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A rule-based fare estimate: a baseline for learned models, and an example of a custom predictor."""
+"""Two custom predictors: a rule-based baseline for learned models, and business rules around a learned model."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+
+from fareloom.models.ensemble import TreeEnsemble
+from fareloom.models.leaves import LeafFinder, bin_columns
 
 TARIFF_INPUTS = ("trip_distance", "trip_duration", "trip_pickup_hour")
 
@@ -26,3 +30,15 @@ class MeteredTariff:
         fare = self.flag_fall + self.per_mile * miles + self.per_minute * minutes
         first, last = self.rush_hours
         return np.where((first <= hour) & (hour <= last), fare * self.rush_factor, fare)
+
+
+class Surcharged:
+    """A tree model's fare times `factor`, but at least `minimum`."""
+
+    def __init__(self, model: TreeEnsemble, factor: float, minimum: float):
+        self.features, self.finder = model.features, LeafFinder(model)
+        self.factor, self.minimum = factor, minimum
+
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        bins = bin_columns([pa.array(rows[name].to_numpy(np.float64)) for name in self.features], self.finder.cuts)
+        return np.maximum(self.factor * self.finder.predict(bins), self.minimum)

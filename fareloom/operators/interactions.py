@@ -28,7 +28,7 @@ def with_interaction_partner(attributions: DataFrame, features: Sequence[str] |
     """
     names = attributions.select(*MODEL_FEATURE).distinct().groupBy("model")
     names = materialize(names.agg(F.expr("array_sort(collect_list(feature)) AS names")))
-    points = materialize(only_features(_with_sibling_values(attributions, names), features))
+    points = only_features(_with_sibling_values(attributions, names), features)
     scores = attach_summary(_partner_scores(points), names, ["model"]).selectExpr(
         *MODEL_FEATURE, "sibling_no", "names[sibling_no] AS partner", "partner_score"
     )
@@ -60,10 +60,12 @@ def zoom_with_partner(
 
 
 def _with_sibling_values(attributions: DataFrame, names: DataFrame) -> DataFrame:
-    """Each attribution with `siblings`: its instance's value of every feature of the model, in name order."""
-    instances = attributions.groupBy(*INSTANCE).agg(
-        F.expr("map_from_entries(collect_list(struct(feature, struct(feature_value, shap_value)))) AS cells")
-    )
+    """Each attribution with `siblings`: its instance's value of every feature of the model, in name order.
+
+    What is written down is one row per instance. The siblings are repeated for each feature only as that is read.
+    """
+    cells = F.expr("map_from_entries(collect_list(struct(feature, struct(feature_value, shap_value)))) AS cells")
+    instances = materialize(attributions.groupBy(*INSTANCE).agg(cells))
     aligned = attach_summary(instances, names, ["model"]).selectExpr(
         *INSTANCE, "cells", "transform(names, name -> cells[name].feature_value) AS siblings"
     )

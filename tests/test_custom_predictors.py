@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from fareloom.models.custom import CustomModel, explain_custom, score_custom
+from fareloom.models.custom import CustomModel, score_custom
+from fareloom.models.custom_shapley import explain_custom
 from fareloom.models.tariff import TARIFF_INPUTS, MeteredTariff
 from fareloom.plans import explanation
 from fareloom.runtime import local_rows
@@ -43,6 +44,17 @@ def test_an_additive_predictor_is_explained_exactly(spark):
     assert np.stack(found.shap_values) == pytest.approx(terms - terms.mean(axis=0), abs=1e-8)
 
 
+def test_a_rare_zip_code_with_its_own_rate_is_explained_without_bias(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 167 = 0, 1, 2 + id % 50) AS zip", "1 + id % 9 AS miles")
+    model = CustomModel(predictor_of(lambda rows: rows.miles * np.where(rows.zip == 1, 3, 1)), ["zip", "miles"])
+    found = as_pandas(explain_custom(rows, model, "id"))
+    rare, miles, estimate = found.zip == 1, found.miles, np.stack(found.shap_values)[:, 0]
+    exact = rare * miles.mean() - (rare * miles).mean() + (rare - rare.mean()) * miles
+    for group in (rare, ~rare & (miles <= 2), ~rare & (miles >= 8)):
+        assert estimate[group].mean() == pytest.approx(exact[group].mean(), rel=0.05)
+    assert_same_rows(explain_custom(rows.repartition(3), model, "id"), explain_custom(rows, model, "id"))
+
+
 def test_tariff_explanations_are_close_to_those_over_all_donors(spark, sample_dir):
     rows = as_pandas(read_table(spark, sample_dir, "stored_features")).set_index("trip_sk").sort_index()
     inputs = rows[list(TARIFF_INPUTS)]

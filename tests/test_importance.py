@@ -6,16 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.models import redundancy
+from fareloom.models import ensemble, redundancy, shapley
 from fareloom.models.assessment import permutation_importance
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.operators import attributions as views
 from fareloom.operators.interactions import with_interaction_partner
-from fareloom.plans import explanation
+from fareloom.plans import evaluation, explanation
 from fareloom.runtime import local_rows
 from fareloom.schemas import ATTRIBUTIONS
+from fareloom.sources.readers import read_table
 from tests import brute_force
-from tests.support import as_pandas, assert_same_rows, rows_of
+from tests.support import as_pandas, assert_same_rows, physical_plan, rows_of
 
 
 def test_permutation_importance_is_near_its_expectation_over_all_donors(spark):
@@ -25,6 +26,7 @@ def test_permutation_importance_is_near_its_expectation_over_all_donors(spark):
     table = local_rows(spark, [row.values() for row in rows] * 500, "a double, b double, unused double, y double")
     found = rows_of(permutation_importance(table, model, "y"))
     assert sorted(row[0] for row in found) == ["a", "b", "unused"]
+    assert_same_rows(permutation_importance(table.repartition(5), model, "y"), found)
     for feature, n, base_mae, resampled_mae, increase in found:
         mixed = [{**row, feature: donor[feature]} for row in rows for donor in rows]
         errors = np.abs([row["y"] - brute_force.predict(model, row) for row in mixed])
@@ -54,6 +56,13 @@ def test_a_copy_of_a_feature_joins_its_cluster(spark, learned):
     assert clusters == {("copy", "copy"), ("x", "copy"), ("z", "z"), ("k", "k")}
 
 
+def test_a_redundancy_in_single_zip_codes_needs_the_full_resolution(spark):
+    rows = spark.range(24_000).selectExpr("id", "id % 240 AS zip", "int(id % 240 IN (17, 101, 203)) AS airport")
+    arguments = (rows.selectExpr("*", "10D * airport AS y"), ["zip", "airport"], "y", F.col("id") >= 19_200)
+    assert redundancy.learned_distances(*arguments)["airport", "zip"] < 0.01
+    assert redundancy.learned_distances(*arguments, bins=64)["airport", "zip"] > redundancy.CUTOFF
+
+
 def test_learned_models_find_distance_and_duration_redundant(spark, sample_dir):
     pairs = as_pandas(explanation.feature_redundancy_learned(spark, sample_dir))
     linked = pairs[pairs.cluster_a == pairs.cluster_b]
@@ -115,3 +124,20 @@ def test_zooming_does_not_change_the_partner(spark, sample_dir):
     points = explanation.shap_interaction(spark, sample_dir).where("model = 'forest' AND feature = 'trip_distance'")
     expected = points.where("feature_value BETWEEN 0 AND 5").drop("model", "feature", "partner_score")
     assert_same_rows(explanation.shap_partner_zoom(spark, sample_dir), expected)
+
+
+def test_a_model_too_large_for_one_step_is_explained_in_groups_of_trees(spark, monkeypatch):
+    model = brute_force.random_model(["a", "b"], [3] * 9)
+    rows = spark.range(60).selectExpr("double(id % 10) AS a", "nullif(id div 6, 3) AS b")
+    whole = rows_of(shapley.explain(rows, model))
+    monkeypatch.setattr(shapley, "MAX_TABLE_ENTRIES", 100)
+    in_groups = shapley.explain(rows, model)
+    assert physical_plan(in_groups).count("ArrowEvalPython") > 1
+    assert_same_rows(in_groups, whole)
+
+
+def test_versions_with_too_many_nodes_together_are_assessed_in_groups(spark, sample_dir, monkeypatch):
+    whole = rows_of(evaluation.model_version_backtest(spark, sample_dir))
+    sizes = read_table(spark, sample_dir, "model_nodes").groupBy("run_id").count()
+    monkeypatch.setattr(ensemble, "MAX_NODES", sizes.agg(F.max("count")).first()[0])
+    assert_same_rows(evaluation.model_version_backtest(spark, sample_dir), whole)

@@ -64,6 +64,11 @@ def test_ranking_a_large_group_takes_no_single_task_or_cross_join(plan_of, name)
     assert "_slice" in plan
 
 
+def test_the_worst_errors_are_scored_once_and_explained_once(plan_of):
+    steps = re.findall(r"ArrowEvalPython|MapInArrow", plan_of("explain_worst_errors"))
+    assert steps == ["ArrowEvalPython", "MapInArrow"]
+
+
 def test_unused_columns_and_rows_are_not_read(plan_of):
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz>" in plan_of("pickup_hour")
     assert "note" not in plan_of("model_feature_select")
