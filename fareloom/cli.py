@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from fareloom.jobs import experiments, inference, ingest, reports, training
 from fareloom.jobs.backtest import backtest_monthly_retraining
+from fareloom.jobs.promotion import promote_challengers
 from fareloom.operators.features import with_features
 from fareloom.plans.index import all_queries
-from fareloom.schemas import EVAL_PAIRS, PREDICTION_LOG, SCORING_REQUESTS, TRIPS
+from fareloom.schemas import EVAL_PAIRS, KEY, LINEAGE, PREDICTION, PREDICTION_LOG, SCORING_REQUESTS, TRIPS
 from fareloom.session import build_session
 from fareloom.settings import Settings, load_settings
 from fareloom.sources.readers import read_source
@@ -63,7 +64,8 @@ class Commands:
 
     def continue_champion(self) -> DataFrame:
         """Boost further trees on top of the champion and register the result as the challenger."""
-        return experiments.continue_champion(with_features(self._trips()), self.warehouse, self.options.run_time)
+        trips, options = with_features(self._trips()), self.options
+        return experiments.continue_champion(trips, self.warehouse, options.run_time, options.n_trees)
 
     def backtest(self) -> DataFrame:
         """Replay the monthly retraining over the trips' history, skipping months already done."""
@@ -75,6 +77,14 @@ class Commands:
         self.warehouse.registry.set_alias(challenger.model_name, CHAMPION, challenger.version)
         return f"version {challenger.version} of {challenger.model_name} is the champion"
 
+    def promote_if_better(self) -> DataFrame:
+        """Make each model's challenger its champion if it does better on the held-out trips."""
+        return promote_challengers(with_features(self._trips()), self.warehouse, self.options.run_time)
+
+    def score_all_keys(self) -> DataFrame:
+        """Score the whole feature table and log it."""
+        return inference.score_all_keys(self.warehouse, self.options.run_time)
+
     def score_mock(self) -> DataFrame:
         """The weekly job: score mock trips drawn from the feature table and log them."""
         return inference.score_mock_trips(self.warehouse.features(), *self._scoring_context(), self.options.n_trips)
@@ -89,7 +99,8 @@ class Commands:
 
     def backfill(self) -> list[str]:
         """Catch up on the Monday runs that the scoring requests were due for."""
-        return inference.backfill_weeks(self._requests(), self.warehouse.registry.open(), self.warehouse)
+        registry, warehouse, run_time = self._scoring_context()
+        return inference.backfill_weeks(self._requests(), registry, warehouse, until=run_time)
 
     def compact_log(self) -> DataFrame:
         """Rewrite the prediction log by date without the copies left by retried appends."""
@@ -104,9 +115,9 @@ class Commands:
         return reports.report_explanations(self.warehouse.features(), self.warehouse.registry.open(), self.warehouse)
 
     def report_plots(self) -> DataFrame:
-        """Write the attributions and the tables behind the beeswarm, dependence, interaction and waterfall plots."""
-        warehouse = self.warehouse
-        return reports.report_explanation_plots(warehouse.features(), warehouse.registry.open(), warehouse)
+        """Write the attributions and the table behind each of their plots."""
+        warehouse, trips = self.warehouse, with_features(self._trips())
+        return reports.report_explanation_plots(warehouse.features(), trips, warehouse.registry.open(), warehouse)
 
     def follow_trips(self) -> None:
         """Stream the trips folder into the feature table and the daily feature ranges."""
@@ -128,11 +139,12 @@ class Commands:
 
     def follow_log(self) -> None:
         """Follow the prediction log: serve each trip's latest prediction and match predictions to fares."""
-        log = self._stream(self.warehouse.prediction_log.appended_files, PREDICTION_LOG)
+        columns = StructType([PREDICTION_LOG[name] for name in (KEY, PREDICTION, *LINEAGE)])
+        log = read_stream(self.warehouse.spark, self.warehouse.prediction_log.appended_files, columns, optional=[KEY])
         trips = self._stream(self.warehouse.settings.trips, TRIPS)
         self._run(
             scoring.serve_latest_predictions(log, self.warehouse),
-            quality.match_predictions_to_fares(log, trips, self.warehouse),
+            quality.match_predictions_to_fares(log, trips, self.warehouse, history=self._trips()),
         )
 
     def follow_pairs(self) -> None:
@@ -181,6 +193,7 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
             jobs[name].set_defaults(command=method)
             if name.startswith("follow_"):
                 jobs[name].add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
+    jobs["continue_champion"].add_argument("--n-trees", type=int, default=10)
     jobs["score_mock"].add_argument("--n-trips", type=int, default=2)
     jobs["follow_pairs"].add_argument("--pairs", required=True)
     jobs["import_tables"].add_argument("--data-dir", required=True)

@@ -7,13 +7,13 @@ A batch is named after its job and run time, so repeating a run adds nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.schedule import next_weekly_run, wall_clock
-from fareloom.models.scoring import prediction, score
+from fareloom.models.scoring import any_prediction, score
 from fareloom.operators.conform import conform, narrow_integers, require_columns, select_inputs
 from fareloom.operators.predictions import (
     compaction_summary,
@@ -23,7 +23,7 @@ from fareloom.operators.predictions import (
     without_retried_rows,
 )
 from fareloom.operators.resample import resample_columns
-from fareloom.runtime import together
+from fareloom.runtime import materialize, scratch_scope, together
 from fareloom.schemas import KEY, LINEAGE, PREDICTION
 from fareloom.sources.registry import AliasedModel, ModelRegistry
 from fareloom.sources.tables import Table
@@ -32,7 +32,7 @@ from fareloom.sources.warehouse import Warehouse
 
 def score_and_stamp(rows: DataFrame, model: AliasedModel, run_time: Column) -> DataFrame:
     """Rows as the log stores them: with the prediction, the run time, the model's URI and its run id."""
-    return with_lineage(score(rows, model.trees), run_time, model.uri, model.version.run_id)
+    return with_lineage(score(rows, model.model), run_time, model.uri, model.version.run_id)
 
 
 def score_mock_trips(
@@ -43,7 +43,7 @@ def score_mock_trips(
     The run time seeds the draws, so each week gets new trips and a repeated run the same ones.
     """
     model, batch = registry.load_for_scoring(warehouse.settings.model_name), _batch_name("mock", run_time)
-    inputs = model.trees.features
+    inputs = model.features
     mock_trips = resample_columns(select_inputs(features, inputs), n_trips, seed=batch).drop("row_no")
     scored = score_and_stamp(narrow_integers(mock_trips, inputs), model, wall_clock(run_time))
     return _log_batch(scored, warehouse.prediction_log, batch)
@@ -54,7 +54,7 @@ def score_requests(
 ) -> DataFrame:
     """Log one prediction per distinct request and return them. Requests with an oversized integer are quarantined."""
     model, batch = registry.load_for_scoring(warehouse.settings.model_name), _batch_name("requests", run_time)
-    accepted, set_aside = conform(requests, model.trees.features, ["request_id"])
+    accepted, set_aside = conform(requests, model.features, ["request_id"])
     scored = score_and_stamp(accepted.distinct(), model, wall_clock(run_time))
     _, logged = together(
         warehouse.spark,
@@ -69,22 +69,28 @@ def score_feature_table(
 ) -> DataFrame:
     """Log a prediction for every feature row that has none yet, and return the new ones.
 
-    Every row is scored from its features as stored. An integer too wide for the log's column is logged as null.
+    Every row is scored and logged with its features as stored, for which the log's integer columns widen if need be.
     """
-    model, log = registry.load_for_scoring(warehouse.settings.model_name), warehouse.prediction_log
-    pending = select_inputs(features, model.trees.features, [KEY])
+    log = warehouse.prediction_log
     if log.exists() and KEY in (logged := log.read()).columns:
-        pending = not_yet_scored(pending, logged)
-    as_logged = {name: F.col(name).try_cast("int") for name, kind in pending.dtypes if kind == "bigint"}
-    scored = score_and_stamp(pending, model, wall_clock(run_time)).withColumns(as_logged)
-    return _log_batch(scored, log, _batch_name("features", run_time))
+        features = not_yet_scored(features, logged)
+    return _score_keys(features, registry, warehouse, run_time, "features")
+
+
+def score_all_keys(warehouse: Warehouse, run_time: dt.datetime, registry: ModelRegistry | None = None) -> DataFrame:
+    """Log a prediction for every row of the feature table, scored before or not, and return them.
+
+    The warehouse's settings name the tables and the model, which may be trees or a custom predictor. It comes from
+    the warehouse's own registry unless another is given.
+    """
+    return _score_keys(warehouse.features(), registry or warehouse.registry.open(), warehouse, run_time, "all-keys")
 
 
 def score_with_every_model(features: DataFrame, registry: ModelRegistry, run_time: dt.datetime) -> DataFrame:
     """One stamped prediction per key and usable registered model, from a single scan of the features."""
     models = registry.load_all_for_scoring()
-    require_columns(features, [name for model in models for name in model.trees.features])
-    fares = {f"fare_{index}": prediction(model.trees) for index, model in enumerate(models)}
+    require_columns(features, [name for model in models for name in model.features])
+    fares = {f"fare_{index}": any_prediction(model.model) for index, model in enumerate(models)}
     outputs = []
     for model, fare in zip(models, fares):
         stamp = (model.version.model_name, model.version.version, model.uri, model.version.run_id)
@@ -96,36 +102,50 @@ def score_with_every_model(features: DataFrame, registry: ModelRegistry, run_tim
 
 
 def backfill_weeks(
-    requests: DataFrame, registry: ModelRegistry, warehouse: Warehouse, announce: Callable[[str], None] | None = None
+    requests: DataFrame,
+    registry: ModelRegistry,
+    warehouse: Warehouse,
+    announce: Callable[[str], None] | None = None,
+    until: dt.datetime | None = None,
 ) -> list[str]:
-    """Catch up on Monday runs: log one batch per week that has requests, oldest first, and return the batch names.
+    """Catch up on the Monday runs that were due by `until` (by default on all), and return the batches' names.
 
-    `announce` is called with each batch's name once it can be read, and only then is the week recorded as finished.
-    After a stop between the two, the week is announced again but not logged again. All open weeks are scored in one
-    pass over the requests. A finished week is not reopened for requests that arrive later.
+    Every request that the log lacks is scored under its own due time, one batch per week, oldest first, in a single
+    pass. Requests that arrive after their week was logged make a further batch. `announce` is called with each
+    batch's name once it can be read, and only then is the batch recorded as finished. After a stop between the two,
+    it is announced again but not logged again.
     """
-    progress = warehouse.prediction_log.folder / "_finished_weeks"
-    finished = progress.names("week-*")
-    week = F.expr("'week-' || date(prediction_timestamp)")
-    pending = requests.withColumn("prediction_timestamp", next_weekly_run("requested_at")).where(~week.isin(finished))
-    if pending.isEmpty():
-        return []
-    model = registry.load_for_scoring(warehouse.settings.model_name)
-    scored = score_and_stamp(pending.distinct(), model, F.col("prediction_timestamp"))
-    completed = []
-    for name in warehouse.prediction_log.append_each(scored.select("request_id", PREDICTION, *LINEAGE), week):
-        if announce:
-            announce(name)
-        progress.write_file(name, b"")
-        completed.append(name)
+    log, completed = warehouse.prediction_log, []
+    progress, written = log.folder / "_finished_weeks", log.appended_names("week-*")
+
+    def finish(names: Iterable[str]) -> None:
+        for name in names:
+            if announce:
+                announce(name)
+            progress.write_file(name, b"")
+            completed.append(name)
+
+    finish(sorted(set(written) - set(progress.names("week-*"))))
+    pending = requests.distinct().withColumn("prediction_timestamp", next_weekly_run("requested_at"))
+    if until:
+        pending = pending.where(F.col("prediction_timestamp") <= wall_clock(until))
+    if log.exists() and "request_id" in (logged := log.read()).columns:
+        pending = pending.join(logged.select("request_id").dropna().distinct(), "request_id", "left_anti")
+    with scratch_scope(warehouse.spark):
+        if not (pending := materialize(pending)).isEmpty():
+            model = registry.load_for_scoring(warehouse.settings.model_name)
+            scored = score_and_stamp(pending, model, F.col("prediction_timestamp"))
+            week = F.expr("'week-' || date(prediction_timestamp)")
+            batch = F.when(week.isin(written), F.concat(week, F.lit(f"-late-{log.version()}"))).otherwise(week)
+            finish(log.append_each(scored.select("request_id", PREDICTION, *LINEAGE), batch))
     return completed
 
 
 def compact_log(log: DataFrame, target: Table) -> DataFrame:
     """Publish the log without retried rows as `target`, one folder per prediction date, and summarize the change.
 
-    `target` may be the table that `log` was read from. Rebalancing splits a large date over several files and
-    merges small ones.
+    `target` may be the table that `log` was read from; if rows were appended since, this raises `FileExistsError`
+    and loses none. Rebalancing splits a large date over several files and merges small ones.
     """
     if KEY not in log.columns:
         log = log.withColumn(KEY, F.lit(None).cast("string"))
@@ -135,6 +155,15 @@ def compact_log(log: DataFrame, target: Table) -> DataFrame:
     return compaction_summary(log, target.read())
 
 
+def _score_keys(
+    features: DataFrame, registry: ModelRegistry, warehouse: Warehouse, run_time: dt.datetime, job: str
+) -> DataFrame:
+    model = registry.load_for_scoring(warehouse.settings.model_name)
+    scored = score_and_stamp(select_inputs(features, model.features, [KEY]), model, wall_clock(run_time))
+    versioned = scored.withColumn("model_version", F.lit(model.version.version))
+    return _log_batch(versioned, warehouse.prediction_log, _batch_name(job, run_time))
+
+
 def _batch_name(job: str, run_time: dt.datetime) -> str:
     return f"{job}-{run_time:%Y%m%dT%H%M%S.%f}"
 

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.models.assessment import score_residuals
+from fareloom.models.custom import CustomModel
 from fareloom.models.ensemble import TreeEnsemble
+from fareloom.models.redundancy import binned_distances, clustered_importance
 from fareloom.models.shapley import explain, per_feature, require_additivity
 from fareloom.operators.attributions import beeswarm, dependence, global_importance, stack_models, waterfall
 from fareloom.operators.interactions import with_interaction_partner
+from fareloom.operators.monitoring import feature_ranges
 from fareloom.operators.residuals import BINS, residual_grid, residual_histogram, residual_qq
-from fareloom.runtime import materialize, spread, together
-from fareloom.schemas import KEY, LABEL, PREDICTION
+from fareloom.runtime import materialize, scratch_scope, spread, together
+from fareloom.schemas import FEATURES, KEY, LABEL, PREDICTION
 from fareloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
 from fareloom.sources.warehouse import Warehouse
 
@@ -27,7 +30,7 @@ PANELS = {
 }
 
 
-def stored_residuals(rows: DataFrame, model: TreeEnsemble, run_id: str) -> DataFrame:
+def stored_residuals(rows: DataFrame, model: TreeEnsemble | CustomModel, run_id: str) -> DataFrame:
     """Label, prediction and residual of every labelled row, scored once for all the tables that need them."""
     scored = score_residuals(rows, model, LABEL)
     row_id = F.monotonically_increasing_id().alias("row_id")
@@ -47,8 +50,9 @@ def report_residuals(rows: DataFrame, registry: ModelRegistry, warehouse: Wareho
     """Write the champion's residual tables under its run id, and return their points panel by panel."""
     champion = registry.load(warehouse.settings.model_name, CHAMPION)
     run_id = champion.version.run_id
-    contents = residual_tables(stored_residuals(rows, champion.trees, run_id))
-    tables = _publish(contents, f"residuals-{quote(run_id, safe='')}", warehouse)
+    with scratch_scope(warehouse.spark):
+        contents = residual_tables(stored_residuals(rows, champion.model, run_id))
+        tables = _publish(contents, f"residuals-{quote(run_id, safe='')}", warehouse)
     scatter, histogram, qq = (
         tables[f"residual_{panel}"].selectExpr(f"'{panel}'", *columns).toDF("panel", "point_no", "x", "y", "n")
         for panel, columns in PANELS.items()
@@ -74,18 +78,26 @@ def report_explanations(features: DataFrame, registry: ModelRegistry, warehouse:
     return importance.read()
 
 
-def report_explanation_plots(features: DataFrame, registry: ModelRegistry, warehouse: Warehouse) -> DataFrame:
-    """`report_explanations`, plus the tables behind the other attribution plots. Returns that of the beeswarm."""
-    report_explanations(features, registry, warehouse)
+def report_explanation_plots(
+    features: DataFrame, trips: DataFrame, registry: ModelRegistry, warehouse: Warehouse
+) -> DataFrame:
+    """`report_explanations`, plus the tables behind the other attribution plots. Returns that of the beeswarm.
+
+    `trips` have features and fares, from which the clustered bars learn which features are redundant.
+    """
+    importance = report_explanations(features, registry, warehouse)
     attributions = warehouse.table("attributions").read().withColumnRenamed(KEY, "instance_id")
     views = {
-        "beeswarm": beeswarm,
-        "dependence": dependence,
-        "interaction": with_interaction_partner,
-        "waterfall": waterfall,
+        "beeswarm": partial(beeswarm, attributions),
+        "dependence": partial(dependence, attributions),
+        "interaction": partial(with_interaction_partner, attributions),
+        "waterfall": partial(waterfall, attributions),
+        "clustered_bars": lambda: clustered_importance(importance, binned_distances(trips, FEATURES, LABEL)),
+        "feature_ranges": partial(feature_ranges, features, FEATURES),
     }
-    contents = together(warehouse.spark, *[partial(view, attributions) for view in views.values()])
-    return _publish(dict(zip(views, contents)), "explanation_plots", warehouse)["beeswarm"]
+    with scratch_scope(warehouse.spark):
+        contents = together(warehouse.spark, *views.values())
+        return _publish(dict(zip(views, contents)), "explanation_plots", warehouse)["beeswarm"]
 
 
 def _publish(contents: dict[str, DataFrame], report: str, warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.hashing import SEED
+from fareloom.jobs.holdout import Holdout
 from fareloom.jobs.inference import score_feature_table
 from fareloom.jobs.ingest import add_missing_features, build_feature_table
 from fareloom.jobs.reports import residual_tables, stored_residuals
@@ -18,9 +20,9 @@ from fareloom.operators.features import input_example, labelled, with_features
 from fareloom.operators.lookup import Lookup, look_up_features
 from fareloom.operators.metrics import LOGGED_NAMES, error_metrics
 from fareloom.operators.splits import SPLIT, is_test, split_exactly
-from fareloom.runtime import materialize, together
+from fareloom.runtime import materialize, scratch_scope, together
 from fareloom.schemas import FEATURES, KEY, LABEL, PREDICTION
-from fareloom.sources.runs import new_run_id
+from fareloom.sources.runs import new_run_id, scheduled_run_id
 from fareloom.sources.warehouse import Warehouse
 
 
@@ -48,33 +50,47 @@ def train_fare_model(
     """Train on a random 80% of the labelled trips, evaluate on the rest, and register the model as the challenger.
 
     Features come from the feature table, which first gains the keys it lacks. The run is published whole before
-    the registry hears of it, so a stop at any point leaves no version that cannot be loaded.
+    the registry hears of it, so a stop at any point leaves no version that cannot be loaded. A run is named after
+    its model and run time, so starting it again trains and registers no second version.
     """
-    run_id = new_run_id()
-    _, spine = together(
-        warehouse.spark, partial(add_missing_features, trips, warehouse, run_id), partial(_split_spine, trips, seed)
-    )
-    return _train_and_register(spine, warehouse, run_id, run_time)
+    run_id = scheduled_run_id("train", warehouse.settings.model_name, run_time)
+    _train_once(trips, warehouse, run_id, partial(add_missing_features, trips, warehouse, new_run_id()), seed)
+    return _register(warehouse, run_id, run_time)
 
 
 def deploy_first_model(
     trips: DataFrame, warehouse: Warehouse, run_time: dt.datetime, seed: int = SEED
 ) -> TrainingOutcome:
     """Build the feature table, train the first challenger and champion, and score every stored trip with the latter."""
-    _, spine = together(
-        warehouse.spark, partial(build_feature_table, trips, warehouse), partial(_split_spine, trips, seed)
-    )
-    outcome = _train_and_register(spine, warehouse, new_run_id(), run_time)
+    run_id = scheduled_run_id("deploy", warehouse.settings.model_name, run_time)
+    _train_once(trips, warehouse, run_id, partial(build_feature_table, trips, warehouse), seed)
+    outcome = _register(warehouse, run_id, run_time)
     score_feature_table(warehouse.features(), warehouse.registry.open(), warehouse, run_time)
     return outcome
 
 
+def _train_once(
+    trips: DataFrame, warehouse: Warehouse, run_id: str, provide_features: Callable[[], None], seed: int
+) -> None:
+    if not warehouse.runs.open(run_id).folder.exists():
+        with scratch_scope(warehouse.spark):
+            _, spine = together(warehouse.spark, provide_features, partial(_split_spine, trips, seed))
+            _train(spine, warehouse, run_id)
+
+
+def _register(warehouse: Warehouse, run_id: str, run_time: dt.datetime) -> TrainingOutcome:
+    runs = warehouse.runs
+    model, metrics = together(warehouse.spark, runs.open(run_id).load_model, partial(runs.metrics, [run_id]))
+    version = warehouse.registry.register(warehouse.settings.model_name, run_id, model, run_time)
+    return TrainingOutcome(version, run_id, **Holdout.from_metrics(metrics[run_id])._asdict())
+
+
 def _split_spine(trips: DataFrame, seed: int) -> DataFrame:
     """Key, label and side of every labelled trip. Raw trips are split, as they are narrower than their key."""
     return with_features(split_exactly(labelled(trips), seed=seed)).select(KEY, LABEL, SPLIT)
 
 
-def _train_and_register(spine: DataFrame, warehouse: Warehouse, run_id: str, run_time: dt.datetime) -> TrainingOutcome:
+def _train(spine: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     training_set = materialize(look_up_features(spine, [Lookup(warehouse.features(), [KEY])]).drop(KEY))
     train = training_set.where(~is_test())
     fitted = fit_trees(train, FEATURES, LABEL, warehouse.settings.training)
@@ -83,14 +99,13 @@ def _train_and_register(spine: DataFrame, warehouse: Warehouse, run_id: str, run
     held_out = stored_residuals(training_set.where(is_test()), model, run_id)
     baseline = F.avg(F.abs(F.col(LABEL) - fitted.base)).alias("baseline_mae")
     errors = held_out.agg(*error_metrics(LABEL, PREDICTION, "n", *LOGGED_NAMES), baseline).first()
+    holdout = Holdout(fitted.n_rows, errors.n, errors.baseline_mae, errors.mae, errors.mse, errors.rmse, errors.r2)
     example = input_example(train.select(*FEATURES), [F.xxhash64(*FEATURES)])
     tables = {**residual_tables(held_out), "input_example": example}
     with warehouse.runs.record(run_id) as run:
         together(
             warehouse.spark,
             *[partial(run.write_table, name, rows) for name, rows in tables.items()],
-            partial(run.log_metrics, {logged: errors[name] for name, logged in LOGGED_NAMES.items()}),
+            partial(run.log_metrics, holdout.as_metrics()),
             partial(run.save_model, model, train.schema),
         )
-    version = warehouse.registry.register(warehouse.settings.model_name, run_id, model, run_time)
-    return TrainingOutcome(version, run_id, fitted.n_rows, *errors)

@@ -22,9 +22,9 @@ MODEL_NAME = "fare_main"
 RUN_TIME = dt.datetime(2024, 6, 3, 8, 37, 44)
 
 
-def sandbox(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in scratch space, with the packaged settings."""
-    return Warehouse(spark, replace(load_settings(), warehouse=scratch_folder(spark, "warehouse").path))
+def sandbox(spark: SparkSession, **names: str) -> Warehouse:
+    """An empty warehouse in scratch space, with the packaged settings but for the given `names`."""
+    return Warehouse(spark, replace(load_settings(), warehouse=scratch_folder(spark, "warehouse").uri, **names))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.hashing import SEED, random_fraction
 from fareloom.jobs.reports import attribute_models, report_explanation_plots, report_explanations
 from fareloom.models import assessment, redundancy
-from fareloom.models.custom import explain_custom
+from fareloom.models.custom_shapley import explain_custom
 from fareloom.models.shapley import explain, per_feature
 from fareloom.operators import attributions as views
 from fareloom.operators.features import has_key, labelled
@@ -45,8 +45,8 @@ def explanation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explanation_plots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain champion and challenger, write the table behind every attribution plot, and return the beeswarm's."""
-    stored = read_table(spark, data_dir, "stored_features")
-    return report_explanation_plots(stored, ModelRegistry.from_tables(spark, data_dir), sandbox(spark))
+    stored, trips = read_table(spark, data_dir, "stored_features"), featured_trips(spark, data_dir)
+    return report_explanation_plots(stored, trips, ModelRegistry.from_tables(spark, data_dir), sandbox(spark))
 
 
 def explain_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.schedule import wall_clock
-from fareloom.jobs import inference
+from fareloom.jobs import inference, ingest
+from fareloom.models.custom import CustomModel
 from fareloom.models.scoring import prediction
+from fareloom.models.tariff import Surcharged
 from fareloom.operators import predictions
 from fareloom.operators.conform import narrow_integers
 from fareloom.plans.common import MODEL_NAME, RUN_TIME, load_champion, read_tables, sandbox
-from fareloom.runtime import local_rows, scratch_folder, together
+from fareloom.runtime import local_rows, materialize, scratch_folder, together
 from fareloom.schemas import FEATURES, KEY, LINEAGE, PREDICTION
-from fareloom.sources.catalog import append_to_catalog
+from fareloom.sources.catalog import append_to_catalog, scratch_database
 from fareloom.sources.readers import read_table
-from fareloom.sources.registry import ModelRegistry
+from fareloom.sources.registry import CHAMPION, ModelRegistry
+from fareloom.sources.runs import RunStore
 from fareloom.sources.warehouse import Warehouse
 
+WEEK = dt.timedelta(days=7)
 BACKFILL_SCHEMA = "request_id long, prediction_timestamp timestamp_ntz, predicted_fare double, model_run_id string"
 
 
@@ -64,11 +68,48 @@ def weekly_scoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog table created from the log and then extended by the champion's scores for the feature table."""
     log, stored = read_tables(spark, data_dir, "prediction_log", "stored_features")
-    table = f"predictions_{uuid.uuid4().hex}"
-    append_to_catalog(log, table, location=scratch_folder(spark, "predictions").path)
     inputs, champion = narrow_integers(stored, FEATURES), load_champion(spark, data_dir)
-    append_to_catalog(inference.score_and_stamp(inputs, champion, wall_clock(RUN_TIME)), table)
-    return spark.table(table)
+    with scratch_database(spark) as database:
+        table = f"{database}.predictions"
+        append_to_catalog(log, table)
+        append_to_catalog(inference.score_and_stamp(inputs, champion, wall_clock(RUN_TIME)), table)
+        return materialize(spark.table(table))
+
+
+def catalog_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two weeks of scoring on catalog tables with a feature refresh in between, and the log as plain SQL reads it.
+
+    The second week's run is started twice and logged once.
+    """
+    with scratch_database(spark) as database:
+        warehouse = sandbox(spark, feature_table=f"{database}.features", prediction_log=f"{database}.predictions")
+        ingest.import_tables(data_dir, warehouse)
+        inference.score_all_keys(warehouse, RUN_TIME)
+        ingest.refresh_feature_table(read_table(spark, data_dir, "trips"), warehouse)
+        for _ in range(2):
+            inference.score_all_keys(warehouse, RUN_TIME + WEEK)
+        columns = ", ".join([KEY, *FEATURES, PREDICTION, *LINEAGE])
+        return materialize(spark.sql(f"SELECT {columns} FROM {warehouse.settings.prediction_log}"))
+
+
+def custom_champion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a surcharge around the champion the new champion, and return the log of two weekly runs.
+
+    The second run is a fallback drill: it finds the store of predictors empty, and so scores with the challenger.
+    """
+    stored, warehouse = read_table(spark, data_dir, "stored_features"), sandbox(spark)
+    given = ModelRegistry.from_tables(spark, data_dir)
+    together(spark, lambda: warehouse.feature_table.replace(stored), lambda: warehouse.registry.copy_from(given))
+    champion = given.load(MODEL_NAME, CHAMPION).trees
+    surcharged = CustomModel(Surcharged(champion, factor=1.06, minimum=5.0), champion.features)
+    warehouse.registry.register_predictor(MODEL_NAME, "custom-1", surcharged, stored, RUN_TIME, CHAMPION)
+    inference.score_all_keys(warehouse, RUN_TIME)
+
+    registry = warehouse.registry.open()
+    emptied = ModelRegistry(registry.versions, registry.nodes, RunStore(scratch_folder(spark, "predictors")))
+    inference.score_all_keys(warehouse, RUN_TIME + WEEK, emptied)
+    log = warehouse.prediction_log.read().withColumnRenamed("model_version", "version")
+    return log.select("prediction_timestamp", KEY, PREDICTION, "version", "model_uri", "model_run_id")
 
 
 def prediction_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:

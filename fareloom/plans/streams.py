@@ -63,7 +63,7 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prediction_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live residuals from matching the stream of predictions with the stream of finished trips."""
     warehouse = sandbox(spark)
-    job = partial(quality.match_predictions_to_fares, warehouse=warehouse)
+    job = partial(quality.match_predictions_to_fares, warehouse=warehouse, history=read_table(spark, data_dir, "trips"))
     _replay(spark, data_dir, ["prediction_log", "trips"], job)
     return warehouse.live_residuals.read()
 

@@ -1,11 +1,11 @@
-"""Registered model versions, their aliases and their trees."""
+"""Registered model versions, their aliases, and their trees or custom predictors."""
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,10 +15,13 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from fareloom.errors import ModelUnavailable
 from fareloom.folders import Folder
+from fareloom.models import ensemble
+from fareloom.models.custom import CustomModel
 from fareloom.models.ensemble import TreeEnsemble, collect_nodes
 from fareloom.runtime import local_rows, together
 from fareloom.schemas import BY_TABLE, MODEL_NODES, MODEL_VERSIONS
 from fareloom.sources.readers import table_path
+from fareloom.sources.runs import RunStore
 from fareloom.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -47,19 +50,31 @@ class AliasedModel:
 
     version: ModelVersion
     alias: str
-    trees: TreeEnsemble
+    model: TreeEnsemble | CustomModel
 
     @property
     def uri(self) -> str:
         return f"models:/{self.version.model_name}@{self.alias}"
 
+    @property
+    def features(self) -> Sequence[str]:
+        return self.model.features
+
+    @property
+    def trees(self) -> TreeEnsemble:
+        """The model, for the jobs that look inside it."""
+        if not isinstance(self.model, TreeEnsemble):
+            raise ModelUnavailable(f"{self.uri} is a custom predictor and has no trees")
+        return self.model
+
 
 class ModelRegistry:
-    """The registry as it was when it was opened."""
+    """The registry as it was when it was opened. Custom predictors are loaded from the runs in `predictors`."""
 
-    def __init__(self, versions: Sequence[ModelVersion], nodes: DataFrame):
+    def __init__(self, versions: Sequence[ModelVersion], nodes: DataFrame, predictors: RunStore | None = None):
         self.versions = sorted(versions, key=lambda entry: (entry.model_name, int(entry.version)))
         self.nodes = nodes
+        self.predictors = predictors
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> ModelRegistry:
@@ -88,18 +103,30 @@ class ModelRegistry:
         raise ModelUnavailable(f"{model_name} has no {alias}")
 
     def load(self, model_name: str, alias: str) -> AliasedModel:
-        """The model that an alias names; `ModelUnavailable` if there is none or its trees cannot be used."""
+        """The model that an alias names; `ModelUnavailable` if there is none or it cannot be used."""
         version = self.resolve(model_name, alias)
-        (trees,) = self.load_versions([version])
-        if trees is None:
-            raise ModelUnavailable(f"the {alias} of {model_name}, version {version.version}, has no usable trees")
-        return AliasedModel(version, alias, trees)
-
-    def load_versions(self, versions: Sequence[ModelVersion]) -> list[TreeEnsemble | None]:
-        """The model of each version, or None where its trees are lost or damaged."""
+        (model,) = self.load_versions([version])
+        if model is None:
+            described = f"the {alias} of {model_name}, version {version.version}"
+            raise ModelUnavailable(f"{described}, has no usable trees or predictor")
+        return AliasedModel(version, alias, model)
+
+    def load_versions(self, versions: Sequence[ModelVersion]) -> list[TreeEnsemble | CustomModel | None]:
+        """The model of each version, or None where it is lost or damaged."""
         nodes = collect_nodes(self.nodes.where(F.col("run_id").isin([entry.run_id for entry in versions])))
         models = [TreeEnsemble.of(entry.feature_names, nodes.get(entry.run_id, ())) for entry in versions]
-        return [model if model.is_whole() else None for model in models]
+        return [model if model.is_whole() else self._predictor(entry) for entry, model in zip(versions, models)]
+
+    def loadable_groups(self, versions: Sequence[ModelVersion], max_versions: int) -> list[list[ModelVersion]]:
+        """The versions in at least one group, each of which has few enough nodes to be loaded at once."""
+        sizes, groups, n_nodes = dict(self.nodes.groupBy("run_id").count().collect()), [[]], 0
+        for entry in versions:
+            size = sizes.get(entry.run_id, 0)
+            if groups[-1] and (len(groups[-1]) == max_versions or n_nodes + size > ensemble.MAX_NODES):
+                groups, n_nodes = [*groups, []], 0
+            groups[-1].append(entry)
+            n_nodes += size
+        return groups
 
     def load_for_scoring(self, model_name: str) -> AliasedModel:
         """The champion, or with a warning the challenger if the champion cannot be loaded."""
@@ -120,31 +147,42 @@ class ModelRegistry:
                 logger.error("%s has no usable champion or challenger: %s", model_name, problem)
         return models
 
+    def _predictor(self, entry: ModelVersion) -> CustomModel | None:
+        if not self.predictors or not (run := self.predictors.open(entry.run_id)).folder.exists():
+            return None
+        try:
+            return CustomModel.load(run.folder)
+        except Exception as problem:
+            # Unpickling runs the predictor's own code, which may fail in any way.
+            logger.error("the predictor of run %s cannot be loaded: %r", entry.run_id, problem)
+            return None
+
 
 class RegistryStore:
     """A registry that can be written to.
 
-    Trees are appended first and mean nothing until a version names them. Versions and aliases share one small table
-    that is replaced whole, so a registration happens completely or not at all.
+    Trees and predictors are saved first and mean nothing until a version names them. Versions and aliases share one
+    small table that is replaced whole, so a change happens completely or not at all, and fails if it is overtaken.
     """
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self._entries = Table(folder / "versions")
         self._nodes = Table(folder / "nodes")
+        self._predictors = RunStore(folder / "predictors")
 
     def open(self) -> ModelRegistry:
         """The registry as it is now; empty before the first registration."""
-        if not self._entries.exists():
-            return ModelRegistry([], local_rows(self.spark, [], MODEL_NODES))
-        return ModelRegistry(self._versions(), self._nodes.read())
+        _, entries = self._snapshot()
+        nodes = self._nodes.read() if self._nodes.exists() else local_rows(self.spark, [], MODEL_NODES)
+        return ModelRegistry(entries, nodes, self._predictors)
 
     def copy_from(self, registry: ModelRegistry) -> None:
         """Fill an empty store with another registry's versions, aliases and trees."""
         if self._entries.exists():
             raise FileExistsError(f"{self._entries.folder.path} already holds registered versions")
         self._nodes.replace(registry.nodes)
-        self._publish(registry.versions)
+        self._publish(registry.versions, based_on=0)
 
     def register(self, model_name: str, run_id: str, model: TreeEnsemble, created_at: dt.datetime) -> str:
         """Register a run as the next version and the challenger, and return that version.
@@ -152,27 +190,58 @@ class RegistryStore:
         The champion stays as it is, except that a first version is also copied to version 2 as the champion, so
         that scoring can start. Registering a run again changes nothing.
         """
-        entries = self._versions()
-        own = [entry for entry in entries if entry.model_name == model_name]
-        if earlier := [int(entry.version) for entry in own if entry.run_id == run_id]:
-            return str(min(earlier))
-        number = 1 + max((int(entry.version) for entry in own), default=0)
-        added = [ModelVersion(model_name, str(number), run_id, created_at, list(model.features), None, [])]
-        if number == 1:
-            added.append(added[0]._replace(version="2", description="Copy of version 1", aliases=[CHAMPION]))
-        self._nodes.append(model.node_table(self.spark, run_id), run_id)
-        self._publish(_with_alias(entries + added, model_name, CHALLENGER, str(number)))
-        return str(number)
+        seen, entries = self._snapshot()
+        version, is_new = _version_for(entries, model_name, run_id)
+        if is_new:
+            added = [ModelVersion(model_name, version, run_id, created_at, list(model.features), None, [])]
+            if version == "1":
+                added.append(added[0]._replace(version="2", description="Copy of version 1", aliases=[CHAMPION]))
+            self._nodes.append(model.node_table(self.spark, run_id), run_id)
+            self._publish(_with_alias(entries + added, model_name, CHALLENGER, version), seen)
+        return version
+
+    def register_predictor(
+        self, model_name: str, run_id: str, model: CustomModel, inputs: DataFrame, created_at: dt.datetime, alias: str
+    ) -> str:
+        """Register a custom predictor as the next version under `alias`, and return that version.
+
+        It is saved with its input schema and five example rows from `inputs`. Registering a run again changes nothing.
+        """
+        seen, entries = self._snapshot()
+        version, is_new = _version_for(entries, model_name, run_id)
+        if is_new:
+            if not self._predictors.open(run_id).folder.exists():
+                with self._predictors.record(run_id) as run:
+                    run.save_predictor(model, inputs)
+            added = ModelVersion(model_name, version, run_id, created_at, list(model.features), "Custom predictor", [])
+            self._publish(_with_alias([*entries, added], model_name, alias, version), seen)
+        return version
 
     def set_alias(self, model_name: str, alias: str, version: str) -> None:
         """Point an alias at a registered version, for instance to promote the challenger."""
-        self._publish(_with_alias(self._versions(), model_name, alias, version))
+        self.set_aliases(alias, {model_name: version})
+
+    def set_aliases(self, alias: str, versions: Mapping[str, str]) -> None:
+        """`set_alias` for several models at once, given the version for each model name."""
+        seen, entries = self._snapshot()
+        for model_name, version in versions.items():
+            entries = _with_alias(entries, model_name, alias, version)
+        self._publish(entries, seen)
+
+    def _snapshot(self) -> tuple[int, list[ModelVersion]]:
+        seen = self._entries.version()
+        return seen, [ModelVersion(**row) for row in _metadata(self._entries.read())] if seen else []
+
+    def _publish(self, entries: Sequence[ModelVersion], based_on: int) -> None:
+        self._entries.replace(local_rows(self.spark, entries, ENTRIES).coalesce(1), based_on=based_on)
 
-    def _versions(self) -> list[ModelVersion]:
-        return [ModelVersion(**row) for row in _metadata(self._entries.read())] if self._entries.exists() else []
 
-    def _publish(self, entries: Sequence[ModelVersion]) -> None:
-        self._entries.replace(local_rows(self.spark, entries, ENTRIES).coalesce(1))
+def _version_for(entries: Sequence[ModelVersion], model_name: str, run_id: str) -> tuple[str, bool]:
+    """The version under which a run is registered or would be, and whether that is a new one."""
+    own = [entry for entry in entries if entry.model_name == model_name]
+    if earlier := [int(entry.version) for entry in own if entry.run_id == run_id]:
+        return str(min(earlier)), False
+    return str(1 + max((int(entry.version) for entry in own), default=0)), True
 
 
 def _with_alias(entries: Sequence[ModelVersion], model_name: str, alias: str, version: str) -> list[ModelVersion]:

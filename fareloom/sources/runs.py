@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,10 +10,14 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.folders import Folder
+from fareloom.models.custom import CustomModel
 from fareloom.models.ensemble import TreeEnsemble, collect_nodes
+from fareloom.operators.conform import select_inputs
+from fareloom.operators.features import input_example
 from fareloom.runtime import local_rows
 from fareloom.schemas import MODEL_NODES
 from fareloom.sources.schema_files import read_schema, write_schema
@@ -27,6 +32,11 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+def scheduled_run_id(job: str, model_name: str, run_time: dt.datetime) -> str:
+    """The id of a job's run for one due time, which is the same however often it is started."""
+    return uuid.uuid5(uuid.NAMESPACE_OID, repr((job, model_name, run_time.isoformat()))).hex
+
+
 @dataclass(frozen=True)
 class Run:
     """One run's folder of Parquet tables."""
@@ -50,6 +60,13 @@ class Run:
         self.write_table("model_nodes", model.node_table(self.folder.spark, self.run_id))
         write_schema(self.folder, StructType([training_schema[name] for name in model.features]), INPUT_SCHEMA_FILE)
 
+    def save_predictor(self, model: CustomModel, rows: DataFrame) -> None:
+        """Save a custom predictor, the names and types of its inputs in their order, and a few example `rows`."""
+        inputs = select_inputs(rows, model.features)
+        self.write_table("input_example", input_example(inputs, [F.xxhash64(*model.features)]))
+        write_schema(self.folder, inputs.schema, INPUT_SCHEMA_FILE)
+        model.save(self.folder)
+
     def input_schema(self) -> StructType:
         return read_schema(self.folder, INPUT_SCHEMA_FILE)
 

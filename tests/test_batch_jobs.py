@@ -9,13 +9,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fareloom.functions.schedule import next_weekly_run, wall_clock
 from fareloom.jobs import inference, ingest, reports
+from fareloom.jobs.promotion import promote_challengers
+from fareloom.models.custom import PREDICTOR_FILE
 from fareloom.models.scoring import score
-from fareloom.plans import prediction_log
-from fareloom.plans.common import RUN_TIME
+from fareloom.models.tariff import TARIFF_INPUTS
+from fareloom.operators.monitoring import feature_ranges
+from fareloom.plans import explanation, prediction_log
+from fareloom.plans.common import RUN_TIME, featured_trips, tariff_model
 from fareloom.schemas import FEATURES
 from fareloom.sources.readers import read_table
-from fareloom.sources.registry import CHAMPION, ModelRegistry
+from fareloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -91,12 +96,16 @@ def test_a_later_run_scores_no_key_again(table, registry, warehouse):
     assert (first.count(), second.count()) == (stored.count(), 0)
 
 
-def test_a_stored_duration_beyond_32_bits_is_still_scored(table, registry, warehouse):
+def test_a_stored_duration_beyond_32_bits_is_scored_and_logged_as_it_is(table, registry, warehouse):
     warehouse.prediction_log.replace(table("prediction_log"))
     oversized = table("stored_features").where("trip_sk = ''").withColumn("trip_duration", F.lit(2**40))
     (logged,) = inference.score_feature_table(oversized, registry, warehouse, RUN_TIME).collect()
     champion = registry.load("fare_main", CHAMPION).trees
     assert logged.predicted_fare == pytest.approx(brute_force.predict(champion, oversized.first()))
+    assert logged.trip_duration == 2**40
+    inference.score_mock_trips(table("stored_features"), registry, warehouse, RUN_TIME)
+    earlier = warehouse.prediction_log.read().where(F.col("prediction_timestamp") != wall_clock(RUN_TIME))
+    assert_same_rows(earlier.select(*table("prediction_log").columns), table("prediction_log"))
 
 
 @pytest.mark.parametrize("last_week", ["week-2024-04-22", "week-2024-06-03"])
@@ -119,6 +128,59 @@ def test_a_stopped_backfill_ends_like_an_unbroken_one(table, registry, warehouse
     assert sorted(Path(log.folder.path).rglob("*")) == files
 
 
+def test_requests_that_arrive_after_their_week_are_scored_once_under_its_due_time(table, registry, warehouse):
+    requests, log, until = table("scoring_requests"), warehouse.prediction_log, dt.datetime(2024, 5, 1)
+    inference.backfill_weeks(requests.where("request_id % 2 = 0"), registry, warehouse, until=until)
+    assert log.read().agg(F.max("prediction_timestamp")).first()[0] == dt.datetime(2024, 4, 29, 8, 37, 44)
+    for delivered in (requests.where("request_id % 3 = 0"), requests):
+        assert inference.backfill_weeks(delivered, registry, warehouse)
+    due = requests.select("request_id", next_weekly_run("requested_at")).distinct()
+    assert_same_rows(log.read().select("request_id", "prediction_timestamp"), due)
+    assert inference.backfill_weeks(requests, registry, warehouse) == []
+
+
+def test_compaction_loses_no_rows_that_were_appended_after_it_read_the_log(table, warehouse):
+    log, rows = warehouse.prediction_log, table("prediction_log")
+    log.append(rows, "history")
+    stale = log.read()
+    log.append(rows.limit(100).withColumn("model_uri", F.lit("late")), "other job")
+    with pytest.raises(FileExistsError):
+        inference.compact_log(stale, log)
+    assert log.read().where("model_uri = 'late'").count() == 100
+
+
+def test_a_custom_champion_is_saved_whole_and_a_damaged_one_gives_way(awkward_dir, table, warehouse):
+    ingest.import_tables(awkward_dir, warehouse)
+    before, stored = warehouse.registry.open(), table("stored_features")
+    for _ in range(2):
+        version = warehouse.registry.register_predictor("fare_main", "rule", tariff_model(), stored, RUN_TIME, CHAMPION)
+    after = warehouse.registry.open()
+    run = after.predictors.open("rule")
+    assert (version, len(after.versions)) == ("17", len(before.versions) + 1)
+    assert after.resolve("fare_main", CHALLENGER) == before.resolve("fare_main", CHALLENGER)
+    assert tuple(run.input_schema().names) == TARIFF_INPUTS and run.read_table("input_example").count() == 5
+    logged = inference.score_all_keys(warehouse, RUN_TIME).where("model_run_id = 'rule' AND model_version = '17'")
+    priced = ["trip_sk", "predicted_fare"]
+    assert_same_rows(logged.select(*priced), score(stored, tariff_model()).select(*priced))
+
+    # Deliberately corrupted for the test.
+    Path(run.folder.path, PREDICTOR_FILE).write_bytes(b"not a pickle")
+    with pytest.warns(UserWarning, match="scoring with its challenger"):
+        logged = inference.score_all_keys(warehouse, RUN_TIME + dt.timedelta(days=7))
+    assert_same_rows(logged.select("model_uri").distinct(), [("models:/fare_main@challenger",)])
+
+
+def test_a_second_contest_promotes_nothing_and_both_are_logged(spark, sample_dir, warehouse):
+    ingest.import_tables(sample_dir, warehouse)
+    trips = featured_trips(spark, sample_dir)
+    first, second = (promote_challengers(trips, warehouse, RUN_TIME + dt.timedelta(days)).collect() for days in (0, 1))
+    registry, winners = warehouse.registry.open(), [row for row in first if row.promoted]
+    assert winners and not any(row.promoted for row in second)
+    for row in winners:
+        assert registry.load_for_scoring(row.model_name).version == registry.resolve(row.model_name, CHALLENGER)
+    assert warehouse.table("promotions").read().count() == 2 * len(first)
+
+
 def test_compacting_in_place_again_removes_nothing(table, warehouse):
     log = warehouse.prediction_log
     first = rows_of(inference.compact_log(table("prediction_log"), log))
@@ -136,10 +198,18 @@ def test_the_explanation_report_stores_both_models_attributions(table, registry,
     assert stored.count() == 2 * len(FEATURES) * table("stored_features").count()
 
 
-def test_the_stored_waterfalls_end_at_the_predictions(table, registry, warehouse):
+def test_the_stored_waterfalls_end_at_the_predictions(spark, awkward_dir, table, registry, warehouse):
     features = table("stored_features")
-    beeswarm = reports.report_explanation_plots(features, registry, warehouse)
+    beeswarm = reports.report_explanation_plots(features, featured_trips(spark, awkward_dir), registry, warehouse)
+    assert warehouse.table("explanation_plots/clustered_bars").read().count() == 2 * len(FEATURES)
+    assert_same_rows(warehouse.table("explanation_plots/feature_ranges").read(), feature_ranges(features, FEATURES))
     assert beeswarm.agg(F.sum("n")).first()[0] == 2 * len(FEATURES) * features.count()
     last_steps = warehouse.table("explanation_plots/waterfall").read().where("model = 'champion' AND step_no = 8")
     scored = score(features, registry.load("fare_main", CHAMPION).trees)
     assert_same_rows(last_steps.select("instance_id", "end_value"), scored.select("trip_sk", "predicted_fare"))
+
+
+def test_the_plots_query_puts_every_attribution_into_the_beeswarm(spark, sample_dir):
+    sizes = explanation.explanation_plots_job(spark, sample_dir).groupBy("model", "feature").sum("n")
+    n_keys = read_table(spark, sample_dir, "stored_features").count()
+    assert_same_rows(sizes, [(alias, name, n_keys) for alias in (CHAMPION, CHALLENGER) for name in FEATURES])

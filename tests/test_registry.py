@@ -55,7 +55,7 @@ def test_versions_count_as_numbers_and_only_the_challenger_moves(spark, folder):
 
 
 def test_a_stopped_registration_leaves_no_version(folder, monkeypatch):
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise InterruptedError
 
     store = RegistryStore(folder)

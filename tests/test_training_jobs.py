@@ -2,13 +2,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from itertools import groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fareloom.jobs import backtest, experiments, ingest, training
-from fareloom.models.boosting import Boosting
 from fareloom.models.scoring import score
 from fareloom.plans import training as queries
 from fareloom.plans.common import RUN_TIME, featured_trips
@@ -16,6 +16,7 @@ from fareloom.schemas import FEATURES, LABEL, PICKUP_TIME
 from fareloom.sources.readers import read_table
 from fareloom.sources.registry import CHALLENGER, CHAMPION
 from fareloom.sources.runs import Run
+from tests import brute_force
 from tests.support import as_pandas, assert_same_rows, duck
 
 
@@ -68,6 +69,10 @@ def test_a_stopped_monthly_job_registers_nothing_and_can_run_again(spark, awkwar
     keys = featured_trips(spark, awkward_dir).select("trip_sk").dropna().union(stored.select("trip_sk")).distinct()
     assert_same_rows(warehouse.features().select("trip_sk"), keys)
 
+    monkeypatch.setattr(training, "fit_trees", stop)
+    assert training.train_fare_model(trips, warehouse, RUN_TIME) == outcome
+    assert warehouse.registry.open().versions == registry.versions
+
 
 def test_the_first_deployment_scores_every_key_with_two_equal_versions(spark, sample_dir, trips, split):
     scored = as_pandas(queries.first_deployment_job(spark, sample_dir))
@@ -101,8 +106,8 @@ def test_a_fresh_models_explanations_add_up(spark, sample_dir, split):
     assert (found.fare_amount - found.predicted_fare).abs().mean() <= 0.4 * baseline_mae(split)
 
 
-def test_every_fold_is_tested_once_and_keyless_trips_always_train(trips, split):
-    folds = as_pandas(experiments.cross_validate(trips, Boosting(n_trees=6, max_depth=3)))
+def test_every_fold_is_tested_once_and_keyless_trips_always_train(spark, sample_dir, split):
+    folds = as_pandas(queries.gbt_cross_validate(spark, sample_dir))
     assert list(folds.fold_no) == [0, 1, 2, 3, 4] and folds.n_test.sum() == split.trip_sk.count()
     assert (folds.n_train + folds.n_test == len(split)).all()
     assert (folds.mae <= np.minimum(folds.rmse, 0.4 * folds.baseline_mae)).all()
@@ -147,7 +152,7 @@ def test_the_backtest_uses_only_the_past_and_skips_finished_months(trips, wareho
 
 def test_continued_training_keeps_the_champions_trees(trips, warehouse, sample_dir):
     ingest.import_tables(sample_dir, warehouse)
-    sides = as_pandas(experiments.continue_champion(trips, warehouse, RUN_TIME)).set_index("split_name")
+    sides = as_pandas(experiments.continue_champion(trips, warehouse, RUN_TIME, n_trees=2)).set_index("split_name")
     champion, challenger = (warehouse.registry.open().load("fare_main", alias) for alias in (CHAMPION, CHALLENGER))
     assert challenger.trees.nodes[: len(champion.trees.nodes)] == champion.trees.nodes
     assert (challenger.version.version, challenger.trees.n_trees) == ("17", champion.trees.n_trees + 2)
@@ -156,7 +161,65 @@ def test_continued_training_keeps_the_champions_trees(trips, warehouse, sample_d
     assert (test.fare_amount - test.predicted_fare).abs().mean() == pytest.approx(sides.new_mae["test"])
 
 
-def test_both_trainers_beat_the_baseline_on_the_same_rows(trips, split):
-    errors = as_pandas(experiments.compare_with_mllib(trips, Boosting(n_trees=6, max_depth=3)))
+def test_both_trainers_beat_the_baseline_on_the_same_rows(spark, sample_dir, split):
+    errors = as_pandas(queries.gbt_mllib_compare(spark, sample_dir))
     assert sorted(errors.trainer) == ["fareloom", "mllib"] and set(errors.n) == {(split.split_name == "test").sum()}
     assert (errors.mae <= 0.4 * baseline_mae(split)).all()
+
+
+def test_the_full_size_model_has_the_covers_and_steps_that_its_rows_give(spark, sample_dir, split):
+    nodes = sorted(queries.gbt_full_size_fit(spark, sample_dir).collect())
+    fares, trains = split.fare_amount.to_numpy(), (split.split_name == "train").to_numpy()
+    predicted, depths = np.zeros(len(fares)), []
+    for tree_id, tree in groupby(nodes, lambda node: node.tree_id):
+        residuals, reached = fares - predicted, {0: (np.ones(len(fares), bool), 0)}
+        for node in tree:
+            rows, depth = reached[node.node_id]
+            own = residuals[rows & trains]
+            assert node.cover == len(own) > 0
+            if node.left_id < 0:
+                step = node.tree_weight * node.leaf_value
+                assert step == pytest.approx(0.3 * own.sum() / (len(own) + 1) if tree_id else own.mean(), abs=1e-9)
+                predicted[rows] += step
+            else:
+                values = split[node.feature].to_numpy(float)
+                left = np.where(np.isnan(values), node.missing_left, values <= node.threshold)
+                reached |= {node.left_id: (rows & left, depth + 1), node.right_id: (rows & ~left, depth + 1)}
+        depths.append(depth)
+    assert len(depths) == 101 and depths[0] == 0 and max(depths) == np.median(depths) == 6
+    errors, baseline = np.abs(fares - predicted), np.abs(fares - fares[trains].mean())
+    assert errors[trains].mean() <= 0.15 * baseline[trains].mean()
+    assert errors[~trains].mean() <= 0.3 * baseline[~trains].mean()
+
+
+def test_the_best_of_the_ready_made_grid_is_far_below_the_baseline(spark, sample_dir):
+    grid = as_pandas(queries.gbt_grid_search(spark, sample_dir))
+    assert list(zip(grid.max_depth, grid.learning_rate)) == [(3, 0.1), (3, 0.3), (6, 0.1), (6, 0.3)]
+    assert set(grid.n_trees) == {10} and list(grid.index[grid.is_best]) == [grid.rmse.idxmin()]
+    assert (grid.mae <= 0.4 * grid.baseline_mae)[grid.is_best].item()
+
+
+def test_ready_made_early_stopping_halves_the_baseline(spark, sample_dir, split):
+    stages = as_pandas(queries.gbt_early_stopping(spark, sample_dir))
+    assert list(stages.round_no) == list(range(1, len(stages) + 1))
+    assert list(stages.index[stages.is_best]) == [stages.test_rmse.idxmin()]
+    assert stages.test_mae.min() <= 0.5 * baseline_mae(split) == pytest.approx(0.5 * stages.baseline_mae[0])
+
+
+def test_every_replayed_month_halves_the_baseline(spark, sample_dir):
+    months = as_pandas(queries.monthly_retrain_backtest(spark, sample_dir))
+    assert len(months) >= 3 and (months.mae <= np.minimum(months.rmse, 0.5 * months.baseline_mae)).all()
+
+
+def test_the_extended_champion_fits_better_and_does_not_run_wild(spark, sample_dir, split):
+    sides = as_pandas(queries.champion_continue_training(spark, sample_dir)).set_index("split_name")
+    assert dict(sides.n) == dict(split.split_name.value_counts())
+    assert sides.new_rmse["train"] < sides.champion_rmse["train"]
+    assert sides.new_mae["test"] <= 2 * sides.champion_mae["test"]
+
+
+def test_all_twenty_stumps_equal_those_of_a_brute_force_search(spark, sample_dir, split):
+    stumps, fares = as_pandas(queries.boosted_stumps_fit(spark, sample_dir)), split.fare_amount.to_numpy()
+    stages = brute_force.boost(split[list(FEATURES)].to_numpy(float), fares, 20, max_depth=1, directions=[False])
+    assert list(stumps.train_rmse) == pytest.approx([np.sqrt(np.mean((fares - stage) ** 2)) for stage in stages])
+    assert stumps.train_rmse.is_monotonic_decreasing
