@@ -8,7 +8,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fareloom.runtime import cached, session_settings
+from fareloom.runtime import cached, scratch_scope, session_settings
 from fareloom.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -39,7 +39,7 @@ def write_to_each(
     """
 
     def add_batch(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows) if len(outputs) > 1 else nullcontext():
+        with scratch_scope(rows.sparkSession), cached(rows) if len(outputs) > 1 else nullcontext():
             added = [table.append(prepare(rows), f"{job}-{batch_id}") for table, prepare in outputs.items()]
         if not any(added):
             # Spark commits a batch's state only if its rows are consumed.

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Mapping
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,13 +16,18 @@ from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.shapley import explain, per_feature
 from fareloom.operators.attributions import attribution_totals
 from fareloom.operators.features import has_key, labelled, with_features
+from fareloom.operators.joins import MAX_HOT_KEYS, SALTS_PER_PARTITION
 from fareloom.operators.metrics import error_metrics
 from fareloom.operators.predictions import BATCH, usable_predictions
+from fareloom.runtime import shuffle_partitions
 from fareloom.schemas import KEY, LABEL, PICKUP_TIME, PREDICTION
 from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming.inputs import first_arrivals
 from fareloom.streaming.outputs import write_to
 
+SALTS_FILE = "_salts.json"
+FARES_PER_SALT = 100
+
 
 def track_run_metrics(pairs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep every run's regression metrics, and its number of unusable pairs, up to date."""
@@ -28,24 +38,47 @@ def track_run_metrics(pairs: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 
 def match_predictions_to_fares(
-    log: DataFrame, trips: DataFrame, warehouse: Warehouse, within_days: int = 14
+    log: DataFrame, trips: DataFrame, warehouse: Warehouse, within_days: int = 14, history: DataFrame | None = None
 ) -> DataStreamWriter:
     """Append a residual for each distinct prediction made up to `within_days` after pickup and each distinct fare.
 
     Either side may come first. Copies are dropped ahead of the join, and a key fixes the pickup time, so every match
-    is written once and the join holds only distinct rows.
+    is written once and the join holds only distinct rows. Keys with very many fares in `history`, the trips so far,
+    are spread over the join's partitions. They are saved at the first start, since the join's state depends on them.
     """
+    folder = warehouse.live_residuals.folder
+    if not (folder / SALTS_FILE).exists():
+        folder.write_file(SALTS_FILE, json.dumps(salts_of_hot_keys(history) if history else {}).encode())
     predictions = first_arrivals(usable_predictions(log).select(KEY, *BATCH, PREDICTION))
-    fares = first_arrivals(with_features(labelled(trips).where(has_key())).select(KEY, PICKUP_TIME, LABEL))
+    joined = join_salted(predictions, first_arrivals(_fares(trips)), json.loads(folder.read_file(SALTS_FILE)))
     in_time = f"prediction_timestamp BETWEEN {PICKUP_TIME} AND {PICKUP_TIME} + INTERVAL {within_days:d} DAYS"
-    matched = predictions.join(fares, KEY).where(in_time).drop(PICKUP_TIME)
-    residuals = matched.withColumn("residual", residual(LABEL, PREDICTION))
+    residuals = joined.where(in_time).drop(PICKUP_TIME).withColumn("residual", residual(LABEL, PREDICTION))
     return write_to(residuals, warehouse.live_residuals, "label-stream")
 
 
+def salts_of_hot_keys(trips: DataFrame) -> dict[str, int]:
+    """Over how many salts each of the keys with the most distinct fares should be spread."""
+    counts = _fares(trips).distinct().groupBy(KEY).count().where(F.col("count") > FARES_PER_SALT)
+    most = shuffle_partitions(trips.sparkSession) * SALTS_PER_PARTITION
+    hot = counts.orderBy(F.desc("count"), KEY).take(MAX_HOT_KEYS)
+    return {key: min(most, math.ceil(count / FARES_PER_SALT)) for key, count in hot}
+
+
+def join_salted(predictions: DataFrame, fares: DataFrame, salts: Mapping[str, int]) -> DataFrame:
+    """Join by key. Each fare of a key in `salts` goes to one of its salts, and its predictions go to all of them."""
+    by_key = F.create_map(*map(F.lit, chain.from_iterable(salts.items()))).cast("map<string, int>")
+    n_salts = F.when(F.col(KEY).isin(list(salts)), by_key[F.col(KEY)]).otherwise(1)
+    copied = predictions.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return copied.join(fares.withColumn("_salt", F.pmod(F.hash(LABEL), n_salts)), [KEY, "_salt"]).drop("_salt")
+
+
 def track_daily_importance(requests: DataFrame, model: TreeEnsemble, warehouse: Warehouse) -> DataStreamWriter:
     """Explain every distinct request, and keep each feature's attribution totals per `request_date`."""
     inputs = requests.select("request_id", F.expr("date(requested_at) AS request_date"), *model.features)
     attributions = per_feature(explain(first_arrivals(inputs, ["request_id"]), model), model.features, ["request_date"])
     totals = attribution_totals(attributions, ["request_date", "feature"])
     return write_to(totals, warehouse.daily_importance, "request-stream", "update")
+
+
+def _fares(trips: DataFrame) -> DataFrame:
+    return with_features(labelled(trips).where(has_key())).select(KEY, PICKUP_TIME, LABEL)

@@ -13,19 +13,21 @@ from fareloom.jobs.inference import score_and_stamp
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.scoring import score
 from fareloom.operators.conform import conform, require_columns
+from fareloom.operators.features import with_features
 from fareloom.operators.lookup import derived_and_stored
 from fareloom.operators.predictions import most_recent_predictions
+from fareloom.runtime import bucketed, is_small, materialize
 from fareloom.schemas import KEY, LABEL, PREDICTION
 from fareloom.sources.registry import AliasedModel
 from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming.inputs import first_arrivals
-from fareloom.streaming.outputs import write_to, write_to_each
+from fareloom.streaming.outputs import Prepare, write_to, write_to_each
 
 
 def score_request_stream(requests: DataFrame, model: AliasedModel, warehouse: Warehouse) -> DataStreamWriter:
     """Put every distinct request once into the log, or once into the quarantine if it has an oversized integer."""
-    require_columns(requests, model.trees.features)
-    divide = partial(conform, features=model.trees.features, keep=["request_id", "requested_at"])
+    require_columns(requests, model.features)
+    divide = partial(conform, features=model.features, keep=["request_id", "requested_at"])
     outputs = {
         warehouse.prediction_log: lambda batch: score_and_stamp(divide(batch).accepted, model, F.localtimestamp()),
         warehouse.quarantine("oversized_requests"): lambda batch: divide(batch).set_aside,
@@ -46,8 +48,24 @@ def score_trip_stream(
     trips: DataFrame, stored: DataFrame, model: TreeEnsemble, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Append `score_by_lookup` of every arriving trip. Joining batch by batch lets the lookup salt hot keys."""
-    outputs = {warehouse.scored_trips: partial(score_by_lookup, stored=stored, model=model)}
-    return write_to_each(trips, outputs, "trip-stream")
+    return write_to_each(trips, {warehouse.scored_trips: batch_scorer(stored, model)}, "trip-stream")
+
+
+def batch_scorer(stored: DataFrame, model: TreeEnsemble) -> Prepare:
+    """`score_by_lookup` for one batch after another.
+
+    A feature table that is too large to broadcast is bucketed by key once. Each batch then sends only its distinct
+    keys to the buckets, and the table is never shuffled again.
+    """
+    if is_small(stored):
+        return partial(score_by_lookup, stored=stored, model=model)
+    buckets = bucketed(stored, [KEY])
+
+    def score_batch(trips: DataFrame) -> DataFrame:
+        wanted = with_features(trips).select(KEY).distinct().hint("shuffle_hash")
+        return score_by_lookup(trips, materialize(buckets.join(wanted, KEY, "left_semi")), model)
+
+    return score_batch
 
 
 def serve_latest_predictions(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

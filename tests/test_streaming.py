@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from fareloom.operators.features import with_features
 from fareloom.plans import plain_sql
 from fareloom.plans.common import load_champion
+from fareloom.runtime import materialize
 from fareloom.schemas import BY_TABLE
 from fareloom.sources.readers import read_table, table_path
 from fareloom.sources.tables import Table
@@ -17,7 +21,7 @@ from fareloom.streaming import features, quality, scoring
 from fareloom.streaming.inputs import read_stream
 from fareloom.streaming.outputs import run_streams, write_to
 from fareloom.streaming.replay import replay
-from tests.support import assert_same_rows, duck
+from tests.support import LARGE_TABLE_SETTINGS, assert_same_rows, duck, physical_plan, session_with
 
 
 @pytest.fixture
@@ -102,8 +106,14 @@ def test_run_metrics(warehouse, run_with_a_stop, assert_matches):
     assert_matches(warehouse.live_run_metrics.read(), "stream_run_metrics")
 
 
-def test_prediction_label_join(warehouse, run_with_a_stop, assert_matches):
-    run_with_a_stop(["prediction_log", "trips"], lambda *both: [quality.match_predictions_to_fares(*both, warehouse)])
+@pytest.mark.parametrize("salted", [False, True])
+def test_prediction_label_join(spark, awkward_dir, warehouse, run_with_a_stop, assert_matches, monkeypatch, salted):
+    def job(*both):
+        return [quality.match_predictions_to_fares(*both, warehouse, history=next(histories, None))]
+
+    monkeypatch.setattr(quality, "FARES_PER_SALT", 1)
+    histories = iter([read_table(spark, awkward_dir, "trips")] * salted)
+    run_with_a_stop(["prediction_log", "trips"], job)
     assert_matches(warehouse.live_residuals.read(), "stream_prediction_label_join")
 
 
@@ -139,3 +149,37 @@ def test_one_failing_stream_stops_those_running_beside_it(spark, folder):
     with pytest.raises(StreamingQueryException, match="broken"):
         run_streams(spark, writers, every="1 second")
     assert spark.streams.active == []
+
+
+def test_a_delivery_without_a_column_stops_the_stream_before_it_is_written(spark, folder):
+    rows, source, copy = spark.range(0, 5, 1, 1).selectExpr("id", "id AS x"), folder / "source", Table(folder / "copy")
+
+    def catch_up() -> None:
+        run_streams(spark, [write_to(read_stream(spark, source.path, rows.schema).where("x >= 0"), copy, "copy")])
+
+    rows.write.parquet(source.path)
+    catch_up()
+    rows.drop("x").write.parquet(source.path, mode="append")
+    with pytest.raises(StreamingQueryException, match="x is absent"):
+        catch_up()
+    assert_same_rows(copy.read(), rows)
+
+
+def test_a_batch_shuffles_its_keys_but_not_a_large_feature_table(large_spark, awkward_dir, champion, monkeypatch):
+    trips, stored = (read_table(large_spark, awkward_dir, name) for name in ("trips", "stored_features"))
+    plans = []
+    monkeypatch.setattr(scoring, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    scored = scoring.batch_scorer(stored, champion.trees)(trips)
+    assert_same_rows(scored, scoring.score_by_lookup(trips, stored, champion.trees))
+    assert re.findall("Bucketed: true|Exchange", *plans) == ["Bucketed: true", "Exchange"]
+
+
+def test_the_fares_of_a_hot_key_are_spread_over_the_joins_partitions(spark):
+    session = session_with(spark, {**LARGE_TABLE_SETTINGS, "spark.sql.shuffle.partitions": "8"})
+    times = [f"TIMESTAMP_NTZ '2024-01-01' AS tpep_{end}_datetime" for end in ("pickup", "dropoff")]
+    places = ["int(if(id % 3 = 0, 0, id)) AS pickup_zip", "1 AS dropoff_zip"]
+    trips = session.range(9_000).selectExpr(*times, *places, "1D AS trip_distance", "double(id) AS fare_amount")
+    fares, salts = with_features(trips).select("trip_sk", "fare_amount"), quality.salts_of_hot_keys(trips)
+    joined = quality.join_salted(fares.select("trip_sk").distinct(), fares, salts)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(salts) == 1 and sum(sizes) == 9_000 and max(sizes) < 1.5 * 9_000 / 8
