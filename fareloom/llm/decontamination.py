@@ -145,7 +145,8 @@ def _matches_by_block(benchmark: DataFrame, settings: Containment) -> list[Colum
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in at least one block. No block exceeds `block_bytes` by more than one item."""
-    items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text", "octet_length(text) + 16 AS size")
+    items = benchmark.where("text IS NOT NULL")
+    items = items.selectExpr("bigint(item_id) AS item_id", "text", "octet_length(text) + 16 AS size")
     placed = with_running_totals(items, [], [F.xxhash64("item_id", "text")], ["size"])
     placed = materialize(placed.selectExpr("item_id", "text", f"(size_through - size) DIV {block_bytes} AS block"))
     for block in range(placed.selectExpr("coalesce(max(block), 0) + 1").first()[0]):

@@ -5,12 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
+from fareloom.folders import locate
+
 _BUFFER_BYTES = 1 << 20
 
 
@@ -22,7 +22,7 @@ def partition_file_name(extension: str) -> str:
 @contextmanager
 def creating_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear under `name` only once they are complete, so that attempts cannot mix."""
-    system, folder = _locate(folder_uri)
+    system, folder = locate(folder_uri)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
@@ -30,10 +30,5 @@ def creating_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Spark writes a path without escapes, and Arrow expects them."""
-    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))

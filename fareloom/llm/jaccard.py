@@ -159,7 +159,8 @@ def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
     """`node` and `component` for every node with a link."""
     spark = nodes.sparkSession
     # If a shingle is the first that two sets share, they share at most as many as either has from there on.
-    entries = nodes.selectExpr("node", "octet_length(shared) DIV 8 AS n_shared", "posexplode(prefix) AS (place, shingle)")
+    sized = nodes.selectExpr("node", "octet_length(shared) DIV 8 AS n_shared", "prefix")
+    entries = sized.selectExpr("node", "n_shared", "posexplode(prefix) AS (place, shingle)")
     entries = entries.selectExpr("shingle", "node", "node AS component", "n_shared - place AS cap")
     entries, limit = materialize(_undecided(entries)), _FIRST_PARTNERS
     pairs = materialize(_candidates(_first_cells(entries, settings.first_cell), nodes, settings.threshold, limit))

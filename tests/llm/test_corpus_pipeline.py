@@ -24,7 +24,8 @@ def planted(spark, tmp_path_factory):
     docs = frame(spark, texts.items()).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(str(folder / "documents.parquet"))
     labelled = [*range(50), *range(100, 120)]
-    pq.write_table(pa.table({"doc_id": labelled, "quality": [int(n < 100) for n in labelled]}), folder / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "quality": [int(n < 100) for n in labelled]})
+    pq.write_table(labels, folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [0], "text": [item]}), folder / "benchmark.parquet")
     return str(folder), texts
 

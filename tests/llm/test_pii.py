@@ -13,7 +13,8 @@ from tests.support import rows_of
 
 SCANNER = pii.Scanner()
 # Every address, number and key below is made up for the test.
-FRAGMENTS = [*"0129@+.- ()a_%é", "4111 1111 1111 1111", "5500-0000-0000-0004", "255.", "256.", "1.2.3.4", "x@y.z", "555"]
+CARDS = ["4111 1111 1111 1111", "5500-0000-0000-0004"]
+FRAGMENTS = [*"0129@+.- ()a_%é", *CARDS, "255.", "256.", "1.2.3.4", "x@y.z", "555"]
 
 
 def by_patterns(text: str) -> list[tuple[str, int, int]]:

@@ -28,10 +28,11 @@ def test_the_calibration_curve_is_the_best_rising_fit():
     rng = np.random.default_rng(2)
     counts = rng.integers(1, 6, 40)
     positives = rng.binomial(counts, np.linspace(0, 1, 40))
-    best = [
-        max(min(positives[low:high].sum() / counts[low:high].sum() for high in range(at + 1, 41)) for low in range(at + 1))
-        for at in range(40)
-    ]
+
+    def share(low: int, high: int) -> float:
+        return positives[low:high].sum() / counts[low:high].sum()
+
+    best = [max(min(share(low, high) for high in range(at + 1, 41)) for low in range(at + 1)) for at in range(40)]
     assert np.interp(range(40), *quality.isotonic_curve(np.arange(40.0), positives, counts)) == pytest.approx(best)
 
 
