@@ -71,7 +71,7 @@ class SizePartition:
     """The MinHash signatures of the items that have from `stretch` to under twice as many shingles."""
 
     def __init__(self, items: np.ndarray, sets: Ragged, stretch: int, settings: Containment):
-        self._stretch = stretch
+        self._stretch, self._threshold = stretch, settings.threshold
         n_hashes = math.ceil(math.log(settings.miss_rate) / math.log1p(-settings.threshold / 2))
         self._multipliers = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)) | 1
         minima = [sets.with_values(sets.values * factor).reduce(np.minimum, np.uint64) for factor in self._multipliers]
@@ -83,7 +83,8 @@ class SizePartition:
 
     def candidates(self, shingles: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a document and an item that agree in some minimum, maybe with repeats."""
-        counts = -(-shingles.lengths // self._stretch)
+        long_enough = shingles.lengths / self._stretch >= self._threshold
+        counts = -(-shingles.lengths // self._stretch) * long_enough
         docs = np.repeat(np.arange(len(shingles)), counts)
         starts = shingles.offsets[docs] + self._stretch * ranges(np.zeros_like(counts), counts)
         last = shingles.offsets[docs + 1] - 1

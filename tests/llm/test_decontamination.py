@@ -45,6 +45,12 @@ def test_whole_edited_and_scattered_items_of_all_sizes_are_found(any_spark, sett
     assert counted(drop_contaminated(rows, benchmark, settings)) == counted(frame(any_spark, clean))
 
 
+def test_a_very_long_item_is_found_among_many_short_documents(spark):
+    long = prose(random.Random(2), 300_000)
+    docs = frame(spark, [(-1, long), *((n, f"short text {n}") for n in range(20_000))])
+    assert rows_of(find_contamination(docs, local_rows(spark, [(7, long)], ITEMS)).select("doc_id")) == [(-1,)]
+
+
 def test_empty_tables_give_no_matches(spark):
     rows, nothing = frame(spark, odd_docs()), local_rows(spark, [], ITEMS)
     assert counted(drop_contaminated(rows, nothing)) == counted(rows)
