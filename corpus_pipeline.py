@@ -7,8 +7,6 @@ table stays empty.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +56,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`.
 
-    Each stage's result is written as Parquet to shared scratch space and read again. Only the last one is kept.
+    Each stage's result is written as Parquet to shared scratch space, read again, and removed once the next is written.
     """
 
-    def through_stages() -> DataFrame:
-        docs = read_corpus_table(spark, sf_dir)
-        for _, stage in STAGES[:-1]:
-            docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-        return STAGES[-1][1](spark, docs, sf_dir)
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_corpus_table(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
 
-    return materialize_result(spark, through_stages)
+    return after(len(STAGES))
