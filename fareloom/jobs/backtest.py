@@ -13,7 +13,7 @@ from fareloom.functions.schedule import last_monthly_run, wall_clock
 from fareloom.jobs.holdout import HOLDOUT_SCHEMA, Holdout, evaluate_holdouts, stored_training_rows
 from fareloom.models.boosting import Fit, fit_together
 from fareloom.operators.features import labelled
-from fareloom.runtime import local_rows, together
+from fareloom.runtime import in_scratch_scope, local_rows, together
 from fareloom.schemas import FEATURES, LABEL, PICKUP_TIME
 from fareloom.sources.warehouse import Warehouse
 
@@ -21,6 +21,7 @@ from fareloom.sources.warehouse import Warehouse
 MONTHS_PER_FIT = 12
 
 
+@in_scratch_scope
 def backtest_monthly_retraining(
     rows: DataFrame, warehouse: Warehouse, min_train: int = 1_000, min_test: int = 100
 ) -> DataFrame:

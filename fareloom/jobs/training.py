@@ -20,7 +20,7 @@ from fareloom.operators.features import input_example, labelled, with_features
 from fareloom.operators.lookup import Lookup, look_up_features
 from fareloom.operators.metrics import LOGGED_NAMES, error_metrics
 from fareloom.operators.splits import SPLIT, is_test, split_exactly
-from fareloom.runtime import materialize, scratch_scope, together
+from fareloom.runtime import in_scratch_scope, materialize, together
 from fareloom.schemas import FEATURES, KEY, LABEL, PREDICTION
 from fareloom.sources.runs import new_run_id, scheduled_run_id
 from fareloom.sources.warehouse import Warehouse
@@ -69,13 +69,13 @@ def deploy_first_model(
     return outcome
 
 
+@in_scratch_scope
 def _train_once(
     trips: DataFrame, warehouse: Warehouse, run_id: str, provide_features: Callable[[], None], seed: int
 ) -> None:
     if not warehouse.runs.open(run_id).folder.exists():
-        with scratch_scope(warehouse.spark):
-            _, spine = together(warehouse.spark, provide_features, partial(_split_spine, trips, seed))
-            _train(spine, warehouse, run_id)
+        _, spine = together(warehouse.spark, provide_features, partial(_split_spine, trips, seed))
+        _train(spine, warehouse, run_id)
 
 
 def _register(warehouse: Warehouse, run_id: str, run_time: dt.datetime) -> TrainingOutcome:

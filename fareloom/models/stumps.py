@@ -19,7 +19,7 @@ from fareloom.models.leaves import as_doubles
 from fareloom.operators.features import feature_name, feature_values, labelled
 from fareloom.operators.joins import attach_summary
 from fareloom.operators.ordering import top_per_group, with_running_totals
-from fareloom.runtime import local_rows, materialize, scratch_scope
+from fareloom.runtime import in_scratch_scope, local_rows, materialize
 
 # Up to this many distinct values over all features, each gets its own histogram bin.
 MAX_HISTOGRAM_VALUES = 60_000
@@ -82,6 +82,7 @@ def best_splits(rows: DataFrame, features: Sequence[str], label: str) -> DataFra
     return best.select(feature_name(features), "threshold", "n_left", "n_right", "left_mean", "right_mean", "gain")
 
 
+@in_scratch_scope
 def fit_stumps(
     rows: DataFrame, features: Sequence[str], label: str, n_stumps: int = 20, learning_rate: float = 0.3
 ) -> DataFrame:
@@ -95,8 +96,7 @@ def fit_stumps(
     distinct = feature_values(rows, features).dropna().distinct().limit(MAX_HISTOGRAM_VALUES + 1).toArrow()
     feature_nos, values = (column.to_numpy() for column in distinct.columns)
     if len(values) > MAX_HISTOGRAM_VALUES:
-        with scratch_scope(rows.sparkSession):
-            stumps = list(_from_candidate_table(materialize(rows), features, label, settings))
+        stumps = _from_candidate_table(materialize(rows), features, label, settings)
     else:
         edges = [np.sort(values[feature_nos == index])[:-1] for index in range(len(features))]
         stumps = _from_histograms(rows, features, label, settings, edges) if any(map(len, edges)) else ()

@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import Any
+from functools import wraps
+from typing import Any, Concatenate
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -63,6 +64,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_path.reset(token)
 
 
+def in_scratch_scope[**P, T](job: Callable[Concatenate[DataFrame, P], T]) -> Callable[Concatenate[DataFrame, P], T]:
+    """Run a job, which takes a DataFrame first and whose result reads no scratch table, in a `scratch_scope`."""
+
+    @wraps(job)
+    def scoped(rows: DataFrame, *arguments: P.args, **options: P.kwargs) -> T:
+        with scratch_scope(rows.sparkSession):
+            return job(rows, *arguments, **options)
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared Parquet table, so that they stay fixed even if executors are lost."""
     return _written(rows, scratch_folder(rows.sparkSession, "rows"))
