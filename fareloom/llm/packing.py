@@ -28,6 +28,8 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 MIN_TOPIC_DOCS = 3
 # The documents of a commoner term are dealt into groups of at most about this many, so that no shard runs hot.
 TOPIC_GROUP_DOCS = 64
+# In a topic with more groups than this, even rows that are identical are dealt apart, by the partition they are in.
+HOT_TOPIC_GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, settings: Packi
             next_sequence += -(-len(ids.values) // settings.window)
 
     topic = text_function(lambda batch: _topics(batch, corpus()), "struct<term: long, n_groups: long>")("text")
+    salt = f"if(topic.n_groups > {HOT_TOPIC_GROUPS}, xxhash64(draw, spark_partition_id()), draw)"
     routed = texts.select("*", topic.alias("topic"), F.xxhash64("doc_id", "text").alias("draw")).selectExpr(
-        "doc_id", "text", "draw", "xxhash64(topic.term, pmod(draw, topic.n_groups)) AS group"
+        "doc_id", "text", "draw", f"xxhash64(topic.term, pmod({salt}, topic.n_groups)) AS group"
     )
     shards = routed.repartition(statistics.n_bytes // settings.shard_bytes + 1, "group")
     ordered = shards.sortWithinPartitions("group", "doc_id", "draw")

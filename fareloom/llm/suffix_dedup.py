@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.anchors import MIN_WINDOW, Anchors, every_window, sparse_anchors, split_copies
 from fareloom.llm.bundles import BUNDLE_BYTES, REQUESTS, Bundles, Keys, gather, reply_with_totals, scatter, slice_of
-from fareloom.llm.ragged import Ragged, merge_spans, offsets_of
+from fareloom.llm.ragged import Ragged, is_among, merge_spans, offsets_of
 from fareloom.llm.suffix_runs import common_prefix, front_code, merge_runs
 from fareloom.llm.tasks import by_bytes, ids_and_texts
 from fareloom.runtime import materialize, materialize_result
@@ -109,13 +109,13 @@ def _hot_prefixes(texts: DataFrame, settings: Repeats) -> np.ndarray:
 
     counts = texts.select("text").sample(fraction, seed=0).mapInArrow(prefixes, "key long").groupBy("key").count()
     hot = counts.where(F.col("count") >= settings.hot_count * fraction).orderBy(F.desc("count")).limit(MAX_HOT_PREFIXES)
-    return hot.toArrow()["key"].to_numpy().view(np.uint64)
+    return np.sort(hot.toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def _suffixes(texts: Ragged, window: int, hot: np.ndarray) -> tuple[Anchors, Anchors]:
     """The distinct suffixes of a bundle, and the anchors whose windows are known to repeat within it."""
     sparse, twins = split_copies(texts.values, sparse_anchors(texts, window))
-    is_hot = np.isin(sparse.key, hot)
+    is_hot = is_among(sparse.key, hot)
     dense, dense_twins = split_copies(texts.values, every_window(texts.values, sparse[is_hot], window))
     return sparse[~is_hot].followed_by(dense), twins.followed_by(dense_twins)
 

@@ -52,8 +52,9 @@ def write_token_files(
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer, end_id)
-    order = ["doc_id", "text_hash"]
-    hashed = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    # The last two let a range end among the rows of one id, and even among identical rows.
+    order = ["doc_id", "text_hash", "origin"]
+    hashed = ids_and_texts(docs).withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = hashed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     with Folder(spark, path).creating() as staged, scratch_scope(spark):
         folder_uri = staged.uri

@@ -15,7 +15,7 @@ from fareloom.llm.packing import Packing, pack_documents
 from fareloom.llm.ragged import Ragged
 from fareloom.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import frame, odd_docs, plain_tokenizer, prose
-from tests.support import as_pandas, rows_of
+from tests.support import as_pandas, rows_of, session_with
 
 WORD_LEVEL = "word_bpe_49k.json"
 
@@ -65,8 +65,11 @@ def test_neighbours_in_a_sequence_share_a_topic_across_shards(spark):
     assert pieces.bm25[~follows].isna().all() and not (pieces.bm25.diff() > 0).any()
 
 
-def test_a_large_group_of_copies_is_spread_over_the_shards(spark):
-    pieces = as_pandas(pack(spark, [(n, "the same short text " * 5) for n in range(4000)], shard_bytes=100_000))
+@pytest.mark.parametrize("doc_id", ["id", "7L"], ids=["own ids", "one id"])
+def test_a_large_group_of_copies_is_spread_over_the_shards(spark, doc_id):
+    session = session_with(spark, {"spark.sql.files.openCostInBytes": "1"})
+    docs = session.range(0, 4000, 1, 40).selectExpr(f"{doc_id} AS doc_id", "repeat('the same short text ', 5) AS text")
+    pieces = as_pandas(pack_documents(docs, tokenizer_path(WORD_LEVEL), 1, Packing(shard_bytes=100_000, term_bits=18)))
     assert (pieces.sequence_id // 2**32).value_counts(normalize=True).max() < 0.4
 
 
