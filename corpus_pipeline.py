@@ -7,6 +7,8 @@ table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from fareloom.llm.pii import redact_pii
 from fareloom.llm.quality import document_statistics, drop_low_quality
 from fareloom.llm.queries import read_corpus_table, train_quality_model, training_pieces
 from fareloom.runtime import materialize_result
+from fareloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
