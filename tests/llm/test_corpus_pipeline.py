@@ -44,10 +44,11 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, planted):
         assert text == texts[doc_id].replace("jo@mail.example.com", "[EMAIL]") and n_chars == len(text)
 
 
-def test_a_whole_run_packs_what_is_kept_and_leaves_one_table_behind(spark, planted):
+def test_a_whole_run_packs_what_is_kept_and_leaves_one_table_behind(spark, planted, tmp_path):
     folder, texts = planted
     tokenizer, before = plain_tokenizer("word_bpe_49k.json"), set(checkpoint_folder(spark).names())
-    packed = dict(rows_of(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")))
+    corpus_pipeline.main([folder, str(tmp_path / "pieces")])
+    packed = dict(rows_of(spark.read.parquet(str(tmp_path / "pieces")).groupBy("doc_id").sum("length")))
     kept = {n: texts[n].replace("jo@mail.example.com", "[EMAIL]") for n in [*range(60), 400]}
     assert packed == {doc_id: len(tokenizer.encode(text).ids) + 1 for doc_id, text in kept.items()}
     assert len(set(checkpoint_folder(spark).names()) - before) == 1
