@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fareloom.errors import SchemaError
 from fareloom.folders import Folder
 from fareloom.runtime import checkpoint_folder
 from fareloom.sources.tables import APPEND, Batch, KeyedTable, Table, merge_schemas
 
 PARTITION = "log_batch"
-# The table property that says up to which batch the catalog knows a log.
-LISTED_VERSION = "fareloom.version"
+# The table properties that say which folder an entry stands for, and up to which batch it knows that.
+SOURCE_FOLDER, LISTED_VERSION = "fareloom.folder", "fareloom.version"
 
 
 class CatalogLog(Table):
@@ -24,18 +26,25 @@ class CatalogLog(Table):
 
     A batch appears there whole, by one change to the catalog. After a stop between publishing it and that change,
     the next write or a repeat of the same one catches up. While a replacement is swapped in, SQL may find no rows.
+    A name that belongs to any other table is refused with `FileExistsError`.
     """
 
     def __init__(self, folder: Folder, name: str, widening: Collection[str] = ()):
         super().__init__(folder, widening)
         self.name = name
 
+    def _check(self, staged: Folder, schema: StructType) -> None:
+        entry = _describe(self.spark, self.name)
+        if entry and entry["table_properties"].get(SOURCE_FOLDER) != self.folder.uri:
+            raise FileExistsError(f"{self.name} exists in the catalog and is not the log in {self.folder.path}")
+
     def _announce(self, latest: Batch) -> None:
         # The catalog cannot change a column's type later, so those that may widen are wide from the start.
         columns = [StructField(f.name, LongType()) if f.name in self.widening else f for f in latest.schema]
-        layout = f"PARTITIONED BY ({PARTITION} string) LOCATION {_literal((self.folder / 'catalog').uri)}"
+        layout = f"""PARTITIONED BY ({PARTITION} string) LOCATION {_literal((self.folder / "catalog").uri)}
+                     TBLPROPERTIES ('{SOURCE_FOLDER}' = {_literal(self.folder.uri)})"""
         _create_or_extend(self.spark, self.name, StructType(columns), layout)
-        listed = int(dict(_run(self.spark, self.name, "SHOW TBLPROPERTIES $table").collect()).get(LISTED_VERSION, 0))
+        listed = _listed_version(self.spark, self.name)
         changes = []
         if listed < latest.base:
             partitions = _run(self.spark, self.name, "SHOW PARTITIONS $table").collect()
@@ -57,7 +66,7 @@ class CatalogLog(Table):
 
 
 class CatalogKeyedTable(KeyedTable):
-    """A keyed table that is read by its catalog `name`, which may exist already.
+    """A keyed table that is read by its catalog `name`, which may exist already as a plain Parquet table.
 
     Every change writes the whole table anew and then points the name at the new files. So SQL never sees a superseded
     row or half a change, but an upsert costs as much as the table: this suits scheduled jobs rather than streams.
@@ -71,8 +80,9 @@ class CatalogKeyedTable(KeyedTable):
         return super().exists() or self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        if super().exists() and not self._is_current():
+        if _listed_version(self.spark, self.name) < self.version():
             self._announce(self._latest())
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame, name: str) -> bool:
@@ -82,16 +92,11 @@ class CatalogKeyedTable(KeyedTable):
         self.replace(rows)
         return True
 
-    def _is_current(self) -> bool:
-        if not self.spark.catalog.tableExists(self.name):
-            return False
-        self.spark.catalog.refreshTable(self.name)
-        properties = dict(_run(self.spark, self.name, "SHOW TBLPROPERTIES $table").collect())
-        return properties.get(LISTED_VERSION) == str(self.version())
-
     def _check(self, staged: Folder, schema: StructType) -> None:
         super()._check(staged, schema)
-        if self.spark.catalog.tableExists(self.name):
+        if entry := _describe(self.spark, self.name):
+            if entry.get("provider", "").lower() != "parquet" or {"partition_columns", "num_buckets"} & entry.keys():
+                raise SchemaError(f"{self.name} is not a plain Parquet table and can only be read")
             merge_schemas(self.spark.table(self.name).schema, schema)
 
     def _announce(self, latest: Batch) -> None:
@@ -136,6 +141,17 @@ def _create_or_extend(spark: SparkSession, table: str, schema: StructType, layou
     return merged
 
 
+def _describe(spark: SparkSession, table: str) -> dict:
+    """The table's catalog entry; empty if there is none."""
+    if not spark.catalog.tableExists(table):
+        return {}
+    return {"table_properties": {}} | json.loads(_run(spark, table, "DESCRIBE EXTENDED $table AS JSON").first()[0])
+
+
+def _listed_version(spark: SparkSession, table: str) -> int:
+    return int(_describe(spark, table).get("table_properties", {}).get(LISTED_VERSION, 0))
+
+
 def _run(spark: SparkSession, table: str, statement: str) -> DataFrame:
     return spark.sql(statement.replace("$table", f"IDENTIFIER({_literal(table)})", 1))
 

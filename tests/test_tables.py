@@ -219,3 +219,15 @@ def test_sql_sees_each_key_of_a_catalog_table_once(spark, folder):
         with pytest.raises(KeyViolation):
             table.append(local_rows(spark, [(None, 3)], "k string, v int"), "third")
         assert_same_rows(spark.table(table.name), [("a", 2, None), ("b", 1, None), ("c", None, True)])
+
+
+def test_other_peoples_catalog_tables_are_not_taken_over(spark, folder):
+    rows = local_rows(spark, [("a", 1)], "k string, v int")
+    with scratch_database(spark) as database:
+        name = f"{database}.foreign"
+        rows.write.partitionBy("v").saveAsTable(name)
+        with pytest.raises(FileExistsError):
+            CatalogLog(folder / "log", name).append(rows, "first")
+        with pytest.raises(SchemaError, match="can only be read"):
+            CatalogKeyedTable(folder / "keyed", name, ["k"]).replace(rows)
+        assert_same_rows(CatalogKeyedTable(folder / "keyed", name, ["k"]).read(), rows)
