@@ -142,9 +142,10 @@ class Commands:
         columns = StructType([PREDICTION_LOG[name] for name in (KEY, PREDICTION, *LINEAGE)])
         log = read_stream(self.warehouse.spark, self.warehouse.prediction_log.appended_files, columns, optional=[KEY])
         trips = self._stream(self.warehouse.settings.trips, TRIPS)
+        history = self.warehouse.spark.read.schema(TRIPS).parquet(self.warehouse.settings.trips)
         self._run(
             scoring.serve_latest_predictions(log, self.warehouse),
-            quality.match_predictions_to_fares(log, trips, self.warehouse, history=self._trips()),
+            quality.match_predictions_to_fares(log, trips, self.warehouse, history=history),
         )
 
     def follow_pairs(self) -> None:
