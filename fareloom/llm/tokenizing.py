@@ -24,11 +24,19 @@ CACHE_BYTES = 64 << 20
 _CALL_BYTES = 16 << 10
 _EXPANDED_PIECES = 1 << 16
 
-# A text is cut between two bytes whose classes share a bit: a visible ASCII character before a space or line break,
-# an ASCII letter before a comma or full stop. Pre-tokenizers that split by character class cut there as well.
-_LEFT_CLASSES = bytes((0x21 <= byte <= 0x7E) | (chr(byte) in string.ascii_letters) << 1 for byte in range(256))
-_RIGHT_CLASSES = bytes((chr(byte) in " \n") | (chr(byte) in ",.") << 1 for byte in range(256))
-_PROBE_WORDS = ("word", "Éa", "42", "it's", "so!", "end.")
+# Classes of bytes. No character from U+00C0 to U+07FF, whose first byte is a lead, is white space.
+_VISIBLE, _LETTER, _LEAD, _BLANK, _PUNCTUATION = (1 << bit for bit in range(5))
+_CLASSES = bytes(
+    _VISIBLE * (0x21 <= byte <= 0x7E)
+    | _LETTER * (chr(byte) in string.ascii_letters)
+    | _LEAD * (0xC3 <= byte <= 0xDF)
+    | _BLANK * (chr(byte) in " \n")
+    | _PUNCTUATION * (chr(byte) in string.punctuation)
+    for byte in range(256)
+)
+# The Latin and Cyrillic letters. None of them changes its form with its neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
+_PROBE_WORDS = ("word", "Слово", "Éa", "42", "it's", "so!", "a_b-c", "thé", "end.")
 _PROBE = "".join(map("".join, product(_PROBE_WORDS, ("", " ", "  ", "\n", "\n\n", ",", ". "))))
 
 
@@ -59,9 +67,13 @@ class Encoder:
         self._end_id = end_id
         self._known = pa.array([], pa.binary())
         self._known_ids = Ragged.from_lengths(np.empty(0, TOKEN), [])
+        self._spellings = _spellings(self._tokenizer)
+        self._plain_word = f"^ ?[{''.join(map(chr, self._spellings)).strip()}]+$"
         probe = Ragged.from_arrow(pa.array([_PROBE]))
         pieces = Ragged(probe.values, _word_bounds(probe))
-        self._by_words = np.array_equal(self._fresh(probe.to_arrow()).values, self._fresh(pieces.to_arrow()).values)
+        self._by_words = np.array_equal(self._in_full(probe.to_arrow()).values, self._fresh(pieces.to_arrow()).values)
+        if not self._by_words:
+            self._spellings = {}
 
     def encode(self, texts: Ragged) -> Ragged:
         bounds = _word_bounds(texts) if self._by_words else texts.offsets
@@ -90,6 +102,19 @@ class Encoder:
         return self._known_ids.take(rows)
 
     def _fresh(self, pieces: pa.Array) -> Ragged:
+        """A word of plain letters is respelled here and given straight to the model, which is three times faster."""
+        if not self._spellings:
+            return self._in_full(pieces)
+        plain = pc.match_substring_regex(pieces.cast(pa.string()), self._plain_word).to_numpy(zero_copy_only=False)
+        words = pieces.filter(plain).cast(pa.string()).to_numpy(zero_copy_only=False)
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in "\0".join([*words, ""]).translate(self._spellings).split("\0")[:-1]:
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        plain_first = Ragged(np.array(ids, TOKEN), np.array(ends)).followed_by(self._in_full(pieces.filter(~plain)))
+        return plain_first.take(np.where(plain, plain.cumsum(), len(words) + (~plain).cumsum()) - 1)
+
+    def _in_full(self, pieces: pa.Array) -> Ragged:
         ids, lengths = [np.empty(0, TOKEN)], [np.empty(0, np.int64)]
         for part in bounded_slices(pc.binary_length(pieces).to_numpy(), _CALL_BYTES):
             strings = pieces[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
@@ -99,9 +124,32 @@ class Encoder:
         return Ragged.from_lengths(np.concatenate(ids), np.concatenate(lengths))
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before the model make of a space before a word, and of each letter that does not end one."""
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    has_own_words = not all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    if has_own_words or len(words("a a")) != 2:
+        return {}
+    within = {letter: words(f"a{letter}a") for letter in _LETTERS}
+    letters = {ord(letter): found[0][1:-1] for letter, found in within.items() if len(found) == 1}
+    return {ord(" "): words("a a")[1][:-1], **letters}
+
+
 def _word_bounds(texts: Ragged) -> np.ndarray:
-    """The ascending positions at which the texts are cut, with those at which they begin and end."""
-    cut = np.zeros(len(texts.values) + 1, bool)
-    cut[1:-1] = translate(texts.values, _LEFT_CLASSES)[:-1] & translate(texts.values, _RIGHT_CLASSES)[1:]
+    """The ascending positions at which the texts begin and end, and at which a split by character class must cut them.
+
+    Those are between a visible character and a blank, between an ASCII letter and punctuation, and after a lone line
+    break between visible characters.
+    """
+    classes = translate(texts.values, _CLASSES)
+    visible = classes & (_VISIBLE | _LEAD) > 0
+    visible[1:] |= classes[:-1] == _LEAD
+    cut = np.zeros(len(classes) + 1, bool)
+    cut[1:-1] = visible[:-1] & (classes[1:] == _BLANK) | (classes[:-1] & _LETTER > 0) & (classes[1:] & _PUNCTUATION > 0)
+    cut[2:-1] |= visible[:-2] & (texts.values[1:-1] == ord("\n")) & visible[2:]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)

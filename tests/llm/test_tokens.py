@@ -20,7 +20,7 @@ from tests.llm.corpus import counted, frame, odd_docs, plain_tokenizer, prose
 from tests.support import rows_of
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-FRAGMENTS = [*"aZ7 \n\t.,'!é ́ Σİ日🙂", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ7 \n\t.,'!é ́ ΣİßЖº×_<日🙂", "'s", "'ll", "  ", "the", "<|endoftext|>"]
 
 
 @cache
@@ -34,9 +34,10 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=1500, deadline=None)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     encoder, tokenizer = encoder_and_tokenizer(name)
+    assert encoder._by_words
     assert encoded(encoder, texts) == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
