@@ -162,7 +162,7 @@ def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
     sized = nodes.selectExpr("node", "octet_length(shared) DIV 8 AS n_shared", "prefix")
     entries = sized.selectExpr("node", "n_shared", "posexplode(prefix) AS (place, shingle)")
     entries = entries.selectExpr("shingle", "node", "node AS component", "n_shared - place AS cap")
-    entries, limit = materialize(_undecided(entries)), _FIRST_PARTNERS
+    entries, limit = materialize_result(spark, lambda: _undecided(entries)), _FIRST_PARTNERS
     pairs = materialize(_candidates(_first_cells(entries, settings.first_cell), nodes, settings.threshold, limit))
     links = materialize(_verified(pairs, nodes, settings.threshold))
     complete = False
@@ -186,7 +186,8 @@ def _undecided(entries: DataFrame) -> DataFrame:
     lists = parts.groupBy("shingle").agg(
         F.sum("n").alias("n_nodes"), F.max(F.struct("n", "component")).alias("largest")
     )
-    mixed = lists.where("n_nodes > largest.n")
+    # Written down first, because Spark splits a skewed join only if no aggregation shares its stage.
+    mixed = materialize(lists.where("n_nodes > largest.n"))
     return join_lookup(entries, mixed, ["shingle"]).where("n_nodes IS NOT NULL")
 
 
