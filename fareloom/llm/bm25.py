@@ -41,8 +41,8 @@ class CorpusStatistics:
                 counts[n_terms:] += len(texts), repeats.sum(), len(texts.values)
             return counts
 
-        counts = sum_over_tasks(docs.select("text"), count, n_terms + 3)
-        return cls(counts[:n_terms].astype(np.float32), *map(int, counts[n_terms:]))
+        counts = sum_over_tasks(docs.select("text"), count, n_terms + 3, np.float32)
+        return cls(counts[:n_terms], *map(int, counts[n_terms:]))
 
     def weigh(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
         """Each text's distinct terms, and what each of them adds to the text's score if a query has it."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fareloom.llm.ragged import Ragged, offsets_of
 
 # Array work takes tens of bytes of memory per byte of text, so tasks take this much text at a time.
 BATCH_BYTES = 1 << 20
+_STRIPES = 256
 
 
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -81,42 +84,36 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *data: Any) -> C
     return built
 
 
-def sum_over_tasks(rows: DataFrame, add: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the `size` numbers that `add` makes of each partition.
+def sum_over_tasks(
+    rows: DataFrame, add: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, dtype: DTypeLike = np.float64
+) -> np.ndarray:
+    """The sum of the `size` numbers that `add` makes of each partition, rounded to `dtype` at the end.
 
-    The vectors are cut into stripes that are added up on the executors, so only the total is collected.
+    The non-zero numbers are shuffled in stripes and added up on the executors, so only the total is collected.
     """
-    stripe = max(-(-size // 256), 1024)
-
-    def striped(stripes: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        starts, places, amounts = [], [], []
-        for start, numbers in stripes:
-            filled = np.flatnonzero(numbers)
-            if len(filled):
-                starts.append(start)
-                places.append(filled.astype(np.int32).tobytes())
-                amounts.append(numbers[filled].astype(np.float64).tobytes())
-        if starts:
-            yield pa.record_batch({"start": starts, "places": places, "amounts": amounts})
-
-    def added(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        stripes = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                numbers = stripes.setdefault(row["start"], np.zeros(stripe))
-                numbers[np.frombuffer(row["places"], np.int32)] += np.frombuffer(row["amounts"])
-        return stripes
+    stripe = max(-(-size // _STRIPES), 1024)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = add(batches)
-        return striped((start, numbers[start : start + stripe]) for start in range(0, size, stripe))
-
-    schema = "start long, places binary, amounts binary"
-    parts = rows.mapInArrow(of_partition, schema).repartition("start")
-    sums = parts.mapInArrow(lambda batches: striped(added(batches).items()), schema)
-    total = np.zeros(size + stripe)
-    for start, numbers in added(sums.toArrow().to_batches()).items():
-        total[start : start + stripe] = numbers
+        filled, starts = np.flatnonzero(numbers), np.arange(0, size, stripe)
+        places = Ragged((filled % stripe).astype(np.int32), filled.searchsorted(np.append(starts, size)))
+        amounts = places.with_values(numbers[filled].astype(np.float64))
+        parts = pa.record_batch({"start": starts, "places": places.to_arrow(), "amounts": amounts.to_arrow()})
+        yield parts.filter(places.lengths > 0)
+
+    def of_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros(stripe))
+        for batch in batches:
+            places, amounts = Ragged.from_arrow(batch["places"], np.int32), Ragged.from_arrow(batch["amounts"], float)
+            for start, where, how_much in zip(batch["start"].to_pylist(), places, amounts):
+                sums[start][where] += how_much
+        for start, numbers in sums.items():
+            yield pa.record_batch({"start": [start], "sums": [numbers.astype(dtype).tobytes()]})
+
+    parts = rows.mapInArrow(of_partition, "start long, places binary, amounts binary").repartition("start")
+    total = np.zeros(size + stripe, dtype)
+    for start, sums in parts.mapInArrow(of_stripes, "start long, sums binary").collect():
+        total[start : start + stripe] = np.frombuffer(sums, dtype)
     return total[:size]
 
 
