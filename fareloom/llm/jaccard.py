@@ -7,9 +7,9 @@ One R-tree over a whole corpus could be neither shared nor searched in linear ti
    and are done. Equal sets are merged into one node.
 2. The nodes with the same prefix shingle are dealt into cells of bounded size. R-trees over their count vectors find
    the pairs whose overlap may be enough (see `count_tree`), and those are verified on the sets themselves.
-3. A group of near copies needs only enough links to hold it together. So each node verifies just its most promising
-   partners at first, and later sweeps look only across the components found so far, allowing ever more partners. The
-   last sweep is one in which every candidate was verified, so no link that would join two groups is lost.
+3. A group of near copies needs only enough links to hold it together. So each node verifies just a few partners at
+   first, and later sweeps look only across the components found so far, allowing ever more partners. The last
+   sweep is one in which every candidate was verified, so no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from fareloom.llm.components import FINISH_EDGES, connected_components, relabel
 from fareloom.llm.count_tree import GROUPS, Boxes, CountTree, count_vector
 from fareloom.llm.ragged import Ragged, count_common, differs_from_previous
 from fareloom.llm.tasks import ids_and_texts, whole_groups
-from fareloom.llm.words import BETWEEN_WHITESPACE, shingle_hashes, word_hashes
+from fareloom.llm.words import BETWEEN_WHITESPACE, mix, shingle_hashes, word_hashes
 from fareloom.operators.joins import join_lookup
 from fareloom.operators.ordering import top_per_group
 from fareloom.runtime import materialize, materialize_result
@@ -172,6 +172,8 @@ def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
             return labels
         unlabelled = entries.selectExpr("shingle", "node", "node AS component", "cap")
         entries = materialize_result(spark, lambda: _undecided(materialize(relabel(unlabelled, "component", labels))))
+        if entries.isEmpty():
+            return labels
         limit *= _MORE_PARTNERS
         pairs = materialize(_candidates(_all_cells(entries, settings.cell), nodes, settings.threshold, limit))
         most = pairs.agg(F.max("rank")).first()[0]
@@ -214,19 +216,19 @@ def _all_cells(entries: DataFrame, size: int) -> DataFrame:
 
 
 def _candidates(cells: DataFrame, nodes: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
-    """For each `node`, the `limit` most promising of the `partner`s that the R-trees leave, with their `rank`."""
+    """For each `node`, up to `limit` of the `partner`s that the R-trees leave, with their `rank`."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
             asking, indexed = table.filter(table["asks"]), table.filter(table["indexed"])
             askers, partners = asking["node"].to_numpy(), indexed["node"].to_numpy()
             for probes, hits, bounds in CountTree(_boxes(indexed)).search(_boxes(asking), threshold):
-                yield _most_promising(askers[probes], partners[hits], bounds, limit)
+                yield _preferred(askers[probes], partners[hits], bounds, limit)
 
     points = cells.join(nodes.select("node", "size", "counts", "excess"), "node")
     by_cell = points.repartition("cell").sortWithinPartitions("cell")
-    found = by_cell.mapInArrow(search, "node long, partner long, bound double")
-    return top_per_group(found.distinct(), ["node"], [F.desc("bound"), "partner"], limit, "rank")
+    found = by_cell.mapInArrow(search, "node long, partner long, preference double")
+    return top_per_group(found.distinct(), ["node"], [F.desc("preference"), "partner"], limit, "rank")
 
 
 def _boxes(points: pa.Table) -> Boxes:
@@ -234,11 +236,14 @@ def _boxes(points: pa.Table) -> Boxes:
     return Boxes.of_sets(counts, *(points[name].to_numpy() for name in ("excess", "cap", "cell", "component", "size")))
 
 
-def _most_promising(nodes: np.ndarray, partners: np.ndarray, bounds: np.ndarray, limit: int) -> pa.RecordBatch:
-    order = np.lexsort([partners, -bounds, nodes])
+def _preferred(nodes: np.ndarray, partners: np.ndarray, bounds: np.ndarray, limit: int) -> pa.RecordBatch:
+    """Half of the nodes prefer high bounds. The others choose at random, which joins the tight knots within a group."""
+    draws = mix(nodes.view(np.uint64))
+    preference = np.where(draws % 2 == 0, bounds, mix(draws + partners.view(np.uint64)) / 2.0**64)
+    order = np.lexsort([partners, -preference, nodes])
     order = order[differs_from_previous(nodes[order]) | differs_from_previous(partners[order])]
     order = order[np.arange(len(order)) - nodes[order].searchsorted(nodes[order]) < limit]
-    return pa.record_batch({"node": nodes[order], "partner": partners[order], "bound": bounds[order]})
+    return pa.record_batch({"node": nodes[order], "partner": partners[order], "preference": preference[order]})
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:

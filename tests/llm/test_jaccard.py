@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fareloom.llm import queries
+from fareloom.llm import jaccard, queries
 from fareloom.llm.components import connected_components
 from fareloom.llm.count_tree import Boxes, CountTree, count_vector
 from fareloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -73,6 +73,20 @@ def test_one_weak_link_between_two_tight_groups_is_found(spark):
         assert groups.select("component_id").distinct().count() == n_groups
 
 
+def test_a_large_group_of_near_copies_costs_a_few_verifications_each(spark, monkeypatch):
+    def counting(pairs, *others, verified=jaccard._verified):
+        n_verified.append(pairs.count())
+        return verified(pairs, *others)
+
+    rng, n_verified = random.Random(5), []
+    original = prose(rng, 400)
+    knots = [edited(rng, original, 2) for _ in range(300)]
+    docs = list(enumerate(f"{knot} end{rng.random()}" for knot in knots for _ in range(6)))
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    assert counted(near_duplicate_groups(frame(spark, docs)).select("component_id")) == {(0,): len(docs)}
+    assert sum(n_verified) < 5 * len(docs)
+
+
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = planted_docs()
     rows = frame(spark, docs)
