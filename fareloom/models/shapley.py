@@ -24,7 +24,7 @@ from fareloom.models.scoring import prediction
 from fareloom.operators.conform import require_columns
 from fareloom.operators.features import feature_name, feature_vector
 
-# A task holds the tables of one step in memory, so their total size is bounded.
+# A Python worker holds the tables of one step in memory, so their total size is bounded.
 MAX_TABLE_ENTRIES = 32_000_000
 # Leaves that test the same features share a table, as long as it stays within both limits.
 MAX_SHARED_ROWS = 1_024
