@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
@@ -164,8 +165,8 @@ def gather(rows: pa.Table, column: str, dtype: DTypeLike) -> np.ndarray:
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of first appearance, and the place of each value among them."""
-    encoded = pc.dictionary_encode(pa.array(values))
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    codes, distinct = pd.factorize(values)
+    return distinct, codes.astype(np.int32)
 
 
 def _stable_order(numbers: np.ndarray) -> np.ndarray:

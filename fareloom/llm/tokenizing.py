@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
+from functools import reduce
 from itertools import product
 from pathlib import Path
 
@@ -20,7 +21,8 @@ from fareloom.llm.words import translate
 
 TOKEN = np.dtype("<u4")
 MAX_DEFINITION_BYTES = 64 << 20
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 32 << 20
+_PART_BYTES = 3 << 20
 _CALL_BYTES = 16 << 10
 _EXPANDED_PIECES = 1 << 16
 
@@ -76,6 +78,11 @@ class Encoder:
             self._spellings = {}
 
     def encode(self, texts: Ragged) -> Ragged:
+        parts = [self._encode_part(texts.rows(part)) for part in bounded_slices(texts.lengths, _PART_BYTES)]
+        pa.default_memory_pool().release_unused()
+        return reduce(Ragged.followed_by, parts, Ragged.from_lengths(np.empty(0, TOKEN), []))
+
+    def _encode_part(self, texts: Ragged) -> Ragged:
         bounds = _word_bounds(texts) if self._by_words else texts.offsets
         pieces = pc.dictionary_encode(Ragged(texts.values, bounds).to_arrow())
         vocabulary, codes = self._cached(pieces.dictionary), pieces.indices.to_numpy()
