@@ -117,7 +117,7 @@ class Table:
     def read_batch(self, name: str) -> DataFrame:
         """The rows that one named append added."""
         number = self._number_of(name)
-        return self._scan([number] if number else [], self._latest().schema)
+        return self._scan(range(number, number + 1) if number else range(0), self._latest().schema)
 
     def replace(
         self, rows: DataFrame, folders_by: Mapping[str, Column] | None = None, based_on: int | None = None
@@ -193,10 +193,10 @@ class Table:
         read = [int(match[1]) for file in input_files(rows) if (match := own.search(unquote(file)))]
         return max(read) if read else self.version()
 
-    def _scan(self, numbers: Sequence[int], schema: StructType) -> DataFrame:
+    def _scan(self, numbers: range, schema: StructType) -> DataFrame:
         if not numbers:
             raise FileNotFoundError(f"no such rows have been published under {self.folder.path}")
-        paths = [self._folder_of(number).path for number in numbers]
+        paths = [(self.folder / f"batch-{pattern}").path for pattern in _number_patterns(numbers)]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _require_latest(self, batch: Batch) -> None:
@@ -250,3 +250,13 @@ class KeyedTable(Table):
 
     def _check(self, staged: Folder, schema: StructType) -> None:
         require_unique_keys(self.spark.read.schema(schema).parquet(staged.path, recursiveFileLookup=True), self.keys)
+
+
+def _number_patterns(numbers: range) -> list[str]:
+    """A few globs for any range of batch numbers. Whole tens, hundreds and so on share one, which takes one listing."""
+    single, whole, number = [], [], numbers.start
+    while number < numbers.stop:
+        free = max(digits for digits in range(8) if number % 10**digits == 0 and number + 10**digits <= numbers.stop)
+        (whole if free else single).append(f"{number:08d}"[: 8 - free] + "?" * free)
+        number += 10**free
+    return single + ["{" + ",".join(whole) + "}"] * bool(whole)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from fareloom.operators import joins, ordering
+from fareloom.operators import interactions, joins, ordering
 from fareloom.plans.index import all_queries
 from fareloom.runtime import materialize
 from tests.support import physical_plan
@@ -69,6 +69,14 @@ def test_the_worst_errors_are_scored_once_and_explained_once(plan_of):
     assert steps == ["ArrowEvalPython", "MapInArrow"]
 
 
+def test_attributions_are_written_with_their_siblings_only_once(large_spark, sample_dir, monkeypatch):
+    written = []
+    for module in (interactions, joins, ordering):
+        monkeypatch.setattr(module, "materialize", lambda rows: written.extend(rows.columns) or materialize(rows))
+    all_queries()["shap_interaction"](large_spark, sample_dir)
+    assert written.count("siblings") == 1
+
+
 def test_unused_columns_and_rows_are_not_read(plan_of):
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz>" in plan_of("pickup_hour")
     assert "note" not in plan_of("model_feature_select")

@@ -3,6 +3,7 @@ from __future__ import annotations
 from math import nan
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -148,6 +149,15 @@ def test_an_append_after_ten_thousand_batches_lists_no_history(spark, folder, mo
     assert ("names", folder.path) not in visited and len(visited) < 60
 
 
+def test_a_long_history_is_read_from_its_latest_replacement_on(spark, folder):
+    for number in range(1, 236):
+        batch = Path(folder.path, f"batch-{number:08d}")
+        batch.mkdir()
+        pq.write_table(pa.table({"a": [number]}), batch / "rows.parquet")
+    Batch(235, base=87, schema=StructType.fromDDL("a long")).write(folder / batch.name)
+    assert_same_rows(Table(folder).read(), zip(range(87, 236)))
+
+
 def test_a_stop_just_before_publishing_leaves_the_name_free(spark, folder, monkeypatch):
     table, rows = Table(folder), local_rows(spark, [(1,)], "a int")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
