@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fareloom.llm.ragged import Ragged, differs_from_previous
-from fareloom.llm.tasks import by_bytes
+from fareloom.llm.tasks import by_bytes, in_small_batches
 from fareloom.llm.words import mix
 from fareloom.runtime import materialize, spread
 
@@ -51,7 +51,7 @@ class Bundles:
                     writer.write_table(table.combine_chunks())
                 yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
 
-        packed = spread(rows).mapInArrow(pack, "content binary")
+        packed = spread(in_small_batches(rows)).mapInArrow(pack, "content binary")
         table = materialize(packed.withColumn("bundle", F.monotonically_increasing_id()))
         return cls(table, table.count() // 2 + 1)
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.ragged import Ragged, count_common, offsets_of, ranges
-from fareloom.llm.tasks import ids_and_texts, per_worker, text_function
+from fareloom.llm.tasks import ids_and_texts, in_small_batches, per_worker, text_function
 from fareloom.llm.words import LETTERS_AND_DIGITS, mix, shingle_hashes, word_hashes
 from fareloom.operators.ordering import with_running_totals
 from fareloom.runtime import materialize, scratch_scope, spread
@@ -64,7 +64,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Containme
     """The rows in which `find_contamination` finds nothing, unchanged in all columns and without a shuffle."""
     for matches in _matches_by_block(benchmark, settings):
         docs = docs.where(F.size(matches) == 0)
-    return docs
+    return in_small_batches(docs)
 
 
 class SizePartition:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.tasks import ids_and_texts
+from fareloom.llm.tasks import ids_and_texts, in_small_batches
 from fareloom.runtime import spread
 
 KINDS = ("email", "ip", "card", "phone", "address", "account", "secret")
@@ -95,7 +95,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
 def redact_pii(docs: DataFrame) -> DataFrame:
     """Every row with its `text` redacted and all other columns unchanged, without a shuffle."""
-    return docs.withColumn("text", redacted("text"))
+    return in_small_batches(docs).withColumn("text", redacted("text"))
 
 
 class Scanner:

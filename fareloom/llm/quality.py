@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.tasks import ids_and_texts, sum_over_tasks
+from fareloom.llm.tasks import ids_and_texts, in_small_batches, sum_over_tasks
 from fareloom.llm.text_statistics import STATISTICS, text_statistics
 from fareloom.operators.joins import join_lookup
 from fareloom.runtime import materialize, scratch_scope, spread
@@ -115,7 +115,7 @@ def score_quality(statistics: DataFrame, model: QualityModel, threshold: float =
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = ACCEPT_FROM) -> DataFrame:
     """The rows that score at least `threshold`, unchanged in all columns and without a shuffle."""
-    return docs.where(model.probability(text_statistics("text")) >= threshold)
+    return in_small_batches(docs).where(model.probability(text_statistics("text")) >= threshold)
 
 
 def isotonic_curve(scores: np.ndarray, positives: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

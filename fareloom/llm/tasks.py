@@ -17,12 +17,25 @@ from fareloom.llm.ragged import Ragged, offsets_of
 
 # Array work takes tens of bytes of memory per byte of text, so tasks take this much text at a time.
 BATCH_BYTES = 1 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STRIPES = 256
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after lowering their session's Arrow batch size unless it has been chosen already.
+
+    By default a task gets up to 64 MB of text at once, and several copies of that lie outside the JVM's heap. The
+    setting has to stay, since it is read whenever a result is computed. It changes no result.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, str(4 * BATCH_BYTES))
+    return rows
+
+
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """`doc_id` and `text`, with a null text as an empty one. Leaving out all else rules out clashing names."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
+    text = F.coalesce("text", F.lit("")).alias("text")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), text, *more)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

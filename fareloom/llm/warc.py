@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from fareloom.folders import Folder
 from fareloom.llm.files import creating_file, open_file, partition_file_name
+from fareloom.llm.tasks import in_small_batches
 from fareloom.runtime import spread
 
 EXTENSION = ".warc.gz"
@@ -102,7 +103,7 @@ def write_archives(pages: DataFrame, path: str, fetched_at: dt.datetime) -> int:
             yield Record.new("response", name, archive.tell(), date, block, fields).member()
 
     rows = spread(pages.select(F.col("page_id").cast("string"), "url", F.col("html").cast("binary").alias("payload")))
-    return write_members(rows, path, date, responses)
+    return write_members(in_small_batches(rows), path, date, responses)
 
 
 def write_members(
