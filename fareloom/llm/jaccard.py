@@ -157,12 +157,14 @@ def _shared_part(shared: np.ndarray, grades: np.ndarray, n_prefix: int) -> dict:
 
 def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
     """`node` and `component` for every node with a link."""
-    spark = nodes.sparkSession
-    # If a shingle is the first that two sets share, they share at most as many as either has from there on.
-    sized = nodes.selectExpr("node", "octet_length(shared) DIV 8 AS n_shared", "prefix")
-    entries = sized.selectExpr("node", "n_shared", "posexplode(prefix) AS (place, shingle)")
-    entries = entries.selectExpr("shingle", "node", "node AS component", "n_shared - place AS cap")
-    entries, limit = materialize_result(spark, lambda: _undecided(entries)), _FIRST_PARTNERS
+    spark, (top, bottom) = nodes.sparkSession, settings.threshold.as_integer_ratio()
+    # If a shingle is the first that two sets share, they share at most as many as either has from there on. That
+    # `cap` in turn limits the size of a partner.
+    sized = nodes.selectExpr("node", "size", "octet_length(shared) DIV 8 AS n_shared", "prefix")
+    placed = sized.selectExpr("node", "size", "n_shared", "posexplode(prefix) AS (place, shingle)")
+    capped = placed.selectExpr("shingle", "node", "node AS component", "size", "n_shared - place AS cap")
+    reaching = capped.selectExpr("*", f"cap * {top + bottom} DIV {top} - size AS reach")
+    entries, limit = materialize_result(spark, lambda: _undecided(reaching)), _FIRST_PARTNERS
     pairs = materialize(_candidates(_first_cells(entries, settings.first_cell), nodes, settings.threshold, limit))
     links = materialize(_verified(pairs, nodes, settings.threshold))
     complete = False
@@ -170,7 +172,7 @@ def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
         labels = connected_components(links, settings.finish_edges)
         if complete:
             return labels
-        unlabelled = entries.selectExpr("shingle", "node", "node AS component", "cap")
+        unlabelled = entries.select(*reaching.columns).withColumn("component", F.col("node"))
         entries = materialize_result(spark, lambda: _undecided(materialize(relabel(unlabelled, "component", labels))))
         if entries.isEmpty():
             return labels
@@ -183,14 +185,14 @@ def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
-    """The entries of shingles that several components have, with the shingle's `n_nodes` and `largest` component."""
-    parts = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    lists = parts.groupBy("shingle").agg(
-        F.sum("n").alias("n_nodes"), F.max(F.struct("n", "component")).alias("largest")
-    )
+    """The entries that may still link two components, with their shingle's `n_nodes` and `largest` component."""
+    extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
+    parts = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"), *extremes)
+    largest = F.max(F.struct("n", "component")).alias("largest")
+    lists = parts.groupBy("shingle").agg(F.sum("n").alias("n_nodes"), largest, F.struct(*extremes).alias("extremes"))
     # Written down first, because Spark splits a skewed join only if no aggregation shares its stage.
-    mixed = materialize(lists.where("n_nodes > largest.n"))
-    return join_lookup(entries, mixed, ["shingle"]).where("n_nodes IS NOT NULL")
+    mixed = materialize(lists.where("n_nodes > largest.n AND extremes.size <= extremes.reach"))
+    return join_lookup(entries, mixed, ["shingle"]).where("extremes.size <= reach AND size <= extremes.reach")
 
 
 def _first_cells(entries: DataFrame, size: int) -> DataFrame:
