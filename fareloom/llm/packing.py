@@ -28,8 +28,8 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 MIN_TOPIC_DOCS = 3
 # The documents of a commoner term are dealt into groups of at most about this many, so that no shard runs hot.
 TOPIC_GROUP_DOCS = 64
-# In a topic with more groups than this, even rows that are identical are dealt apart, by the partition they are in.
-HOT_TOPIC_GROUPS = 32
+# A row that one batch holds this often, with the same id and text, is dealt apart by the partition that it is in.
+HOT_ROW_COPIES = 16
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, settings: Packi
     little-endian unsigned 32-bit integers. `bm25` is its score for the seed of its sequence, and null for the seed.
 
     A null or empty text is just the end id. Every row is packed, also one that is repeated or has no id. Ties between
-    neighbours go to the one that sorts first by topic and id. An empty table gives no pieces.
+    neighbours go to the one that sorts first by topic and id, so with unique ids the layout of the input does not
+    affect the result. An empty table gives no pieces.
     """
     spark = docs.sparkSession
     texts = spread(ids_and_texts(docs))
@@ -72,10 +73,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, settings: Packi
             next_sequence += -(-len(ids.values) // settings.window)
 
     topic = text_function(lambda batch: _topics(batch, corpus()), "struct<term: long, n_groups: long>")("text")
-    salt = f"if(topic.n_groups > {HOT_TOPIC_GROUPS}, xxhash64(draw, spark_partition_id()), draw)"
-    routed = texts.select("*", topic.alias("topic"), F.xxhash64("doc_id", "text").alias("draw")).selectExpr(
-        "doc_id", "text", "draw", f"xxhash64(topic.term, pmod({salt}, topic.n_groups)) AS group"
-    )
+    draw = F.xxhash64("doc_id", "text")
+    described = texts.withColumns({"topic": topic, "draw": draw, "is_hot": F.arrow_udf(_is_hot, "boolean")(draw)})
+    part = "pmod(if(is_hot, xxhash64(draw, spark_partition_id()), draw), topic.n_groups)"
+    routed = described.selectExpr("doc_id", "text", "draw", f"xxhash64(topic.term, {part}) AS group")
     shards = routed.repartition(statistics.n_bytes // settings.shard_bytes + 1, "group")
     ordered = shards.sortWithinPartitions("group", "doc_id", "draw")
     return ordered.select("doc_id", "text").mapInArrow(pack_shard, PIECES)
@@ -115,6 +116,11 @@ def _topics(texts: Ragged, corpus: CorpusStatistics) -> pa.Array:
     return pa.StructArray.from_arrays([topics, at_most // TOPIC_GROUP_DOCS + 1], ["term", "n_groups"])
 
 
+def _is_hot(draws: pa.Array) -> pa.Array:
+    _, places, counts = np.unique(draws.to_numpy(), return_inverse=True, return_counts=True)
+    return pa.array(counts[places] >= HOT_ROW_COPIES)
+
+
 def _pieces(doc_ids: pa.Array, ids: Ragged, placed: list[tuple], first_sequence: int, window: int) -> pa.RecordBatch:
     """Pieces are listed by document, in which order their ids already lie side by side."""
     docs, starts, lengths, scores = map(np.array, zip(*placed))

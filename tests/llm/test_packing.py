@@ -14,7 +14,7 @@ from fareloom.llm.bm25 import CorpusStatistics, ShardIndex
 from fareloom.llm.packing import Packing, pack_documents
 from fareloom.llm.ragged import Ragged
 from fareloom.llm.tokenizing import tokenizer_path
-from tests.llm.corpus import frame, odd_docs, plain_tokenizer, prose
+from tests.llm.corpus import counted, frame, odd_docs, plain_tokenizer, prose
 from tests.support import as_pandas, rows_of, session_with
 
 WORD_LEVEL = "word_bpe_49k.json"
@@ -62,6 +62,7 @@ def test_neighbours_in_a_sequence_share_a_topic_across_shards(spark):
     follows = pieces.offset > 0
     assert (pieces.sequence_id // 2**32).nunique() > 2
     assert ((pieces.doc_id % 20).diff()[follows] == 0).mean() > 0.8
+    assert counted(pack(spark, docs, shard_bytes=40_000)) == counted(pack(spark, docs[::-1], shard_bytes=40_000))
     assert pieces.bm25[~follows].isna().all() and not (pieces.bm25.diff() > 0).any()
 
 
