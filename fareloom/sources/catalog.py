@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fareloom.errors import SchemaError
 from fareloom.folders import Folder
-from fareloom.runtime import checkpoint_folder
+from fareloom.runtime import checkpoint_folder, materialize, scratch_scope
 from fareloom.sources.tables import APPEND, Batch, KeyedTable, Table, merge_schemas
 
 PARTITION = "log_batch"
@@ -87,9 +87,12 @@ class CatalogKeyedTable(KeyedTable):
 
     def append(self, rows: DataFrame, name: str) -> bool:
         """Upsert a batch. Doing so twice leaves the same rows."""
-        if self.exists():
-            rows = self.read().join(rows, self.keys, "left_anti").unionByName(rows, allowMissingColumns=True)
-        self.replace(rows)
+        with scratch_scope(self.spark):
+            if self.exists():
+                # The rows are used twice, and a stateful micro-batch may only be computed once.
+                rows = materialize(rows)
+                rows = self.read().join(rows, self.keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+            self.replace(rows)
         return True
 
     def _check(self, staged: Folder, schema: StructType) -> None:

@@ -8,6 +8,7 @@ import pytest
 from fareloom.cli import main
 from fareloom.models.boosting import Boosting
 from fareloom.settings import load_settings
+from fareloom.sources.catalog import scratch_database
 from fareloom.sources.readers import table_path
 from fareloom.sources.warehouse import Warehouse
 
@@ -65,3 +66,18 @@ def test_a_models_life_from_the_command_line(spark, sample_dir, tmp_path, capsys
     run("follow-log")
     assert warehouse.latest_predictions.read().count() == warehouse.features().count()
     assert "trip_distance" in run("query", "feature_ranges", "--data-dir", sample_dir)
+
+
+def test_batch_jobs_and_streams_share_tables_that_sql_reads_by_name(spark, sample_dir, tmp_path):
+    write_settings(tmp_path, "development")
+    for name in ("trips", "scoring_requests"):
+        (tmp_path / name).mkdir()
+        shutil.copy(table_path(sample_dir, name), tmp_path / name)
+    with scratch_database(spark) as database:
+        features, log = f"{database}.features", f"{database}.log"
+        for job in "deploy follow-trips train promote-if-better score-all-keys backfill compact-log".split():
+            main([job, "--settings", str(tmp_path), "--feature-table", features, "--prediction-log", log])
+        n_rows, n_keys = spark.sql(f"SELECT count(*), count(DISTINCT trip_sk) FROM {features}").first()
+        n_requests = spark.read.parquet(str(tmp_path / "scoring_requests")).select("request_id").distinct().count()
+        assert n_rows == n_keys > 0
+        assert spark.sql(f"SELECT count(trip_sk), count(request_id) FROM {log}").first() == (2 * n_keys, n_requests)
