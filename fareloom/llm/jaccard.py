@@ -10,14 +10,17 @@ One R-tree over a whole corpus could be neither shared nor searched in linear ti
 3. A group of near copies needs only enough links to hold it together. So each node verifies just a few partners at
    first, and later sweeps look only across the components found so far, allowing ever more partners. The last
    sweep is one in which every candidate was verified, so no link that would join two groups is lost.
+
+`jaccard_join` lists every link instead, and so verifies all candidates in a single sweep.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,8 @@ _PROFILES = (
 )
 _FIRST_PARTNERS = 3
 _MORE_PARTNERS = 16
+# Turns nodes, their partners and the bounds of their similarity into rows of `node`, `partner` and `preference`.
+_Keep = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,64 @@ class Similarity:
             raise ValueError("the width must be positive, and the threshold a Fraction above 0 and at most 1")
 
 
+@dataclass(frozen=True)
+class JaccardJoin:
+    """All links of a corpus. Documents with equal sets are one class, so copies are never expanded into pairs.
+
+    `members` has `doc_id`, `n_shingles`, `class_id` (the smallest id in the class) and `digest` for every row. The
+    digest names a class even where ids are null or repeated, and is null for a row that can have no link. `pairs` has
+    each link between two classes once: `class_id` and `digest`, `partner_id` and `partner_digest`, `n_shared` and
+    `jaccard`. The smaller id comes first, and a null id last.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """For every row: `doc_id`, `class_id`, and as `n_links` how many other rows it links with, copies included."""
+        classed = self.members.where("digest IS NOT NULL")
+        sizes = materialize(classed.groupBy("digest").agg(F.count("*").alias("n")))
+        ends = "inline(array(struct(digest, partner_digest AS own), struct(partner_digest AS digest, digest AS own)))"
+        across = join_lookup(self.pairs.selectExpr(ends), sizes, ["digest"]).selectExpr("own AS digest", "n")
+        totals = across.union(sizes.selectExpr("digest", "n - 1")).groupBy("digest").agg(F.sum("n").alias("n_links"))
+        linked = join_lookup(classed, materialize(totals), ["digest"]).select("doc_id", "class_id", "n_links")
+        return linked.union(self.members.where("digest IS NULL").selectExpr("doc_id", "class_id", "0L"))
+
+
+def jaccard_join(docs: DataFrame, settings: Similarity = Similarity()) -> JaccardJoin:
+    """Every link with its exact similarity, on the same sets and odd rows as in `near_duplicate_groups`.
+
+    The pairs of a group of different near copies grow with its square, so prefer the groups where they are enough.
+    """
+    spark = docs.sparkSession
+    profiles = materialize_result(
+        spark, lambda: _profiles(Bundles.of(ids_and_texts(docs), settings.bundle_bytes), settings)
+    )
+    nodes = _nodes(profiles)
+
+    def pairs() -> DataFrame:
+        # Two sets that also share the shingle before this one have met in its list already.
+        entries = _prefix_entries(nodes, settings.threshold, component="if(place = 0, node, prefix[place - 1])")
+        found = _searched(_all_cells(entries, settings.cell), nodes, settings.threshold, _every_pair)
+        links = materialize(_verified(materialize(_unordered(found)), nodes, settings.threshold))
+        leaders = nodes.select("node", "leader")
+        named = join_lookup(links, leaders, ["node"])
+        named = join_lookup(named, leaders.toDF("partner", "other"), ["partner"], key_source=links)
+        return named.selectExpr("*", "least(leader, other) AS low", "greatest(leader, other) AS high").selectExpr(
+            "low.doc_id AS class_id",
+            "low.digest",
+            "high.doc_id AS partner_id",
+            "high.digest AS partner_digest",
+            "n_shared",
+            "n_shared / n_either AS jaccard",
+        )
+
+    members = _with_class(profiles, nodes.select("digest", "leader")).selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(leader.doc_id, doc_id) AS class_id", "digest"
+    )
+    return JaccardJoin(members, materialize_result(spark, pairs))
+
+
 def near_duplicate_groups(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, and as `component_id` the smallest id that links lead to, or its own.
 
@@ -99,15 +162,23 @@ def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -
 def _with_leaders(bundles: Bundles, settings: Similarity) -> DataFrame:
     """Every row's `bundle`, `row`, `doc_id` and `size`, and the first row of its group as `leader` if it has links."""
     profiles = materialize_result(bundles.table.sparkSession, lambda: _profiles(bundles, settings))
+    nodes = _nodes(profiles)
+    members = relabel(nodes.selectExpr("digest", "leader", "node AS component"), "component", _link(nodes, settings))
+    members = materialize(members)
+    leaders = members.groupBy("component").agg(F.min("leader").alias("leader"))
+    return _with_class(profiles, join_lookup(members.drop("leader"), leaders, ["component"]).drop("component"))
+
+
+def _nodes(profiles: DataFrame) -> DataFrame:
+    """One numbered `node` for each distinct set that may have a link, with its first row as `leader`."""
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest", "bundle", "row")).alias("leader")
     described = [F.first(name, True).alias(name) for name in ("size", "shared", "prefix", "counts", "excess")]
     distinct = profiles.where("digest IS NOT NULL").groupBy("digest").agg(first, *described)
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = relabel(nodes.selectExpr("digest", "leader", "node AS component"), "component", _link(nodes, settings))
-    members = materialize(members)
-    leaders = members.groupBy("component").agg(F.min("leader").alias("leader"))
-    by_digest = join_lookup(members.drop("leader"), leaders, ["component"]).drop("component")
+
+def _with_class(profiles: DataFrame, by_digest: DataFrame) -> DataFrame:
+    """Give every row what `by_digest` says of its set. Rows without a digest, usually most, are not shuffled."""
     rows = profiles.select("bundle", "row", "doc_id", "size", "digest")
     linked = join_lookup(rows.where("digest IS NOT NULL"), by_digest, ["digest"])
     return linked.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
@@ -157,14 +228,8 @@ def _shared_part(shared: np.ndarray, grades: np.ndarray, n_prefix: int) -> dict:
 
 def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
     """`node` and `component` for every node with a link."""
-    spark, (top, bottom) = nodes.sparkSession, settings.threshold.as_integer_ratio()
-    # If a shingle is the first that two sets share, they share at most as many as either has from there on. That
-    # `cap` in turn limits the size of a partner.
-    sized = nodes.selectExpr("node", "size", "octet_length(shared) DIV 8 AS n_shared", "prefix")
-    placed = sized.selectExpr("node", "size", "n_shared", "posexplode(prefix) AS (place, shingle)")
-    capped = placed.selectExpr("shingle", "node", "node AS component", "size", "n_shared - place AS cap")
-    reaching = capped.selectExpr("*", f"cap * {top + bottom} DIV {top} - size AS reach")
-    entries, limit = materialize_result(spark, lambda: _undecided(reaching)), _FIRST_PARTNERS
+    spark = nodes.sparkSession
+    entries, limit = _prefix_entries(nodes, settings.threshold, component="node"), _FIRST_PARTNERS
     pairs = materialize(_candidates(_first_cells(entries, settings.first_cell), nodes, settings.threshold, limit))
     links = materialize(_verified(pairs, nodes, settings.threshold))
     complete = False
@@ -172,7 +237,7 @@ def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
         labels = connected_components(links, settings.finish_edges)
         if complete:
             return labels
-        unlabelled = entries.select(*reaching.columns).withColumn("component", F.col("node"))
+        unlabelled = entries.selectExpr("shingle", "node", "node AS component", "size", "cap", "reach")
         entries = materialize_result(spark, lambda: _undecided(materialize(relabel(unlabelled, "component", labels))))
         if entries.isEmpty():
             return labels
@@ -184,6 +249,18 @@ def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
         links, complete = links.union(materialize(_verified(pairs, nodes, settings.threshold))), most < limit
 
 
+def _prefix_entries(nodes: DataFrame, threshold: Fraction, component: str) -> DataFrame:
+    """The `_undecided` entries of nodes in the lists of their prefix shingles. Those of one `component` never meet."""
+    top, bottom = threshold.as_integer_ratio()
+    # If a shingle is the first that two sets share, they share at most as many as either has from there on. That
+    # `cap` in turn limits the size of a partner.
+    sized = nodes.selectExpr("node", "size", "octet_length(shared) DIV 8 AS n_shared", "prefix")
+    placed = sized.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+    capped = placed.selectExpr("shingle", "node", f"{component} AS component", "size", "n_shared - place AS cap")
+    reaching = capped.selectExpr("*", f"cap * {top + bottom} DIV {top} - size AS reach")
+    return materialize_result(nodes.sparkSession, lambda: _undecided(reaching))
+
+
 def _undecided(entries: DataFrame) -> DataFrame:
     """The entries that may still link two components, with their shingle's `n_nodes` and `largest` component."""
     extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
@@ -219,18 +296,23 @@ def _all_cells(entries: DataFrame, size: int) -> DataFrame:
 
 def _candidates(cells: DataFrame, nodes: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
     """For each `node`, up to `limit` of the `partner`s that the R-trees leave, with their `rank`."""
+    found = _searched(cells, nodes, threshold, partial(_preferred, limit=limit))
+    return top_per_group(found.distinct(), ["node"], [F.desc("preference"), "partner"], limit, "rank")
+
+
+def _searched(cells: DataFrame, nodes: DataFrame, threshold: Fraction, keep: _Keep) -> DataFrame:
+    """Search the R-tree of every cell, and return what `keep` makes of the pairs that it leaves."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
             asking, indexed = table.filter(table["asks"]), table.filter(table["indexed"])
             askers, partners = asking["node"].to_numpy(), indexed["node"].to_numpy()
             for probes, hits, bounds in CountTree(_boxes(indexed)).search(_boxes(asking), threshold):
-                yield _preferred(askers[probes], partners[hits], bounds, limit)
+                yield keep(askers[probes], partners[hits], bounds)
 
     points = cells.join(nodes.select("node", "size", "counts", "excess"), "node")
     by_cell = points.repartition("cell").sortWithinPartitions("cell")
-    found = by_cell.mapInArrow(search, "node long, partner long, preference double")
-    return top_per_group(found.distinct(), ["node"], [F.desc("preference"), "partner"], limit, "rank")
+    return by_cell.mapInArrow(search, "node long, partner long, preference double")
 
 
 def _boxes(points: pa.Table) -> Boxes:
@@ -238,6 +320,10 @@ def _boxes(points: pa.Table) -> Boxes:
     return Boxes.of_sets(counts, *(points[name].to_numpy() for name in ("excess", "cap", "cell", "component", "size")))
 
 
+def _every_pair(nodes: np.ndarray, partners: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"node": nodes, "partner": partners, "preference": bounds})
+
+
 def _preferred(nodes: np.ndarray, partners: np.ndarray, bounds: np.ndarray, limit: int) -> pa.RecordBatch:
     """Half of the nodes prefer high bounds. The others choose at random, which joins the tight knots within a group."""
     draws = mix(nodes.view(np.uint64))
@@ -248,17 +334,23 @@ def _preferred(nodes: np.ndarray, partners: np.ndarray, bounds: np.ndarray, limi
     return pa.record_batch({"node": nodes[order], "partner": partners[order], "preference": preference[order]})
 
 
+def _unordered(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(node, partner) AS node", "greatest(node, partner) AS partner").distinct()
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that do reach the threshold, compared in whole numbers."""
+    """The pairs that do reach the threshold, compared in whole numbers, with `n_shared` and `n_either` shingles."""
 
-    def reaches(own: pa.Array, other: pa.Array, both_sizes: pa.Array) -> pa.Array:
-        sets = zip(Ragged.from_arrow(own, np.uint64), Ragged.from_arrow(other, np.uint64))
-        overlaps = np.array([count_common(*pair) for pair in sets], np.int64)
-        return pa.array(overlaps * threshold.denominator >= (both_sizes.to_numpy() - overlaps) * threshold.numerator)
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(*(Ragged.from_arrow(batch[name], np.uint64) for name in ("shared", "partner_shared")))
+            n_shared = np.array([count_common(*pair) for pair in sets], np.int64)
+            n_either = batch["both_sizes"].to_numpy() - n_shared
+            measured = {"node": batch["node"], "partner": batch["partner"], "n_shared": n_shared, "n_either": n_either}
+            yield pa.record_batch(measured).filter(n_shared * threshold.denominator >= n_either * threshold.numerator)
 
-    once = pairs.selectExpr("least(node, partner) AS node", "greatest(node, partner) AS partner").distinct()
-    sets = nodes.select("node", "size", "shared")
+    once, sets = _unordered(pairs), nodes.select("node", "size", "shared")
     other_sets = sets.toDF("partner", "partner_size", "partner_shared")
     both = join_lookup(join_lookup(once, sets, ["node"]), other_sets, ["partner"], key_source=once)
-    linked = F.arrow_udf(reaches, "boolean")("shared", "partner_shared", F.expr("size + partner_size"))
-    return both.where(linked).select("node", "partner")
+    both = both.selectExpr("node", "partner", "shared", "partner_shared", "size + partner_size AS both_sizes")
+    return both.mapInArrow(verify, "node long, partner long, n_shared long, n_either long")

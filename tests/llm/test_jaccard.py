@@ -12,7 +12,7 @@ import pytest
 from fareloom.llm import jaccard, queries
 from fareloom.llm.components import connected_components
 from fareloom.llm.count_tree import Boxes, CountTree, count_vector
-from fareloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from fareloom.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from fareloom.runtime import local_rows
 from tests.llm.corpus import Doc, counted, edited, frame, odd_docs, prose, shingles
 from tests.support import rows_of
@@ -62,6 +62,36 @@ def test_groups_match_brute_force(any_spark, settings):
     assert counted(near_duplicate_groups(frame(any_spark, docs), settings)) == counted(expected)
 
 
+@pytest.mark.parametrize(
+    ("session", "settings"),
+    [("spark", Similarity()), ("large_spark", Similarity(3, Fraction(9, 10), cell=8, bundle_bytes=20_000))],
+    ids=["usual", "tiny cells"],
+)
+def test_the_join_lists_and_counts_every_link(request, session, settings):
+    docs = planted_docs()
+    docs += [(None, f"{docs[-1][1]} nameless"), (docs[-1][0], f"{docs[-1][1]} twin")]
+    sets = [frozenset(shingles(text, settings.width)) for _, text in docs]
+    smallest = {
+        own: min((doc[0] for doc, other in zip(docs, sets) if other == own and doc[0] is not None), default=None)
+        for own in sets
+        if own
+    }
+    pairs, n_links = [], {own: sets.count(own) - 1 for own in smallest}
+    for own, other in combinations(smallest, 2):
+        shared = len(own & other)
+        if shared >= settings.threshold * (either := len(own) + len(other) - shared):
+            ids = sorted((smallest[own], smallest[other]), key=lambda doc_id: (doc_id is None, doc_id))
+            pairs.append((*ids, shared, shared / either))
+            n_links[own] += sets.count(other)
+            n_links[other] += sets.count(own)
+
+    join = jaccard_join(frame(request.getfixturevalue(session), docs), settings)
+    assert len(pairs) > 2000
+    assert counted(join.pairs.select("class_id", "partner_id", "n_shared", "jaccard")) == counted(pairs)
+    expected = [(doc_id, smallest.get(own, doc_id), n_links.get(own, 0)) for (doc_id, _), own in zip(docs, sets)]
+    assert counted(join.link_counts()) == counted(expected)
+
+
 def test_one_weak_link_between_two_tight_groups_is_found(spark):
     rng = random.Random(2)
     words = [f"w{n}" for n in range(110)]
@@ -100,6 +130,8 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_tables_without_words_have_no_links(spark, docs):
     assert sorted(rows_of(near_duplicate_groups(frame(spark, docs)))) == [(doc_id, 0, doc_id) for doc_id, _ in docs]
     assert drop_near_duplicates(frame(spark, docs)).count() == len(docs)
+    join = jaccard_join(frame(spark, docs))
+    assert join.pairs.isEmpty() and sorted(rows_of(join.link_counts())) == [(doc_id, doc_id, 0) for doc_id, _ in docs]
 
 
 @pytest.mark.parametrize("size", [40, 80_000], ids=["small sets", "counts beyond a byte"])
