@@ -15,8 +15,10 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareloom.llm.files import open_file
+from fareloom.llm.tasks import BATCH_BYTES, bounded_slices
 from fareloom.llm.warc import PAGE_ID, Record, read_archives, warc_date, write_members
 from fareloom.operators.joins import join_lookup
 from fareloom.runtime import materialize, scratch_scope
@@ -53,20 +55,48 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     `refers_to` is the original's page id. The original is the response that the revisit names, or else the one with
     its digest and the largest page id. Without one, these columns stay null, as `refers_to` does for a response.
+    Payloads are not shuffled: a revisit learns where its original lies and reads it from the archive.
     """
     records = materialize(records)
-    content = [name for name in ("payload_bytes", "payload") if name in records.columns]
+    place = ["file", "offset", "n_bytes"] if "payload" in records.columns else []
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    original = F.max(F.struct("page_id", *content))
+    original = F.max(F.struct("page_id", "payload_bytes", *place))
     by_name = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(original.alias("named"))
     by_digest = responses.groupBy("payload_digest").agg(original.alias("equal"))
     named = join_lookup(revisits, by_name, ["refers_to_record"])
     matched = join_lookup(named, by_digest, ["payload_digest"], key_source=revisits)
     found = F.coalesce("named", "equal")
-    resolved = matched.withColumns({name: found[name] for name in content} | {"refers_to": found["page_id"]})
+    resolved = matched.withColumns({"payload_bytes": found["payload_bytes"], "refers_to": found["page_id"]})
+    if place:
+        resolved = _with_payloads(resolved.withColumn("original", found).drop("payload", "named", "equal"))
     return resolved.select(*records.columns, "refers_to").unionByName(responses, allowMissingColumns=True)
 
 
+def _with_payloads(revisits: DataFrame) -> DataFrame:
+    """Add the `payload` of each row's `original`, in batches of bounded size."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch["payload_bytes"].fill_null(0).to_numpy(), BATCH_BYTES):
+                payloads = pa.array(_payloads(batch["original"][part].to_pylist()), pa.binary())
+                yield batch[part].append_column("payload", payloads)
+
+    ordered = revisits.sortWithinPartitions("original.file", "original.offset")
+    return ordered.mapInArrow(fetch, StructType(list(revisits.schema)).add("payload", "binary"))
+
+
+def _payloads(originals: Iterable[dict | None]) -> Iterator[bytes | None]:
+    """Neighbours with one original share one read."""
+    for uri, own in groupby(originals, lambda original: original and original["file"]):
+        if uri is None:
+            yield from own
+            continue
+        with open_file(uri) as source:
+            for extent, same in groupby(own, itemgetter("n_bytes", "offset")):
+                payload = Record.parse(zlib.decompress(source.read_at(*extent), wbits=31)).payload
+                yield from (payload for _ in same)
+
+
 def _rewrite(rows: Iterable[dict], name: str, archive: pa.NativeFile) -> Iterator[bytes]:
     for uri, own in groupby(rows, itemgetter("file")):
         with open_file(uri) as source:

@@ -48,6 +48,13 @@ def test_every_payload_is_stored_once_and_every_page_can_be_restored(any_spark,
     assert records.select("record_id").distinct().count() == len(PAGES)
 
 
+def test_a_revisit_without_its_original_stays_unresolved(spark, tmp_path):
+    records = read_archives(spark, deduplicated(spark, tmp_path, PAGES[:7]), with_payloads=True)
+    is_revisit = F.col("record_type") == "revisit"
+    revisits = resolve_revisits(records.where(is_revisit | (F.col("page_id") == 4))).where(is_revisit)
+    assert counted(revisits.select("refers_to", "payload_bytes", "payload")) == {(None, None, None): 4, (4, 0, b""): 1}
+
+
 def test_archives_are_plain_gzip_with_fresh_headers_and_damage_is_noticed(spark, tmp_path):
     deduplicated(spark, tmp_path, PAGES)
     files = sorted((tmp_path / "deduplicated").iterdir())
