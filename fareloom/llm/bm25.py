@@ -16,6 +16,8 @@ from fareloom.llm.words import LETTERS_AND_DIGITS, word_hashes
 # The usual BM25 constants: how soon repeats of a term stop counting, and how much length is held against a text.
 K1 = 1.2
 B = 0.75
+# A posting list with this share of a shard's documents is kept as a row with a weight for each, which adds up faster.
+DENSE_SHARE = 1 / 12
 
 
 @dataclass(frozen=True)
@@ -65,17 +67,19 @@ class ShardIndex:
         self._posting_weights, self._list_lengths = weights[order], self._postings.lengths
         lists = np.empty(len(order), np.int64)
         lists[order] = np.cumsum(first) - 1
-        shared = self._list_lengths[lists] > 1
-        self._lists_of, self._weights_of = (terms.with_values(values).where(shared) for values in (lists, weights))
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the weightiest terms that document `seed` shares with any of them."""
+        is_dense = self._list_lengths > max(DENSE_SHARE * len(texts), 1)
+        rows, in_dense = (np.cumsum(is_dense) - 1)[lists], is_dense[lists]
+        self._dense_of = terms.with_values(rows).where(in_dense)
+        self._dense = np.zeros((np.count_nonzero(is_dense), len(texts)), np.float32)
+        self._dense[self._dense_of.values, self._dense_of.owners] = weights[in_dense]
+        self._lists_of = terms.with_values(lists).where(~in_dense & (self._list_lengths[lists] > 1))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every other document's BM25 score for a query of all the terms of document `seed`."""
         lists = self._lists_of[seed]
-        if len(lists) > query_terms:
-            lists = lists[self._weights_of[seed].argpartition(-query_terms)[-query_terms:]]
         hits = ranges(self._postings.offsets[lists], self._list_lengths[lists])
         scores = np.bincount(self._postings.values[hits], self._posting_weights[hits], len(self._lists_of))
-        return scores.astype(np.float64, copy=False)
+        return scores.astype(np.float64, copy=False) + self._dense[self._dense_of[seed]].sum(axis=0)
 
 
 def count_terms(texts: Ragged, n_terms: int) -> tuple[Ragged, np.ndarray]:

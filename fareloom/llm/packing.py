@@ -1,9 +1,9 @@
 """Pack documents into training sequences so that each sequence holds lexically related texts.
 
 The BM25 index is sharded by topic: a document goes to the shard of its most telling term, where it meets the others
-that this term tells most about. Within a shard, a seed document opens a window and queries the index, and the best
-unused neighbours fill the window. The one that overflows it is cut, and its rest seeds the next window. So only the
-last window of a shard needs padding, and texts are shuffled once.
+that this term tells most about. Within a shard, a seed document opens a window and queries the index with all of its
+terms, and the best unused neighbours fill the window. The one that overflows it is cut, and its rest seeds the next
+window. So only the last window of a shard needs padding, and texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -36,13 +36,11 @@ HOT_ROW_COPIES = 16
 class Packing:
     """Sequences of `window` tokens, from shards of about `shard_bytes` of text.
 
-    A query is the seed's `query_terms` weightiest terms. Terms are hashed to `term_bits` bits, which bounds the
-    broadcast document frequencies at four bytes for each.
+    Terms are hashed to `term_bits` bits, which bounds the broadcast document frequencies at four bytes for each.
     """
 
     window: int = 2048
     shard_bytes: int = 8 << 20
-    query_terms: int = 48
     term_bits: int = 22
 
 
@@ -99,7 +97,7 @@ def fill_windows(index: ShardIndex, sizes: np.ndarray, settings: Packing) -> Ite
         if room == 0:
             scores, room = None, window
         elif scores is None:
-            scores = index.scores(doc, settings.query_terms) + penalty
+            scores = index.scores(doc) + penalty
         else:
             scores[doc] = -np.inf
 

@@ -26,8 +26,8 @@ def pack(spark, docs, **settings):
 
 def test_index_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
     rng = random.Random(1)
-    texts = [prose(rng, rng.randrange(1, 60), 80) for _ in range(40)]
-    corpus = CorpusStatistics.of(frame(spark, enumerate(texts)), term_bits=20)
+    texts = [f"{prose(rng, rng.randrange(1, 200), 80)} {prose(rng, 15, 400, 'rare')}" for _ in range(80)]
+    corpus = CorpusStatistics.of(frame(spark, enumerate(texts)), term_bits=22)
     bags = [Counter(text.split()) for text in texts]
     mean_length = sum(bag.total() for bag in bags) / len(bags)
 
@@ -36,8 +36,10 @@ def test_index_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
         rarity = math.log(1 + (len(bags) - n_docs + 0.5) / (n_docs + 0.5))
         return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
 
-    scores = ShardIndex(Ragged.from_arrow(pa.array(texts[:15])), corpus).scores(0, query_terms=100)
-    assert scores[1:] == pytest.approx([sum(weight(term, bag) for term in bags[0]) for bag in bags[1:15]], rel=1e-5)
+    index = ShardIndex(Ragged.from_arrow(pa.array(texts[:60])), corpus)
+    for seed in range(5):
+        expected = [sum(weight(term, bag) for term in bags[seed]) for bag in bags[:60]]
+        assert np.delete(index.scores(seed), seed) == pytest.approx(np.delete(expected, seed), rel=1e-5)
 
 
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(any_spark):
