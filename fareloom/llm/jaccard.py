@@ -38,7 +38,7 @@ from fareloom.llm.tasks import ids_and_texts, whole_groups
 from fareloom.llm.words import BETWEEN_WHITESPACE, mix, shingle_hashes, word_hashes
 from fareloom.operators.joins import join_lookup
 from fareloom.operators.ordering import top_per_group
-from fareloom.runtime import materialize, materialize_result
+from fareloom.runtime import materialize, materialize_result, shuffle_partitions
 
 _PROFILES = (
     "bundle long, row long, doc_id long, size long, digest binary, "
@@ -46,6 +46,7 @@ _PROFILES = (
 )
 _FIRST_PARTNERS = 3
 _MORE_PARTNERS = 16
+_CELLS_PER_PARTITION = 4
 # Turns nodes, their partners and the bounds of their similarity into rows of `node`, `partner` and `preference`.
 _Keep = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
 
@@ -55,7 +56,7 @@ class Similarity:
     """Documents link if the Jaccard similarity of their distinct `width`-word shingles is at least `threshold`.
 
     The other settings only bound the work of a task: the first sweep's cells have about `first_cell` nodes, and later
-    ones about `cell` on either side.
+    ones from that many up to about `cell` on either side.
     """
 
     width: int = 5
@@ -108,7 +109,7 @@ def jaccard_join(docs: DataFrame, settings: Similarity = Similarity()) -> Jaccar
     def pairs() -> DataFrame:
         # Two sets that also share the shingle before this one have met in its list already.
         entries = _prefix_entries(nodes, settings.threshold, component="if(place = 0, node, prefix[place - 1])")
-        found = _searched(_all_cells(entries, settings.cell), nodes, settings.threshold, _every_pair)
+        found = _searched(_all_cells(entries, settings), nodes, settings.threshold, _every_pair)
         links = materialize(_verified(materialize(_unordered(found)), nodes, settings.threshold))
         leaders = nodes.select("node", "leader")
         named = join_lookup(links, leaders, ["node"])
@@ -242,7 +243,7 @@ def _link(nodes: DataFrame, settings: Similarity) -> DataFrame:
         if entries.isEmpty():
             return labels
         limit *= _MORE_PARTNERS
-        pairs = materialize(_candidates(_all_cells(entries, settings.cell), nodes, settings.threshold, limit))
+        pairs = materialize(_candidates(_all_cells(entries, settings), nodes, settings.threshold, limit))
         most = pairs.agg(F.max("rank")).first()[0]
         if most is None:
             return labels
@@ -278,8 +279,14 @@ def _first_cells(entries: DataFrame, size: int) -> DataFrame:
     return entries.selectExpr(cell, "node", "component", "cap", "true AS asks", "true AS indexed")
 
 
-def _all_cells(entries: DataFrame, size: int) -> DataFrame:
-    """A grid of cells for each shingle, in which each node outside its largest component meets each other node."""
+def _all_cells(entries: DataFrame, settings: Similarity) -> DataFrame:
+    """A grid of cells for each shingle, in which each node outside its largest component meets each other node.
+
+    Large cells copy the nodes least often, so they shrink only as far as it takes to give every partition a few.
+    """
+    n_meetings = entries.where("component != largest.component").selectExpr("sum(double(n_nodes))").first()[0] or 0
+    even_side = math.ceil(math.sqrt(n_meetings / (_CELLS_PER_PARTITION * shuffle_partitions(entries.sparkSession))))
+    size = min(max(even_side, settings.first_cell), settings.cell)
     sized = entries.selectExpr(
         "*", f"ceil((n_nodes - largest.n) / {size}) AS n_rows", f"ceil(n_nodes / {size}) AS n_columns"
     )
