@@ -12,7 +12,7 @@ from fareloom.models.assessment import score_residuals
 from fareloom.models.custom import CustomModel
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.redundancy import binned_distances, clustered_importance
-from fareloom.models.shapley import explain, per_feature, require_additivity
+from fareloom.models.shapley import explain, in_name_order, per_feature, require_additivity
 from fareloom.operators.attributions import beeswarm, dependence, global_importance, stack_models, waterfall
 from fareloom.operators.interactions import with_interaction_partner
 from fareloom.operators.monitoring import feature_ranges
@@ -70,6 +70,18 @@ def attribute_models(features: DataFrame, registry: ModelRegistry, model_name: s
     return stack_models(attributions)
 
 
+def explain_instances(features: DataFrame, registry: ModelRegistry, model_name: str) -> DataFrame:
+    """The values of `attribute_models` with one row per model and `instance_id`.
+
+    They are looked up again where the feature rows lie, since regrouping the long table would shuffle all of it.
+    """
+    features, instances = spread(features), {}
+    for alias in (CHAMPION, CHALLENGER):
+        model = registry.load(model_name, alias).trees
+        instances[alias] = in_name_order(explain(features, model), model.features, [F.col(KEY).alias("instance_id")])
+    return stack_models(instances)
+
+
 def report_explanations(features: DataFrame, registry: ModelRegistry, warehouse: Warehouse) -> DataFrame:
     """Store both models' attributions and their feature importance, and return the latter."""
     attributions, importance = warehouse.table("attributions"), warehouse.table("feature_importance")
@@ -87,11 +99,12 @@ def report_explanation_plots(
     """
     importance = report_explanations(features, registry, warehouse)
     attributions = warehouse.table("attributions").read().withColumnRenamed(KEY, "instance_id")
+    instances = explain_instances(features, registry, warehouse.settings.model_name)
     views = {
         "beeswarm": partial(beeswarm, attributions),
         "dependence": partial(dependence, attributions),
-        "interaction": partial(with_interaction_partner, attributions),
-        "waterfall": partial(waterfall, attributions),
+        "interaction": partial(with_interaction_partner, instances),
+        "waterfall": partial(waterfall, instances),
         "clustered_bars": lambda: clustered_importance(importance, binned_distances(trips, FEATURES, LABEL)),
         "feature_ranges": partial(feature_ranges, features, FEATURES),
     }

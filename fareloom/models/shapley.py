@@ -189,6 +189,18 @@ def per_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[st
     return long.select(*keep, feature_name(features), value, "shap_value", "base_value")
 
 
+def in_name_order(explained: DataFrame, features: Sequence[str], keep: Sequence[str | Column]) -> DataFrame:
+    """What `per_feature` gives, but in one row with the arrays `features`, `feature_values` and `shap_values`."""
+    names = sorted(features)
+    return explained.select(
+        *keep,
+        F.lit(names).alias("features"),
+        feature_vector(names).alias("feature_values"),
+        F.array(*[F.col("shap_values")[features.index(name)] for name in names]).alias("shap_values"),
+        "base_value",
+    )
+
+
 def as_list_array(matrix: np.ndarray) -> pa.Array:
     """One Arrow list per matrix row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -2,6 +2,7 @@
 
 Every view reads long attributions: one row per `model`, `instance_id` and `feature`, with `feature_value`,
 `shap_value` and `base_value`. Windows only ever span one instance's features or one model's per-feature totals.
+The views that need an instance's features together also take `per_instance` rows, which saves them a shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +31,24 @@ def stack_models(attributions: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def is_per_instance(attributions: DataFrame) -> bool:
+    return "feature" not in attributions.columns
+
+
+def per_instance(attributions: DataFrame) -> DataFrame:
+    """One row per model and instance, with the arrays `features`, `feature_values` and `shap_values` in name order.
+
+    Rows that have this form already are left as they are.
+    """
+    if is_per_instance(attributions):
+        return attributions
+    shared = [name for name in attributions.columns if name == "base_value"]
+    cells = F.expr("sort_array(collect_list(struct(feature, feature_value, shap_value))) AS cells")
+    arrays = [f"cells.{name} AS {name}s" for name in ("feature", "feature_value", "shap_value")]
+    instances = attributions.groupBy(*INSTANCE).agg(cells, *[F.max(name).alias(name) for name in shared])
+    return instances.selectExpr(*INSTANCE, *arrays, *shared)
+
+
 def only_features(attributions: DataFrame, features: Sequence[str] | None) -> DataFrame:
     """The rows of the chosen features, or all rows without a choice."""
     return attributions if features is None else attributions.where(F.col("feature").isin(*features))
@@ -80,22 +99,27 @@ def waterfall(attributions: DataFrame, instances: Sequence[int | str] | None = N
     """
     if instances is not None:
         attributions = attributions.where(F.col("instance_id").isin(*instances))
-    instance = Window.partitionBy(*INSTANCE)
-    place = F.row_number().over(instance.orderBy(F.abs("shap_value").desc(), "feature"))
-    steps = (
-        attributions.withColumn("step_no", F.least(place, F.lit(max_steps)))
-        .groupBy(*INSTANCE, "step_no")
-        .agg(
-            F.expr("if(count(*) = 1, first(feature), null) AS feature"),
-            F.expr("if(count(*) = 1, first(feature_value), null) AS feature_value"),
-            F.expr("int(count(*)) AS n_features"),
-            F.expr("sum(shap_value) AS contribution"),
-            F.expr("first(base_value) AS base_value"),
-        )
+    places = "transform(shap_values, shap -> coalesce(-abs(shap), 1D)) AS places"
+    cells = "sort_array(arrays_zip(places, features, feature_values, shap_values)) AS cells"
+    ordered = per_instance(attributions).selectExpr("*", places).selectExpr(*INSTANCE, "base_value", cells)
+    add_up = "double(null), (total, shap) -> coalesce(total + shap, total, shap)"
+    summed = ordered.selectExpr("*", "cells.shap_values AS shaps").selectExpr(
+        "*",
+        f"transform(slice(shaps, 1, {max_steps:d}), (own, i) -> aggregate(slice(shaps, 1, i), {add_up})) AS sums",
+        f"aggregate(slice(shaps, {max_steps:d}, size(shaps)), {add_up}) AS rest",
+    )
+    steps = summed.selectExpr("*", "posexplode_outer(sums) AS (place, earlier)").withColumn(
+        "n_features", F.expr(f"if(place + 1 < {max_steps:d}, 1, size(cells) - place)")
     )
-    earlier = F.sum("contribution").over(instance.orderBy("step_no").rowsBetween(Window.unboundedPreceding, -1))
-    started = steps.withColumn("start_value", F.col("base_value") + F.coalesce(earlier, F.lit(0.0)))
-    return started.drop("base_value").selectExpr("*", "start_value + contribution AS end_value")
+    return steps.selectExpr(
+        *INSTANCE,
+        "place + 1 AS step_no",
+        "if(n_features = 1, cells[place].features, null) AS feature",
+        "if(n_features = 1, cells[place].feature_values, null) AS feature_value",
+        "n_features",
+        "if(n_features = 1, shaps[place], rest) AS contribution",
+        "base_value + coalesce(earlier, 0D) AS start_value",
+    ).selectExpr("*", "start_value + contribution AS end_value")
 
 
 def beeswarm(attributions: DataFrame, bins: int = 100) -> DataFrame:

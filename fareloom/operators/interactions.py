@@ -11,13 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.operators.attributions import INSTANCE, MODEL_FEATURE, Limits, only_features, within_limits
+from fareloom.operators.attributions import (
+    INSTANCE,
+    MODEL_FEATURE,
+    Limits,
+    is_per_instance,
+    per_instance,
+    within_limits,
+)
+from fareloom.operators.block_correlations import block_correlations
 from fareloom.operators.joins import attach_summary
-from fareloom.operators.ordering import top_per_group, with_rank
+from fareloom.operators.ordering import top_per_group
 from fareloom.runtime import materialize
 
-# Instances are compared in blocks of a tenth of them, but at least 1 and at most 50.
-BLOCK_NO = "(rank - 1) div greatest(1, least(50, group_size div 10)) AS block"
 SCORE_DECIMALS = 6
 
 
@@ -26,11 +32,25 @@ def with_interaction_partner(attributions: DataFrame, features: Sequence[str] |
 
     Every instance counts; none is sampled away. The three columns are null in a model with a single feature.
     """
-    names = attributions.select(*MODEL_FEATURE).distinct().groupBy("model")
-    names = materialize(names.agg(F.expr("array_sort(collect_list(feature)) AS names")))
-    points = only_features(_with_sibling_values(attributions, names), features)
-    scores = attach_summary(_partner_scores(points), names, ["model"]).selectExpr(
-        *MODEL_FEATURE, "sibling_no", "names[sibling_no] AS partner", "partner_score"
+    instances = per_instance(attributions).withColumnRenamed("feature_values", "siblings")
+    if not is_per_instance(attributions):
+        instances = materialize(instances)
+    names = instances.select("model", "features").distinct().selectExpr("model", "explode(features) AS feature")
+    names = materialize(names.groupBy("model").agg(F.expr("array_sort(collect_set(feature)) AS names")))
+    aligned = _aligned(attach_summary(instances, names, ["model"]), features)
+    points = (
+        aligned.selectExpr("*", "posexplode_outer(names) AS (feature_no, feature)")
+        .where("included[feature_no]")
+        .selectExpr(
+            *INSTANCE,
+            "feature",
+            "siblings[feature_no] AS feature_value",
+            "shap_values[feature_no] AS shap_value",
+            "siblings",
+        )
+    )
+    scores = attach_summary(block_correlations(aligned.drop("names")), names, ["model"]).selectExpr(
+        "model", "names[feature_no] AS feature", "sibling_no", "names[sibling_no] AS partner", "partner_score"
     )
     order = [F.round("partner_score", SCORE_DECIMALS).desc(), "partner"]
     partners = top_per_group(scores.where("partner != feature"), MODEL_FEATURE, order, 1, "place")
@@ -59,33 +79,19 @@ def zoom_with_partner(
     )
 
 
-def _with_sibling_values(attributions: DataFrame, names: DataFrame) -> DataFrame:
-    """Each attribution with `siblings`: its instance's value of every feature of the model, in name order.
-
-    What is written down is one row per instance. The siblings are repeated for each feature only as that is read.
-    """
-    cells = F.expr("map_from_entries(collect_list(struct(feature, struct(feature_value, shap_value)))) AS cells")
-    instances = materialize(attributions.groupBy(*INSTANCE).agg(cells))
-    aligned = attach_summary(instances, names, ["model"]).selectExpr(
-        *INSTANCE, "cells", "transform(names, name -> cells[name].feature_value) AS siblings"
-    )
-    exploded = aligned.selectExpr(*INSTANCE, "siblings", "explode(cells) AS (feature, cell)")
-    return exploded.select(*INSTANCE, "feature", "cell.*", "siblings")
-
-
-def _partner_scores(points: DataFrame) -> DataFrame:
-    """Per model, feature and sibling, the sum over blocks of the absolute correlation with the attribution.
+def _aligned(instances: DataFrame, features: Sequence[str] | None) -> DataFrame:
+    """Instances with an array entry for each of their model's `names`, also for the features that they lack.
 
-    Ranking leaves a block's rows next to each other, so they are combined before the next shuffle.
+    `included` marks the features that an instance has and that are chosen.
     """
-    ranked = with_rank(points, MODEL_FEATURE, [F.asc_nulls_last("feature_value"), "instance_id"])
-    pairs = ranked.selectExpr(*MODEL_FEATURE, BLOCK_NO, "shap_value", "posexplode(siblings) AS (sibling_no, x)")
-    correlation = """if(min(x) < max(x) AND min(y) < max(y),
-                        abs(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))), 0D) AS correlation"""
-    return (
-        pairs.selectExpr("*", "if(x IS NULL, null, shap_value) AS y")
-        .groupBy(*MODEL_FEATURE, "sibling_no", "block")
-        .agg(F.expr(correlation))
-        .groupBy(*MODEL_FEATURE, "sibling_no")
-        .agg(F.expr("coalesce(sum(correlation), 0D) AS partner_score"))
+    arrays = [
+        f"if(features = names, {own}, transform(names, name -> map_from_arrays(features, {own})[name])) AS {own}"
+        for own in ("siblings", "shap_values")
+    ]
+    chosen = F.col("features")
+    if features is not None:
+        chosen = F.filter(chosen, lambda name: name.isin(*features))
+    included = F.when(chosen == F.col("names"), F.expr("array_repeat(true, size(names))")).otherwise(
+        F.transform("names", lambda name: F.array_contains(chosen, name))
     )
+    return instances.select(*INSTANCE, "names", *map(F.expr, arrays), included.alias("included"))

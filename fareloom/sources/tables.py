@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fareloom.errors import SchemaError
 from fareloom.folders import Folder
 from fareloom.operators.keys import latest_per_key, require_unique_keys
-from fareloom.runtime import input_files
+from fareloom.runtime import PARQUET_CODEC, input_files
 
 REPLACE, APPEND = "replace", "append"
 REWRITE_SHARE = 0.25
@@ -132,7 +132,7 @@ class Table:
         previous = self._batch(self._version_read_by(rows) if based_on is None else based_on)
         self._require_latest(previous)
         with self.folder.staging() as staged:
-            rows.withColumns(folders_by).write.partitionBy(*folders_by).parquet(staged.path)
+            rows.withColumns(folders_by).write.partitionBy(*folders_by).parquet(staged.path, compression=PARQUET_CODEC)
             self._publish(staged, previous, REPLACE, "all", rows.schema.toNullable())
 
     def append(self, rows: DataFrame, name: str) -> bool:
@@ -143,7 +143,7 @@ class Table:
             return False
         schema = merge_schemas(previous.schema, rows.schema, self.widening)
         with self.folder.staging() as staged:
-            rows.write.parquet((staged / APPEND).path)
+            rows.write.parquet((staged / APPEND).path, compression=PARQUET_CODEC)
             self._publish(staged, previous, APPEND, name, schema)
         return True
 
@@ -155,7 +155,8 @@ class Table:
         previous = self._latest()
         schema = merge_schemas(previous.schema, rows.schema, self.widening)
         with self.folder.staging() as written:
-            rows.withColumn("batch_name", name).write.partitionBy("batch_name").parquet(written.path)
+            writer = rows.withColumn("batch_name", name).write.partitionBy("batch_name")
+            writer.parquet(written.path, compression=PARQUET_CODEC)
             for subfolder in written.names("batch_name=*"):
                 batch_name = unquote(subfolder.partition("=")[2])
                 if not self._number_of(batch_name):

@@ -58,6 +58,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame: DataFrame) -> list[dict[str, str]]:
+    """For each shuffle in the plan, the type of every column that it carries."""
+    shuffles, pending = [], [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            shuffles.append({field.name(): field.dataType().simpleString() for field in node.schema().fields()})
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return shuffles
+
+
 def _sort_key(value):
     if isinstance(value, tuple | list):
         return 1, [_sort_key(item) for item in value]
