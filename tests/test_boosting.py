@@ -7,6 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from fareloom.models import boosting, histograms, stumps
+from fareloom.models import mllib
 from fareloom.models.boosting import Boosting, Fit, fit_together, fit_trees
 from fareloom.models.histograms import quantile_edges
 from fareloom.models.mllib import from_mllib
@@ -115,3 +116,18 @@ def test_an_imported_mllib_model_predicts_as_it_did_on_filled_rows(spark, table)
     expected = original.transform(vectors).select("y", "prediction")
     assert_same_rows(score(rows, imported).select("y", "predicted_fare"), expected)
     assert {node.cover for node in imported.nodes if node.node_id == 0} == {len(table)}
+
+
+def test_mllib_gets_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    sizes = []
+
+    def measure_and_fit(regressor, vectors, fit=GBTRegressor.fit):
+        tasks = vectors.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+        return fit(regressor, vectors)
+
+    monkeypatch.setattr(mllib, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(GBTRegressor, "fit", measure_and_fit)
+    rows = spark.range(0, 450, 1, 1).selectExpr("id % 3 AS x", "double(id % 3) AS y")
+    model = mllib.fit_with_mllib(rows, ["x"], "y", Boosting(1, 1))
+    assert max(sizes) <= 100 and sum(sizes) == model.nodes[0].cover == 450
