@@ -54,10 +54,8 @@ def refresh_feature_table(trips: DataFrame, warehouse: Warehouse) -> None:
 
 def add_missing_features(trips: DataFrame, warehouse: Warehouse, batch: str) -> None:
     """Add the trip keys that the feature table lacks, leaving its rows as they are."""
-    derived = features_per_key(trips)
-    if warehouse.feature_table.exists():
-        derived = derived.join(warehouse.features(), KEY, "left_anti")
-    warehouse.feature_table.append(derived, batch)
+    known = warehouse.features() if warehouse.feature_table.exists() else None
+    warehouse.feature_table.append(features_per_key(trips, known=known), batch)
 
 
 def _publish_features(features: DataFrame, trips: DataFrame, warehouse: Warehouse) -> None:

@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.hashing import SEED
+from fareloom.functions.trips import key_digest
 from fareloom.jobs.holdout import Holdout
 from fareloom.jobs.inference import score_feature_table
 from fareloom.jobs.ingest import add_missing_features, build_feature_table
 from fareloom.jobs.reports import residual_tables, stored_residuals
 from fareloom.models.boosting import fit_trees
-from fareloom.operators.features import input_example, labelled, with_features
+from fareloom.operators.features import input_example, labelled
 from fareloom.operators.lookup import Lookup, look_up_features
 from fareloom.operators.metrics import LOGGED_NAMES, error_metrics
 from fareloom.operators.splits import SPLIT, is_test, split_exactly
 from fareloom.runtime import in_scratch_scope, materialize, together
-from fareloom.schemas import FEATURES, KEY, LABEL, PREDICTION
+from fareloom.schemas import FEATURES, KEY, KEY_PARTS, LABEL, PREDICTION
 from fareloom.sources.runs import new_run_id, scheduled_run_id
 from fareloom.sources.warehouse import Warehouse
 
+# What the spine calls the parts of its key, some of which are also features to look up.
+SPINE_PARTS = {part: f"key_{part}" for part in KEY_PARTS}
+
 
 class TrainingOutcome(NamedTuple):
     """The registered version, its run, and its held-out errors beside those of predicting the mean fare."""
@@ -86,12 +90,13 @@ def _register(warehouse: Warehouse, run_id: str, run_time: dt.datetime) -> Train
 
 
 def _split_spine(trips: DataFrame, seed: int) -> DataFrame:
-    """Key, label and side of every labelled trip. Raw trips are split, as they are narrower than their key."""
-    return with_features(split_exactly(labelled(trips), seed=seed)).select(KEY, LABEL, SPLIT)
+    """Key parts, label and side of every labelled trip. The parts stand in for the key, which is four times as wide."""
+    return split_exactly(labelled(trips), seed=seed).select(*KEY_PARTS, LABEL, SPLIT).withColumnsRenamed(SPINE_PARTS)
 
 
 def _train(spine: DataFrame, warehouse: Warehouse, run_id: str) -> None:
-    training_set = materialize(look_up_features(spine, [Lookup(warehouse.features(), [KEY])]).drop(KEY))
+    by_key = Lookup(warehouse.features(), [KEY], digests={KEY: key_digest(*SPINE_PARTS.values())})
+    training_set = materialize(look_up_features(spine, [by_key]).drop(*SPINE_PARTS.values()))
     train = training_set.where(~is_test())
     fitted = fit_trees(train, FEATURES, LABEL, warehouse.settings.training)
     model = fitted.model()

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.errors import SchemaError
@@ -18,11 +18,15 @@ from fareloom.schemas import FEATURES, KEY
 
 @dataclass(frozen=True)
 class Lookup:
-    """Which `features` (by default all other columns) to take from a `table` that is unique by `keys`."""
+    """Which `features` (by default all other columns) to take from a `table` that is unique by `keys`.
+
+    A key in `digests` is computed from the spine's columns, as in `join_lookup`, instead of being one of them.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     features: Sequence[str] | None = None
+    digests: Mapping[str, Column] = field(default_factory=dict)
 
     @property
     def taken(self) -> list[str]:
@@ -42,9 +46,10 @@ def look_up_features(spine: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         raise SchemaError(f"looked-up features clash with other columns: {', '.join(clashes)}")
     result = spine
     for lookup in lookups:
-        require_columns(spine, lookup.keys, "the spine")
+        require_columns(spine, [key for key in lookup.keys if key not in lookup.digests], "the spine")
         require_columns(lookup.table, [*lookup.keys, *lookup.taken], "the feature table")
-        result = join_lookup(result, lookup.table.select(*lookup.keys, *lookup.taken), lookup.keys, key_source=spine)
+        table = lookup.table.select(*lookup.keys, *lookup.taken)
+        result = join_lookup(result, table, lookup.keys, key_source=spine, digests=lookup.digests)
     return result
 
 
