@@ -18,7 +18,7 @@ from fareloom.operators.conform import narrow_integers
 from fareloom.plans.common import MODEL_NAME, RUN_TIME, load_champion, read_tables, sandbox
 from fareloom.runtime import local_rows, materialize, scratch_folder, together
 from fareloom.schemas import FEATURES, KEY, LINEAGE, PREDICTION
-from fareloom.sources.catalog import append_to_catalog, scratch_database
+from fareloom.sources.catalog import append_to_catalog, from_scratch_database, scratch_database
 from fareloom.sources.readers import read_table
 from fareloom.sources.registry import CHAMPION, ModelRegistry
 from fareloom.sources.runs import RunStore
@@ -81,7 +81,8 @@ def catalog_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second week's run is started twice and logged once.
     """
-    with scratch_database(spark) as database:
+
+    def logged_in(database: str) -> DataFrame:
         warehouse = sandbox(spark, feature_table=f"{database}.features", prediction_log=f"{database}.predictions")
         ingest.import_tables(data_dir, warehouse)
         inference.score_all_keys(warehouse, RUN_TIME)
@@ -89,7 +90,9 @@ def catalog_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         for _ in range(2):
             inference.score_all_keys(warehouse, RUN_TIME + WEEK)
         columns = ", ".join([KEY, *FEATURES, PREDICTION, *LINEAGE])
-        return materialize(spark.sql(f"SELECT {columns} FROM {warehouse.settings.prediction_log}"))
+        return spark.sql(f"SELECT {columns} FROM {warehouse.settings.prediction_log}")
+
+    return from_scratch_database(spark, logged_in)
 
 
 def custom_champion_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fareloom.errors import SchemaError
 from fareloom.folders import Folder
-from fareloom.runtime import checkpoint_folder, materialize, scratch_scope
+from fareloom.runtime import checkpoint_folder, materialize, scratch_folder, scratch_scope
 from fareloom.sources.tables import APPEND, Batch, KeyedTable, Table, merge_schemas
 
 PARTITION = "log_batch"
@@ -125,15 +125,32 @@ def append_to_catalog(rows: DataFrame, table: str) -> None:
 @contextmanager
 def scratch_database(spark: SparkSession) -> Iterator[str]:
     """The name of a new database in shared scratch space, which is dropped with its tables when the block ends."""
-    name = f"scratch_{uuid.uuid4().hex}"
     with checkpoint_folder(spark).temporary("database") as folder:
-        spark.sql(f"CREATE DATABASE {name} LOCATION {_literal(folder.uri)}")
+        name = _new_database(folder)
         try:
             yield name
         finally:
             spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
+def from_scratch_database(spark: SparkSession, compute: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows that `compute` returns from a new database in shared scratch space, whose name it is given.
+
+    An in-memory catalog ends with the application, so there the database stays and the rows are read in place. A
+    metastore would keep it for good, so there the rows are copied and the database is dropped.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        return compute(_new_database(scratch_folder(spark, "database")))
+    with scratch_database(spark) as name:
+        return materialize(compute(name))
+
+
+def _new_database(folder: Folder) -> str:
+    name = f"scratch_{uuid.uuid4().hex}"
+    folder.spark.sql(f"CREATE DATABASE {name} LOCATION {_literal(folder.uri)}")
+    return name
+
+
 def _create_or_extend(spark: SparkSession, table: str, schema: StructType, layout: str = "") -> StructType:
     """See to it that the table has these columns, and return all that it has."""
     _run(spark, table, f"CREATE TABLE IF NOT EXISTS $table ({schema.toDDL()}) USING parquet {layout}")
