@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from fareloom.errors import SchemaError
 from fareloom.sources.readers import conform_to_schema, file_problem
 
 # Bounds a micro-batch, and with it the work that a failure can lose.
 MAX_FILES_PER_BATCH = 10_000
+# A task bundles this many bytes of rows at a time.
+BYTES_BUNDLED = 128 * 2**20
 
 
 def read_stream(
@@ -49,11 +52,43 @@ def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFram
     Streaming deduplication has no combine step, so each task first drops its own copies. A row that makes up much
     of the stream then no longer floods one state partition.
     """
+    return _without_local_copies(stream).dropDuplicates(keys)
 
+
+def bundled_by(stream: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of a micro-batch with the same non-null integer `key`, as one row with the array `bundle`.
+
+    This keeps no state. A task with very many rows makes several bundles per key.
+    """
+    fields = StructType([field for field in stream.schema.toNullable() if field.name != key])
+
+    def bundles(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        rows = rows.group_by(rows.column_names, use_threads=False).aggregate([]).sort_by(key)
+        values, starts = np.unique(rows[key].to_numpy(), return_index=True)
+        members = rows.select(fields.names).to_struct_array().combine_chunks()
+        lists = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), members)
+        return pa.table({key: values, "bundle": lists}).to_batches(10_000)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for batch in filter(len, batches):
+            held.append(batch)
+            if (n_bytes := n_bytes + batch.nbytes) >= BYTES_BUNDLED:
+                yield from bundles(held)
+                held, n_bytes = [], 0
+        if held:
+            yield from bundles(held)
+
+    schema = StructType().add(key, stream.schema[key].dataType).add("bundle", ArrayType(fields))
+    return _without_local_copies(stream).repartition(key).mapInArrow(bundle, schema)
+
+
+def _without_local_copies(stream: DataFrame) -> DataFrame:
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
     # The state store compares bytes, and would tell -0.0 from 0.0. Adding zero turns the one into the other.
     unsigned_zeros = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"}
-    return stream.withColumns(unsigned_zeros).mapInArrow(drop_copies, stream.schema.toNullable()).dropDuplicates(keys)
+    return stream.withColumns(unsigned_zeros).mapInArrow(drop_copies, stream.schema.toNullable())

@@ -12,21 +12,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fareloom.functions.numeric import residual
+from fareloom.functions.trips import surrogate_key
 from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.shapley import explain, per_feature
 from fareloom.operators.attributions import attribution_totals
-from fareloom.operators.features import has_key, labelled, with_features
+from fareloom.operators.features import NATURAL_KEY, has_key, labelled
 from fareloom.operators.joins import MAX_HOT_KEYS, SALTS_PER_PARTITION
+from fareloom.operators.keys import pack_keys, unpack_keys
 from fareloom.operators.metrics import error_metrics
 from fareloom.operators.predictions import BATCH, usable_predictions
 from fareloom.runtime import shuffle_partitions
-from fareloom.schemas import KEY, LABEL, PICKUP_TIME, PREDICTION
+from fareloom.schemas import KEY, KEY_PARTS, LABEL, PICKUP_TIME, PREDICTION
 from fareloom.sources.warehouse import Warehouse
-from fareloom.streaming.inputs import first_arrivals
+from fareloom.streaming.inputs import bundled_by, first_arrivals
 from fareloom.streaming.outputs import write_to
 
 SALTS_FILE = "_salts.json"
 FARES_PER_SALT = 100
+SLOTS_FILE = "_slots.json"
+# The join files about this many of the trips so far under one slot, but a short history leaves room to grow.
+TRIPS_PER_SLOT = 32
+MIN_SLOTS = 2**16
+# With so many slots, practically every key has its own.
+MAX_SLOTS = 2**62
 
 
 def track_run_metrics(pairs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -42,34 +50,54 @@ def match_predictions_to_fares(
 ) -> DataStreamWriter:
     """Append a residual for each distinct prediction made up to `within_days` after pickup and each distinct fare.
 
-    Either side may come first. Copies are dropped ahead of the join, and a key fixes the pickup time, so every match
-    is written once and the join holds only distinct rows. Keys with very many fares in `history`, the trips so far,
-    are spread over the join's partitions. They are saved at the first start, since the join's state depends on them.
+    Either side may come first. Most trips never get a prediction, so only the join remembers them, and the matches of
+    copies from different batches are dropped after it. `history`, the trips so far, sets how many slots the keys share
+    and which keys have so many fares that they are spread over the join's partitions. Both are saved at the first
+    start, since the join's state depends on them.
     """
     folder = warehouse.live_residuals.folder
     if not (folder / SALTS_FILE).exists():
         folder.write_file(SALTS_FILE, json.dumps(salts_of_hot_keys(history) if history else {}).encode())
+    if not (folder / SLOTS_FILE).exists():
+        wanted = max(MIN_SLOTS, history.count() // TRIPS_PER_SLOT) if history else MAX_SLOTS
+        folder.write_file(SLOTS_FILE, json.dumps(wanted).encode())
+    salts, n_slots = (json.loads(folder.read_file(name)) for name in (SALTS_FILE, SLOTS_FILE))
     predictions = first_arrivals(usable_predictions(log).select(KEY, *BATCH, PREDICTION))
-    joined = join_salted(predictions, first_arrivals(_fares(trips)), json.loads(folder.read_file(SALTS_FILE)))
+    fares = _fares(trips).select(surrogate_key(*KEY_PARTS).alias(KEY), PICKUP_TIME, LABEL)
+    joined = join_salted(predictions, fares, salts, n_slots)
     in_time = f"prediction_timestamp BETWEEN {PICKUP_TIME} AND {PICKUP_TIME} + INTERVAL {within_days:d} DAYS"
-    residuals = joined.where(in_time).drop(PICKUP_TIME).withColumn("residual", residual(LABEL, PREDICTION))
+    matches = first_arrivals(joined.where(in_time).drop(PICKUP_TIME))
+    residuals = matches.withColumn("residual", residual(LABEL, PREDICTION))
     return write_to(residuals, warehouse.live_residuals, "label-stream")
 
 
 def salts_of_hot_keys(trips: DataFrame) -> dict[str, int]:
     """Over how many salts each of the keys with the most distinct fares should be spread."""
-    counts = _fares(trips).distinct().groupBy(KEY).count().where(F.col("count") > FARES_PER_SALT)
+    counts = _fares(trips).distinct().groupBy(*NATURAL_KEY).count().where(F.col("count") > FARES_PER_SALT)
+    counts = counts.select(surrogate_key(*KEY_PARTS).alias(KEY), "count")
     most = shuffle_partitions(trips.sparkSession) * SALTS_PER_PARTITION
     hot = counts.orderBy(F.desc("count"), KEY).take(MAX_HOT_KEYS)
     return {key: min(most, math.ceil(count / FARES_PER_SALT)) for key, count in hot}
 
 
-def join_salted(predictions: DataFrame, fares: DataFrame, salts: Mapping[str, int]) -> DataFrame:
-    """Join by key. Each fare of a key in `salts` goes to one of its salts, and its predictions go to all of them."""
+def join_salted(
+    predictions: DataFrame, fares: DataFrame, salts: Mapping[str, int], n_slots: int = MAX_SLOTS
+) -> DataFrame:
+    """Join by key. Each fare of a key in `salts` goes to one of its salts, and its predictions go to all of them.
+
+    A stream join spends its time on four calls to the state store per row. So the keys, which must not be null, are
+    hashed to `n_slots`, and the distinct fares that reach a slot together are joined as one row.
+    """
     by_key = F.create_map(*map(F.lit, chain.from_iterable(salts.items()))).cast("map<string, int>")
     n_salts = F.when(F.col(KEY).isin(list(salts)), by_key[F.col(KEY)]).otherwise(1)
     copied = predictions.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return copied.join(fares.withColumn("_salt", F.pmod(F.hash(LABEL), n_salts)), [KEY, "_salt"]).drop("_salt")
+    salted = fares.withColumn("_salt", F.pmod(F.hash(LABEL), n_salts))
+    slot = F.pmod(F.xxhash64(KEY), F.lit(n_slots)) + F.col("_salt")
+    copied, salted = (pack_keys(side.withColumn("_slot", slot).drop("_salt"), [KEY]) for side in (copied, salted))
+    own_fares = F.explode(F.filter("bundle", lambda fare: fare[KEY] == F.col(KEY)))
+    joined = copied.join(bundled_by(salted, "_slot"), "_slot").withColumn("_fare", own_fares)
+    others = [f"_fare.{name}" for name in fares.columns if name != KEY]
+    return unpack_keys(joined.select(*predictions.columns, *others), [KEY])
 
 
 def track_daily_importance(requests: DataFrame, model: TreeEnsemble, warehouse: Warehouse) -> DataStreamWriter:
@@ -81,4 +109,4 @@ def track_daily_importance(requests: DataFrame, model: TreeEnsemble, warehouse:
 
 
 def _fares(trips: DataFrame) -> DataFrame:
-    return with_features(labelled(trips).where(has_key())).select(KEY, PICKUP_TIME, LABEL)
+    return labelled(trips).where(has_key()).select(*NATURAL_KEY, LABEL)
