@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fareloom.errors import SchemaError
 from fareloom.folders import Folder
-from fareloom.operators.keys import latest_per_key, require_unique_keys
+from fareloom.operators.keys import latest_per_key, pack_keys, require_unique_keys, text_keys, unpack_keys
 from fareloom.runtime import PARQUET_CODEC, input_files
 
 REPLACE, APPEND = "replace", "append"
@@ -235,12 +235,19 @@ class KeyedTable(Table):
         base = self._scan(numbers[:1], latest.schema)
         if len(numbers) == 1:
             return base
-        changes = self._scan(numbers[1:], latest.schema)
-        untouched = base.join(changes, self.keys, "left_anti")
-        if len(numbers) > 2:
-            number = F.regexp_extract("_metadata.file_path", rf"/batch-(\d+)/{APPEND}/[^/]*$", 1).cast("int")
-            changes = latest_per_key(changes.withColumn("_batch", number), self.keys, ["_batch"]).drop("_batch")
-        return untouched.unionByName(changes).select(*latest.schema.names)
+        number = F.regexp_extract("_metadata.file_path", rf"/batch-(\d+)/{APPEND}/[^/]*$", 1).cast("int")
+        changes = self._scan(numbers[1:], latest.schema).withColumn("_batch", number)
+        packed = text_keys(base, self.keys)
+        old, new = pack_keys(base, packed).withColumn("_batch", F.lit(latest.base)), pack_keys(changes, packed)
+
+        def newest(rows: DataFrame) -> DataFrame:
+            return unpack_keys(latest_per_key(rows, self.keys, ["_batch"]), packed)
+
+        if len(numbers) > 2 and latest.added_bytes >= latest.base_bytes:
+            # Joining so many changes to the base would shuffle most of the keys a second time.
+            return newest(old.unionByName(new)).select(*latest.schema.names)
+        untouched = unpack_keys(old.join(new, self.keys, "left_anti"), packed)
+        return untouched.unionByName(newest(new) if len(numbers) > 2 else changes).select(*latest.schema.names)
 
     def append(self, rows: DataFrame, name: str) -> bool:
         """Upsert a named batch."""
