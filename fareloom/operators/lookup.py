@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.errors import SchemaError
+from fareloom.functions.trips import key_digest
 from fareloom.operators.conform import require_columns
 from fareloom.operators.features import with_features
 from fareloom.operators.joins import join_lookup
-from fareloom.schemas import FEATURES, KEY
+from fareloom.schemas import FEATURES, KEY, KEY_PARTS
 
 
 @dataclass(frozen=True)
@@ -56,5 +57,7 @@ def look_up_features(spine: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 def derived_and_stored(trips: DataFrame, feature_table: DataFrame) -> DataFrame:
     """Raw trips with their key and two structs of features: `derived`, and `stored`, null if the key is not stored."""
     features = F.struct(*FEATURES)
-    derived = with_features(trips).select(*trips.columns, KEY, features.alias("derived"))
-    return join_lookup(derived, feature_table.select(KEY, features.alias("stored")), [KEY])
+    stored = feature_table.select(KEY, features.alias("stored"))
+    # Key and features are derived after the join, so that its shuffle carries the raw trips alone.
+    joined = join_lookup(trips, stored, [KEY], digests={KEY: key_digest(*KEY_PARTS)})
+    return with_features(joined).select(*trips.columns, KEY, features.alias("derived"), "stored")

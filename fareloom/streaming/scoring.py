@@ -14,6 +14,7 @@ from fareloom.models.ensemble import TreeEnsemble
 from fareloom.models.scoring import score
 from fareloom.operators.conform import conform, require_columns
 from fareloom.operators.features import with_features
+from fareloom.operators.keys import pack_keys, unpack_keys
 from fareloom.operators.lookup import derived_and_stored
 from fareloom.operators.predictions import most_recent_predictions
 from fareloom.runtime import bucketed, is_small, materialize
@@ -59,11 +60,12 @@ def batch_scorer(stored: DataFrame, model: TreeEnsemble) -> Prepare:
     """
     if is_small(stored):
         return partial(score_by_lookup, stored=stored, model=model)
-    buckets = bucketed(stored, [KEY])
+    buckets = bucketed(pack_keys(stored, [KEY]), [KEY])
 
     def score_batch(trips: DataFrame) -> DataFrame:
-        wanted = with_features(trips).select(KEY).distinct().hint("shuffle_hash")
-        return score_by_lookup(trips, materialize(buckets.join(wanted, KEY, "left_semi")), model)
+        wanted = pack_keys(with_features(trips).select(KEY), [KEY]).distinct().hint("shuffle_hash")
+        found = materialize(buckets.join(wanted, KEY, "left_semi"))
+        return score_by_lookup(trips, unpack_keys(found, [KEY]), model)
 
     return score_batch
 
