Shuffle streamed fares without their key digest

Symptom: stream_prediction_label_join shuffled 448 MB for 0.07 GB of input.
Evidence: 291 MB were fares, which cross two shuffles, each carrying a 32-byte digest that does not compress; another 47 MB were predictions and matches, deduplicated with the key in hex.
Fix: fares travel and are stored as the key's parts plus a one-byte hash, and the key is derived again only to confirm a likely match; predictions and matches are deduplicated on the packed key. The state layout changes, so a stream started earlier must be replayed into a new residuals table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2070 -> 2028 s, shuffle 4.57 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 570 -> 134 MB; at 6 GB of input CPU 6076 -> 5376 s, shuffle 27.02 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 6.13 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 2091 -> 1901 s, shuffle 4.52 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 134 MB.

@@ -62,11 +62,10 @@ def match_predictions_to_fares(
         wanted = max(MIN_SLOTS, history.count() // TRIPS_PER_SLOT) if history else MAX_SLOTS
         folder.write_file(SLOTS_FILE, json.dumps(wanted).encode())
     salts, n_slots = (json.loads(folder.read_file(name)) for name in (SALTS_FILE, SLOTS_FILE))
-    predictions = first_arrivals(usable_predictions(log).select(KEY, *BATCH, PREDICTION))
-    fares = _fares(trips).select(surrogate_key(*KEY_PARTS).alias(KEY), PICKUP_TIME, LABEL)
-    joined = join_salted(predictions, fares, salts, n_slots)
+    predictions = _first_keyed_arrivals(usable_predictions(log).select(KEY, *BATCH, PREDICTION))
+    joined = join_salted(predictions, _fares(trips), salts, n_slots)
     in_time = f"prediction_timestamp BETWEEN {PICKUP_TIME} AND {PICKUP_TIME} + INTERVAL {within_days:d} DAYS"
-    matches = first_arrivals(joined.where(in_time).drop(PICKUP_TIME))
+    matches = _first_keyed_arrivals(joined.where(in_time).drop(*KEY_PARTS))
     residuals = matches.withColumn("residual", residual(LABEL, PREDICTION))
     return write_to(residuals, warehouse.live_residuals, "label-stream")
 
@@ -87,17 +86,24 @@ def join_salted(
 
     A stream join spends its time on four calls to the state store per row. So the keys, which must not be null, are
     hashed to `n_slots`, and the distinct fares that reach a slot together are joined as one row.
+
+    `fares` may hold the key's parts instead of the key, which are far shorter to shuffle and to store. A one-byte hash
+    of the key tells most fares of a slot apart, so the key is derived again only to confirm a likely match.
     """
+    fare_key = F.col(KEY) if KEY in fares.columns else surrogate_key(*KEY_PARTS)
     by_key = F.create_map(*map(F.lit, chain.from_iterable(salts.items()))).cast("map<string, int>")
     n_salts = F.when(F.col(KEY).isin(list(salts)), by_key[F.col(KEY)]).otherwise(1)
     copied = predictions.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    salted = fares.withColumn("_salt", F.pmod(F.hash(LABEL), n_salts))
-    slot = F.pmod(F.xxhash64(KEY), F.lit(n_slots)) + F.col("_salt")
-    copied, salted = (pack_keys(side.withColumn("_slot", slot).drop("_salt"), [KEY]) for side in (copied, salted))
-    own_fares = F.explode(F.filter("bundle", lambda fare: fare[KEY] == F.col(KEY)))
-    joined = copied.join(bundled_by(salted, "_slot"), "_slot").withColumn("_fare", own_fares)
-    others = [f"_fare.{name}" for name in fares.columns if name != KEY]
-    return unpack_keys(joined.select(*predictions.columns, *others), [KEY])
+    salted = fares.withColumn(KEY, fare_key).withColumn("_salt", F.pmod(F.hash(LABEL), n_salts))
+    slot = (F.pmod(F.xxhash64(KEY), F.lit(n_slots)) + F.col("_salt")).alias("_slot")
+    tag = F.pmod(F.hash(KEY), F.lit(256))
+    wanted = copied.select(*predictions.columns, slot, tag.alias("_wanted_tag")).withColumnRenamed(KEY, "_wanted_key")
+    bundles = bundled_by(salted.select(*fares.columns, tag.alias("_tag"), slot), "_slot")
+    likely_fares = F.inline(F.filter("bundle", lambda fare: fare["_tag"] == F.col("_wanted_tag")))
+    joined = pack_keys(wanted, ["_wanted_key"]).join(bundles, "_slot").select("*", likely_fares)
+    matched = unpack_keys(joined, ["_wanted_key"]).where(fare_key == F.col("_wanted_key"))
+    others = [name for name in fares.columns if name != KEY]
+    return matched.withColumn(KEY, F.col("_wanted_key")).select(*predictions.columns, *others)
 
 
 def track_daily_importance(requests: DataFrame, model: TreeEnsemble, warehouse: Warehouse) -> DataStreamWriter:
@@ -110,3 +116,8 @@ def track_daily_importance(requests: DataFrame, model: TreeEnsemble, warehouse:
 
 def _fares(trips: DataFrame) -> DataFrame:
     return labelled(trips).where(has_key()).select(*NATURAL_KEY, LABEL)
+
+
+def _first_keyed_arrivals(stream: DataFrame) -> DataFrame:
+    """`first_arrivals` that shuffles and remembers the trip key packed."""
+    return unpack_keys(first_arrivals(pack_keys(stream, [KEY])), [KEY])
