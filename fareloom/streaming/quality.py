Screen trips by bucket size before searching for hot keys

Symptom: before its first batch, stream_prediction_label_join shuffled 94 MB of its 279 MB just to find the keys that need salting.
Evidence: the search sent every key and fare of the history through a distinct (50 MB) and every key through a count (44 MB), although nearly all keys have one fare.
Fix: count trips per hash bucket first and run the same exact search on crowded buckets only, or on all trips if too many are crowded to list. That pass also yields the number of trips, so salts and slots come out as before with no further scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2070 -> 2028 s, shuffle 4.57 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 570 -> 134 MB; at 6 GB of input CPU 6076 -> 5376 s, shuffle 27.02 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 6.13 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 2091 -> 1901 s, shuffle 4.52 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 134 MB.

@@ -21,7 +21,7 @@ from fareloom.operators.joins import MAX_HOT_KEYS, SALTS_PER_PARTITION
 from fareloom.operators.keys import pack_keys, unpack_keys
 from fareloom.operators.metrics import error_metrics
 from fareloom.operators.predictions import BATCH, usable_predictions
-from fareloom.runtime import shuffle_partitions
+from fareloom.runtime import input_bytes, shuffle_partitions
 from fareloom.schemas import KEY, KEY_PARTS, LABEL, PICKUP_TIME, PREDICTION
 from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming.inputs import bundled_by, first_arrivals
@@ -29,6 +29,8 @@ from fareloom.streaming.outputs import write_to
 
 SALTS_FILE = "_salts.json"
 FARES_PER_SALT = 100
+# Keys are screened in one hash bucket per so many bytes of trips, which is far fewer trips than make a key hot.
+BYTES_PER_BUCKET = 256
 SLOTS_FILE = "_slots.json"
 # The join files about this many of the trips so far under one slot, but a short history leaves room to grow.
 TRIPS_PER_SLOT = 32
@@ -56,11 +58,10 @@ def match_predictions_to_fares(
     start, since the join's state depends on them.
     """
     folder = warehouse.live_residuals.folder
-    if not (folder / SALTS_FILE).exists():
-        folder.write_file(SALTS_FILE, json.dumps(salts_of_hot_keys(history) if history else {}).encode())
-    if not (folder / SLOTS_FILE).exists():
-        wanted = max(MIN_SLOTS, history.count() // TRIPS_PER_SLOT) if history else MAX_SLOTS
-        folder.write_file(SLOTS_FILE, json.dumps(wanted).encode())
+    if unsaved := [name for name in (SALTS_FILE, SLOTS_FILE) if not (folder / name).exists()]:
+        layout = _join_layout(history) if history else {SALTS_FILE: {}, SLOTS_FILE: MAX_SLOTS}
+        for name in unsaved:
+            folder.write_file(name, json.dumps(layout[name]).encode())
     salts, n_slots = (json.loads(folder.read_file(name)) for name in (SALTS_FILE, SLOTS_FILE))
     predictions = _first_keyed_arrivals(usable_predictions(log).select(KEY, *BATCH, PREDICTION))
     joined = join_salted(predictions, _fares(trips), salts, n_slots)
@@ -118,6 +119,28 @@ def _fares(trips: DataFrame) -> DataFrame:
     return labelled(trips).where(has_key()).select(*NATURAL_KEY, LABEL)
 
 
+def _join_layout(history: DataFrame) -> dict[str, object]:
+    """The salts and the number of slots that suit the trips so far, by the file that keeps them."""
+    candidates, n_trips = _screen_for_hot_keys(history)
+    return {SALTS_FILE: salts_of_hot_keys(candidates), SLOTS_FILE: max(MIN_SLOTS, n_trips // TRIPS_PER_SLOT)}
+
+
+def _screen_for_hot_keys(trips: DataFrame) -> tuple[DataFrame, int]:
+    """The trips whose key may be hot, and the number of all trips.
+
+    A key has no more distinct fares than its hash bucket has trips, and counting those shuffles no key and no fare.
+    If too many buckets are crowded to list them, every trip stays a candidate.
+    """
+    n_buckets = max(MIN_SLOTS, input_bytes(trips) // BYTES_PER_BUCKET)
+    bucket = F.when(has_key(), F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(n_buckets)))
+    crowded = F.when(F.col("count") > FARES_PER_SALT, F.col("bucket"))
+    # All other buckets are summed under null.
+    sizes = dict(trips.groupBy(bucket.alias("bucket")).count().groupBy(crowded).sum("count").take(MAX_HOT_KEYS + 1))
+    if len(sizes) > MAX_HOT_KEYS:
+        return trips, trips.count()
+    return trips.where(bucket.isin(list(sizes))), sum(sizes.values())
+
+
 def _first_keyed_arrivals(stream: DataFrame) -> DataFrame:
     """`first_arrivals` that shuffles and remembers the trip key packed."""
     return unpack_keys(first_arrivals(pack_keys(stream, [KEY])), [KEY])

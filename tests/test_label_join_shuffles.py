@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -55,3 +56,43 @@ def test_odd_rows_in_a_crowded_slot_match_only_their_own_key(spark, folder, ware
     matched = [(0, 0.0), (1, 1.0), (1, 7.0), (-2, 9.0)]
     expected = [(keys[zone], PICKUP, None, 4.0, fare, fare - 4) for zone, fare in matched]
     assert_same_rows(warehouse.live_residuals.read(), expected)
+
+
+@pytest.fixture
+def history(spark):
+    """Zones 1 and 2 are hot. Zone 3 just misses that, 4 has only copies, 5 no fares, and many trips have no key."""
+    n_fares = {1: 250, 2: 101, 3: 100, None: 400} | dict.fromkeys(range(10, 2_010), 1)
+    distinct = [(zone, float(fare)) for zone, n in n_fares.items() for fare in range(n)]
+    return trips_of(spark, distinct + [(3, 0.0), (4, 1.0), (5, None)] * 300)
+
+
+@pytest.fixture
+def layout_for(spark, warehouse, monkeypatch):
+    """Starts the job on a history and returns the salts and the number of slots that it saves."""
+
+    def start(trips):
+        quality.match_predictions_to_fares(local_rows(spark, [], LOG), trips.limit(0), warehouse, history=trips)
+        saved = warehouse.live_residuals.folder.read_file
+        return json.loads(saved(quality.SALTS_FILE)), json.loads(saved(quality.SLOTS_FILE))
+
+    monkeypatch.setattr(quality, "write_to", lambda *_: None)
+    monkeypatch.setattr(quality, "MIN_SLOTS", 1)
+    return start
+
+
+def test_only_the_fares_of_crowded_buckets_are_searched_for_hot_keys(history, layout_for, monkeypatch):
+    searched = []
+    monkeypatch.setattr(quality, "salts_of_hot_keys", lambda trips: searched.append(trips) or {})
+    layout_for(history)
+    zones = set(keys_by_zone(*searched))
+    assert {1, 2} <= zones and len(zones) < 100
+
+
+@pytest.mark.parametrize("max_hot_keys", [1, quality.MAX_HOT_KEYS])
+@pytest.mark.parametrize(("kept", "n_hot"), [("true", 2), ("pickup_zip IS NULL", 0), ("false", 0)])
+def test_screening_misses_no_hot_key_and_no_trip(history, layout_for, monkeypatch, max_hot_keys, kept, n_hot):
+    monkeypatch.setattr(quality, "MAX_HOT_KEYS", max_hot_keys)
+    trips = history.where(kept)
+    salts, n_slots = layout_for(trips)
+    assert salts == quality.salts_of_hot_keys(trips) and len(salts) == min(n_hot, max_hot_keys)
+    assert n_slots == max(1, trips.count() // quality.TRIPS_PER_SLOT)
