@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -33,7 +33,7 @@ class CatalogLog(Table):
         super().__init__(folder, widening)
         self.name = name
 
-    def _check(self, staged: Folder, schema: StructType) -> None:
+    def _check(self, staged: Folder, schema: StructType, tally: Observation | None) -> None:
         entry = _describe(self.spark, self.name)
         if entry and entry["table_properties"].get(SOURCE_FOLDER) != self.folder.uri:
             raise FileExistsError(f"{self.name} exists in the catalog and is not the log in {self.folder.path}")
@@ -95,8 +95,8 @@ class CatalogKeyedTable(KeyedTable):
             self.replace(rows)
         return True
 
-    def _check(self, staged: Folder, schema: StructType) -> None:
-        super()._check(staged, schema)
+    def _check(self, staged: Folder, schema: StructType, tally: Observation | None) -> None:
+        super()._check(staged, schema, tally)
         if entry := _describe(self.spark, self.name):
             if entry.get("provider", "").lower() != "parquet" or {"partition_columns", "num_buckets"} & entry.keys():
                 raise SchemaError(f"{self.name} is not a plain Parquet table and can only be read")

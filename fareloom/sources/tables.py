@@ -14,13 +14,13 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fareloom.errors import SchemaError
 from fareloom.folders import Folder
-from fareloom.operators.keys import latest_per_key, pack_keys, require_unique_keys, text_keys, unpack_keys
+from fareloom.operators.keys import latest_per_key, observe_keys, pack_keys, require_unique_keys, text_keys, unpack_keys
 from fareloom.runtime import PARQUET_CODEC, input_files
 
 REPLACE, APPEND = "replace", "append"
@@ -131,9 +131,10 @@ class Table:
         folders_by = dict(folders_by or {})
         previous = self._batch(self._version_read_by(rows) if based_on is None else based_on)
         self._require_latest(previous)
+        rows, tally = self._observe(rows)
         with self.folder.staging() as staged:
             rows.withColumns(folders_by).write.partitionBy(*folders_by).parquet(staged.path, compression=PARQUET_CODEC)
-            self._publish(staged, previous, REPLACE, "all", rows.schema.toNullable())
+            self._publish(staged, previous, REPLACE, "all", rows.schema.toNullable(), tally)
 
     def append(self, rows: DataFrame, name: str) -> bool:
         """Add a named batch, creating the table on first use. Returns False if that batch is already there."""
@@ -141,10 +142,11 @@ class Table:
         if self._number_of(name):
             self._announce(previous)
             return False
+        rows, tally = self._observe(rows)
         schema = merge_schemas(previous.schema, rows.schema, self.widening)
         with self.folder.staging() as staged:
             rows.write.parquet((staged / APPEND).path, compression=PARQUET_CODEC)
-            self._publish(staged, previous, APPEND, name, schema)
+            self._publish(staged, previous, APPEND, name, schema, tally)
         return True
 
     def append_each(self, rows: DataFrame, name: Column) -> Iterator[str]:
@@ -162,10 +164,14 @@ class Table:
                 if not self._number_of(batch_name):
                     with written.temporary("batch") as staged:
                         (written / subfolder).publish_as(staged / APPEND)
-                        previous = self._publish(staged, previous, APPEND, batch_name, schema)
+                        previous = self._publish(staged, previous, APPEND, batch_name, schema, tally=None)
                 yield batch_name
 
-    def _check(self, staged: Folder, schema: StructType) -> None:
+    def _observe(self, rows: DataFrame) -> tuple[DataFrame, Observation | None]:
+        """The rows to write, and whatever writing them tallies for `_check`."""
+        return rows, None
+
+    def _check(self, staged: Folder, schema: StructType, tally: Observation | None) -> None:
         """Last chance to refuse written files before they become part of the table."""
 
     def _announce(self, latest: Batch) -> None:
@@ -204,8 +210,10 @@ class Table:
         if self.version() != batch.number:
             raise FileExistsError(f"another job wrote to {self.folder.path} in the meantime")
 
-    def _publish(self, staged: Folder, previous: Batch, kind: str, name: str, schema: StructType) -> Batch:
-        self._check(staged, schema)
+    def _publish(
+        self, staged: Folder, previous: Batch, kind: str, name: str, schema: StructType, tally: Observation | None
+    ) -> Batch:
+        self._check(staged, schema, tally)
         self._require_latest(previous)
         batch = previous.followed_by(kind, name, staged.n_bytes(), schema)
         batch.write(staged)
@@ -221,7 +229,8 @@ class KeyedTable(Table):
 
     An upsert therefore costs as much as the rows it changes. Once at least `min_upserts` of them add up to a
     quarter of the table, it is rewritten. That keeps reads cheap, and rewriting in proportion to the changes.
-    Any write with a null or repeated key raises `KeyViolation` and changes nothing.
+    Any write with a null or repeated key raises `KeyViolation` and changes nothing. Rows that come `with_key_counts`
+    are checked as they are written; the keys of all others are read back.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], min_upserts: int = 16):
@@ -256,8 +265,12 @@ class KeyedTable(Table):
             self.replace(self.read())
         return added
 
-    def _check(self, staged: Folder, schema: StructType) -> None:
-        require_unique_keys(self.spark.read.schema(schema).parquet(staged.path, recursiveFileLookup=True), self.keys)
+    def _observe(self, rows: DataFrame) -> tuple[DataFrame, Observation | None]:
+        return observe_keys(rows, self.keys)
+
+    def _check(self, staged: Folder, schema: StructType, tally: Observation | None) -> None:
+        written = self.spark.read.schema(schema).parquet(staged.path, recursiveFileLookup=True)
+        require_unique_keys(written, self.keys, tally)
 
 
 def _number_patterns(numbers: range) -> list[str]:

@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fareloom.operators.features import features_per_key, has_key, pickup_date, with_features
+from fareloom.operators.features import NATURAL_KEY, features_per_key, has_key, pickup_date, with_features
+from fareloom.operators.keys import with_key_counts
 from fareloom.operators.monitoring import feature_ranges
 from fareloom.schemas import FEATURES, PICKUP_TIME
 from fareloom.sources.warehouse import Warehouse
-from fareloom.streaming.outputs import write_to
+from fareloom.streaming.outputs import write_to, write_to_each
 
 
 def upsert_features(trips: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
     """Upsert each key's longest trip so far, with the count `n_trips`. A second writer quarantines keyless trips."""
+    # A batch leaves the state store partitioned and sorted by the key's parts, so counting its keys moves no row.
+    # Spark passes that on to the sink only for columns that the stream has named itself.
+    parts = {f"_{part}": F.col(part) for part in NATURAL_KEY}
+    features = features_per_key(trips, {"n_trips": F.count("*"), **parts})
+
+    def counted(batch: DataFrame) -> DataFrame:
+        return with_key_counts(batch, list(parts)).drop(*parts)
+
     return [
-        write_to(features_per_key(trips, {"n_trips": F.count("*")}), warehouse.feature_table, "trip-stream", "update"),
+        write_to_each(features, {warehouse.feature_table: counted}, "trip-stream", "update"),
         write_to(trips.where(~has_key()), warehouse.quarantine("keyless_streamed_trips"), "trip-stream"),
     ]
 
