@@ -49,7 +49,8 @@ def build_feature_table(trips: DataFrame, warehouse: Warehouse) -> None:
 
 def refresh_feature_table(trips: DataFrame, warehouse: Warehouse) -> None:
     """Merge trips into the feature table, keeping keys that they lack and noting each key's `merge_action`."""
-    _publish_features(merge_features(warehouse.features(), features_per_key(trips), [KEY]), trips, warehouse)
+    merged = merge_features(warehouse.features(), features_per_key(trips), [KEY], count_keys=True)
+    _publish_features(merged, trips, warehouse)
 
 
 def add_missing_features(trips: DataFrame, warehouse: Warehouse, batch: str) -> None:

@@ -10,6 +10,8 @@ from dataclasses import replace
 import pytest
 
 from fareloom.errors import KeyViolation
+from fareloom.jobs.ingest import build_feature_table, refresh_feature_table
+from fareloom.operators.features import merge_features
 from fareloom.operators.keys import require_unique_keys, with_key_counts
 from fareloom.runtime import local_rows
 from fareloom.schemas import STORED_FEATURES, TRIPS
@@ -20,7 +22,7 @@ from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming.features import upsert_features
 from fareloom.streaming.inputs import read_stream
 from fareloom.streaming.outputs import run_streams
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, shuffled_columns
 
 PICKUP = dt.datetime(2024, 1, 1)
 
@@ -98,3 +100,41 @@ def test_empty_keyless_and_repeated_trips_are_streamed(any_warehouse, deliver):
     chosen = table.select("pickup_zip", "trip_duration", "trip_distance", "n_trips")
     assert_same_rows(chosen, [(1, 9, 1.0, 3), (2, None, 2.0, 2)])
     assert_same_rows(any_warehouse.quarantine("keyless_streamed_trips").read(), keyless)
+
+
+def test_a_merge_counts_its_keys_without_a_further_shuffle_or_sort(large_spark):
+    stored = local_rows(large_spark, enumerate([*"aabccdf", None, None]), "x int, k string")
+    fresh = local_rows(large_spark, enumerate("aaabbdeeg"), "x int, k string")
+    plain, counted = (merge_features(stored, fresh, ["k"], count_keys) for count_keys in (False, True))
+    assert shuffled_columns(counted) == shuffled_columns(plain)
+    assert physical_plan(counted).count("Sort [") == physical_plan(plain).count("Sort [")
+    assert_same_rows(counted, with_key_counts(plain, ["k"]))
+
+
+@pytest.mark.parametrize("n_stored", [0, 2])
+def test_a_refresh_with_empty_keyless_and_repeated_trips_reads_nothing_back(spark, any_warehouse, request, n_stored):
+    def refreshed(trips):
+        refresh_feature_table(local_rows(spark, trips, TRIPS), any_warehouse)
+        table = any_warehouse.feature_table.read()
+        assert table.columns == [*STORED_FEATURES.names, "merge_action"]
+        return table.select("pickup_zip", "trip_duration", "merge_action")
+
+    build_feature_table(local_rows(spark, [trip(zone, 5) for zone in range(n_stored)], TRIPS), any_warehouse)
+    request.getfixturevalue("no_reading_back")
+    assert_same_rows(refreshed([]), [(zone, 5, "kept") for zone in range(n_stored)])
+    keyless = [trip(None, 3), trip(None, 3), (None,) * 6]
+    changed = [(0, 5, "kept"), (1, 9, "updated")] if n_stored else [(1, 9, "inserted")]
+    assert_same_rows(refreshed([trip(1, 9), trip(1, 9), trip(2, None), *keyless]), [*changed, (2, None, "inserted")])
+    assert_same_rows(any_warehouse.quarantine("keyless_trips").read(), keyless)
+
+
+@pytest.mark.parametrize("any_warehouse", ["catalog"], indirect=True)
+@pytest.mark.parametrize("key", ["trip_sk", "string(null)"])
+@pytest.mark.parametrize("zone", [1, 2])
+def test_a_refresh_refuses_keys_that_were_spoiled_through_sql(spark, any_warehouse, key, zone):
+    table = any_warehouse.feature_table
+    build_feature_table(local_rows(spark, [trip(1, 5)], TRIPS), any_warehouse)
+    table.read().selectExpr(key, *STORED_FEATURES.names[1:]).write.insertInto(table.name)
+    with pytest.raises(KeyViolation):
+        refresh_feature_table(local_rows(spark, [trip(zone, 9)], TRIPS), any_warehouse)
+    assert_same_rows(table.read().select("pickup_zip", "trip_duration"), [(1, 5)] * 2)
